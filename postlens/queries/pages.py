@@ -37,7 +37,7 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_posts_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as the reduced extraction reads it, reposts included."""
     fields = ("url", "title", "content", "date_published", "likes", "comments", "reposts")
-    return _each_page(spark, data_dir, lambda pages: parse_pages(pages, Extraction.REDUCED), *fields)
+    return _each_page(spark, data_dir, lambda pages: parse_pages(pages.drop("fetched_url"), Extraction.REDUCED), *fields)
 
 
 def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
