@@ -35,13 +35,19 @@ def author_leaderboard(records: DataFrame, places: int = 100) -> DataFrame:
         F.max_by("url", "value").alias("best_url"),
     )
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("engagement"), "author_key"))
-    return authors.select("month_start", place.alias("place"), *authors.columns[1:]).where(F.col("place") <= places)
+    return (
+        authors.select(
+            "month_start", place.alias("place"), *authors.columns[1:]
+        ).where(F.col("place") <= places)
+    )
 
 
 def engagement_rollup(records: DataFrame) -> DataFrame:
     """Totals by month, post format and kind of author, with every subtotal marked ``all``."""
     dimensions = ["publish_month", "post_type", "author_type"]
-    facts = post_facts(records).withColumn("publish_month", F.coalesce(month_label(F.col("published_utc")), F.lit("undated")))
+    facts = post_facts(records).withColumn(
+        "publish_month", F.coalesce(month_label(F.col("published_utc")), F.lit("undated"))
+    )
     # The cube copies each of its input rows eight times, so it is given one row per author, not per post.
     per_author = facts.groupBy(*dimensions, match_key(F.col("author")).alias("author_key")).agg(
         F.count("*").alias("count"), F.try_sum("engagement").alias("total"), F.max("engagement").alias("best")
@@ -74,7 +80,12 @@ def shared_link_hosts(records: DataFrame) -> DataFrame:
 
 def author_spellings(records: DataFrame) -> DataFrame:
     """Per author, as names are matched: the posts, the number of spellings and the most used one."""
-    spellings = current_posts(records, "author").groupBy("author").count().withColumn("author_key", match_key(F.col("author")))
+    spellings = (
+        current_posts(records, "author")
+        .groupBy("author")
+        .count()
+        .withColumn("author_key", match_key(F.col("author")))
+    )
     return spellings.where(F.isnotnull("author_key")).groupBy("author_key").agg(
         F.sum("count").alias("posts"),
         F.count("*").alias("spellings"),

@@ -37,7 +37,11 @@ def comments(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per comment in each post's JSON-LD, after the given columns of the post."""
     thread = Json.root(F.col("posting"))["comment"].items()
     items = _with_posting(posts).withColumn("published_utc", utc_instant(F.col("date_published")))
-    rows = items.select("*", F.posexplode(thread).alias("index", "comment")).where(Json(F.col("comment")).is_object())
+    rows = (
+        items.select(
+            "*", F.posexplode(thread).alias("index", "comment")
+        ).where(Json(F.col("comment")).is_object())
+    )
     same_name = match_key(F.col("said.commenter")) == match_key(F.col("author"))
     return with_computed(rows, "said", _comment_fields()).select(
         *columns,
@@ -62,15 +66,26 @@ def _posting() -> Column:
 def _posting_facts() -> Column:
     posting = Json.root(F.col("posting"))
     post_type = (
-        F.when(F.isnull("posting"), "none").when(jsonld.type_name(posting).contains("VideoObject"), "video").otherwise("post")
+        F.when(F.isnull("posting"), "none")
+        .when(jsonld.type_name(posting).contains("VideoObject"), "video")
+        .otherwise("post")
     )
 
     def facts(byline: Column) -> Column:
         writer = Json(F.coalesce(Json(byline)[0].value(), byline))
-        kind, followers = writer["@type"].string(), writer["interactionStatistic"]["userInteractionCount"].integer()
-        author_type = F.when(kind == "Organization", "organization").when(kind == "Person", "person").otherwise("unknown")
+        kind, followers = (
+            writer["@type"].string(),
+            writer["interactionStatistic"]["userInteractionCount"].integer(),
+        )
+        author_type = (
+            F.when(kind == "Organization", "organization")
+            .when(kind == "Person", "person")
+            .otherwise("unknown")
+        )
         return F.struct(
-            author_type.alias("author_type"), post_type.alias("post_type"), F.when(followers >= 0, followers).alias("followers")
+            author_type.alias("author_type"),
+            post_type.alias("post_type"),
+            F.when(followers >= 0, followers).alias("followers"),
         )
 
     return let(jsonld.byline(posting), facts)
@@ -80,7 +95,9 @@ def _posting_facts() -> Column:
 def _comment_fields() -> Column:
     comment = Json(F.col("comment"))
     return F.struct(
-        F.coalesce(*(non_empty(comment[key]["name"].string()) for key in ("author", "creator"))).alias("commenter"),
+        F.coalesce(
+            *(non_empty(comment[key]["name"].string()) for key in ("author", "creator"))
+        ).alias("commenter"),
         comment["text"].string().alias("comment_text"),
         let(comment["datePublished"].string(), utc_instant).alias("commented_utc"),
         comment["interactionStatistic"]["userInteractionCount"].integer().alias("comment_likes"),

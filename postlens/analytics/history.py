@@ -11,26 +11,36 @@ from postlens.operators.ordering import OrderedGroups
 
 def engagement_growth(records: DataFrame) -> DataFrame:
     """Each reading's gain in engagement over the previous reading of the post, and its pace."""
-    readings = records.where(F.isnotnull("url")).select("record_id", "url", "parsed_at", engagement().alias("engagement"))
+    readings = records.where(F.isnotnull("url")).select(
+        "record_id", "url", "parsed_at", engagement().alias("engagement")
+    )
     ordered = OrderedGroups.of(readings.distinct(), ["url"], RECORD_ORDER)
     gain = F.try_subtract("engagement", "before.engagement")
     hours = seconds_between(F.col("before.parsed_at"), F.col("parsed_at")) / 3600
     return (
         ordered.previous("before", F.struct("parsed_at", "engagement"))
         .rows()
-        .select(*readings.columns, gain.alias("gain"), hours.alias("hours"), F.try_divide(gain, hours).alias("gain_per_hour"))
+        .select(
+            *readings.columns,
+            gain.alias("gain"),
+            hours.alias("hours"),
+            F.try_divide(gain, hours).alias("gain_per_hour"),
+        )
     )
 
 
 def wording_history(records: DataFrame) -> DataFrame:
-    """One row per unbroken run of readings with the same title and content, and when it was valid."""
+    """One row per unbroken run of readings with the same title and content, and when it was valid.
+
+    Readings are put in order with a digest in place of their text, which is joined back at the end.
+    """
     worded = records.where(F.isnotnull("url") & F.isnotnull("content"))
-    readings = worded.select("url", *RECORD_ORDER, "title", "content").distinct()
-    wording = F.struct("title", "content")
-    is_edit = ~wording.eqNullSafe(F.col("before"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("title", "content")), 256))
+    readings = worded.select("url", *RECORD_ORDER, digest.alias("wording")).distinct()
+    is_edit = ~F.equal_null("wording", "before")
     numbered = (
         OrderedGroups.of(readings, ["url"], RECORD_ORDER)
-        .previous("before", wording)
+        .previous("before", F.col("wording"))
         .running_totals(version=is_edit.cast("int"))
         .rows()
     )
@@ -38,14 +48,17 @@ def wording_history(records: DataFrame) -> DataFrame:
     version = F.col("version").cast("int")
     touched = F.array_compact(F.array(version, F.when(is_edit & (version > 1), version - 1)))
     belongs = F.col("version_no") == F.col("version")
-    return (
+    versions = (
         numbered.withColumn("version_no", F.explode(touched))
         .groupBy("url", "version_no")
         .agg(
-            F.any_value(F.when(belongs, wording), True).alias("wording"),
+            F.min(F.when(belongs, F.col("record_id"))).alias("record_id"),
             F.count_if(belongs).alias("records"),
             F.min("parsed_at").alias("valid_from"),
             F.min(F.when(~belongs, F.col("parsed_at"))).alias("valid_to"),
         )
-        .select("url", "version_no", "wording.*", "records", "valid_from", "valid_to")
+    )
+    texts = worded.select("record_id", "title", "content").dropDuplicates(["record_id"])
+    return versions.join(texts, "record_id").select(
+        "url", "version_no", "title", "content", "records", "valid_from", "valid_to"
     )

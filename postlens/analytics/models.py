@@ -28,27 +28,37 @@ def engagement_drivers(records: DataFrame) -> DataFrame:
     One aggregation gives the means and covariances of the terms, and only those are solved locally.
     """
     terms = _driver_terms()
-    posts = post_facts(records, "content", "shared_url").where(F.isnotnull("followers") & (F.col("engagement") >= 0))
-    table = posts.select(*(value.alias(name) for name, value in terms.items()), F.log1p("engagement").alias("outcome"))
+    posts = post_facts(records, "content", "shared_url").where(
+        F.isnotnull("followers") & (F.col("engagement") >= 0)
+    )
+    table = posts.select(
+        *(value.alias(name) for name, value in terms.items()), F.log1p("engagement").alias("outcome")
+    )
     count, means, covariances = table.agg(
         F.count("*"),
         F.array(*map(F.avg, table.columns)),
         F.array(*(F.array(*(F.covar_pop(row, column) for column in table.columns)) for row in terms)),
     ).first()
     names = ["intercept", *terms]
-    coefficients = (count >= len(names) and _solve(np.array(means), np.array(covariances))) or [None] * len(names)
+    coefficients = (
+        (count >= len(names) and _solve(np.array(means), np.array(covariances))) or [None] * len(names)
+    )
     rows = (
         F.struct(F.lit(name).alias("term"), F.lit(value).cast("double").alias("coefficient"))
         for name, value in zip(names, coefficients)
     )
-    return records.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)), F.lit(count).cast("bigint").alias("posts"))
+    return records.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.array(*rows)), F.lit(count).cast("bigint").alias("posts")
+    )
 
 
 def _solve(means: np.ndarray, covariances: np.ndarray) -> list[float] | None:
     """Intercept and slopes, given moments whose last column is the outcome's."""
     among_terms, with_outcome = covariances[:, :-1], covariances[:, -1]
     spread = np.sqrt(np.diag(among_terms).clip(min=0))
-    if spread.min() < _COLLINEAR or np.linalg.eigvalsh(among_terms / np.outer(spread, spread)).min() < _COLLINEAR:
+    if spread.min() < _COLLINEAR or np.linalg.eigvalsh(
+        among_terms / np.outer(spread, spread)
+    ).min() < _COLLINEAR:
         return None
     slopes = np.linalg.solve(among_terms, with_outcome)
     return [float(means[-1] - means[:-1] @ slopes), *map(float, slopes)]
@@ -60,7 +70,9 @@ def predict_likes(records: DataFrame, output: str) -> DataFrame:
     The model is saved in the new folder ``output`` and scores after being loaded from there. The
     table ``quality`` beside it compares its test error with that of a line on followers alone.
     """
-    facts = post_facts(records, "parsed_at", "content", "shared_url", "images", "likes", "comments", "reposts")
+    facts = post_facts(
+        records, "parsed_at", "content", "shared_url", "images", "likes", "comments", "reposts"
+    )
     known = F.col("likes") >= 0
     posts = materialize(
         facts.select(
@@ -88,7 +100,9 @@ def predict_likes(records: DataFrame, output: str) -> DataFrame:
         return F.sqrt(F.avg(F.pow(guess - F.col("label"), 2)))
 
     quality = scored.where(F.col("split") == "test").agg(
-        F.count("*").alias("test_posts"), error(estimate).alias("model_error"), error(baseline).alias("baseline_error")
+        F.count("*").alias("test_posts"),
+        error(estimate).alias("model_error"),
+        error(baseline).alias("baseline_error"),
     )
     publish_table(quality, f"{output}/quality")
     return scored.select("url", "split", "likes", F.expm1(estimate).alias("predicted_likes"))
@@ -104,7 +118,9 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
     posts = materialize(
         facts.select(
             "url",
-            F.when(F.col("author_type") == "unknown", "unlabelled").otherwise(_train_or_test()).alias("split"),
+            F.when(F.col("author_type") == "unknown", "unlabelled")
+            .otherwise(_train_or_test())
+            .alias("split"),
             "author_type",
             _indicator(F.col("author_type") == "organization").alias("label"),
             words(F.col("content")).alias("words"),
@@ -114,15 +130,28 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
     if kinds.get("train") != 2:
         return posts.select("url", "split", "author_type", F.lit(0.5).alias("company_score"))
 
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORDING_FEATURES, binary=True).transform(posts)
-    learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-3)
+    hashed = (
+        HashingTF(
+            inputCol="words", outputCol="features", numFeatures=_WORDING_FEATURES, binary=True
+        ).transform(posts)
+    )
+    learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=12, tol=1e-3)
     learner.fit(hashed.where(F.col("split") == "train")).save(f"{output}/model")
     scored = LogisticRegressionModel.load(f"{output}/model").transform(hashed)
-    scored = materialize(scored.select(*posts.columns[:4], vector_to_array("probability")[1].alias("company_score")))
+    scored = materialize(
+        scored.select(*posts.columns[:4], vector_to_array("probability")[1].alias("company_score"))
+    )
 
     test = scored.where(F.col("split") == "test")
-    area = BinaryClassificationEvaluator(rawPredictionCol="company_score").evaluate(test) if kinds.get("test") == 2 else None
-    publish_table(test.agg(F.count("*").alias("test_posts"), F.lit(area).cast("double").alias("area_under_roc")), f"{output}/quality")
+    area = (
+        BinaryClassificationEvaluator(rawPredictionCol="company_score").evaluate(test)
+        if kinds.get("test") == 2
+        else None
+    )
+    publish_table(
+        test.agg(F.count("*").alias("test_posts"), F.lit(area).cast("double").alias("area_under_roc")),
+        f"{output}/quality",
+    )
     return scored.drop("label")
 
 

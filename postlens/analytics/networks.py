@@ -7,7 +7,8 @@ from postlens.analytics.facts import COMMENT_INPUTS, comments
 from postlens.functions.counts import COUNTS, engagement
 from postlens.functions.text import match_key
 from postlens.operators.communities import find_communities
-from postlens.operators.graphs import connected_components, find_roots, page_rank, with_group_totals
+from postlens.operators.graphs import connected_components, find_roots, page_rank
+from postlens.operators.joins import with_group_totals
 from postlens.operators.latest import current_posts
 from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
@@ -15,15 +16,29 @@ from postlens.site import DEFAULT_SITE, Site
 
 def alias_groups(records: DataFrame, master: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every post address with the least address, and the number, of those that lead to the same post."""
-    pairs = records.select("fetched_url", "url").union(master.select("fetched_url", "url")).toDF("source", "target")
+    pairs = (
+        records.select("fetched_url", "url")
+        .union(master.select("fetched_url", "url"))
+        .toDF("source", "target")
+    )
     groups = connected_components(pairs.where(site.is_post(F.col("source")) & site.is_post(F.col("target"))))
-    return with_group_totals(materialize(groups.toDF("address", "group_url")), "group_url", group_size=F.count("*"))
+    return with_group_totals(
+        materialize(groups.toDF("address", "group_url")), "group_url", group_size=F.count("*")
+    )
 
 
 def reshare_roots(records: DataFrame) -> DataFrame:
     """Each post's original, its distance from it and the whole cascade's totals; nulls on a loop."""
-    posts = materialize(current_posts(records, "shared_url", *COUNTS).select("url", "shared_url", engagement().alias("engagement")))
-    roots = find_roots(posts.select("url", "shared_url").toDF("node", "parent")).toDF("url", "root_url", "depth")
+    posts = materialize(
+        current_posts(records, "shared_url", *COUNTS).select(
+            "url", "shared_url", engagement().alias("engagement")
+        )
+    )
+    # A post that shares nothing looks up itself rather than null, which would be one hot join key.
+    known = posts.select(F.col("url").alias("known"))
+    shares = posts.join(known, F.coalesce("shared_url", "url") == F.col("known"), "left")
+    parents = shares.select("url", F.when(F.isnotnull("known"), F.col("shared_url")))
+    roots = find_roots(parents.toDF("node", "parent")).toDF("url", "root_url", "depth")
     cascades = with_group_totals(
         materialize(roots.join(posts.drop("shared_url"), "url")),
         "root_url",
@@ -38,8 +53,14 @@ def reshare_roots(records: DataFrame) -> DataFrame:
 def comment_links(records: DataFrame) -> DataFrame:
     """Who (``source``) commented on whom (``target``) how often (``weight``), by match key."""
     said = comments(current_posts(records, *COMMENT_INPUTS), "author")
-    pairs = said.select(match_key(F.col("commenter")).alias("source"), match_key(F.col("author")).alias("target"))
-    return pairs.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    pairs = said.select(
+        match_key(F.col("commenter")).alias("source"), match_key(F.col("author")).alias("target")
+    )
+    return (
+        pairs.where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def author_influence(records: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -54,4 +75,8 @@ def author_influence(records: DataFrame, iterations: int = 20, damping: float =
 def audience_communities(records: DataFrame) -> DataFrame:
     """Circles of people who mostly comment among themselves, each named after its first member."""
     members = materialize(find_communities(comment_links(records)).toDF("name_key", "label"))
-    return with_group_totals(members, "label", community=F.min("name_key"), community_size=F.count("*")).drop("label")
+    return (
+        with_group_totals(
+            members, "label", community=F.min("name_key"), community_size=F.count("*")
+        ).drop("label")
+    )

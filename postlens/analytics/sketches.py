@@ -38,7 +38,9 @@ def store_monthly_summaries(records: DataFrame, path: str) -> DataFrame:
 def reach(summaries: DataFrame) -> DataFrame:
     """Estimated distinct counts per month and over ``all`` months, from stored summaries alone."""
     periods = summaries.withColumn("period", F.explode(F.array("period", F.lit("all"))))
-    return periods.groupBy("period").agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH))
+    return periods.groupBy("period").agg(
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH)
+    )
 
 
 def engagement_percentiles(records: DataFrame) -> DataFrame:
@@ -54,7 +56,9 @@ def top_hashtags(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Every hashtag with at least ``share`` of all uses, and perhaps a few that come within a tenth of it."""
     cut_off = 0.9 * share
     uses = current_posts(records, "content").select(F.explode(hashtags(F.col("content"))).alias("tag"))
-    frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(round(2 / cut_off)), F.lit(_TRACKED_HASHTAGS))
+    frequent = F.call_function(
+        "approx_top_k", F.col("tag"), F.lit(round(2 / cut_off)), F.lit(_TRACKED_HASHTAGS)
+    )
     return (
         uses.agg(frequent.alias("frequent"), F.count("*").alias("total_uses"))
         .select(F.inline("frequent").alias("tag", "posts"), "total_uses")
@@ -68,16 +72,26 @@ def audience_overlap(records: DataFrame, companies: DataFrame) -> DataFrame:
     Commenters are reduced to one sketch per company first, so only sketches are ever paired, each
     pair being a row of the result.
     """
-    said = comments(company_posts(records, companies, *COMMENT_INPUTS), "company_id").where(~F.col("by_author"))
-    people = said.select("company_id", match_key(F.col("commenter")).alias("person")).where(F.isnotnull("person"))
-    audiences = materialize(people.groupBy("company_id").agg(F.theta_sketch_agg("person", _SKETCH_SIZE_LOG).alias("sketch")))
-    listed = materialize(number_rows(audiences, [], ["company_id"], "place").select("place", "company_id", "sketch"))
+    said = (
+        comments(company_posts(records, companies, *COMMENT_INPUTS), "company_id").where(~F.col("by_author"))
+    )
+    people = (
+        said.select("company_id", match_key(F.col("commenter")).alias("person")).where(F.isnotnull("person"))
+    )
+    audiences = materialize(
+        people.groupBy("company_id").agg(F.theta_sketch_agg("person", _SKETCH_SIZE_LOG).alias("sketch"))
+    )
+    listed = materialize(
+        number_rows(audiences, [], ["company_id"], "place").select("place", "company_id", "sketch")
+    )
 
     def size(sketch: Column | str) -> Column:
         return F.theta_sketch_estimate(sketch)
 
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = listed.toDF("place", "company_b", "b").where(F.col("place") > 1).withColumn("place", earlier_places)
+    later = (
+        listed.toDF("place", "company_b", "b").where(F.col("place") > 1).withColumn("place", earlier_places)
+    )
     overlap = size(F.theta_intersection("a", "b")) / size(F.theta_union("a", "b", _SKETCH_SIZE_LOG + 2))
     return later.join(listed.toDF("place", "company_a", "a"), "place").select(
         "company_a",

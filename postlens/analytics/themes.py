@@ -1,7 +1,7 @@
 """What posts are about, learned from their words."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from postlens.scratch import materialize
 
 NO_TOPIC = -1
 
-_VOCABULARY_SIZE = 20_000
+_WORD_FEATURES = 2**15
 # A word in more than this share of the posts is too common to tell themes apart.
 _COMMON_WORD_SHARE = 0.12
 _SEED = 7
@@ -23,12 +23,14 @@ _SEED = 7
 def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -> DataFrame:
     """One row per theme: its posts, their engagement, its best post and the words most typical of it.
 
-    Themes are clusters of the posts' TF-IDF vectors under cosine distance. Posts that use no telling
-    word form the theme ``NO_TOPIC``, so every current post is counted.
+    Themes are clusters of the posts' word counts under cosine distance. Posts that use only common
+    words form the theme ``NO_TOPIC``, so every current post is counted.
     """
-    distinct_words = F.array_distinct(words(F.coalesce("content", "title", F.lit(""))))
+    used = words(F.coalesce("content", "title", F.lit("")))
     posts = current_posts(records, "content", "title", *COUNTS)
-    assigned = assign_topics(materialize(posts.select("url", engagement().alias("engagement"), distinct_words.alias("words"))), topics)
+    assigned = assign_topics(
+        materialize(posts.select("url", engagement().alias("engagement"), used.alias("words"))), topics
+    )
 
     summary = assigned.groupBy("topic_id").agg(
         F.count("*").alias("posts"),
@@ -37,7 +39,11 @@ def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -
         F.percentile_approx("engagement", 0.5).alias("median_engagement"),
         F.max_by("url", F.struct("engagement", "url")).alias("best_url"),
     )
-    uses = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word").count()
+    uses = (
+        assigned.select("topic_id", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("topic_id", "word")
+        .count()
+    )
     # A word is typical if the theme uses it often and the other themes hardly do.
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     scored = uses.withColumn("score", F.col("count") * F.pow(exclusiveness, 3))
@@ -46,44 +52,65 @@ def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -
         scored.withColumn("place", place)
         .where(F.col("place") <= typical_words)
         .groupBy("topic_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ").alias("typical_words"))
+        .agg(
+            F.array_join(
+                F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", "
+            ).alias("typical_words")
+        )
     )
     return summary.join(described, "topic_id", "left")
 
 
-def assign_topics(posts: DataFrame, topics: int, common_share: float = _COMMON_WORD_SHARE) -> DataFrame:
-    """Add a ``topic_id`` to posts that have an array of distinct ``words``."""
-    most_posts = max(posts.count() * max(common_share, 1.2 / topics), 2)
-    usage = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, most_posts)).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in telling.take(_VOCABULARY_SIZE)]
-    if not vocabulary:
-        return posts.withColumn("topic_id", F.lit(NO_TOPIC))
+def assign_topics(posts: DataFrame, topics: int) -> DataFrame:
+    """Add a ``topic_id`` to posts that have an array of ``words``."""
+    too_common = max(posts.count() * max(_COMMON_WORD_SHARE, 1.2 / topics), 2)
+    usage = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    # However many posts there are, these number at most an average post's words divided by the share.
+    common = [row.word for row in usage.where(F.col("count") > too_common).collect()]
+    worded = (
+        StopWordsRemover(
+            inputCol="words", outputCol="telling", stopWords=common, caseSensitive=True
+        ).transform(posts)
+    )
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts").transform(posts)
-    has_telling_word = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted.where(has_telling_word))
-    model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED, maxIter=15).fit(vectors)
-    without_topic = counted.where(~has_telling_word).select(*posts.columns, F.lit(NO_TOPIC).alias("topic_id"))
-    return materialize(model.transform(vectors).select(*posts.columns, "topic_id").union(without_topic))
+    has_topic = F.size("telling") > 0
+    assigned = worded.where(~has_topic).select(*posts.columns, F.lit(NO_TOPIC).alias("topic_id"))
+    vectors = (
+        HashingTF(
+            inputCol="telling", outputCol="features", numFeatures=_WORD_FEATURES
+        ).transform(worded.where(has_topic))
+    )
+    if vectors.isEmpty():
+        return assigned
+    model = (
+        KMeans(
+            k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED, maxIter=12
+        ).fit(vectors)
+    )
+    return materialize(assigned.union(model.transform(vectors).select(*assigned.columns)))
 
 
 def unnamed_event_posts(
-    records: DataFrame, keywords: DataFrame, least_confidence: float = 0.3, least_lift: float = 3.0
+    records: DataFrame, keywords: DataFrame, least_confidence: float = 0.25, least_lift: float = 3.0
 ) -> DataFrame:
     """Posts that seem to be about a tracked event without naming it, with a ``score`` and the ``cues``.
 
     A word is a cue for an event if, with 95% confidence, at least ``least_confidence`` of the posts
     that use it name the event, and that is ``least_lift`` times the usual rate. A post's score is the
-    chance that at least one of its cues is right.
+    chance that at least one of its cues is right. The keyword's own words are no cues, since they go
+    with it by definition.
     """
     text = F.concat_ws(" ", *MENTION_COLUMNS)
-    posts = materialize(current_posts(records, *MENTION_COLUMNS).withColumn("words", F.array_distinct(words(text))))
+    posts = materialize(
+        current_posts(records, *MENTION_COLUMNS).withColumn("words", F.array_distinct(words(text)))
+    )
     mentions = materialize(match_keywords(posts, keywords).select("keyword_id", "url", "words"))
     rated = term_associations(posts, mentions, F.col("words")).withColumn(
         "confidence", _least_likely_share(F.col("joint_posts"), F.col("term_posts"))
     )
-    cues = materialize(rated.where((F.col("confidence") >= least_confidence) & (F.col("lift") >= least_lift)))
+    own_words = keywords.select("keyword_id", F.explode(words(F.col("keyword"))).alias("term"))
+    telling = rated.where((F.col("confidence") >= least_confidence) & (F.col("lift") >= least_lift))
+    cues = materialize(telling.join(own_words, ["keyword_id", "term"], "left_anti"))
     return (
         posts.select("url", F.explode("words").alias("term"))
         .join(cues, "term")

@@ -41,7 +41,9 @@ def utc_instant(text: Column) -> Column:
     clock = F.regexp_replace(text, rf"(?:{_OFFSET})\z", "").try_cast("timestamp_ntz")
     offset = non_empty(F.regexp_extract(text, rf"([+-]{_HOUR_MINUTE})\z", 1))
     shift = F.coalesce(offset, F.lit("00:00")).cast("interval hour to minute")
-    return F.when(text.rlike(_ISO), clock - shift)
+    # An offset can push the calendar's first or last day into a year that other systems cannot hold.
+    overflows = F.substring(text, 1, 4).isin("0001", "9999") & ~F.year(clock - shift).between(1, 9999)
+    return F.when(text.rlike(_ISO) & ~overflows, clock - shift)
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -153,7 +153,10 @@ def nested_values(start: Json, source: Column) -> Column:
 
     def children(parent: Column) -> Column:
         path, inside = parent["json_path"], Json(parent["value"])
-        members = F.transform(F.map_entries(inside.members()), lambda member: node(F.concat(path, F.lit("."), member["key"]), member["value"]))
+        members = F.transform(
+            F.map_entries(inside.members()),
+            lambda member: node(F.concat(path, F.lit("."), member["key"]), member["value"]),
+        )
         items = F.transform(inside.items(), lambda item: node(F.concat(path, F.lit("[]")), item))
         return F.when(parent["kind"] == "object", members).otherwise(items)
 
@@ -163,7 +166,9 @@ def nested_values(start: Json, source: Column) -> Column:
         return F.struct(containers.alias("unopened"), F.concat(seen, listed).alias("seen"))
 
     def descend(walk: Column, _: Column) -> Column:
-        deeper = let(F.flatten(F.transform(walk["unopened"], children)), lambda level: opened(level, walk["seen"]))
+        deeper = let(
+            F.flatten(F.transform(walk["unopened"], children)), lambda level: opened(level, walk["seen"])
+        )
         return F.when(F.size(walk["unopened"]) > 0, deeper).otherwise(walk)
 
     brackets = F.octet_length(source) - F.octet_length(replace_each(source, ("{", ""), ("[", "")))

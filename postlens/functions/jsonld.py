@@ -44,7 +44,9 @@ def values(block_texts: Column) -> Column:
         texts = F.when(broken, F.split(block, _BETWEEN_OBJECTS)).otherwise(_item_texts(block, root))
         parts = F.transform(texts, lambda text: entry(text, parse_document(text), broken))
         valid_parts = F.filter(parts, lambda part: F.isnotnull(part["document"]))
-        return F.when(broken | root.is_array(), valid_parts).otherwise(F.array(entry(block, document, broken)))
+        return F.when(broken | root.is_array(), valid_parts).otherwise(
+            F.array(entry(block, document, broken))
+        )
 
     return flat_map(block_texts, lambda block: let(parse_document(block), lambda doc: of_block(block, doc)))
 
@@ -125,9 +127,13 @@ def counters(posting: Json) -> Column:
         label, preferred = counter["interactionType"].text(), counter["userInteractionCount"]
         kind = F.when(label.rlike("(?i)like"), "like").when(label.rlike("(?i)comment"), "comment")
         raw = F.when(preferred.is_filled(), preferred.value()).otherwise(counter["interactionCount"].value())
-        count = let(raw, lambda value: F.coalesce(Json(value).truncated(), display_count(Json(value).string())))
+        count = let(
+            raw, lambda value: F.coalesce(Json(value).truncated(), display_count(Json(value).string()))
+        )
         fields = F.struct(
-            (index + 1).alias("counter_pos"), kind.otherwise("other").alias("kind"), count.alias("count_value")
+            (index + 1).alias("counter_pos"),
+            kind.otherwise("other").alias("kind"),
+            count.alias("count_value"),
         )
         return F.when(counter.is_object(), fields)
 

@@ -54,11 +54,15 @@ def _describe(source: Column, names: Sequence[str]) -> Column:
     def as_tag(name: str) -> Column:
         pairs = [part for key in TAG_ATTRIBUTES[name] for part in (F.lit(key), _attribute(source, key))]
         text = F.regexp_replace(source, rf"\A<{_TAG_REST}", "") if name in _WITH_TEXT else F.lit("")
-        tag = F.struct(F.lit(name).alias("name"), F.create_map(*pairs).alias("attributes"), text.alias("text"))
+        tag = F.struct(
+            F.lit(name).alias("name"), F.create_map(*pairs).alias("attributes"), text.alias("text")
+        )
         return F.when(F.substring(source, 2, 1).isin(name[0], name[0].upper()), tag)
 
     def decoded(tag: Column) -> Column:
-        values = F.transform_values(tag["attributes"], lambda _, raw: decode_references(raw, in_attribute=True))
+        values = F.transform_values(
+            tag["attributes"], lambda _, raw: decode_references(raw, in_attribute=True)
+        )
         return tag.withField("attributes", values)
 
     return let(F.coalesce(*map(as_tag, names)), decoded)
@@ -84,7 +88,9 @@ def meta_content(tags: Column, label_attribute: str, label: str) -> Column:
 
 def canonical_url(tags: Column) -> Column:
     """The non-empty address of the first link tag that has the word canonical in ``rel``."""
-    link = first_where(tags["attributes"], lambda attributes: attributes["rel"].rlike(r"(?<!\S)canonical(?!\S)"))
+    link = first_where(
+        tags["attributes"], lambda attributes: attributes["rel"].rlike(r"(?<!\S)canonical(?!\S)")
+    )
     return non_empty(link["href"])
 
 

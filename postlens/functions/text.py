@@ -68,7 +68,10 @@ def decode_text_file(content: Column) -> Column:
     # Spark marks invalid bytes with U+FFFD, so genuine ones are hidden while the marks are removed.
     hidden = replace_each(text, ("\x01", "\x01a"), (REPLACEMENT_CHARACTER, "\x01b"))
     repaired = replace_each(
-        F.make_valid_utf8(hidden), (REPLACEMENT_CHARACTER, ""), ("\x01b", REPLACEMENT_CHARACTER), ("\x01a", "\x01")
+        F.make_valid_utf8(hidden),
+        (REPLACEMENT_CHARACTER, ""),
+        ("\x01b", REPLACEMENT_CHARACTER),
+        ("\x01a", "\x01"),
     )
     valid = F.when(F.is_valid_utf8(text), text).otherwise(repaired)
     return replace_each(valid, ("\r\n", "\n"), ("\r", "\n"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.graphs import both_ways, find_roots, relabel
+from postlens.operators.joins import with_group_totals
 from postlens.scratch import materialize
 
 MERGE_PASSES = 3
@@ -31,14 +32,16 @@ def _summed(links: DataFrame) -> DataFrame:
 
 def _follow_heaviest_links(ties: DataFrame) -> DataFrame:
     """With ties broken by name, choices can only loop as mutual pairs, whose lesser node is the root."""
-    choices = ties.groupBy("source").agg(F.min_by("target", F.struct(-F.col("weight"), "target")).alias("target"))
+    choices = ties.groupBy("source").agg(
+        F.min_by("target", F.struct(-F.col("weight"), "target")).alias("target")
+    )
     pairs = choices.groupBy(F.least("source", "target"), F.greatest("source", "target")).agg(
         F.max(F.struct(F.col("source").alias("node"), F.col("target").alias("parent"))).alias("choice"),
         (F.count("*") == 2).alias("mutual"),
     )
     root = F.struct(F.col("choice.parent").alias("node"), F.lit(None).alias("parent"))
     parents = pairs.select(F.inline(F.array_compact(F.array("choice", F.when(F.col("mutual"), root)))))
-    return find_roots(materialize(parents)).select("node", "root")
+    return find_roots(parents).select("node", "root")
 
 
 def _merge_into_larger(ties: DataFrame) -> DataFrame:
@@ -65,7 +68,12 @@ def _merge_into_larger(ties: DataFrame) -> DataFrame:
     )
     # A merger goes ahead if its centre stays, and the joiners' gains would cover the cost of putting
     # them together even if they had no links among themselves.
-    cost = (F.pow(F.sum(F.nvl2("gain", "volume", F.lit(0))), 2) - F.sum(F.nvl2("gain", size * size, F.lit(0)))) / (2 * total)
+    cost = (
+        (
+            F.pow(F.sum(F.nvl2("gain", "volume", F.lit(0))), 2) - F.sum(F.nvl2("gain", size * size, F.lit(0)))
+        ) / (2 * total)
+    )
     centre_stays = F.bool_or(F.col("node") == F.col("label"))
-    verdicts = materialize(wishes.groupBy("label").agg((centre_stays & (F.sum("gain") > cost)).alias("merges")))
-    return wishes.join(verdicts, "label").select("node", F.when(F.col("merges"), F.col("label")).otherwise(F.col("node")).alias("label"))
+    judged = with_group_totals(wishes, "label", merges=centre_stays & (F.sum("gain") > cost))
+    label = F.when(F.col("merges"), F.col("label")).otherwise(F.col("node"))
+    return materialize(judged.select("node", label.alias("label")))

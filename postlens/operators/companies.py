@@ -63,7 +63,9 @@ def rule_by_name(name_key: Column) -> Column:
 
 def rule_by_slug(slug_key: Column) -> Column:
     """The lowest rule by which ``evidence`` points to this slug, or null."""
-    return F.when(F.contains("evidence.byline_urls", slug_key), 2).when(F.contains("evidence.url", slug_key), 3)
+    return (
+        F.when(F.contains("evidence.byline_urls", slug_key), 2).when(F.contains("evidence.url", slug_key), 3)
+    )
 
 
 def is_by_any(name_keys: Column, slug_keys: Column) -> Column:

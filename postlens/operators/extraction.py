@@ -143,7 +143,9 @@ def _jsonld_values() -> Column:
 
 @cache
 def _posting_pos() -> Column:
-    places = F.transform("jsonld", lambda value, index: F.when(jsonld.is_posting(value["document"]), index + 1))
+    places = F.transform(
+        "jsonld", lambda value, index: F.when(jsonld.is_posting(value["document"]), index + 1)
+    )
     return F.array_min(places)
 
 
@@ -232,7 +234,9 @@ def _reduced_record() -> dict[str, Column]:
     articles = F.filter("objects.document", lambda document: Json.root(document)["articleBody"].is_filled())
 
     def last_said(key: str) -> Column:
-        return last(F.array_compact(F.transform(articles, lambda article: first_text(Json.root(article)[key]))))
+        return last(
+            F.array_compact(F.transform(articles, lambda article: first_text(Json.root(article)[key])))
+        )
 
     def last_count(label: str) -> Column:
         return last_where(F.col("counters"), lambda counter: counter["label"].rlike(f"(?i){label}"))["count"]

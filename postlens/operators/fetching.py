@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import seconds_between
+from postlens.operators.joins import lookup_join
 from postlens.operators.logs import FETCH_ORDER, is_answer, is_page
 from postlens.operators.ordering import number_rows
 from postlens.scratch import materialize
@@ -33,18 +34,21 @@ def fetch_history(fetches: DataFrame) -> DataFrame:
     """Per address: its ``attempts``, the ``last_attempt``, and the ``last_page`` if any came."""
     page_bytes = F.when(is_page(), F.octet_length("html")).cast("bigint").alias("html_bytes")
     attempts = fetches.select("fetched_url", *FETCH_ORDER, "http_status", page_bytes).distinct()
-    history = attempts.groupBy("fetched_url").agg(
+    return attempts.groupBy("fetched_url").agg(
         F.count("*").alias("attempts"),
         F.max(F.struct(*FETCH_ORDER, "http_status")).alias("last_attempt"),
         F.max(F.when(F.isnotnull("html_bytes"), F.struct(*FETCH_ORDER, "html_bytes"))).alias("last_page"),
     )
-    return materialize(history)
 
 
 def with_page_status(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add each candidate's ``status`` (fetched, failed or missing), attempts and latest page."""
-    status = F.when(F.isnotnull("last_page"), "fetched").when(F.isnotnull("attempts"), "failed").otherwise("missing")
-    return candidates.join(fetch_history(fetches), "fetched_url", "left").select(
+    status = (
+        F.when(F.isnotnull("last_page"), "fetched")
+        .when(F.isnotnull("attempts"), "failed")
+        .otherwise("missing")
+    )
+    return lookup_join(candidates, fetch_history(fetches), ["fetched_url"]).select(
         *candidates.columns,
         status.alias("status"),
         F.zeroifnull("attempts").alias("attempts"),
@@ -56,7 +60,7 @@ def with_page_status(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def refetch_queue(wanted: DataFrame, fetches: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """The wanted addresses that were never fetched, always failed, or are stale as of the log's end."""
-    history = fetch_history(fetches)
+    history = materialize(fetch_history(fetches))
     now = history.select(F.max("last_attempt.fetched_at")).scalar()
     age = seconds_between(F.col("last_page.fetched_at"), now)
     reason = (

@@ -29,7 +29,9 @@ def read_forms(campaigns: DataFrame) -> DataFrame:
 
 def term_rows(forms: DataFrame) -> DataFrame:
     """One row per term, with its ``kind`` and its ``pos`` in its list."""
-    lists = F.create_map(*(part for kind, (_, name, _) in TERM_BOXES.items() for part in (F.lit(kind), F.col(name))))
+    lists = F.create_map(
+        *(part for kind, (_, name, _) in TERM_BOXES.items() for part in (F.lit(kind), F.col(name)))
+    )
     return (
         forms.select("campaign_id", F.explode(lists).alias("kind", "terms"))
         .select("campaign_id", "kind", F.posexplode("terms").alias("pos", "term"))
@@ -46,7 +48,9 @@ def discover_slugs(names: DataFrame, answers: Log, site: Site, as_of: str | None
     """Add ``found``: the distinct slugs, best first, that a search for ``company_name`` turns up."""
     top = F.filter("hits", lambda hit: hit["rank"] <= SLUG_LOOKUP_TOP_N)
     addresses = F.transform(top, lambda hit: F.coalesce(hit["link"], hit["formatted_url"]))
-    slugs = F.transform(addresses, lambda address: F.when(site.is_company_page(address), company_slug(address)))
+    slugs = F.transform(
+        addresses, lambda address: F.when(site.is_company_page(address), company_slug(address))
+    )
 
     def read(chosen: DataFrame) -> DataFrame:
         return with_hits(chosen).select("query_text", "response_id", slugs.alias("found"))
@@ -77,7 +81,9 @@ def resolve_slugs(forms: DataFrame, answers: Log, site: Site, as_of: str | None
         return F.when(covered, slugs).otherwise(F.concat(slugs, F.array_except(lookup["found"], slugs)))
 
     slugs = F.aggregate("lookups", F.col("typed_slugs"), extended)
-    return forms.join(lookups, "campaign_id", "left").select(*forms.columns, F.coalesce(slugs, F.array()).alias("slugs"))
+    return forms.join(lookups, "campaign_id", "left").select(
+        *forms.columns, F.coalesce(slugs, F.array()).alias("slugs")
+    )
 
 
 def slug_rows(resolved_forms: DataFrame) -> DataFrame:

@@ -1,59 +1,62 @@
-"""Graph algorithms as repeated joins. Each pass is written to shared storage before the next."""
+"""Graph algorithms as repeated joins, with the state written to shared storage every few joins."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import lookup_join
 from postlens.scratch import materialize
 
+_HOPS_PER_PASS = 3
+_ITERATIONS_PER_PASS = 5
+# The name, which no node may have, under which PageRank keeps the share that all nodes get alike.
+_EVERYONE = ""
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """Follow (``node``, ``parent``) pointers to the end: one row of ``node``, ``root``, ``depth`` each.
 
-    A node whose parent is null or is no node is a root. Nodes that never reach one, because they lie
-    on a loop or lead into it, are left out. Every pass doubles the distance that unsettled nodes
-    look ahead, so a chain of n nodes takes about log2(n) passes, and settled nodes are not rewritten.
+    A root's parent is null, and any other parent must be a node. Nodes on a loop, or leading into one,
+    are left out. Unsettled nodes hop along each other's pointers, so the distance covered grows
+    fourfold with each pass, and settled nodes are never rewritten.
     """
-    known = parents.select(F.col("node").alias("root"))
-    # Roots point at themselves rather than at null, which would be one hot join key.
-    pointing = parents.select("node", F.isnull("parent").alias("settled"), F.coalesce("parent", "node").alias("root"))
-    is_root = F.col("settled") | F.isnull("known")
-    frontier = materialize(
-        pointing.join(known.withColumn("known", F.lit(True)), "root", "left").select(
-            "node",
-            F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root"),
-            F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-            is_root.alias("settled"),
-        )
+    frontier = materialize(parents).select(
+        "node",
+        F.coalesce("parent", "node").alias("root"),
+        F.isnotnull("parent").cast("bigint").alias("depth"),
+        F.isnull("parent").alias("settled"),
     )
-    settled = []
+    settled = [frontier.where("settled")]
     while True:
-        settled.append(frontier.where("settled"))
-        progress = frontier.agg(F.bool_or("settled"), F.bool_and("settled")).first()
-        if progress != (True, False):
-            return _union(settled).drop("settled")
         unsettled = frontier.where(~F.col("settled"))
-        ahead = _union([*settled, unsettled]).toDF("via", "root", "onward", "settled")
-        frontier = materialize(
-            unsettled.select("node", "depth", F.col("root").alias("via"))
-            .join(ahead, "via")
-            .select("node", "root", (F.col("depth") + F.col("onward")).alias("depth"), "settled")
-        )
+        pointers = reduce(DataFrame.union, [*settled, unsettled]).toDF("via", "root", "onward", "settled")
+        for _ in range(_HOPS_PER_PASS):
+            hopped = (
+                unsettled.select("node", "depth", F.col("root").alias("via")).join(pointers, "via", "left")
+            )
+            unsettled = hopped.select(
+                "node", "root", (F.col("depth") + F.col("onward")).alias("depth"), "settled"
+            )
+        progress = Observation()
+        is_partial = (F.bool_or("settled") & ~F.bool_and("settled")).alias("is_partial")
+        frontier = materialize(unsettled.hint("rebalance").observe(progress, is_partial))
+        settled.append(frontier.where("settled"))
+        if not progress.get["is_partial"]:
+            return reduce(DataFrame.union, settled).drop("settled")
 
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each (``source``, ``target``) link once in either direction, with its other columns."""
-    ends = F.array(
-        F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    )
-    return links.select(F.inline(ends), *(name for name in links.columns if name not in ("source", "target")))
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    others = (name for name in links.columns if name not in ("source", "target"))
+    return links.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
 
 
 def relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each link by their labels, given as (node, label) rows."""
     for end in ("source", "target"):
-        links = links.join(labels.toDF(end, "_label"), end).drop(end).withColumnRenamed("_label", end)
+        links = links.join(labels.toDF(end, "_label"), end, "left").drop(end).withColumnRenamed("_label", end)
     return links
 
 
@@ -64,51 +67,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     is done with the links left between trees. Their number at least halves every second time.
     """
     links = materialize(links.distinct())
-    least = both_ways(links).groupBy("source").agg(F.min("target").alias("target"))
-    hooks = least.select(F.col("source").alias("node"), F.when(F.col("target") < F.col("source"), F.col("target")).alias("parent"))
-    trees = find_roots(materialize(hooks)).select("node", "root")
-    between_trees = relabel(links, trees).where(F.col("source") != F.col("target"))
-    if between_trees.isEmpty():
-        return trees.toDF("node", "component")
-    merged = materialize(connected_components(between_trees)).toDF("root", "component")
-    return trees.join(merged, "root", "left").select("node", F.coalesce("component", "root").alias("component"))
+    if links.isEmpty():
+        return links.toDF("node", "component").limit(0)
+    lesser_neighbour = F.when(F.col("target") < F.col("source"), F.col("target"))
+    hooks = both_ways(links).groupBy("source").agg(F.min(lesser_neighbour))
+    trees = find_roots(hooks.toDF("node", "parent")).select("node", "root")
+    merged = connected_components(relabel(links, trees).where(F.col("source") != F.col("target")))
+    labelled = trees.join(merged.toDF("root", "component"), "root", "left")
+    return labelled.select("node", F.coalesce("component", "root").alias("component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of distinct (``source``, ``target``, ``weight``) links, as ``node`` and ``score``.
 
-    Only what nodes receive along links is stored between iterations. The rest of the total, from
-    random jumps and from nodes without links, is spread evenly and so is a single number.
+    A score is what the node receives along links, plus a share that all nodes get alike from random
+    jumps and from nodes without links. With that share as one more entry of the state, an iteration
+    is a single join and sum, and no figure has to come back from the cluster in between.
     """
-    nodes = materialize(
-        both_ways(links.withColumn("origin", F.col("source")))
-        .groupBy("source")
-        .agg(F.sum(F.when(F.col("source") == F.col("origin"), F.col("weight"))).alias("outgoing"))
-    )
+    sent = links.select(F.col("source").alias("node"), "weight")
+    ends = sent.unionByName(links.select(F.col("target").alias("node")), allowMissingColumns=True)
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     count = max(nodes.count(), 1)
-    shares = materialize(
-        links.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+
+    passed_on = damping * F.col("weight") / F.col("outgoing")
+    left_over = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / count
+    along_links = links.join(nodes.toDF("source", "outgoing"), "source").select("source", "target", passed_on)
+    from_nodes = (
+        along_links.union(nodes.select("node", F.lit(_EVERYONE), left_over)).toDF("node", "target", "rate")
+    )
+    from_everyone = from_nodes.groupBy(F.lit(_EVERYONE), "target").agg(F.sum("rate"))
+    flows = materialize(from_nodes.union(from_everyone))
+
+    state = nodes.limit(1).select(F.lit(_EVERYONE).alias("node"), F.lit(1 / count).alias("amount"))
+    for iteration in range(1, iterations + 1):
+        moved = lookup_join(flows, state, ["node"], "inner")
+        state = moved.groupBy("target").agg(F.sum(F.col("rate") * F.col("amount"))).toDF("node", "amount")
+        if iteration % _ITERATIONS_PER_PASS == 0 or iteration == iterations:
+            state = materialize(state)
+    even_share = state.where(F.col("node") == _EVERYONE).select("amount").scalar()
+    return nodes.join(state, "node", "left").select(
+        "node", (F.zeroifnull("amount") + even_share).alias("score")
     )
-    received, even_part = nodes.select("source", F.lit(0.0).alias("received")), 1 / count
-    for _ in range(iterations):
-        passed_on = damping * F.col("share") * (F.zeroifnull("received") + even_part)
-        total = Observation()
-        received = materialize(
-            shares.join(received, "source", "left")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(passed_on).alias("received"))
-            .observe(total, F.sum("received").alias("received"))
-        )
-        even_part = (1 - (total.get["received"] or 0)) / count
-    score = F.zeroifnull("received") + even_part
-    return nodes.join(received, "source", "left").select(F.col("source").alias("node"), score.alias("score"))
-
-
-def with_group_totals(members: DataFrame, group: str, **totals) -> DataFrame:
-    """Add aggregates over each member's group, by a join that Spark can split for a huge group."""
-    summed = members.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))
-    return members.join(materialize(summed), group).select(*members.columns, *totals)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)

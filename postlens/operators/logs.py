@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import lookup_join, prefilter
 from postlens.operators.latest import latest
 from postlens.operators.ordering import as_of_join
 from postlens.scratch import materialize
@@ -25,7 +26,9 @@ def is_page() -> Column:
     return is_answer() & F.isnotnull("html")
 
 
-def read_each_page(fetches: DataFrame, read: Callable[[DataFrame], DataFrame], *columns: str | Column) -> DataFrame:
+def read_each_page(
+    fetches: DataFrame, read: Callable[[DataFrame], DataFrame], *columns: str | Column
+) -> DataFrame:
     """``fetch_id`` and the ``columns`` that ``read`` makes of each page, once per page.
 
     Repeated log rows are dropped after reading, so that the HTML is never shuffled.
@@ -42,11 +45,14 @@ class Log:
     order: tuple[str, str]
 
     @classmethod
-    def of_pages(cls, fetches: DataFrame) -> "Log":
-        return cls(fetches.where(is_page()).select("fetched_url", *FETCH_ORDER, "html"), "fetched_url", FETCH_ORDER)
+    def of_pages(cls, fetches: DataFrame, wanted: DataFrame) -> "Log":
+        """The pages of the ``wanted`` addresses, and perhaps of others."""
+        pages = fetches.where(is_page()).select("fetched_url", *FETCH_ORDER, "html")
+        return cls(prefilter(pages, wanted, "fetched_url"), "fetched_url", FETCH_ORDER)
 
     @classmethod
     def of_answers(cls, responses: DataFrame) -> "Log":
+        """The answers to searches, readable or not."""
         answers = responses.where(is_answer()).select("query_text", *RESPONSE_ORDER, "body")
         return cls(answers, "query_text", RESPONSE_ORDER)
 
@@ -64,9 +70,9 @@ class Log:
         ``as_of`` names a time column of the requests; entries after that time are then ignored.
         """
         if as_of is None:
-            return requests.join(materialize(read(self.latest_for(requests))), self.key, "left")
+            return lookup_join(requests, read(self.latest_for(requests)), [self.key])
         time, entry_id = self.order
         pinned = materialize(as_of_join(requests, self.entries, self.key, as_of, self.order).drop(time))
         on = [self.key, entry_id]
         chosen = self.entries.dropDuplicates(on).join(pinned.select(*on).distinct(), on, "left_semi")
-        return pinned.join(materialize(read(chosen)), on, "left")
+        return lookup_join(pinned, read(chosen), on)

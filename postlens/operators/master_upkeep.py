@@ -8,14 +8,20 @@ from postlens.functions.dates import local_date
 from postlens.functions.json_values import Json, parse_document
 from postlens.functions.text import is_blank
 from postlens.functions.urls import activity_id
-from postlens.scratch import materialize
+from postlens.operators.joins import with_group_totals
+from postlens.session import configure
 from postlens.site import Site
 
 
 def with_issues(master: DataFrame, site: Site) -> DataFrame:
     """Add ``issues``: the ways in which a row would mislead a report or a later merge."""
+    configure(master.sparkSession)
     url, date = F.col("url"), F.col("date_published")
-    first_rows = master.groupBy("url").agg(F.min("row_no").alias("row_no")).select("row_no", F.lit(True).alias("first"))
+    first_rows = (
+        master.groupBy("url")
+        .agg(F.min("row_no").alias("row_no"))
+        .select("row_no", F.lit(True).alias("first"))
+    )
     tests = {
         "missing_url": is_blank(url),
         "repeated_url": ~is_blank(url) & F.isnull("first"),
@@ -52,8 +58,7 @@ def surviving_rows(master: DataFrame) -> DataFrame:
     rows = _with_post_identity(master).select(
         F.col("row_no").alias("old_row_no"), F.struct("activity_id", "own_row").alias("post")
     )
-    survivors = materialize(rows.groupBy("post").agg(F.min("old_row_no").alias("row_no")))
-    return rows.join(survivors, "post").drop("post")
+    return with_group_totals(rows, "post", row_no=F.min("old_row_no")).drop("post")
 
 
 def _with_post_identity(master: DataFrame) -> DataFrame:

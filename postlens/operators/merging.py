@@ -51,7 +51,9 @@ def as_master_rows(records: DataFrame, *carry: str) -> DataFrame:
     return records.where(has_known_writer()).select(*carry, *supplied)
 
 
-def fold_patches(records: DataFrame, order: Sequence[str] = RECORD_ORDER, per: Sequence[str] = ()) -> DataFrame:
+def fold_patches(
+    records: DataFrame, order: Sequence[str] = RECORD_ORDER, per: Sequence[str] = ()
+) -> DataFrame:
     """One patch per address (and value of ``per``): each column group as last written in ``order``.
 
     A record without an address is a patch of its own. Repeated records change nothing, and as a
@@ -72,7 +74,9 @@ def fold_patches(records: DataFrame, order: Sequence[str] = RECORD_ORDER, per: S
 
 def aim_patches(master: DataFrame, patches: DataFrame) -> DataFrame:
     """Add to each patch the ``row_no`` of the master row it goes to; null if it needs a new one."""
-    first_rows = master.groupBy(_identity("last_record_id").alias("identity")).agg(F.min("row_no").alias("row_no"))
+    first_rows = (
+        master.groupBy(_identity("last_record_id").alias("identity")).agg(F.min("row_no").alias("row_no"))
+    )
     return patches.join(first_rows, "identity", "left").drop("identity")
 
 
@@ -130,7 +134,9 @@ def collapse_within_batches(records: DataFrame, *columns: str) -> DataFrame:
             F.count("*").alias("records"),
             F.max_by(F.struct("record_id", *columns), "pos").alias("last"),
         )
-        .select("last.record_id", "batch_id", "url", "first_pos", "records", *(f"last.{name}" for name in columns))
+        .select(
+            "last.record_id", "batch_id", "url", "first_pos", "records", *(f"last.{name}" for name in columns)
+        )
     )
 
 
@@ -144,5 +150,9 @@ def _patched_values() -> dict[str, Column]:
     def patched(group: str, new: str, old: str) -> Column:
         return F.nvl2(group, new, old)
 
-    values = {name: patched(group, f"{group}.{name}", name) for group, (names, _) in COLUMN_GROUPS.items() for name in names}
+    values = {
+        name: patched(group, f"{group}.{name}", name)
+        for group, (names, _) in COLUMN_GROUPS.items()
+        for name in names
+    }
     return {**values, "last_record_id": patched("post", "record_id", "last_record_id")}

@@ -46,7 +46,9 @@ class OrderedGroups:
 
     def running_totals(self, **amounts: Column) -> "OrderedGroups":
         """Sum each amount over the group's rows up to and including this one; nulls count as 0."""
-        joined = self._with_carry({name: F.try_sum(amount) for name, amount in amounts.items()}, F.try_sum, F.asc)
+        joined = self._with_carry(
+            {name: F.try_sum(amount) for name, amount in amounts.items()}, F.try_sum, F.asc
+        )
         so_far = self._within_slice(F.asc).rowsBetween(Window.unboundedPreceding, 0)
         totals = {
             name: F.try_add(F.try_sum(F.zeroifnull(amount)).over(so_far), F.zeroifnull(name))
@@ -76,7 +78,11 @@ class OrderedGroups:
 
     def _with_carry(self, summaries: dict[str, Column], combine: Callable, direction: Direction) -> DataFrame:
         """Join to each row the combined summaries of the slices that its group has already passed."""
-        passed = Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        passed = (
+            Window.partitionBy(*self.keys)
+            .orderBy(direction(_SLICE))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
         carried = (
             self.sliced.groupBy(*self.keys, _SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
@@ -117,4 +123,9 @@ def as_of_join(
     timeline = placed_probes.unionByName(placed_events.drop(*event_order), allowMissingColumns=True)
     groups = OrderedGroups.of(timeline, [key], ["_time", "_turn", "_tiebreak"])
     nearest = groups.following if forward else groups.previous
-    return nearest("_match", F.col("_event")).rows().where(F.col("_turn") != 0).select(*probes.columns, "_match.*")
+    return (
+        nearest("_match", F.col("_event"))
+        .rows()
+        .where(F.col("_turn") != 0)
+        .select(*probes.columns, "_match.*")
+    )

@@ -34,7 +34,9 @@ def daily_coverage(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         F.col("fetched_at").cast("date").alias("fetch_day"),
         *(finding.alias(name) for name, finding in findings.items()),
     )
-    daily = pages.groupBy("fetch_day").agg(F.count("*").alias("pages"), *(F.count_if(name).alias(name) for name in findings))
+    daily = pages.groupBy("fetch_day").agg(
+        F.count("*").alias("pages"), *(F.count_if(name).alias(name) for name in findings)
+    )
     return daily.withColumn("posting_share", F.col("with_posting") / F.col("pages"))
 
 
@@ -44,23 +46,37 @@ def field_sources(fetches: DataFrame) -> DataFrame:
     for field, sources in {**FALLBACKS, "url": (*FALLBACKS["url"], "fetched_url")}.items():
         supplier = F.coalesce(*(F.when(F.isnotnull(source), source) for source in sources))
         columns += [F.coalesce(*sources).alias(field), supplier.alias(f"{field}_source")]
-    return read_each_page(fetches, lambda pages: extraction.with_posting(extraction.with_meta_tags(pages)), *columns)
+    return read_each_page(
+        fetches, lambda pages: extraction.with_posting(extraction.with_meta_tags(pages)), *columns
+    )
 
 
 def broken_jsonld(fetches: DataFrame) -> DataFrame:
     """The pages that have non-blank blocks which are not valid JSON, and the values saved from them."""
-    broken = F.filter(jsonld.blocks(F.col("tags")), lambda block: (block != "") & F.isnull(parse_document(block)))
+    broken = F.filter(
+        jsonld.blocks(F.col("tags")), lambda block: (block != "") & F.isnull(parse_document(block))
+    )
     recovered = F.array_remove("jsonld.recovered", False)
     counts = F.size(broken).alias("broken_blocks"), F.size(recovered).alias("recovered_values")
-    return read_each_page(fetches, extraction.with_jsonld, "fetched_url", *counts).where(F.col("broken_blocks") > 0)
+    return (
+        read_each_page(
+            fetches, extraction.with_jsonld, "fetched_url", *counts
+        ).where(F.col("broken_blocks") > 0)
+    )
 
 
 def jsonld_fields(fetches: DataFrame) -> DataFrame:
     """Per JSON path and kind of value inside the pages' JSON-LD objects: how often and when it was seen."""
     objects = F.filter("jsonld", lambda value: Json.root(value["document"]).is_object())
-    found = F.flatten(F.transform(objects, lambda value: nested_values(Json.root(value["document"]), value["text"])))
+    found = F.flatten(
+        F.transform(objects, lambda value: nested_values(Json.root(value["document"]), value["text"]))
+    )
     pages = read_each_page(fetches, extraction.with_jsonld, "fetched_at", found.alias("found"))
-    per_page = pages.select("fetch_id", "fetched_at", F.inline("found")).groupBy("fetch_id", "fetched_at", "json_path", "kind").count()
+    per_page = (
+        pages.select("fetch_id", "fetched_at", F.inline("found"))
+        .groupBy("fetch_id", "fetched_at", "json_path", "kind")
+        .count()
+    )
     return per_page.groupBy("json_path", "kind").agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("pages"),
@@ -79,7 +95,9 @@ def extraction_differences(pages: DataFrame, key: str) -> DataFrame:
             fields["url"] = F.coalesce(fields["url"], "fetched_url")
         return F.array(*(fields[name] for name in _EXTRACTION_DEPENDENT))
 
-    staged = extraction.with_posting(extraction.with_meta_tags(pages)).withColumn("standard_value", reading(False))
+    staged = (
+        extraction.with_posting(extraction.with_meta_tags(pages)).withColumn("standard_value", reading(False))
+    )
     both = extraction.with_meta_tags(staged, lenient=True).withColumns(
         {"folder_value": reading(True), "field_name": F.lit(list(_EXTRACTION_DEPENDENT))}
     )

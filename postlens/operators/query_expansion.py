@@ -16,7 +16,9 @@ def campaign_queries(forms: DataFrame, site: Site, *carry: str) -> DataFrame:
     """
     groups = _event_groups(forms, site).unionByName(_company_groups(forms, site), allowMissingColumns=True)
     return (
-        groups.select("campaign_id", *carry, "major", "minor", F.posexplode("group").alias("place", "query_text"))
+        groups.select(
+            "campaign_id", *carry, "major", "minor", F.posexplode("group").alias("place", "query_text")
+        )
         .groupBy("campaign_id", *carry, "query_text")
         .agg(F.min(F.struct("major", "minor", "place")).alias("emitted"))
     )
@@ -48,7 +50,9 @@ def _company_groups(forms: DataFrame, site: Site) -> DataFrame:
     company, keyword = F.col("company"), F.col("keyword")
 
     def on_page(slug: Column) -> Column:
-        return F.array(site.query("company_page", slug=slug), site.query("on_company_page", slug=slug, term=company))
+        return F.array(
+            site.query("company_page", slug=slug), site.query("on_company_page", slug=slug, term=company)
+        )
 
     opening = F.concat(flat_map(F.col("slugs"), on_page), _anywhere(site, company))
     # Keyword-and-slug queries do not name the company, so after the first they would all be repeats.

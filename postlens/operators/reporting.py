@@ -19,7 +19,11 @@ def out_of_range(day: Column, start: Column, end: Column) -> Column:
 
 def report_rows(posts: DataFrame, *leading: str) -> DataFrame:
     """The report's columns after the ``leading`` ones: dates in UTC, missing counts as 0."""
-    shown = {**zero_filled(*COUNTS), "engagement": engagement(), "date_published": utc_instant(F.col("date_published"))}
+    shown = {
+        **zero_filled(*COUNTS),
+        "engagement": engagement(),
+        "date_published": utc_instant(F.col("date_published")),
+    }
     return posts.withColumns(shown).select(*leading, *REPORT)
 
 
@@ -40,7 +44,9 @@ def kpis(posts: DataFrame, owners: DataFrame, key: str) -> DataFrame:
         return (F.rint(F.col(name) / F.col("posts") * 10) / 10).alias(f"avg_{name}")
 
     everyone = owners.select(key).join(sums, key, "left")
-    return everyone.select(key, *map(total, ["posts", *COUNTS]), *map(average, ["likes", "comments", "engagement"]))
+    return everyone.select(
+        key, *map(total, ["posts", *COUNTS]), *map(average, ["likes", "comments", "engagement"])
+    )
 
 
 def date_range_coverage(campaigns: DataFrame, posts: DataFrame) -> DataFrame:
@@ -54,7 +60,12 @@ def date_range_coverage(campaigns: DataFrame, posts: DataFrame) -> DataFrame:
     )
     start = F.coalesce(F.unix_date("start_date"), F.lit(_DAWN + 1))
     end = F.coalesce(F.unix_date("end_date"), F.lit(_DUSK))
-    marks = {"undated": F.lit(_DAWN), "before": start - 1, "through": F.greatest(end, start - 1), "all": F.lit(_DUSK)}
+    marks = {
+        "undated": F.lit(_DAWN),
+        "before": start - 1,
+        "through": F.greatest(end, start - 1),
+        "all": F.lit(_DUSK),
+    }
     mark_days = F.create_map(*(part for name, day in marks.items() for part in (F.lit(name), day)))
     timeline = days.withColumn("day", F.coalesce("day", F.lit(_DAWN))).unionByName(
         campaigns.select("campaign_id", F.explode(mark_days).alias("mark", "day")), allowMissingColumns=True

@@ -48,14 +48,18 @@ def top_hits(top_n: Column) -> Column:
 def post_links(responses: DataFrame, site: Site) -> DataFrame:
     """One row per answer and distinct post address among its hits, at any rank. Also takes a stream."""
     links = F.array_distinct(F.filter("hits.link", lambda link: site.is_post(link)))
-    answers = with_hits(responses.where(is_answer())).select("query_text", *RESPONSE_ORDER, links.alias("link"))
+    answers = with_hits(responses.where(is_answer())).select(
+        "query_text", *RESPONSE_ORDER, links.alias("link")
+    )
     return answers.dropDuplicates(["response_id"]).withColumn("link", F.explode("link"))
 
 
 def search_hits(responses: DataFrame) -> DataFrame:
     """One row per hit of every answer; ``is_current`` marks the last answer to each query."""
     answers = responses.where(is_answer())
-    current = answers.groupBy("query_text").agg(F.max(F.struct(*RESPONSE_ORDER))["response_id"].alias("current_id"))
+    current = answers.groupBy("query_text").agg(
+        F.max(F.struct(*RESPONSE_ORDER))["response_id"].alias("current_id")
+    )
     return (
         with_hits(answers)
         .dropDuplicates(["response_id"])
@@ -82,14 +86,22 @@ def rank_changes(responses: DataFrame) -> DataFrame:
     """How each link moved between the last two answers to a query that had any links."""
     answers = (
         with_hits(responses.where(is_answer()))
-        .select("query_text", *RESPONSE_ORDER, F.filter("hits", lambda hit: F.isnotnull(hit["link"])).alias("hits"))
+        .select(
+            "query_text",
+            *RESPONSE_ORDER,
+            F.filter("hits", lambda hit: F.isnotnull(hit["link"])).alias("hits"),
+        )
         .dropDuplicates(["response_id"])
         .where(F.size("hits") > 0)
     )
     # Spark applies this limit before the shuffle too, so a hot query sends on two rows per task.
     newest_first = Window.partitionBy("query_text").orderBy(*map(F.desc, RESPONSE_ORDER))
     last_two = answers.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2)
-    paired = last_two.withColumn("answers", F.count("*").over(Window.partitionBy("query_text"))).where("answers = 2")
+    paired = (
+        last_two.withColumn(
+            "answers", F.count("*").over(Window.partitionBy("query_text"))
+        ).where("answers = 2")
+    )
 
     def best_rank(age: int) -> Column:
         return F.min(F.when(F.col("age") == age, F.col("rank")))

@@ -42,7 +42,9 @@ def join_terms(
 def _join_on_anchors(posts: DataFrame, terms: DataFrame, haystack: Column, needles: Column) -> DataFrame:
     """The pairs in which the start of a needle occurs in the haystack."""
     starts = F.transform(F.array_compact(needles), lambda needle: F.substring(needle, 1, ANCHOR_LENGTH))
-    anchors = materialize(terms.select(F.struct(*terms.columns).alias("term"), F.explode(starts).alias("anchor")))
+    anchors = materialize(
+        terms.select(F.struct(*terms.columns).alias("term"), F.explode(starts).alias("anchor"))
+    )
     widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or [ANCHOR_LENGTH]
     windows = (F.regexp_extract_all("haystack", F.lit(f"(?s)(?=(.{{{width}}})).")) for width in widths)
     pairs = (

@@ -53,7 +53,9 @@ class Campaigns:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **options: object) -> "Campaigns":
         """The campaigns in a folder of input tables."""
-        tables = (read_table(spark, data_dir, name) for name in ("campaigns", "search_responses", "page_fetches"))
+        tables = (
+            read_table(spark, data_dir, name) for name in ("campaigns", "search_responses", "page_fetches")
+        )
         return cls(*tables, **options)
 
     @cached_property
@@ -70,10 +72,10 @@ class Campaigns:
     @cached_property
     def searches(self) -> DataFrame:
         """One row per campaign and query, with its answer's top ``links`` on the site."""
-        queries = materialize(campaign_queries(self.forms, self.site, "top_n", "cut_off"))
+        queries = campaign_queries(self.forms, self.site, "top_n", "cut_off")
         answered = Log.of_answers(self.responses).look_up(queries, with_hits, self._as_of)
         links = F.filter(top_hits(F.col("top_n"))["link"], lambda link: self.site.hosts(link))
-        return answered.withColumn("links", F.array_distinct(links)).drop("hits")
+        return materialize(answered.withColumn("links", F.array_distinct(links)).drop("hits"))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -84,12 +86,18 @@ class Campaigns:
 
     def queries(self) -> DataFrame:
         """Each campaign's distinct queries, numbered in the order in which they are asked."""
-        return with_query_pos(campaign_queries(self.forms, self.site)).select("campaign_id", "query_pos", "query_text")
+        return with_query_pos(campaign_queries(self.forms, self.site)).select(
+            "campaign_id", "query_pos", "query_text"
+        )
 
     def failed_searches(self) -> DataFrame:
         """The queries that have no answer or an unreadable one, with that ``reason``."""
         reason = F.when(F.isnull("response_id"), "no_answer").when(~F.col("readable"), "unreadable")
-        return self.searches.select("campaign_id", "query_text", reason.alias("reason")).where(F.isnotnull("reason"))
+        return (
+            self.searches.select(
+                "campaign_id", "query_text", reason.alias("reason")
+            ).where(F.isnotnull("reason"))
+        )
 
     def outcomes(self, *fields: str) -> DataFrame:
         """Each candidate with the first of ``OUTCOMES`` that applies, and the given fields of its post.
@@ -100,7 +108,7 @@ class Campaigns:
         def read(pages: DataFrame) -> DataFrame:
             posts = with_evidence(parse_pages(pages, self.extraction))
             day = local_date(F.col("date_published")).alias("day")
-            return posts.select("fetched_url", "fetch_id", "evidence", day, *fields)
+            return materialize(posts.select("fetched_url", "fetch_id", "evidence", day, *fields))
 
         slugs = F.when(F.size("typed_slugs") > 0, F.col("typed_slugs")).otherwise(F.col("slugs"))
         filters = self.forms.select(
@@ -119,7 +127,7 @@ class Campaigns:
             .otherwise("kept")
         )
         return (
-            Log.of_pages(self.fetches)
+            Log.of_pages(self.fetches, self.candidates)
             .look_up(self.candidates, read, self._as_of)
             .join(filters, "campaign_id", "left")
             .select("campaign_id", "submitted_at", "fetched_url", outcome.alias("outcome"), *fields)
@@ -151,10 +159,12 @@ class Campaigns:
     def funnel(self, outcomes: DataFrame) -> DataFrame:
         """Per campaign, the counts at each stage from queries built to posts kept."""
         searched = self.searches.groupBy("campaign_id").agg(
-            F.count("*").alias("queries_built"), F.count_if(~F.col("readable").eqNullSafe(True)).alias("queries_failed")
+            F.count("*").alias("queries_built"),
+            F.count_if(~F.col("readable").eqNullSafe(True)).alias("queries_failed"),
         )
         judged = outcomes.groupBy("campaign_id").agg(
-            F.count("*").alias("candidates"), *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
+            F.count("*").alias("candidates"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
         )
         return (
             self.forms.select("campaign_id", F.size(_pasted_urls()).cast("bigint").alias("urls_pasted"))
@@ -176,7 +186,9 @@ class Campaigns:
 
     def query_yield(self) -> DataFrame:
         """Per query: the addresses it found, and the kept ones that it found at all, first and alone."""
-        searches = materialize(with_query_pos(self.searches.select("campaign_id", "emitted", "query_text", "links")))
+        searches = materialize(
+            with_query_pos(self.searches.select("campaign_id", "emitted", "query_text", "links"))
+        )
         kept_finds = materialize(
             searches.select("campaign_id", "query_pos", F.explode("links").alias("fetched_url")).join(
                 _kept(self.outcomes()), ["campaign_id", "fetched_url"], "left_semi"
@@ -209,17 +221,25 @@ class CampaignOutputs:
         owner, order = {"campaign_id": "bigint"}, ["fetched_url"]
         report_columns = {**owner, "fetched_url": "string", **REPORT}
         self.folder = folder
-        self.records = RunExport(spark, f"{folder}/records", {**owner, **POST}, [*owner], order, JSON_LINES, shard_digits)
-        self.report = RunExport(spark, f"{folder}/report", report_columns, [*owner], order, SHEET, shard_digits)
+        self.records = RunExport(
+            spark, f"{folder}/records", {**owner, **POST}, [*owner], order, JSON_LINES, shard_digits
+        )
+        self.report = RunExport(
+            spark, f"{folder}/report", report_columns, [*owner], order, SHEET, shard_digits
+        )
 
 
 def master_patches(records: DataFrame) -> DataFrame:
     """What the kept ones among ``Campaigns.records`` write to the master, in order of submission."""
-    kept = _kept(records).withColumns({"writer": F.lit("campaign"), "source_file": F.lit(None).cast("string")})
+    kept = _kept(records).withColumns(
+        {"writer": F.lit("campaign"), "source_file": F.lit(None).cast("string")}
+    )
     return fold_patches(kept, ["submitted_at", "campaign_id", "fetched_url"])
 
 
-def run_campaigns(work: Campaigns, outputs: CampaignOutputs, master: MasterStore, step: Step | None = None) -> DataFrame:
+def run_campaigns(
+    work: Campaigns, outputs: CampaignOutputs, master: MasterStore, step: Step | None = None
+) -> DataFrame:
     """Write every output of the campaigns, update the master and return the report.
 
     Beside the exports the folder gets the tables ``kpis``, ``failed_searches``, ``skipped`` and
@@ -227,7 +247,9 @@ def run_campaigns(work: Campaigns, outputs: CampaignOutputs, master: MasterStore
     stopped is simply run again.
     """
     records = materialize(work.records())
-    skipped = records.where(F.col("outcome") != "kept").select("campaign_id", "fetched_url", F.col("outcome").alias("reason"))
+    skipped = records.where(F.col("outcome") != "kept").select(
+        "campaign_id", "fetched_url", F.col("outcome").alias("reason")
+    )
     folder = outputs.folder
     draft, *_ = run_together(
         records.sparkSession,

@@ -51,6 +51,8 @@ def ingest_files(files: DataFrame, outputs: FolderOutputs, master: MasterStore,
     master.publish(draft)
 
 
-def ingest_folder(spark: SparkSession, folder: str, outputs: FolderOutputs, master: MasterStore, step: Step) -> None:
+def ingest_folder(
+    spark: SparkSession, folder: str, outputs: FolderOutputs, master: MasterStore, step: Step
+) -> None:
     """``ingest_files`` for a real folder."""
     ingest_files(read_page_folder(spark, folder), outputs, master, step)

@@ -14,5 +14,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
     return [future.result() for future in running]

@@ -26,7 +26,9 @@ def merge_records(records: DataFrame, master: MasterStore, set_aside_path: str)
     """Merge the records in order of reading; those of unknown writers go to a table of their own."""
     unknown = records.where(~has_known_writer()).dropDuplicates(["record_id"])
     draft, _ = run_together(
-        records.sparkSession, lambda: master.draft(fold_patches(records)), lambda: publish_table(unknown, set_aside_path)
+        records.sparkSession,
+        lambda: master.draft(fold_patches(records)),
+        lambda: publish_table(unknown, set_aside_path),
     )
     master.publish(draft)
 
@@ -43,7 +45,9 @@ def merge_by_month(records: DataFrame, master: MasterStore, backlog_name: str =
     unfinished = [month for month, step in steps.items() if not master.includes(step)]
     if not unfinished:
         return
-    patches = materialize(fold_patches(dated.where(F.col("month_start").isin(unfinished)), per=["month_start"]), "month_start")
+    patches = materialize(
+        fold_patches(dated.where(F.col("month_start").isin(unfinished)), per=["month_start"]), "month_start"
+    )
     for month in unfinished:
         with scratch_scope(records.sparkSession):
             increment = patches.where(F.col("month_start") == month)

@@ -13,13 +13,21 @@ from postlens.sources.versions import Step
 
 
 def refresh_master(
-    spark: SparkSession, data_dir: str, output: str, master: MasterStore, run_name: str, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    master: MasterStore,
+    run_name: str,
+    site: Site = DEFAULT_SITE,
 ) -> None:
     """Run the folder, keyword and campaign jobs in that order, publishing the master after each.
 
     Called again with the same ``run_name``, it goes on with the first job that did not finish.
     """
-    responses, fetches = read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "page_fetches")
+    responses, fetches = (
+        read_table(spark, data_dir, "search_responses"),
+        read_table(spark, data_dir, "page_fetches"),
+    )
 
     def folder(step: Step) -> None:
         files = read_table(spark, data_dir, "saved_files", spread=True)
@@ -27,7 +35,9 @@ def refresh_master(
 
     def keywords(step: Step) -> None:
         runs = read_table(spark, data_dir, "keyword_runs")
-        ingest_keywords(runs, responses, fetches, KeywordOutputs(spark, f"{output}/keywords"), master, site, step=step)
+        ingest_keywords(
+            runs, responses, fetches, KeywordOutputs(spark, f"{output}/keywords"), master, site, step=step
+        )
 
     def campaigns(step: Step) -> None:
         work = Campaigns(read_table(spark, data_dir, "campaigns"), responses, fetches, site)

@@ -36,7 +36,9 @@ def load_record_files(files: DataFrame, output: str) -> DataFrame:
 def audit_master(master: DataFrame, output: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Write the master's rows as the tables ``sound`` and ``flagged``; return one row per issue."""
     checked, has_issues = materialize(with_issues(master, site)), F.size("issues") > 0
-    _, flagged = publish_tables(output, sound=checked.where(~has_issues).drop("issues"), flagged=checked.where(has_issues))
+    _, flagged = publish_tables(
+        output, sound=checked.where(~has_issues).drop("issues"), flagged=checked.where(has_issues)
+    )
     return flagged.select("row_no", F.explode("issues").alias("issue"), "url")
 
 

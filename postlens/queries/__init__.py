@@ -5,9 +5,25 @@ result. To keep those outputs, call the job in ``postlens.plans`` or ``postlens.
 folder of your own.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from postlens.queries import analysis, campaigns, discovery, exports, master, pages, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, under the names of their functions."""
+    return {
+        name: function
+        for module in (pages, discovery, campaigns, master, exports, analysis, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_text(name: str) -> str:
     """The query of that name in DuckDB's SQL, as an independent statement of what it returns.

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.analytics import engagement, facts, hashtags, history, models, networks, sketches, themes, tracking
+from postlens.analytics import (
+    engagement,
+    facts,
+    hashtags,
+    history,
+    models,
+    networks,
+    sketches,
+    themes,
+    tracking,
+)
 from postlens.functions.counts import COUNTS
 from postlens.operators.companies import company_posts
 from postlens.operators.latest import current_posts

@@ -19,11 +19,15 @@ def _responses(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
 
 def _campaigns(spark: SparkSession, data_dir: str, mode: str | None = None) -> Campaigns:
     campaigns = read_table(spark, data_dir, "campaigns")
-    return Campaigns(campaigns.where(F.col("search_mode") == mode) if mode else campaigns, _responses(spark, data_dir))
+    return Campaigns(
+        campaigns.where(F.col("search_mode") == mode) if mode else campaigns, _responses(spark, data_dir)
+    )
 
 
 def _keyword_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.keyword_candidates(read_table(spark, data_dir, "keyword_runs"), _responses(spark, data_dir), DEFAULT_SITE)
+    return keywords.keyword_candidates(
+        read_table(spark, data_dir, "keyword_runs"), _responses(spark, data_dir), DEFAULT_SITE
+    )
 
 
 def split_term_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +54,23 @@ def extract_company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company slug, or else the last path segment, of every fetched address."""
     url = F.col("fetched_url")
     return read_table(spark, data_dir, "page_fetches").select(url).distinct().select(
-        url, urls.company_slug(url).alias("slug"), F.isnotnull(urls.slug_after_company(url)).alias("from_company_path")
+        url,
+        urls.company_slug(url).alias("slug"),
+        F.isnotnull(urls.slug_after_company(url)).alias("from_company_path"),
     )
 
 
 def discover_company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely slugs of every company name that campaigns filter on, best first."""
-    names = forms.read_forms(read_table(spark, data_dir, "campaigns")).select(F.explode("filter_names").alias("company_name"))
+    names = forms.read_forms(read_table(spark, data_dir, "campaigns")).select(
+        F.explode("filter_names").alias("company_name")
+    )
     found = forms.discover_slugs(names.distinct(), Log.of_answers(_responses(spark, data_dir)), DEFAULT_SITE)
-    return found.select("company_name", F.posexplode("found").alias("pos", "slug")).withColumn("pos", F.col("pos") + 1)
+    return (
+        found.select(
+            "company_name", F.posexplode("found").alias("pos", "slug")
+        ).withColumn("pos", F.col("pos") + 1)
+    )
 
 
 def resolve_company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +90,9 @@ def expand_company_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_keyword_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and the backfill query of every keyword of every run."""
-    return keywords.keyword_queries(read_table(spark, data_dir, "keyword_runs"), DEFAULT_SITE).drop("started_at")
+    return (
+        keywords.keyword_queries(read_table(spark, data_dir, "keyword_runs"), DEFAULT_SITE).drop("started_at")
+    )
 
 
 def campaign_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +108,28 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's top hits, topped up from the feed search where it found too few."""
     runs = read_table(spark, data_dir, "keyword_runs")
-    return keywords.keyword_hits(runs, _responses(spark, data_dir), DEFAULT_SITE, backfill=True).drop("started_at")
+    return (
+        keywords.keyword_hits(
+            runs, _responses(spark, data_dir), DEFAULT_SITE, backfill=True
+        ).drop("started_at")
+    )
 
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored page of every campaign candidate, or why there is none."""
     fetches = read_table(spark, data_dir, "page_fetches")
-    return fetching.with_page_status(_campaigns(spark, data_dir).candidates.drop("cut_off"), fetches).withColumnRenamed("fetched_url", "url")
+    return (
+        fetching.with_page_status(
+            _campaigns(spark, data_dir).candidates.drop("cut_off"), fetches
+        ).withColumnRenamed("fetched_url", "url")
+    )
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses wanted by campaigns or keyword runs that need a new fetch."""
-    wanted = _campaigns(spark, data_dir).candidates.select("fetched_url").union(_keyword_urls(spark, data_dir).select("fetched_url"))
+    wanted = (
+        _campaigns(spark, data_dir)
+        .candidates.select("fetched_url")
+        .union(_keyword_urls(spark, data_dir).select("fetched_url"))
+    )
     return fetching.refetch_queue(wanted, read_table(spark, data_dir, "page_fetches"))

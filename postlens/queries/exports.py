@@ -52,7 +52,17 @@ def write_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON store of the latest record per key."""
     store = RecordStore(spark, scratch_path(spark))
     store.add(read_table(spark, data_dir, "post_records"))
-    fields = ("record_id", "url", "title", "author", "content", "likes", "comments", "date_published", "images")
+    fields = (
+        "record_id",
+        "url",
+        "title",
+        "author",
+        "content",
+        "likes",
+        "comments",
+        "date_published",
+        "images",
+    )
     return store.read().select("record_key", *fields, F.size("raw_jsonld").alias("jsonld_values"))
 
 
@@ -67,7 +77,9 @@ def write_combined_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement report of all known posts, as exported to CSV."""
     path = scratch_path(spark)
-    posts = current_posts(read_table(spark, data_dir, "post_records"), "title", "author", "date_published", *COUNTS)
+    posts = current_posts(
+        read_table(spark, data_dir, "post_records"), "title", "author", "date_published", *COUNTS
+    )
     write_sheet(report_rows(posts), path)
     return load_sheet(spark, path, REPORT)
 

@@ -40,7 +40,9 @@ def project_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that one batch read several times, collapsed: last values at the first position."""
-    return merging.collapse_within_batches(read_table(spark, data_dir, "post_records"), "title", "author", "likes", "comments")
+    return merging.collapse_within_batches(
+        read_table(spark, data_dir, "post_records"), "title", "author", "likes", "comments"
+    )
 
 
 def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,9 @@ def campaign_master_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole keyword job, with its archive and record stores; returns the master."""
     master = _scratch_master(spark, data_dir)
-    tables = (read_table(spark, data_dir, name) for name in ("keyword_runs", "search_responses", "page_fetches"))
+    tables = (
+        read_table(spark, data_dir, name) for name in ("keyword_runs", "search_responses", "page_fetches")
+    )
     ingest_keywords(*tables, KeywordOutputs(spark, scratch_path(spark)), master)
     return _merged(master).select(*MASTER)
 

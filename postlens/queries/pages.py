@@ -37,7 +37,9 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_posts_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as the reduced extraction reads it, reposts included."""
     fields = ("url", "title", "content", "date_published", "likes", "comments", "reposts")
-    return _each_page(spark, data_dir, lambda pages: parse_pages(pages.drop("fetched_url"), Extraction.REDUCED), *fields)
+    return _each_page(
+        spark, data_dir, lambda pages: parse_pages(pages.drop("fetched_url"), Extraction.REDUCED), *fields
+    )
 
 
 def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
         kind = Json.root(value["document"]).kind()
         return F.struct(index + 1, kind, value["recovered"], value["text"])
 
-    pages = _each_page(spark, data_dir, extraction.with_jsonld, F.transform("jsonld", described).alias("values"))
+    pages = _each_page(
+        spark, data_dir, extraction.with_jsonld, F.transform("jsonld", described).alias("values")
+    )
     return pages.select("fetch_id", F.inline("values").alias("pos", "kind", "recovered", "json_text"))
 
 
@@ -81,23 +85,39 @@ def extract_shared_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter of every post as an integer, however it was written."""
-    return _each_page(spark, data_dir, extraction.with_counters, "counters").select("fetch_id", F.inline("counters"))
+    return (
+        _each_page(
+            spark, data_dir, extraction.with_counters, "counters"
+        ).select("fetch_id", F.inline("counters"))
+    )
 
 
 def extract_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's counters reduced to one like count and one comment count."""
     counts = (F.col(f"counted_{name}").alias(name) for name in ("likes", "comments"))
-    return _each_page(spark, data_dir, extraction.with_counters, F.size("counters").alias("counters"), *counts)
+    return _each_page(
+        spark, data_dir, extraction.with_counters, F.size("counters").alias("counters"), *counts
+    )
 
 
 def counts_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and comments with the visible text as a fallback, and where each came from."""
-    return _each_page(spark, data_dir, extraction.with_counts, "likes", "likes_source", "comments", "comments_source")
+    return _each_page(
+        spark, data_dir, extraction.with_counts, "likes", "likes_source", "comments", "comments_source"
+    )
 
 
 def extract_meta_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Open Graph tags, description, canonical link and title of every page."""
-    fields = ("og_title", "og_description", "og_url", "og_image", "meta_description", "canonical_url", "page_title")
+    fields = (
+        "og_title",
+        "og_description",
+        "og_url",
+        "og_image",
+        "meta_description",
+        "canonical_url",
+        "page_title",
+    )
     return _each_page(spark, data_dir, extraction.with_meta_tags, *fields)
 
 
@@ -133,4 +153,8 @@ def scan_html_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One post record per hand-saved page, read leniently."""
-    return saved_page_records(read_table(spark, data_dir, "saved_files", spread=True)).select("source_file", *_RECORD)
+    return (
+        saved_page_records(
+            read_table(spark, data_dir, "saved_files", spread=True)
+        ).select("source_file", *_RECORD)
+    )

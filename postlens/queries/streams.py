@@ -13,7 +13,11 @@ def stream_parse_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch once, with its outcome and, if it brought a page, the post."""
     fetches = stream_table(spark, data_dir, "page_fetches", spread=True)
     fields = ("url", "title", "author", "content", "likes", "comments", "date_published")
-    return ParseFetches(spark, scratch_path(spark)).catch_up(fetches).select("fetch_id", "fetched_url", "outcome", *fields)
+    return (
+        ParseFetches(spark, scratch_path(spark))
+        .catch_up(fetches)
+        .select("fetch_id", "fetched_url", "outcome", *fields)
+    )
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +32,12 @@ def stream_retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_folder_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved record of each post."""
-    records = FolderWatch(spark, scratch_path(spark)).catch_up(stream_table(spark, data_dir, "saved_files", spread=True))
-    return records.select("record_key", "source_file", "url", "title", "author", "likes", "comments", "files_seen")
+    records = FolderWatch(spark, scratch_path(spark)).catch_up(
+        stream_table(spark, data_dir, "saved_files", spread=True)
+    )
+    return records.select(
+        "record_key", "source_file", "url", "title", "author", "likes", "comments", "files_seen"
+    )
 
 
 def stream_company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +48,21 @@ def stream_company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_engagement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each post first reached 100, 1,000 and 10,000 engagements."""
-    return EngagementAlerts(spark, scratch_path(spark)).catch_up(stream_table(spark, data_dir, "post_records"))
+    return EngagementAlerts(spark, scratch_path(spark)).catch_up(
+        stream_table(spark, data_dir, "post_records")
+    )
 
 
 def stream_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post address that any search found, with the search that found it first."""
-    return NewCandidates(spark, scratch_path(spark)).catch_up(stream_table(spark, data_dir, "search_responses", spread=True))
+    return NewCandidates(spark, scratch_path(spark)).catch_up(
+        stream_table(spark, data_dir, "search_responses", spread=True)
+    )
 
 
 def stream_search_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post found by a search, with the page fetched for it within the hour, if any."""
     responses = stream_table(spark, data_dir, "search_responses", spread=True)
-    return SearchToFetch(spark, scratch_path(spark)).catch_up(responses, stream_table(spark, data_dir, "page_fetches"))
+    return SearchToFetch(spark, scratch_path(spark)).catch_up(
+        responses, stream_table(spark, data_dir, "page_fetches")
+    )

@@ -54,9 +54,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read on from there.
 
-    Besides cutting lineage, this readies a table for joins on hot keys. Spark then knows its real
-    size, so it broadcasts it only if it is small; otherwise both sides get a shuffle of their own,
-    which adaptive execution needs in order to split a skewed partition.
+    This cuts lineage as a checkpoint would. In addition, later steps read only the columns they need,
+    and Spark knows the table's real size when it decides whether to broadcast it.
     """
     spark = configure(session or rows.sparkSession)
     path = scratch_path(spark)

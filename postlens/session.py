@@ -1,25 +1,44 @@
 """Spark session settings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Of a repeated JSON key the last value counts. By default Spark rejects the whole document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# Of a repeated JSON key the last value counts. By default Spark rejects the whole document.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HTML and JSON compress tenfold and are costly to parse, so even few bytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column makes large expressions slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session does not set itself."""
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the run-time settings that the library relies on to an existing session."""
+    """Apply the library's run-time settings to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("postlens").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("postlens").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

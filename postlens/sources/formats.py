@@ -25,13 +25,16 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-JSON_LINES = FileFormat("json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+JSON_LINES = FileFormat(
+    "json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+)
 
 SHEET = FileFormat(
     "csv",
     {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",

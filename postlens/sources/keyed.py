@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import lookup_join
 from postlens.operators.latest import latest
 from postlens.schemas import Schema, conform, ddl
-from postlens.scratch import materialize
 from postlens.sources.formats import PARQUET, FileFormat
 from postlens.sources.versions import Version, VersionedTable
 
@@ -61,7 +61,9 @@ class KeyedTable:
         """The rows of one key, in ``order``."""
         values = [F.lit(value).cast(self.schema[name]) for name, value in zip(self.keys, key, strict=True)]
         is_key = reduce(Column.__and__, (F.col(name) == value for name, value in zip(self.keys, values)))
-        return self._read(_key_hash(values).startswith(F.col("shard")) & is_key).orderBy(*self.keys, *self.order)
+        return (
+            self._read(_key_hash(values).startswith(F.col("shard")) & is_key).orderBy(*self.keys, *self.order)
+        )
 
     def _draft(self, rows: DataFrame, base: Version) -> Version:
         shard = F.substring(_key_hash(self.keys), 1, 1 + self.shard_digits)
@@ -69,10 +71,15 @@ class KeyedTable:
         if self.shard_digits:
             # Unlike repartitioning, rebalancing spreads a shard with a hot key over several tasks.
             sharded = sharded.hint("rebalance", "shard")
-        return self.versions.draft(sharded.sortWithinPartitions("shard", *self.keys, *self.order), base, "shard")
+        return self.versions.draft(
+            sharded.sortWithinPartitions("shard", *self.keys, *self.order), base, "shard"
+        )
 
     def _read(self, wanted: Column) -> DataFrame:
-        parts = [part.where(wanted).withColumn("part", F.lit(age)) for age, part in enumerate(self.versions.read_parts())]
+        parts = [
+            part.where(wanted).withColumn("part", F.lit(age))
+            for age, part in enumerate(self.versions.read_parts())
+        ]
         rows = reduce(DataFrame.unionByName, parts)
         return (self._settle(rows) if len(parts) > 1 else rows).select(*self.schema)
 
@@ -84,8 +91,8 @@ class RunExport(KeyedTable):
     """Any number of rows per key, listed in ``order``. Putting a key again replaces all its rows."""
 
     def _settle(self, rows: DataFrame) -> DataFrame:
-        newest = materialize(rows.groupBy(*self.keys).agg(F.max("part").alias("part")))
-        return rows.join(newest, [*self.keys, "part"], "left_semi")
+        newest = rows.groupBy(*self.keys).agg(F.max("part").alias("part"))
+        return lookup_join(rows, newest, [*self.keys, "part"], "left_semi")
 
 
 def _key_hash(key: Sequence[str | Column]) -> Column:

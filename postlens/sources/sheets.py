@@ -1,9 +1,12 @@
 """CSV sheets for people who work in spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlens.filesystem import Location
+from postlens.operators.ordering import number_rows
 from postlens.schemas import MASTER, Schema, conform, ddl
-from postlens.sources.formats import SHEET
+from postlens.sources.formats import PARQUET, SHEET
 from postlens.sources.tables import empty_table, literal_path
 from postlens.sources.versions import VersionedTable, publish_table
 
@@ -18,6 +21,27 @@ def write_master_sheet(master: DataFrame, path: str) -> None:
     write_sheet(conform(master, MASTER).orderBy("row_no"), path)
 
 
+def load_master(spark: SparkSession, path: str) -> DataFrame:
+    """Load a master kept outside a store: Parquet if the path ends in ``.parquet``, else a sheet.
+
+    As for sheets, absent columns are null, a missing master is empty and an unreadable one raises.
+    Rows without a ``row_no``, such as those added by hand, are numbered on in file order.
+    """
+    if path.rstrip("/").endswith(".parquet") and Location(spark, path).exists():
+        master = conform(PARQUET.reader(spark).load(literal_path(path)), MASTER)
+    else:
+        master = load_sheet(spark, path)
+    unnumbered = master.where(F.isnull("row_no"))
+    if unnumbered.isEmpty():
+        return master
+    located = unnumbered.withColumns({"file": F.input_file_name(), "line": F.monotonically_increasing_id()})
+    last_row_no = master.select(F.zeroifnull(F.max("row_no"))).scalar()
+    numbered = (
+        number_rows(located, [], ["file", "line"], "place").withColumn("row_no", last_row_no + F.col("place"))
+    )
+    return master.where(F.isnotnull("row_no")).union(numbered.select(*MASTER))
+
+
 def load_sheet(spark: SparkSession, path: str, schema: Schema = MASTER) -> DataFrame:
     """Load a sheet written by ``write_sheet``, or a plain CSV file or folder, with declared types.
 
@@ -25,7 +49,9 @@ def load_sheet(spark: SparkSession, path: str, schema: Schema = MASTER) -> DataF
     sheet is an empty table, while one that cannot be read raises an error.
     """
     table = VersionedTable(spark, path)
-    files = [f"{path}/{part}" for part in table.current().parts] or ([path] if table.holds_other_files() else [])
+    files = (
+        [f"{path}/{part}" for part in table.current().parts] or ([path] if table.holds_other_files() else [])
+    )
     if not files:
         return empty_table(spark, schema)
     paths = list(map(literal_path, files))

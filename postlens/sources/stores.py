@@ -28,10 +28,13 @@ ARCHIVED_PAGE: Schema = {
 
 
 class PageArchive(KeyedTable):
-    """The latest raw HTML per record key, so that pages can be parsed again without fetching."""
+    """The latest raw HTML per record key, so that pages can be parsed again without fetching.
 
-    def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1):
-        super().__init__(spark, path, ARCHIVED_PAGE, ["record_key"], FETCH_ORDER, shard_digits=shard_digits)
+    The Parquet files are sorted by key, which serves lookups without shuffling the HTML into shards.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ARCHIVED_PAGE, ["record_key"], FETCH_ORDER)
 
     def add(self, pages: DataFrame) -> None:
         """Archive fetched pages. Portions may come in any order; the latest fetch always wins."""
@@ -45,7 +48,9 @@ class RecordStore(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1, fields: Schema = LOGGED_POST):
         schema = {"record_key": "string", **fields}
-        super().__init__(spark, path, schema, ["record_key"], file_format=JSON_LINES, shard_digits=shard_digits)
+        super().__init__(
+            spark, path, schema, ["record_key"], file_format=JSON_LINES, shard_digits=shard_digits
+        )
 
     def add(self, records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> None:
         """Store the keyword and folder records that have an address; per key the last in ``order``."""
@@ -66,11 +71,18 @@ class CombinedJson(RunExport):
     """Each batch's complete records as JSON, numbered by ``seq`` in processing order."""
 
     def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1):
-        super().__init__(spark, path, {"seq": "bigint", **LOGGED_POST}, ["batch_id"], ["seq"], JSON_LINES, shard_digits)
+        super().__init__(
+            spark, path, {"seq": "bigint", **LOGGED_POST}, ["batch_id"], ["seq"], JSON_LINES, shard_digits
+        )
 
     def add(self, records: DataFrame) -> None:
         """Export the batches that occur in ``records``, replacing their earlier exports."""
-        self.put(number_rows(records.dropDuplicates(["record_id"]), self.keys, RECORD_ORDER, "seq"))
+        places = number_rows(
+            records.select(*self.keys, *RECORD_ORDER).distinct(), self.keys, RECORD_ORDER, "seq"
+        )
+        self.put(
+            records.dropDuplicates(["record_id"]).join(places.select("record_id", "seq"), "record_id", "left")
+        )
 
 
 class MasterStore:
@@ -100,7 +112,9 @@ class MasterStore:
     def draft(self, patches: DataFrame, step: Step | None = None, **notes: object) -> Version:
         """Write the patched master without publishing it. Its notes count the rows added and updated."""
         base, effects = self.versions.current(), Observation()
-        tally = (F.count_if(F.col("effect") == effect).alias(f"rows_{effect}") for effect in ("added", "updated"))
+        tally = (
+            F.count_if(F.col("effect") == effect).alias(f"rows_{effect}") for effect in ("added", "updated")
+        )
         patched = apply_patches(self.read(base), patches).observe(effects, *tally).drop("effect")
         written = self.versions.draft(patched, base, step=step)
         return replace(written, notes={**notes, **effects.get})

@@ -23,7 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread(rows, table) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False, files_per_portion: int = 10_000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, files_per_portion: int = 10_000
+) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
     table = Location(configure(spark), f"{data_dir}/{name}.parquet")
     # A stream can watch a folder or a pattern, so a single file is given as a pattern.

@@ -48,7 +48,11 @@ class VersionedTable:
     """A table in a folder of its own, for one writer at a time and any number of readers."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType | None = None,
+        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.folder = Location(spark, path)

@@ -22,7 +22,13 @@ SESSION_GAP = timedelta(minutes=15)
 class ParseFetches(StreamJob):
     """Parse pages as they are fetched, appending each fetch once to the folder of its outcome."""
 
-    SCHEMA: Schema = {"fetch_id": "bigint", "fetched_at": "timestamp_ntz", "http_status": "int", **POST, "outcome": "string"}
+    SCHEMA: Schema = {
+        "fetch_id": "bigint",
+        "fetched_at": "timestamp_ntz",
+        "http_status": "int",
+        **POST,
+        "outcome": "string",
+    }
 
     def changes(self, fetches: DataFrame) -> DataFrame:
         judged = fetches.withColumns({"outcome": fetch_outcome(), "html": F.when(is_page(), F.col("html"))})
@@ -30,11 +36,19 @@ class ParseFetches(StreamJob):
         return conform(records, self.SCHEMA).dropDuplicates(["fetch_id"])
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return changes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/fetches")
+        return (
+            changes.writeStream.format("parquet")
+            .partitionBy("outcome")
+            .option("path", f"{self.folder}/fetches")
+        )
 
     def result(self) -> DataFrame:
         table = Location(self.spark, f"{self.folder}/fetches")
-        return self.spark.read.schema(ddl(self.SCHEMA)).parquet(table.path) if table.exists() else empty_table(self.spark, self.SCHEMA)
+        return (
+            self.spark.read.schema(ddl(self.SCHEMA)).parquet(table.path)
+            if table.exists()
+            else empty_table(self.spark, self.SCHEMA)
+        )
 
     def records(self) -> DataFrame:
         """The parsed pages."""
@@ -53,7 +67,11 @@ class FetchHealth(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = {"hour_start": "timestamp_ntz", **dict.fromkeys([*self.COUNTS, "other_failures"], "bigint"), "failure_rate": "double"}
+        schema = {
+            "hour_start": "timestamp_ntz",
+            **dict.fromkeys([*self.COUNTS, "other_failures"], "bigint"),
+            "failure_rate": "double",
+        }
         self.hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
 
     def changes(self, fetches: DataFrame) -> DataFrame:
@@ -136,4 +154,8 @@ class RetrySessions(UpdatingJob):
 
 def _attempts(fetches: DataFrame, *columns: str) -> DataFrame:
     """Each fetch once, without its HTML."""
-    return fetches.select("fetch_id", "fetched_at", is_page().alias("is_page"), *columns).dropDuplicates(["fetch_id"])
+    return (
+        fetches.select(
+            "fetch_id", "fetched_at", is_page().alias("is_page"), *columns
+        ).dropDuplicates(["fetch_id"])
+    )

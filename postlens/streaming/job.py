@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlens.scratch import materialize, scratch_scope
-from postlens.session import configure
+from postlens.session import configure, prefer
 
-# Applied where the session does not set them itself.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,8 +45,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: for good with a pause such as ``"1 minute"``, else until it has caught up."""
-        for name, value in STATE_SETTINGS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, value))
+        prefer(self.spark, STATE_SETTINGS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(self.changes(*streams)).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
@@ -65,10 +63,14 @@ class UpdatingJob(StreamJob):
     def publish(self, changes: DataFrame, portion: int) -> None:
         """Carry the changes of one portion into the outputs."""
 
+    def condense(self, changes: DataFrame) -> DataFrame:
+        """Reduce a portion to the rows that ``publish`` needs."""
+        return changes
+
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         def on_portion(rows: DataFrame, portion: int) -> None:
             # Writing the rows down first runs the stateful operators exactly once, and to the end.
             with scratch_scope(self.spark):
-                self.publish(materialize(rows, session=self.spark), portion)
+                self.publish(materialize(self.condense(rows), session=self.spark), portion)
 
         return changes.writeStream.outputMode("update").foreachBatch(on_portion)

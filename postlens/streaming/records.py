@@ -84,16 +84,24 @@ class CompanyKpis(UpdatingJob):
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
         self.companies = companies
-        self.contributions = KeyedTable(spark, f"{folder}/contributions", self.CONTRIBUTION, ["url"], RECORD_ORDER)
+        self.contributions = KeyedTable(
+            spark, f"{folder}/contributions", self.CONTRIBUTION, ["url"], RECORD_ORDER
+        )
         self.tiles = VersionedTable(spark, f"{folder}/kpis")
 
     def changes(self, records: DataFrame) -> DataFrame:
         return records.where(F.isnotnull("url")).select(*EVIDENCE_COLUMNS, *RECORD_ORDER, *COUNTS)
 
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, ["url"], RECORD_ORDER)
+
     def publish(self, changes: DataFrame, portion: int) -> None:
-        posts = latest(changes, ["url"], RECORD_ORDER)
-        owners = match_companies(posts, self.companies).groupBy("url").agg(F.collect_list("company_id").alias("company_ids"))
-        self.contributions.put(posts.join(owners, "url", "left"))
+        owners = (
+            match_companies(changes, self.companies)
+            .groupBy("url")
+            .agg(F.collect_list("company_id").alias("company_ids"))
+        )
+        self.contributions.put(changes.join(owners, "url", "left"))
         self.tiles.replace(self._figures())
 
     def result(self) -> DataFrame:
@@ -121,7 +129,9 @@ class EngagementAlerts(UpdatingJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self.ALERT, ["url", "threshold"])
 
     def changes(self, records: DataFrame) -> DataFrame:
-        reading = F.struct(F.col("parsed_at").alias("reached_at"), "record_id", engagement().alias("engagement"))
+        reading = F.struct(
+            F.col("parsed_at").alias("reached_at"), "record_id", engagement().alias("engagement")
+        )
         return (
             records.where(F.isnotnull("url"))
             .withColumn("threshold", F.explode(F.lit(self.thresholds)))

@@ -62,7 +62,10 @@ class NewCandidates(UpdatingJob):
     def fetch_queue(self, after_delivery: int = 0) -> DataFrame:
         """The queued addresses with the number of their ``delivery``, for a fetcher to resume from."""
         versions = [version for version in self.deliveries.history() if version.number > after_delivery]
-        parts = (self.deliveries.read(version).withColumn("delivery", F.lit(version.number)) for version in versions or [Version()])
+        parts = (
+            self.deliveries.read(version).withColumn("delivery", F.lit(version.number))
+            for version in versions or [Version()]
+        )
         return reduce(DataFrame.union, parts)
 
 
@@ -82,7 +85,13 @@ class SearchToFetch(UpdatingJob):
         "wait_seconds": "double",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, deadline: timedelta = FETCH_DEADLINE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        site: Site = DEFAULT_SITE,
+        deadline: timedelta = FETCH_DEADLINE,
+    ):
         super().__init__(spark, folder)
         self.site = site
         self.deadline = deadline
@@ -101,17 +110,21 @@ class SearchToFetch(UpdatingJob):
 
         deadline, moment = F.lit(self.deadline), F.coalesce("fetched_at", "requested_at")
         since = changes.select(F.min(moment) - deadline).scalar()
-        until = changes.select(F.max(moment) + deadline).scalar()
+        until = changes.select(F.max(moment)).scalar()
         reopened = self.matches.read().where(F.col("requested_at").between(since, until))
         reopened = reopened.join(materialize(new_pages.select("link").distinct()), "link", "left_semi")
         new_finds = changes.where(F.isnotnull("response_id"))
         finds = new_finds.select(*self.matches.keys).union(reopened.select(*self.matches.keys)).distinct()
-        pages = self.pages.read().where(F.col("fetched_at").between(since, until))
+        pages = self.pages.read().where(F.col("fetched_at").between(since, until + deadline))
 
         nearest = as_of_join(finds, pages, "link", "requested_at", FETCH_ORDER, forward=True)
         wait = seconds_between(F.col("requested_at"), F.col("fetched_at"))
         in_time = wait <= self.deadline.total_seconds()
-        self.matches.put(nearest.withColumns({"fetch_id": F.when(in_time, F.col("fetch_id")), "wait_seconds": F.when(in_time, wait)}))
+        self.matches.put(
+            nearest.withColumns(
+                {"fetch_id": F.when(in_time, F.col("fetch_id")), "wait_seconds": F.when(in_time, wait)}
+            )
+        )
 
     def result(self) -> DataFrame:
         return self.matches.read()

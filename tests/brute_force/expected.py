@@ -79,10 +79,15 @@ def terms(text, separator=None):
 
 def is_by_company(post, names, slugs):
     bylines = [either(json.loads(text), "author", "creator", "publisher") for text in post["raw_jsonld"]]
-    named = [post["author"], *(line if kind(line) == "string" else as_text(dig(line, "name")) for line in bylines)]
+    named = [
+        post["author"],
+        *(line if kind(line) == "string" else as_text(dig(line, "name")) for line in bylines),
+    ]
     addresses = [post["url"], *(as_text(either(line, "url", "sameAs")) for line in bylines)]
     opening = key_of(either(post, "content", "description"))
-    inside = (key_of(term) in key_of(text) for term, text in [*product(names, named), *product(slugs, addresses)])
+    inside = (
+        key_of(term) in key_of(text) for term, text in [*product(names, named), *product(slugs, addresses)]
+    )
     return any(inside) or opening.startswith(tuple(map(key_of, names)))
 
 
@@ -95,7 +100,10 @@ def merged(master, records):
             rows.append(dict.fromkeys(MASTER))
             first_rows[record["url"]] = rows[-1]
         zeros = {name: record.get(name) or 0 for name in COUNTS if record["writer"] == "campaign"}
-        flat = {"images": json.dumps(record["images"], ensure_ascii=False), "raw_jsonld_present": record["raw_jsonld"] != []}
+        flat = {
+            "images": json.dumps(record["images"], ensure_ascii=False),
+            "raw_jsonld_present": record["raw_jsonld"] != [],
+        }
         first_rows[record["url"]].update(pick(record | zeros | flat, *SUPPLIES[record["writer"]]))
     return rows
 
@@ -132,7 +140,9 @@ class Campaign:
         slugs = self.typed
         for name in self.names:
             covering = [slug for slug in slugs if name.lower() in slug.lower()]
-            slugs = slugs + [new for new in self.tables.discovered(name, self.cut_off) if not covering and new not in slugs]
+            slugs = slugs + [
+                new for new in self.tables.discovered(name, self.cut_off) if not covering and new not in slugs
+            ]
         return slugs
 
     def _queries(self):
@@ -142,14 +152,20 @@ class Campaign:
             return [" ".join([section, *(f'"{phrase}"' for phrase in phrases)]) for section in (POSTS, FEED)]
 
         def narrowed(keyword, names):
-            by_slug = ([f'{COMPANY}/{slug} "{keyword}"', plain(f"{SITE}/company/{slug}", keyword)[0]] for slug in self.slugs)
+            by_slug = (
+                [f'{COMPANY}/{slug} "{keyword}"', plain(f"{SITE}/company/{slug}", keyword)[0]]
+                for slug in self.slugs
+            )
             return sum([*by_slug, *(plain(keyword, name) for name in names)], [])
 
         def about(name):
             pages = ([f"{COMPANY}/{slug}", f'{COMPANY}/{slug} "{name}"'] for slug in self.slugs)
             return sum([*pages, plain(name), *(narrowed(keyword, [name]) for keyword in keywords)], [])
 
-        by_mode = {"event": (plain(keyword) + narrowed(keyword, companies) for keyword in keywords), "company": map(about, companies)}
+        by_mode = {
+            "event": (plain(keyword) + narrowed(keyword, companies) for keyword in keywords),
+            "company": map(about, companies),
+        }
         return sum(by_mode.get(self.mode, []), [])
 
     def _read(self, url, reduced):
@@ -159,9 +175,21 @@ class Campaign:
         page = Page(fetch["html"])
         post = page.record(url)
         if reduced:
-            post = page.reduced_record() | {"author": None, "raw_jsonld": list(map(json.dumps, page.whole_objects()))}
+            post = page.reduced_record() | {
+                "author": None,
+                "raw_jsonld": list(map(json.dumps, page.whole_objects())),
+            }
         counts = {name: post.get(name) or 0 for name in COUNTS}
-        return post | counts | {"url": post["url"] or url, "fetched_url": url, "engagement": sum(counts.values()), "writer": "campaign"}
+        return (
+            post
+            | counts
+            | {
+                "url": post["url"] or url,
+                "fetched_url": url,
+                "engagement": sum(counts.values()),
+                "writer": "campaign",
+            }
+        )
 
     def _judge(self, post):
         if post is None:
@@ -174,13 +202,19 @@ class Campaign:
 
     def report(self, *texts):
         return [
-            self.id | pick(post, "fetched_url", "url", *texts) | {"date_published": in_utc(post["date_published"])} | pick(post, *COUNTS, "engagement")
+            self.id
+            | pick(post, "fetched_url", "url", *texts)
+            | {"date_published": in_utc(post["date_published"])}
+            | pick(post, *COUNTS, "engagement")
             for post in self.kept
         ]
 
     def kpis(self):
         sums = {name: sum(post[name] for post in self.kept) for name in [*COUNTS, "engagement"]}
-        means = {name: round(total / len(self.kept) * 10) / 10 if self.kept else None for name, total in sums.items()}
+        means = {
+            name: round(total / len(self.kept) * 10) / 10 if self.kept else None
+            for name, total in sums.items()
+        }
         totals = {"total_posts": len(self.kept)} | {f"total_{name}": sums[name] for name in COUNTS}
         return self.id | totals | {f"avg_{name}": means[name] for name in ("likes", "comments", "engagement")}
 
@@ -202,7 +236,11 @@ class Expected:
 
     @cached_property
     def pages(self):
-        return [(row, Page(row["html"])) for row in self.fetches if row["http_status"] == 200 and row["html"] is not None]
+        return [
+            (row, Page(row["html"]))
+            for row in self.fetches
+            if row["http_status"] == 200 and row["html"] is not None
+        ]
 
     @cached_property
     def attempts(self):
@@ -217,14 +255,23 @@ class Expected:
         return next((row for row in rows if row["http_status"] == 200 and row["html"] is not None), None)
 
     def answer(self, query, cut_off=datetime.max):
-        rows = [row for row in self.responses[query] if row["http_status"] == 200 and row["requested_at"] <= cut_off]
+        rows = [
+            row
+            for row in self.responses[query]
+            if row["http_status"] == 200 and row["requested_at"] <= cut_off
+        ]
         return strict_json(rows[-1]["body"]) if rows else INVALID
 
     def hits(self, query, top_n, cut_off=datetime.max):
         """(link, formatted address) of the first items of the query's answer."""
         items = dig(self.answer(query, cut_off), "organic_results")
-        addresses = ([dig(item, "link"), dig(item, "formattedUrl")] for item in (items if kind(items) == "array" else []))
-        return [[text if kind(text) == "string" else "" for text in pair] for pair in addresses][: max(top_n, 0)]
+        addresses = (
+            [dig(item, "link"), dig(item, "formattedUrl")]
+            for item in (items if kind(items) == "array" else [])
+        )
+        return (
+            [[text if kind(text) == "string" else "" for text in pair] for pair in addresses][: max(top_n, 0)]
+        )
 
     def discovered(self, name, cut_off=datetime.max):
         addresses = [link or shown for link, shown in self.hits(f'{COMPANY} "{name}"', 6, cut_off)]
@@ -233,7 +280,10 @@ class Expected:
     @cache
     def campaigns(self, horizon=None, reduced=False):
         forms = self.table("campaigns", "submitted_at", "campaign_id")
-        return [Campaign(form, self, form["submitted_at"] + horizon if horizon else datetime.max, reduced) for form in forms]
+        return [
+            Campaign(form, self, form["submitted_at"] + horizon if horizon else datetime.max, reduced)
+            for form in forms
+        ]
 
     def keyword_urls(self):
         """(run, address) in processing order."""
@@ -262,7 +312,8 @@ class Expected:
 
     def extract_jsonld(self):
         return [
-            pick(row, "fetch_id") | {"pos": pos, "kind": kind(value), "recovered": recovered, "json_text": json.dumps(value)}
+            pick(row, "fetch_id")
+            | {"pos": pos, "kind": kind(value), "recovered": recovered, "json_text": json.dumps(value)}
             for row, page in self.pages
             for pos, (value, recovered) in enumerate(page.found, 1)
         ]
@@ -270,7 +321,10 @@ class Expected:
     def recover_jsonld(self):
         def describe(row, page):
             broken = [block for block in page.blocks if block and strict_json(block) is INVALID]
-            return pick(row, "fetched_url") | {"broken_blocks": len(broken), "recovered_values": sum(flag for _, flag in page.found)}
+            return pick(row, "fetched_url") | {
+                "broken_blocks": len(broken),
+                "recovered_values": sum(flag for _, flag in page.found),
+            }
 
         return [row for row in self.per_page(describe) if row["broken_blocks"]]
 
@@ -281,7 +335,9 @@ class Expected:
         return self.per_page(lambda _, page: page.authors())
 
     def extract_shared_content(self):
-        return self.per_page(lambda _, page: pick(page.posting_fields(), "shared_url") | {"shared_image": page.shared_image()})
+        return self.per_page(
+            lambda _, page: pick(page.posting_fields(), "shared_url") | {"shared_image": page.shared_image()}
+        )
 
     def parse_counts(self):
         return [pick(row, "fetch_id") | counter for row, page in self.pages for counter in page.counters()]
@@ -303,7 +359,11 @@ class Expected:
         }
 
         def describe(row, page):
-            known = row | page.meta_fields() | {f"posting_{name}": value for name, value in page.posting_fields().items()}
+            known = (
+                row
+                | page.meta_fields()
+                | {f"posting_{name}": value for name, value in page.posting_fields().items()}
+            )
             for field, chain in chains.items():
                 source = next((name for name in chain if known[name] is not None), None)
                 yield from [(field, known.get(source)), (f"{field}_source", source)]
@@ -331,43 +391,79 @@ class Expected:
                 "likes_from_text": source == "text",
                 "not_post_url": not is_post(post["url"]),
             }
-            days[row["fetched_at"].date()].update({name: int(bool(found)) for name, found in findings.items()})
-        return [{"fetch_day": day, **n, "posting_share": n["with_posting"] / n["pages"]} for day, n in days.items()]
+            days[row["fetched_at"].date()].update(
+                {name: int(bool(found)) for name, found in findings.items()}
+            )
+        return [
+            {"fetch_day": day, **n, "posting_share": n["with_posting"] / n["pages"]}
+            for day, n in days.items()
+        ]
 
     def jsonld_schema_drift(self):
         sightings = defaultdict(list)
         for row, page in self.pages:
-            for place in (place for value in page.values if kind(value) == "object" for place in walk(value, "$")):
+            for place in (
+                place for value in page.values if kind(value) == "object" for place in walk(value, "$")
+            ):
                 sightings[place].append((row["fetched_at"], row["fetch_id"]))
         return [
-            {"json_path": path, "kind": what, "occurrences": len(seen), "pages": len(set(seen)), "first_seen": min(seen)[0], "last_seen": max(seen)[0]}
+            {
+                "json_path": path,
+                "kind": what,
+                "occurrences": len(seen),
+                "pages": len(set(seen)),
+                "first_seen": min(seen)[0],
+                "last_seen": max(seen)[0],
+            }
             for (path, what), seen in sightings.items()
         ]
 
     def reparse_archive_diff(self):
-        for key, (row, page) in {record_key(row["fetched_url"]): (row, page) for row, page in self.pages}.items():
+        for key, (row, page) in {
+            record_key(row["fetched_url"]): (row, page) for row, page in self.pages
+        }.items():
             readings = page.record(row["fetched_url"]), page.record(lenient=True)
             for name in ("url", "title", "description", "author", "images"):
-                standard, folder = (json.dumps(post[name], ensure_ascii=False) if name == "images" else post[name] for post in readings)
+                standard, folder = (
+                    json.dumps(post[name], ensure_ascii=False) if name == "images" else post[name]
+                    for post in readings
+                )
                 if standard != folder:
-                    yield {"record_key": key, "field_name": name, "standard_value": standard, "folder_value": folder}
+                    yield {
+                        "record_key": key,
+                        "field_name": name,
+                        "standard_value": standard,
+                        "folder_value": folder,
+                    }
 
     def stream_parse_fetches(self):
         posts = {post["fetch_id"]: post for post in self.parse_posts()}
         for row in self.fetches:
             post = posts.get(row["fetch_id"], {})
-            outcome = "parsed" if post else {None: "no_answer", 200: "no_body"}.get(row["http_status"], "http_error")
+            outcome = (
+                "parsed"
+                if post
+                else {None: "no_answer", 200: "no_body"}.get(row["http_status"], "http_error")
+            )
             yield pick(row, "fetch_id", "fetched_url") | {"outcome": outcome} | pick(post, *SHARED[:-1])
 
     def scan_html_folder(self):
-        return [{"source_file": file["file_path"], "size_bytes": len(file["file_bytes"]), "html": html} for file, html in self.page_files()]
+        return [
+            {"source_file": file["file_path"], "size_bytes": len(file["file_bytes"]), "html": html}
+            for file, html in self.page_files()
+        ]
 
     def parse_saved_pages(self):
-        return [{"source_file": file["file_path"]} | Page(html).record(lenient=True) for file, html in self.page_files()]
+        return [
+            {"source_file": file["file_path"]} | Page(html).record(lenient=True)
+            for file, html in self.page_files()
+        ]
 
     def stream_folder_watch(self):
         saved_at = {file["file_path"]: file["modified_at"] for file, _ in self.page_files()}
-        for key, posts in grouped(self.parse_saved_pages(), lambda post: record_key(either(post, "url", "source_file"))).items():
+        for key, posts in grouped(
+            self.parse_saved_pages(), lambda post: record_key(either(post, "url", "source_file"))
+        ).items():
             newest = max(posts, key=lambda post: (saved_at[post["source_file"]], post["source_file"]))
             fields = pick(newest, "source_file", "url", "title", "author", "likes", "comments")
             yield {"record_key": key} | fields | {"files_seen": len(posts)}
@@ -377,15 +473,23 @@ class Expected:
         blank = dict.fromkeys([*texts, "image_count", *COUNTS, "engagement"])
 
         def count(raw):
-            is_plain = kind(raw) == "number" or (kind(raw) == "string" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", raw))
+            is_plain = kind(raw) == "number" or (
+                kind(raw) == "string" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", raw)
+            )
             return (within_64_bits(Decimal(raw)) if is_plain else 0) or 0
 
         def loaded(record):
             kinds = {kind(dig(record, name)) for name in texts}
-            if kind(record) != "object" or kinds - {"string", "null"} or kind(record.get("images")) not in ("array", "null"):
+            if kind(record) != "object" or kinds - {"string", "null"} or kind(
+                record.get("images")
+            ) not in ("array", "null"):
                 return {"status": "invalid"} | blank
             counts = {name: count(record.get(name)) for name in COUNTS}
-            sizes = {"image_count": len(record.get("images") or [])} | counts | {"engagement": sum(counts.values())}
+            sizes = (
+                {"image_count": len(record.get("images") or [])}
+                | counts
+                | {"engagement": sum(counts.values())}
+            )
             return {"status": "ok"} | pick(record, *texts) | sizes
 
         for file in self.table("record_files", "file_name"):
@@ -397,7 +501,11 @@ class Expected:
 
     def discover_company_slugs(self):
         names = {name for campaign in self.campaigns() for name in terms(campaign.form["names_text"], ",")}
-        return [{"company_name": name, "pos": pos, "slug": slug} for name in names for pos, slug in enumerate(self.discovered(name), 1)]
+        return [
+            {"company_name": name, "pos": pos, "slug": slug}
+            for name in names
+            for pos, slug in enumerate(self.discovered(name), 1)
+        ]
 
     def resolve_company_slugs(self):
         return [
@@ -408,23 +516,41 @@ class Expected:
 
     def expand_event_queries(self, mode="event"):
         runs = [run for run in self.campaigns() if run.mode == mode]
-        return [run.id | {"query_pos": pos, "query_text": text} for run in runs for pos, text in enumerate(run.found, 1)]
+        return [
+            run.id | {"query_pos": pos, "query_text": text}
+            for run in runs
+            for pos, text in enumerate(run.found, 1)
+        ]
 
     def expand_company_queries(self):
         return self.expand_event_queries("company")
 
     def campaign_candidates(self):
-        return [run.id | {"url": url, "seq": seq} for run in self.campaigns() for seq, url in enumerate(run.candidates, 1)]
+        return [
+            run.id | {"url": url, "seq": seq}
+            for run in self.campaigns()
+            for seq, url in enumerate(run.candidates, 1)
+        ]
 
     def attach_pages(self):
         for candidate in self.campaign_candidates():
             attempts, page = len(self.attempts[candidate["url"]]), self.last_page(candidate["url"])
-            state = {"status": "fetched" if page else "failed" if attempts else "missing", "attempts": attempts}
+            state = {
+                "status": "fetched" if page else "failed" if attempts else "missing",
+                "attempts": attempts,
+            }
             size = {"html_bytes": len(page["html"].encode()) if page else None}
-            yield pick(candidate, "campaign_id", "url") | state | pick(page or {}, "fetch_id", "fetched_at") | size
+            yield (
+                pick(candidate, "campaign_id", "url")
+                | state
+                | pick(page or {}, "fetch_id", "fetched_at")
+                | size
+            )
 
     def refetch_queue(self):
-        wanted = Counter([row["url"] for row in self.campaign_candidates()] + [url for _, url in self.keyword_urls()])
+        wanted = Counter(
+            [row["url"] for row in self.campaign_candidates()] + [url for _, url in self.keyword_urls()]
+        )
         for url, demand in wanted.items():
             attempts, page_at = self.attempts[url], dig(self.last_page(url), "fetched_at")
             if page_at is None or self.fetches[-1]["fetched_at"] - page_at > timedelta(days=30):
@@ -437,7 +563,12 @@ class Expected:
             for url, outcome in run.outcomes.items():
                 post = run.posts[url]
                 preview = post["title"] or (post["content"] or "")[:120] if outcome == "kept" else None
-                yield run.id | {"url": url, "outcome": outcome, "post_url": dig(post, "url"), "preview": preview}
+                yield run.id | {
+                    "url": url,
+                    "outcome": outcome,
+                    "post_url": dig(post, "url"),
+                    "preview": preview,
+                }
 
     def campaign_report(self):
         return [row for run in self.campaigns() for row in run.report("title", "author")]
@@ -454,9 +585,18 @@ class Expected:
     def run_counts(self):
         for run in self.campaigns():
             failed = [query for query in run.found if kind(self.answer(query)) != "object"]
-            stages = {"queries_built": run.found, "queries_failed": failed, "urls_pasted": run.pasted, "candidates": run.candidates}
+            stages = {
+                "queries_built": run.found,
+                "queries_failed": failed,
+                "urls_pasted": run.pasted,
+                "candidates": run.candidates,
+            }
             tally = Counter(run.outcomes.values())
-            yield run.id | {name: len(items) for name, items in stages.items()} | {name: tally[name] for name in OUTCOMES}
+            yield (
+                run.id
+                | {name: len(items) for name, items in stages.items()}
+                | {name: tally[name] for name in OUTCOMES}
+            )
 
     def empty_campaigns(self):
         for run in self.campaigns():
@@ -470,8 +610,17 @@ class Expected:
             for index, (query, urls) in enumerate(run.found.items()):
                 kept = {url for url in urls if run.outcomes[url] == "kept"}
                 first = kept.difference(*finds[:index])
-                sets = {"urls_found": urls, "urls_kept": kept, "urls_first": first, "urls_only": first.difference(*finds[index + 1 :])}
-                yield run.id | {"query_pos": index + 1, "query_text": query} | {name: len(items) for name, items in sets.items()}
+                sets = {
+                    "urls_found": urls,
+                    "urls_kept": kept,
+                    "urls_first": first,
+                    "urls_only": first.difference(*finds[index + 1 :]),
+                }
+                yield (
+                    run.id
+                    | {"query_pos": index + 1, "query_text": query}
+                    | {name: len(items) for name, items in sets.items()}
+                )
 
     def folder_records(self):
         return [post | {"writer": "folder"} for post in self.parse_saved_pages()]
@@ -479,7 +628,11 @@ class Expected:
     def keyword_records(self):
         for run, url in self.keyword_urls():
             if page := self.last_page(url):
-                origin = {"run_id": run["run_id"], "fetched_url": url, "source_file": f"html_temp/{record_key(url)}.html"}
+                origin = {
+                    "run_id": run["run_id"],
+                    "fetched_url": url,
+                    "source_file": f"html_temp/{record_key(url)}.html",
+                }
                 yield Page(page["html"]).record(url) | origin | {"writer": "keyword"}
 
     def campaign_records(self):
@@ -495,10 +648,14 @@ class Expected:
         return merged(self.master(), self.campaign_records())
 
     def shared_master_refresh(self):
-        return merged(self.master(), [*self.folder_records(), *self.keyword_records(), *self.campaign_records()])
+        return merged(
+            self.master(), [*self.folder_records(), *self.keyword_records(), *self.campaign_records()]
+        )
 
     def monthly_master_merge(self):
-        records = [row for row in self.table("post_records", "parsed_at", "record_id") if row["writer"] in SUPPLIES]
+        records = [
+            row for row in self.table("post_records", "parsed_at", "record_id") if row["writer"] in SUPPLIES
+        ]
         master = self.master()
         for month, increment in grouped(records, lambda row: row["parsed_at"].date().replace(day=1)).items():
             before, master = master, merged(master, increment)
@@ -506,7 +663,9 @@ class Expected:
                 "month_start": month,
                 "records": len(increment),
                 "rows_added": len(master) - len(before),
-                "rows_updated": len(({row["url"] for row in before} & {row["url"] for row in increment}) - {None}),
+                "rows_updated": len(
+                    ({row["url"] for row in before} & {row["url"] for row in increment}) - {None}
+                ),
                 "master_rows": len(master),
                 "total_likes": sum(row["likes"] or 0 for row in master),
             }

@@ -145,7 +145,8 @@ class Page:
     def meta_fields(self, lenient=False):
         canonical = [tag for tag in self.tags("link") if "canonical" in tag.get("rel", "").split()]
         graph = {
-            f"og_{name}": self.meta("property", f"og:{name}") or (self.meta("name", f"og:{name}") if lenient else None)
+            f"og_{name}": self.meta("property", f"og:{name}")
+            or (self.meta("name", f"og:{name}") if lenient else None)
             for name in ("title", "description", "url", "image")
         }
         return graph | {
@@ -182,7 +183,9 @@ class Page:
             {
                 "counter_pos": pos,
                 "kind": next((word for word in ("like", "comment") if word in self._label(item)), "other"),
-                "count_value": count_value(either(item, "userInteractionCount") or dig(item, "interactionCount")),
+                "count_value": count_value(
+                    either(item, "userInteractionCount") or dig(item, "interactionCount")
+                ),
             }
             for pos, item in enumerate(items, 1)
             if kind(item) == "object"
@@ -200,7 +203,11 @@ class Page:
         fields = {}
         for name, counted in self.counted().items():
             written = count_value(dig(re.findall(rf"([0-9,.]+[KkMm]?)\s+{name}?(?!\w)", self.text), 0))
-            options = [(value, source) for value, source in [(counted, "counter"), (written, "text")] if value is not None]
+            options = [
+                (value, source)
+                for value, source in [(counted, "counter"), (written, "text")]
+                if value is not None
+            ]
             fields[name], fields[f"{name}_source"] = dig(options, 0) or (None, "none")
         return fields
 
@@ -220,7 +227,8 @@ class Page:
         return {
             "url": either(meta, "og_url", "canonical_url") or fetched_url,
             "title": said["title"] or either(meta, "og_title", "page_title"),
-            "description": said["description"] or either(meta, "og_description", lenient and "meta_description"),
+            "description": said["description"]
+            or either(meta, "og_description", lenient and "meta_description"),
             "content": said["content"],
             "likes": counts["likes"],
             "comments": counts["comments"],

@@ -3,6 +3,8 @@
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -20,6 +22,12 @@ def column_of(frame: DataFrame, name: str) -> list:
     return [row[name] for row in rows_of(frame)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(name: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:

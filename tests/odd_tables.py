@@ -27,7 +27,18 @@ ARROW_TYPES = {
 }
 
 HOME = "https://www.social.example"
-NAMES = ["Acme Labs", "ACME\xa0 labs ", "Labs", "Birch Café", "Vik", "Ann Öst", "Bo Ek", "Cy Dahl", " ", "100% Oak"]
+NAMES = [
+    "Acme Labs",
+    "ACME\xa0 labs ",
+    "Labs",
+    "Birch Café",
+    "Vik",
+    "Ann Öst",
+    "Bo Ek",
+    "Cy Dahl",
+    " ",
+    "100% Oak",
+]
 SLUGS = ["acme-labs", "Birch-Cafe", "vik-group", "ann-ost"]
 KEYWORDS = ["lantern day", "#FrostRun", "灯り週間", 'say "hi"', "Acme Labs"]
 POST_URLS = [f"{HOME}/posts/{SLUGS[n % 4].lower()}_p-activity-{n // 2}-{n}" for n in range(40)]
@@ -75,8 +86,39 @@ TEXTS = [
     "",
     None,
 ]
-RAW_COUNTS = [0, 0.0, 7, 120, -3, 12.9, 1e30, True, None, [], [4], "0", "", " 42 ", "+5", "-5", "1,234", "1.2K", "4.1m", "1.5B", "1.2.3", "n/a"]
-COUNTER_TYPES = ["LikeAction", "CommentAction", "ShareAction", "likes and COMMENTS", "FollowAction", {"@type": "LikeAction"}, None]
+RAW_COUNTS = [
+    0,
+    0.0,
+    7,
+    120,
+    -3,
+    12.9,
+    1e30,
+    True,
+    None,
+    [],
+    [4],
+    "0",
+    "",
+    " 42 ",
+    "+5",
+    "-5",
+    "1,234",
+    "1.2K",
+    "4.1m",
+    "1.5B",
+    "1.2.3",
+    "n/a",
+]
+COUNTER_TYPES = [
+    "LikeAction",
+    "CommentAction",
+    "ShareAction",
+    "likes and COMMENTS",
+    "FollowAction",
+    {"@type": "LikeAction"},
+    None,
+]
 FRAGMENTS = [
     "<!DOCTYPE html>",
     "<?xml version='1.0'?>",
@@ -88,7 +130,8 @@ FRAGMENTS = [
     '<script type="application/json">{"articleBody":"settings"}</script>',
     '<script type="Application/LD+JSON">{"articleBody":"wrong case"}</script>',
     "<script type=application/ld+json> </script>",
-    '<script type="application/ld&#x2B;json">\xa0[1, 2.50, "a", null, true, [{}], {"k": {"": [[]]}}]\xa0</script>',
+    '<script type="application/ld&#x2B;json">'
+    '\xa0[1, 2.50, "a", null, true, [{}], {"k": {"": [[]]}}]\xa0</script>',
     '<script type="application/ld+json">{"a":"} {"}</script>',
     '<script type="application/ld+json">{"a":1},{"b":2}</script>',
     '<script type="application/ld+json">{"a":1}] junk</script>',
@@ -138,17 +181,26 @@ class OddTables(random.Random):
             "post_master": [self.master_row(n) for n in range(50)],
             "record_files": [self.record_file(n) for n in range(50)],
             "tracked_companies": [self.company(n, name) for n, name in enumerate([*NAMES, None, "Nobody"])],
-            "tracked_keywords": [{"keyword_id": n, "keyword": word} for n, word in enumerate([*KEYWORDS, "Lantern  Day", " ", None])],
+            "tracked_keywords": [
+                {"keyword_id": n, "keyword": word}
+                for n, word in enumerate([*KEYWORDS, "Lantern  Day", " ", None])
+            ],
             "search_responses": [],
         }
         for name, rows in tables.items():
             write_table(folder / "unanswered", name, rows)
         asked = {query for run in Expected(folder / "unanswered").campaigns() for query in run.found}
         asked |= {f'site:social.example/company "{name.strip()}"' for name in NAMES}
-        asked |= {f'site:social.example/{section} "{word}"' for section in ("posts", "feed/update") for word in [*KEYWORDS, ""]}
+        asked |= {
+            f'site:social.example/{section} "{word}"'
+            for section in ("posts", "feed/update")
+            for word in [*KEYWORDS, ""]
+        }
         queries = sorted(asked) * 2
         queries += ['site:social.example/posts "lantern day"'] * (len(queries) // 2)
-        tables["search_responses"] = self.with_copies([self.response(n, query) for n, query in enumerate(queries)])
+        tables["search_responses"] = self.with_copies(
+            [self.response(n, query) for n, query in enumerate(queries)]
+        )
         for name, rows in tables.items():
             write_table(folder, name, self.sample(rows, len(rows)))
 
@@ -168,14 +220,21 @@ class OddTables(random.Random):
     def time(self):
         """Few distinct instants, so that ties and exact limits occur; one night lacks an hour in New York."""
         return datetime(2025, 3, 9, 1) + timedelta(
-            days=self.choice([-40, 0, 0, 0, 1, 30, 31]), minutes=15 * self.randrange(8), microseconds=self.choice([0, 0, 0, 1])
+            days=self.choice([-40, 0, 0, 0, 1, 30, 31]),
+            minutes=15 * self.randrange(8),
+            microseconds=self.choice([0, 0, 0, 1]),
         )
 
     def campaign(self, number):
         def box(values, separators, most):
-            return self.choice([None, *(joint.join(self.some([*values, "", "\xa0"], most)) for joint in separators)])
+            return self.choice(
+                [None, *(joint.join(self.some([*values, "", "\xa0"], most)) for joint in separators)]
+            )
 
-        lines, days = ["\n", "\r\n", " \x0b", "\N{LINE SEPARATOR}\t", "\x85"], [None, None, date(2025, 3, 24), date(2025, 3, 31)]
+        lines, days = (
+            ["\n", "\r\n", " \x0b", "\N{LINE SEPARATOR}\t", "\x85"],
+            [None, None, date(2025, 3, 24), date(2025, 3, 31)],
+        )
         return {
             "campaign_id": number,
             "submitted_at": self.time(),
@@ -193,13 +252,24 @@ class OddTables(random.Random):
 
     def keyword_run(self, number):
         keywords = self.some([*KEYWORDS, "", " lantern day", None], 5) if number else None
-        return {"run_id": number, "started_at": self.time(), "keywords": keywords, "top_n": self.choice([None, 1, 4, 20])}
+        return {
+            "run_id": number,
+            "started_at": self.time(),
+            "keywords": keywords,
+            "top_n": self.choice([None, 1, 4, 20]),
+        }
 
     def response(self, number, query):
         links = [*URLS, "", 5, None]
         if '/company "' in query:
-            links = [*(f"{HOME}/company/{slug}{tail}" for slug in SLUGS for tail in ("", "/posts/?x=1", "-2#a")), *links[-9:]]
-        items = [self.maybe(link=links, formattedUrl=links) if self.random() < 0.9 else self.choice([None, "x"]) for _ in range(12)]
+            links = [
+                *(f"{HOME}/company/{slug}{tail}" for slug in SLUGS for tail in ("", "/posts/?x=1", "-2#a")),
+                *links[-9:],
+            ]
+        items = [
+            self.maybe(link=links, formattedUrl=links) if self.random() < 0.9 else self.choice([None, "x"])
+            for _ in range(12)
+        ]
         whole = json.dumps({"organic_results": items[: self.randrange(13)]})
         faulty = [None, "", "[]", "{}", '{"organic_results": {}}', whole[:-1], whole + "x", "<html>"]
         return {
@@ -215,13 +285,33 @@ class OddTables(random.Random):
             name=[*NAMES, ""],
             url=[f"{HOME}/company/{self.choice(SLUGS)}", ""],
             sameAs=[f"{HOME}/in/ann-ost"],
-            interactionStatistic=[{"userInteractionCount": self.choice([0, 15, 2300, 40_000, -1, 12.0, "9"])}],
+            interactionStatistic=[
+                {"userInteractionCount": self.choice([0, 15, 2300, 40_000, -1, 12.0, "9"])}
+            ],
+        )
+        return self.choice(
+            [person] * 6 + [[person, "x"], self.choice(NAMES), ["Ann Öst"], [0], [], {}, None, 7]
         )
-        return self.choice([person] * 6 + [[person, "x"], self.choice(NAMES), ["Ann Öst"], [0], [], {}, None, 7])
 
     def posting(self):
-        counters = [self.maybe(0.9, interactionType=COUNTER_TYPES, userInteractionCount=RAW_COUNTS, interactionCount=RAW_COUNTS) for _ in range(4)]
-        images = ["https://cdn.example/a.png?x=1&y=2", "s.png", {"url": 'é"\\.png'}, {"url": ""}, ["listed.png"], {}, None]
+        counters = [
+            self.maybe(
+                0.9,
+                interactionType=COUNTER_TYPES,
+                userInteractionCount=RAW_COUNTS,
+                interactionCount=RAW_COUNTS,
+            )
+            for _ in range(4)
+        ]
+        images = [
+            "https://cdn.example/a.png?x=1&y=2",
+            "s.png",
+            {"url": 'é"\\.png'},
+            {"url": ""},
+            ["listed.png"],
+            {},
+            None,
+        ]
         comments = [
             self.maybe(
                 author=[{"name": self.choice([*NAMES, "", 5])}] * 5 + ["Bo Ek"],
@@ -251,28 +341,61 @@ class OddTables(random.Random):
     def html(self, url):
         def script():
             text = json.dumps(self.posting(), ensure_ascii=self.random() < 0.5).replace("</", "<\\/")
-            forms = [text] * 5 + [f"\n {text} \n", f'[{{"a": 1}}, {text}]', f'{{"a":1}} {text}', f'{{"@graph": [{text}]}}', text[:-9]]
+            forms = [text] * 5 + [
+                f"\n {text} \n",
+                f'[{{"a": 1}}, {text}]',
+                f'{{"a":1}} {text}',
+                f'{{"@graph": [{text}]}}',
+                text[:-9],
+            ]
             return f"<script nonce='a>b' TYPE=\"application/ld+json\">{self.choice(forms)}</SCRIPT>"
 
         own_address = f'<meta property="og:url" content="{escape(self.choice([url, self.url()]))}">'
-        parts = [*self.some(FRAGMENTS, 12), *self.some([own_address], 2), *(script() for _ in range(self.choice([0, 1, 1, 1, 2])))]
-        ending = self.choice(["", "", "", "tail &amp", '<script type="application/ld+json">{"articleBody": "open"}'])
+        parts = [
+            *self.some(FRAGMENTS, 12),
+            *self.some([own_address], 2),
+            *(script() for _ in range(self.choice([0, 1, 1, 1, 2]))),
+        ]
+        ending = self.choice(
+            ["", "", "", "tail &amp", '<script type="application/ld+json">{"articleBody": "open"}']
+        )
         return "".join(self.sample(parts, len(parts))) + ending
 
     def fetch(self, number):
         url = self.url()
         html = self.html(url) if self.random() < 0.92 else self.choice([None, ""])
         status = self.choice([200] * 9 + [429, 500, None]) if url != POST_URLS[5] else 404
-        return {"fetch_id": number, "fetched_url": url, "fetched_at": self.time(), "http_status": status, "html": html}
+        return {
+            "fetch_id": number,
+            "fetched_url": url,
+            "fetched_at": self.time(),
+            "http_status": status,
+            "html": html,
+        }
 
     def saved_file(self, number):
-        name = self.choice(["p{}.html"] * 6 + ["P {} (1).HTML", "_{}.html", ".{}.html", "{}.htm", "{}.html.bak", "sub/{}.html"])
-        damage = [b"", b"\xef\xbb\xbf", b"a\r\nb\rc", b"\r\xff\n\xe2\x82", b"\xf0\xef\xbf\xbd\x01b\x01\xc0a\xed\xa0\x80"]
+        name = self.choice(
+            ["p{}.html"] * 6
+            + ["P {} (1).HTML", "_{}.html", ".{}.html", "{}.htm", "{}.html.bak", "sub/{}.html"]
+        )
+        damage = [
+            b"",
+            b"\xef\xbb\xbf",
+            b"a\r\nb\rc",
+            b"\r\xff\n\xe2\x82",
+            b"\xf0\xef\xbf\xbd\x01b\x01\xc0a\xed\xa0\x80",
+        ]
         content = self.choice(damage) + self.html(self.url()).encode() if self.random() < 0.9 else b""
         return {"file_path": name.format(number), "modified_at": self.time(), "file_bytes": content}
 
     def post(self):
-        outside = ["HTTP://WWW.News.example:80/a", "https://www.www.news.example?a", "https://news.example/b", "https://www./", "ftp://x"]
+        outside = [
+            "HTTP://WWW.News.example:80/a",
+            "https://www.www.news.example?a",
+            "https://news.example/b",
+            "https://www./",
+            "ftp://x",
+        ]
         return self.maybe(
             0.92,
             url=[self.url()],
@@ -299,17 +422,33 @@ class OddTables(random.Random):
         }
 
     def master_row(self, number):
-        hand_edits = self.maybe(images=["[]", '["a"]', '["a"', "[] x", "{}", ""], raw_jsonld_present=[True, False])
-        return self.post() | hand_edits | self.maybe(0.1, url=[" ", f" {POST_URLS[0]}"]) | {"row_no": 3 * number - 6}
+        hand_edits = self.maybe(
+            images=["[]", '["a"]', '["a"', "[] x", "{}", ""], raw_jsonld_present=[True, False]
+        )
+        return (
+            self.post()
+            | hand_edits
+            | self.maybe(0.1, url=[" ", f" {POST_URLS[0]}"])
+            | {"row_no": 3 * number - 6}
+        )
 
     def record_file(self, number):
         def record():
             counts = dict.fromkeys(["likes", "comments", "reposts"], [*RAW_COUNTS, "12.9", "-7.5"])
-            return self.maybe(url=URLS, title=[*TEXTS, 5], author=[*NAMES, ["x"]], images=[[], ["a", 1]] * 3 + [None, "a"], notes=[1], **counts)
+            return self.maybe(
+                url=URLS,
+                title=[*TEXTS, 5],
+                author=[*NAMES, ["x"]],
+                images=[[], ["a", 1]] * 3 + [None, "a"],
+                notes=[1],
+                **counts,
+            )
 
         one, many = json.dumps(record(), indent=4), json.dumps([record(), None, 3, record()], indent=4)
         text = self.choice([one] * 4 + [many] * 4 + [one[:-1], one + one, "", "[]", "{}", "5", "null"])
         return {"file_name": f"{number}.json", "modified_at": self.time(), "json_text": text}
 
     def company(self, number, name):
-        return {"company_id": number, "company_name": name} | self.maybe(0.6, slug=[*SLUGS, " "], sector=["food", "tech"])
+        return {"company_id": number, "company_name": name} | self.maybe(
+            0.6, slug=[*SLUGS, " "], sector=["food", "tech"]
+        )
