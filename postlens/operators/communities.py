@@ -68,11 +68,8 @@ def _merge_into_larger(ties: DataFrame) -> DataFrame:
     )
     # A merger goes ahead if its centre stays, and the joiners' gains would cover the cost of putting
     # them together even if they had no links among themselves.
-    cost = (
-        (
-            F.pow(F.sum(F.nvl2("gain", "volume", F.lit(0))), 2) - F.sum(F.nvl2("gain", size * size, F.lit(0)))
-        ) / (2 * total)
-    )
+    joining = F.when(F.isnotnull("gain"), size)
+    cost = (F.sum(joining) ** 2 - F.sum(joining**2)) / (2 * total)
     centre_stays = F.bool_or(F.col("node") == F.col("label"))
     judged = with_group_totals(wishes, "label", merges=centre_stays & (F.sum("gain") > cost))
     label = F.when(F.col("merges"), F.col("label")).otherwise(F.col("node"))

@@ -98,7 +98,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     from_everyone = from_nodes.groupBy(F.lit(_EVERYONE), "target").agg(F.sum("rate"))
     flows = materialize(from_nodes.union(from_everyone))
 
-    state = nodes.limit(1).select(F.lit(_EVERYONE).alias("node"), F.lit(1 / count).alias("amount"))
+    state = nodes.agg(F.lit(_EVERYONE), F.try_divide(F.lit(1), F.count("*"))).toDF("node", "amount")
     for iteration in range(1, iterations + 1):
         moved = lookup_join(flows, state, ["node"], "inner")
         state = moved.groupBy("target").agg(F.sum(F.col("rate") * F.col("amount"))).toDF("node", "amount")

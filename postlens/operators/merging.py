@@ -74,9 +74,8 @@ def fold_patches(
 
 def aim_patches(master: DataFrame, patches: DataFrame) -> DataFrame:
     """Add to each patch the ``row_no`` of the master row it goes to; null if it needs a new one."""
-    first_rows = (
-        master.groupBy(_identity("last_record_id").alias("identity")).agg(F.min("row_no").alias("row_no"))
-    )
+    identity = _identity("last_record_id").alias("identity")
+    first_rows = master.groupBy(identity).agg(F.min("row_no").alias("row_no"))
     return patches.join(first_rows, "identity", "left").drop("identity")
 
 
@@ -147,12 +146,9 @@ def _identity(record_id: str) -> Column:
 
 
 def _patched_values() -> dict[str, Column]:
-    def patched(group: str, new: str, old: str) -> Column:
-        return F.nvl2(group, new, old)
-
     values = {
-        name: patched(group, f"{group}.{name}", name)
+        name: F.nvl2(group, f"{group}.{name}", name)
         for group, (names, _) in COLUMN_GROUPS.items()
         for name in names
     }
-    return {**values, "last_record_id": patched("post", "record_id", "last_record_id")}
+    return {**values, "last_record_id": F.nvl2("post", "record_id", "last_record_id")}

@@ -9,7 +9,7 @@ its other slices is added from a summary that has at most one row per slice.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postlens.scratch import materialize
@@ -27,6 +27,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -34,7 +35,9 @@ class OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         if not keys:
             ranges, keys = ranges.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-        return cls(materialize(ranges), keys, order)
+        seen = Observation()
+        sliced = materialize(ranges.observe(seen, F.zeroifnull(F.max(_SLICE)).alias("last_slice")))
+        return cls(sliced, keys, order, seen.get["last_slice"] + 1)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -46,9 +49,8 @@ class OrderedGroups:
 
     def running_totals(self, **amounts: Column) -> "OrderedGroups":
         """Sum each amount over the group's rows up to and including this one; nulls count as 0."""
-        joined = self._with_carry(
-            {name: F.try_sum(amount) for name, amount in amounts.items()}, F.try_sum, F.asc
-        )
+        sums = {name: F.try_sum(amount) for name, amount in amounts.items()}
+        joined = self._with_carry(sums, F.try_sum, F.asc)
         so_far = self._within_slice(F.asc).rowsBetween(Window.unboundedPreceding, 0)
         totals = {
             name: F.try_add(F.try_sum(F.zeroifnull(amount)).over(so_far), F.zeroifnull(name))
@@ -73,7 +75,7 @@ class OrderedGroups:
         passed = self._within_slice(direction).rowsBetween(Window.unboundedPreceding, -1)
         return replace(self, sliced=joined.withColumn(name, F.coalesce(last_known(value).over(passed), name)))
 
-    def _within_slice(self, direction: Direction):
+    def _within_slice(self, direction: Direction) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(direction, self.order))
 
     def _with_carry(self, summaries: dict[str, Column], combine: Callable, direction: Direction) -> DataFrame:
@@ -90,7 +92,9 @@ class OrderedGroups:
             .where(F.isnotnull(F.coalesce(*summaries)))
         )
         # Only one group can reach into a slice from either side, so this is a row per slice at most.
-        return self.sliced.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        joined = self.sliced.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        # Hashing would put several slices in some tasks and none in others.
+        return joined.repartitionById(self.slices, _SLICE)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -53,10 +53,8 @@ class Campaigns:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **options: object) -> "Campaigns":
         """The campaigns in a folder of input tables."""
-        tables = (
-            read_table(spark, data_dir, name) for name in ("campaigns", "search_responses", "page_fetches")
-        )
-        return cls(*tables, **options)
+        names = ("campaigns", "search_responses", "page_fetches")
+        return cls(*(read_table(spark, data_dir, name) for name in names), **options)
 
     @cached_property
     def forms(self) -> DataFrame:
@@ -86,18 +84,14 @@ class Campaigns:
 
     def queries(self) -> DataFrame:
         """Each campaign's distinct queries, numbered in the order in which they are asked."""
-        return with_query_pos(campaign_queries(self.forms, self.site)).select(
-            "campaign_id", "query_pos", "query_text"
-        )
+        numbered = with_query_pos(campaign_queries(self.forms, self.site))
+        return numbered.select("campaign_id", "query_pos", "query_text")
 
     def failed_searches(self) -> DataFrame:
         """The queries that have no answer or an unreadable one, with that ``reason``."""
         reason = F.when(F.isnull("response_id"), "no_answer").when(~F.col("readable"), "unreadable")
-        return (
-            self.searches.select(
-                "campaign_id", "query_text", reason.alias("reason")
-            ).where(F.isnotnull("reason"))
-        )
+        judged = self.searches.select("campaign_id", "query_text", reason.alias("reason"))
+        return judged.where(F.isnotnull("reason"))
 
     def outcomes(self, *fields: str) -> DataFrame:
         """Each candidate with the first of ``OUTCOMES`` that applies, and the given fields of its post.
