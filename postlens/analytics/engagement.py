@@ -35,11 +35,8 @@ def author_leaderboard(records: DataFrame, places: int = 100) -> DataFrame:
         F.max_by("url", "value").alias("best_url"),
     )
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("engagement"), "author_key"))
-    return (
-        authors.select(
-            "month_start", place.alias("place"), *authors.columns[1:]
-        ).where(F.col("place") <= places)
-    )
+    ranked = authors.select("month_start", place.alias("place"), *authors.columns[1:])
+    return ranked.where(F.col("place") <= places)
 
 
 def engagement_rollup(records: DataFrame) -> DataFrame:

@@ -37,11 +37,8 @@ def comments(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per comment in each post's JSON-LD, after the given columns of the post."""
     thread = Json.root(F.col("posting"))["comment"].items()
     items = _with_posting(posts).withColumn("published_utc", utc_instant(F.col("date_published")))
-    rows = (
-        items.select(
-            "*", F.posexplode(thread).alias("index", "comment")
-        ).where(Json(F.col("comment")).is_object())
-    )
+    listed = items.select("*", F.posexplode(thread).alias("index", "comment"))
+    rows = listed.where(Json(F.col("comment")).is_object())
     same_name = match_key(F.col("said.commenter")) == match_key(F.col("author"))
     return with_computed(rows, "said", _comment_fields()).select(
         *columns,
@@ -94,10 +91,9 @@ def _posting_facts() -> Column:
 @cache
 def _comment_fields() -> Column:
     comment = Json(F.col("comment"))
+    names = (non_empty(comment[key]["name"].string()) for key in ("author", "creator"))
     return F.struct(
-        F.coalesce(
-            *(non_empty(comment[key]["name"].string()) for key in ("author", "creator"))
-        ).alias("commenter"),
+        F.coalesce(*names).alias("commenter"),
         comment["text"].string().alias("comment_text"),
         let(comment["datePublished"].string(), utc_instant).alias("commented_utc"),
         comment["interactionStatistic"]["userInteractionCount"].integer().alias("comment_likes"),

@@ -130,11 +130,8 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
     if kinds.get("train") != 2:
         return posts.select("url", "split", "author_type", F.lit(0.5).alias("company_score"))
 
-    hashed = (
-        HashingTF(
-            inputCol="words", outputCol="features", numFeatures=_WORDING_FEATURES, binary=True
-        ).transform(posts)
-    )
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORDING_FEATURES, binary=True)
+    hashed = hasher.transform(posts)
     learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=12, tol=1e-3)
     learner.fit(hashed.where(F.col("split") == "train")).save(f"{output}/model")
     scored = LogisticRegressionModel.load(f"{output}/model").transform(hashed)

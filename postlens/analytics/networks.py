@@ -75,8 +75,5 @@ def author_influence(records: DataFrame, iterations: int = 20, damping: float =
 def audience_communities(records: DataFrame) -> DataFrame:
     """Circles of people who mostly comment among themselves, each named after its first member."""
     members = materialize(find_communities(comment_links(records)).toDF("name_key", "label"))
-    return (
-        with_group_totals(
-            members, "label", community=F.min("name_key"), community_size=F.count("*")
-        ).drop("label")
-    )
+    named = with_group_totals(members, "label", community=F.min("name_key"), community_size=F.count("*"))
+    return named.drop("label")

@@ -1,11 +1,11 @@
 """Estimates from summaries of fixed size, which tasks build apart and Spark then combines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.analytics.facts import COMMENT_INPUTS, comments, post_facts
 from postlens.functions.dates import month_label
-from postlens.functions.text import hashtags, match_key
+from postlens.functions.text import hashtags, is_blank, match_key
 from postlens.operators.companies import company_posts
 from postlens.operators.latest import current_posts
 from postlens.operators.ordering import number_rows
@@ -72,31 +72,25 @@ def audience_overlap(records: DataFrame, companies: DataFrame) -> DataFrame:
     Commenters are reduced to one sketch per company first, so only sketches are ever paired, each
     pair being a row of the result.
     """
-    said = (
-        comments(company_posts(records, companies, *COMMENT_INPUTS), "company_id").where(~F.col("by_author"))
-    )
-    people = (
-        said.select("company_id", match_key(F.col("commenter")).alias("person")).where(F.isnotnull("person"))
-    )
+    said = comments(company_posts(records, companies, *COMMENT_INPUTS), "company_id")
     audiences = materialize(
-        people.groupBy("company_id").agg(F.theta_sketch_agg("person", _SKETCH_SIZE_LOG).alias("sketch"))
-    )
-    listed = materialize(
-        number_rows(audiences, [], ["company_id"], "place").select("place", "company_id", "sketch")
-    )
-
-    def size(sketch: Column | str) -> Column:
-        return F.theta_sketch_estimate(sketch)
-
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = (
-        listed.toDF("place", "company_b", "b").where(F.col("place") > 1).withColumn("place", earlier_places)
+        said.where(~F.col("by_author") & ~is_blank(F.col("commenter")))
+        .groupBy("company_id")
+        .agg(F.theta_sketch_agg(match_key(F.col("commenter")), _SKETCH_SIZE_LOG).alias("sketch"))
     )
+    listed = number_rows(audiences, [], ["company_id"], "place").select("place", "company_id", "sketch")
+    size = F.theta_sketch_estimate
     overlap = size(F.theta_intersection("a", "b")) / size(F.theta_union("a", "b", _SKETCH_SIZE_LOG + 2))
-    return later.join(listed.toDF("place", "company_a", "a"), "place").select(
-        "company_a",
-        "company_b",
-        size("a").alias("audience_a"),
-        size("b").alias("audience_b"),
-        F.least(overlap, F.lit(1.0)).alias("overlap"),
+    return (
+        listed.toDF("place", "company_b", "b")
+        .where(F.col("place") > 1)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+        .join(listed.toDF("place", "company_a", "a"), "place")
+        .select(
+            "company_a",
+            "company_b",
+            size("a").alias("audience_a"),
+            size("b").alias("audience_b"),
+            F.least(overlap, F.lit(1.0)).alias("overlap"),
+        )
     )

@@ -48,15 +48,12 @@ def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     scored = uses.withColumn("score", F.col("count") * F.pow(exclusiveness, 3))
     place = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("score"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     described = (
         scored.withColumn("place", place)
         .where(F.col("place") <= typical_words)
         .groupBy("topic_id")
-        .agg(
-            F.array_join(
-                F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", "
-            ).alias("typical_words")
-        )
+        .agg(F.array_join(in_order, ", ").alias("typical_words"))
     )
     return summary.join(described, "topic_id", "left")
 
@@ -67,26 +64,17 @@ def assign_topics(posts: DataFrame, topics: int) -> DataFrame:
     usage = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     # However many posts there are, these number at most an average post's words divided by the share.
     common = [row.word for row in usage.where(F.col("count") > too_common).collect()]
-    worded = (
-        StopWordsRemover(
-            inputCol="words", outputCol="telling", stopWords=common, caseSensitive=True
-        ).transform(posts)
-    )
+    remover = StopWordsRemover(inputCol="words", outputCol="telling", stopWords=common, caseSensitive=True)
+    worded = remover.transform(posts)
 
     has_topic = F.size("telling") > 0
     assigned = worded.where(~has_topic).select(*posts.columns, F.lit(NO_TOPIC).alias("topic_id"))
-    vectors = (
-        HashingTF(
-            inputCol="telling", outputCol="features", numFeatures=_WORD_FEATURES
-        ).transform(worded.where(has_topic))
-    )
+    hasher = HashingTF(inputCol="telling", outputCol="features", numFeatures=_WORD_FEATURES)
+    vectors = hasher.transform(worded.where(has_topic))
     if vectors.isEmpty():
         return assigned
-    model = (
-        KMeans(
-            k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED, maxIter=12
-        ).fit(vectors)
-    )
+    learner = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED, maxIter=12)
+    model = learner.fit(vectors)
     return materialize(assigned.union(model.transform(vectors).select(*assigned.columns)))
 
 

@@ -66,8 +66,5 @@ def top_posts(records: DataFrame, companies: DataFrame, places: int = 10) -> Dat
     """Each company's posts with the most engagement. Every task passes on only its own best few."""
     posts = company_posts(records, companies, "title", *COUNTS).withColumn("engagement", engagement())
     place = F.row_number().over(Window.partitionBy("company_id").orderBy(F.desc("engagement"), "url"))
-    return (
-        posts.select(
-            "company_id", place.alias("place"), "url", "title", "author", "engagement"
-        ).where(F.col("place") <= places)
-    )
+    ranked = posts.select("company_id", place.alias("place"), "url", "title", "author", "engagement")
+    return ranked.where(F.col("place") <= places)

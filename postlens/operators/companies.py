@@ -63,9 +63,8 @@ def rule_by_name(name_key: Column) -> Column:
 
 def rule_by_slug(slug_key: Column) -> Column:
     """The lowest rule by which ``evidence`` points to this slug, or null."""
-    return (
-        F.when(F.contains("evidence.byline_urls", slug_key), 2).when(F.contains("evidence.url", slug_key), 3)
-    )
+    in_byline, in_address = (F.contains(f"evidence.{name}", slug_key) for name in ("byline_urls", "url"))
+    return F.when(in_byline, 2).when(in_address, 3)
 
 
 def is_by_any(name_keys: Column, slug_keys: Column) -> Column:

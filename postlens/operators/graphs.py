@@ -32,11 +32,10 @@ def find_roots(parents: DataFrame) -> DataFrame:
         unsettled = frontier.where(~F.col("settled"))
         pointers = reduce(DataFrame.union, [*settled, unsettled]).toDF("via", "root", "onward", "settled")
         for _ in range(_HOPS_PER_PASS):
-            hopped = (
-                unsettled.select("node", "depth", F.col("root").alias("via")).join(pointers, "via", "left")
-            )
-            unsettled = hopped.select(
-                "node", "root", (F.col("depth") + F.col("onward")).alias("depth"), "settled"
+            unsettled = (
+                unsettled.select("node", "depth", F.col("root").alias("via"))
+                .join(pointers, "via", "left")
+                .select("node", "root", (F.col("depth") + F.col("onward")).alias("depth"), "settled")
             )
         progress = Observation()
         is_partial = (F.bool_or("settled") & ~F.bool_and("settled")).alias("is_partial")
@@ -92,9 +91,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     passed_on = damping * F.col("weight") / F.col("outgoing")
     left_over = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / count
     along_links = links.join(nodes.toDF("source", "outgoing"), "source").select("source", "target", passed_on)
-    from_nodes = (
-        along_links.union(nodes.select("node", F.lit(_EVERYONE), left_over)).toDF("node", "target", "rate")
-    )
+    to_everyone = nodes.select("node", F.lit(_EVERYONE), left_over)
+    from_nodes = along_links.union(to_everyone).toDF("node", "target", "rate")
     from_everyone = from_nodes.groupBy(F.lit(_EVERYONE), "target").agg(F.sum("rate"))
     flows = materialize(from_nodes.union(from_everyone))
 

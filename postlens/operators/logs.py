@@ -1,7 +1,7 @@
 """Lookups in the logs of searches and page fetches, which stand in for calls to the services."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,10 @@ class Log:
         answers = responses.where(is_answer()).select("query_text", *RESPONSE_ORDER, "body")
         return cls(answers, "query_text", RESPONSE_ORDER)
 
+    def where(self, condition: Column) -> "Log":
+        """The log narrowed to the keys that meet a condition."""
+        return replace(self, entries=self.entries.where(condition))
+
     def latest_for(self, requests: DataFrame) -> DataFrame:
         """The last entry of each key that occurs in ``requests``."""
         wanted = requests.select(self.key).distinct()

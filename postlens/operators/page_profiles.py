@@ -58,11 +58,8 @@ def broken_jsonld(fetches: DataFrame) -> DataFrame:
     )
     recovered = F.array_remove("jsonld.recovered", False)
     counts = F.size(broken).alias("broken_blocks"), F.size(recovered).alias("recovered_values")
-    return (
-        read_each_page(
-            fetches, extraction.with_jsonld, "fetched_url", *counts
-        ).where(F.col("broken_blocks") > 0)
-    )
+    pages = read_each_page(fetches, extraction.with_jsonld, "fetched_url", *counts)
+    return pages.where(F.col("broken_blocks") > 0)
 
 
 def jsonld_fields(fetches: DataFrame) -> DataFrame:
@@ -95,9 +92,8 @@ def extraction_differences(pages: DataFrame, key: str) -> DataFrame:
             fields["url"] = F.coalesce(fields["url"], "fetched_url")
         return F.array(*(fields[name] for name in _EXTRACTION_DEPENDENT))
 
-    staged = (
-        extraction.with_posting(extraction.with_meta_tags(pages)).withColumn("standard_value", reading(False))
-    )
+    parsed = extraction.with_posting(extraction.with_meta_tags(pages))
+    staged = parsed.withColumn("standard_value", reading(False))
     both = extraction.with_meta_tags(staged, lenient=True).withColumns(
         {"folder_value": reading(True), "field_name": F.lit(list(_EXTRACTION_DEPENDENT))}
     )

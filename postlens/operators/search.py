@@ -55,31 +55,30 @@ def post_links(responses: DataFrame, site: Site) -> DataFrame:
 
 
 def search_hits(responses: DataFrame) -> DataFrame:
-    """One row per hit of every answer; ``is_current`` marks the last answer to each query."""
+    """One row per hit of the responses ``with_hits``; ``is_current`` marks each query's last answer."""
     answers = responses.where(is_answer())
-    current = answers.groupBy("query_text").agg(
-        F.max(F.struct(*RESPONSE_ORDER))["response_id"].alias("current_id")
-    )
+    last_id = F.max(F.struct(*RESPONSE_ORDER))["response_id"]
+    current = answers.groupBy("query_text").agg(last_id.alias("current_id")).drop("query_text")
     return (
-        with_hits(answers)
-        .dropDuplicates(["response_id"])
-        .join(current.drop("query_text"), F.col("response_id") == F.col("current_id"), "left")
+        answers.dropDuplicates(["response_id"])
+        .join(current, F.col("response_id") == F.col("current_id"), "left")
         .select("response_id", "query_text", F.inline("hits"), F.isnotnull("current_id").alias("is_current"))
         .select("response_id", "rank", "query_text", "link", "formatted_url", "is_current")
     )
 
 
 def search_failures(responses: DataFrame) -> DataFrame:
-    """The responses that give no hits by fault, each with its ``reason``."""
+    """Those of the responses ``with_hits`` that failed or cannot be read, each with its ``reason``."""
     reason = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(~is_answer(), "http_error")
         .when(~F.col("readable"), "unreadable")
     )
-    labelled = with_hits(responses).select(
-        "response_id", "query_text", "requested_at", "http_status", reason.alias("reason")
+    return (
+        responses.select("response_id", "query_text", "requested_at", "http_status", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+        .distinct()
     )
-    return labelled.where(F.isnotnull("reason")).distinct()
 
 
 def rank_changes(responses: DataFrame) -> DataFrame:
@@ -97,11 +96,8 @@ def rank_changes(responses: DataFrame) -> DataFrame:
     # Spark applies this limit before the shuffle too, so a hot query sends on two rows per task.
     newest_first = Window.partitionBy("query_text").orderBy(*map(F.desc, RESPONSE_ORDER))
     last_two = answers.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2)
-    paired = (
-        last_two.withColumn(
-            "answers", F.count("*").over(Window.partitionBy("query_text"))
-        ).where("answers = 2")
-    )
+    counted = last_two.withColumn("answers", F.count("*").over(Window.partitionBy("query_text")))
+    paired = counted.where(F.col("answers") == 2)
 
     def best_rank(age: int) -> Column:
         return F.min(F.when(F.col("age") == age, F.col("rank")))

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from postlens.scratch import materialize
 
 # A list within these bounds is written into the query; beyond them it is joined.
-SHORT_LIST_TERMS = 2_000
+SHORT_LIST_TERMS = 500
 SHORT_TERM_BYTES = 500
 ANCHOR_LENGTH = 8
 

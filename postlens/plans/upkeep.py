@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.master_upkeep import compact, surviving_rows, with_issues
-from postlens.operators.search import search_failures, search_hits
+from postlens.operators.search import search_failures, search_hits, with_hits
 from postlens.plans.parallel import run_together
 from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
@@ -20,7 +20,8 @@ def publish_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
 
 def flatten_searches(responses: DataFrame, output: str) -> DataFrame:
     """Write the tables ``hits`` and ``failures`` of the stored responses; return the hits."""
-    hits, _ = publish_tables(output, hits=search_hits(responses), failures=search_failures(responses))
+    read = materialize(with_hits(responses))
+    hits, _ = publish_tables(output, hits=search_hits(read), failures=search_failures(read))
     return hits
 
 

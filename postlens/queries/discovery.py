@@ -42,7 +42,7 @@ def scan_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search calls that failed or cannot be read, with the reason."""
-    return search.search_failures(_responses(spark, data_dir))
+    return search.search_failures(search.with_hits(_responses(spark, data_dir)))
 
 
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +66,8 @@ def discover_company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode("filter_names").alias("company_name")
     )
     found = forms.discover_slugs(names.distinct(), Log.of_answers(_responses(spark, data_dir)), DEFAULT_SITE)
-    return (
-        found.select(
-            "company_name", F.posexplode("found").alias("pos", "slug")
-        ).withColumn("pos", F.col("pos") + 1)
-    )
+    listed = found.select("company_name", F.posexplode("found").alias("pos", "slug"))
+    return listed.withColumn("pos", F.col("pos") + 1)
 
 
 def resolve_company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +87,8 @@ def expand_company_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_keyword_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and the backfill query of every keyword of every run."""
-    return (
-        keywords.keyword_queries(read_table(spark, data_dir, "keyword_runs"), DEFAULT_SITE).drop("started_at")
-    )
+    runs = read_table(spark, data_dir, "keyword_runs")
+    return keywords.keyword_queries(runs, DEFAULT_SITE).drop("started_at")
 
 
 def campaign_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,21 +104,15 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's top hits, topped up from the feed search where it found too few."""
     runs = read_table(spark, data_dir, "keyword_runs")
-    return (
-        keywords.keyword_hits(
-            runs, _responses(spark, data_dir), DEFAULT_SITE, backfill=True
-        ).drop("started_at")
-    )
+    hits = keywords.keyword_hits(runs, _responses(spark, data_dir), DEFAULT_SITE, backfill=True)
+    return hits.drop("started_at")
 
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored page of every campaign candidate, or why there is none."""
     fetches = read_table(spark, data_dir, "page_fetches")
-    return (
-        fetching.with_page_status(
-            _campaigns(spark, data_dir).candidates.drop("cut_off"), fetches
-        ).withColumnRenamed("fetched_url", "url")
-    )
+    candidates = _campaigns(spark, data_dir).candidates.drop("cut_off")
+    return fetching.with_page_status(candidates, fetches).withColumnRenamed("fetched_url", "url")
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:

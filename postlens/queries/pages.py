@@ -85,11 +85,8 @@ def extract_shared_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter of every post as an integer, however it was written."""
-    return (
-        _each_page(
-            spark, data_dir, extraction.with_counters, "counters"
-        ).select("fetch_id", F.inline("counters"))
-    )
+    pages = _each_page(spark, data_dir, extraction.with_counters, "counters")
+    return pages.select("fetch_id", F.inline("counters"))
 
 
 def extract_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +150,5 @@ def scan_html_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One post record per hand-saved page, read leniently."""
-    return (
-        saved_page_records(
-            read_table(spark, data_dir, "saved_files", spread=True)
-        ).select("source_file", *_RECORD)
-    )
+    files = read_table(spark, data_dir, "saved_files", spread=True)
+    return saved_page_records(files).select("source_file", *_RECORD)

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +9,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.filesystem import TemporaryFolder
-from postlens.session import configure
+from postlens.session import configure, is_local
+from postlens.sources.formats import PARQUET
 
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not named:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         named = tempfile.mkdtemp(prefix="postlens-")
     if not context.getCheckpointDir():
@@ -55,9 +55,10 @@ def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | Non
     """Compute ``rows`` once into a Parquet table in the shared folder and read on from there.
 
     This cuts lineage as a checkpoint would. In addition, later steps read only the columns they need,
-    and Spark knows the table's real size when it decides whether to broadcast it.
+    and Spark knows the table's real size when it decides whether to broadcast it. The result belongs
+    to ``session`` if one is given.
     """
     spark = configure(session or rows.sparkSession)
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    PARQUET.write(rows, path, *partition_by)
+    return PARQUET.reader(spark).load(path, schema=rows.schema)

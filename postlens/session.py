@@ -1,5 +1,6 @@
 """Spark session settings."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ _STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of the settings that the session does not set itself."""
     for name, value in settings.items():

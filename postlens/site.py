@@ -47,5 +47,9 @@ class Site:
         pattern = QUERY_TEMPLATES[purpose].format(**slots)
         return F.format_string(pattern, F.lit(self.domain), *fields.values())
 
+    def query_start(self, purpose: str) -> str:
+        """The text that all queries of a purpose begin with."""
+        return QUERY_TEMPLATES[purpose].replace("{site}", self.domain).partition("{")[0]
+
 
 DEFAULT_SITE = Site("social.example")

@@ -19,8 +19,9 @@ class FileFormat:
         return spark.read.format(self.name).options(**self.options, **strict)
 
     def write(self, rows: DataFrame, path: str, *partition_by: str) -> None:
-        """Write to a path that does not exist yet."""
-        rows.write.format(self.name).options(**self.options).partitionBy(*partition_by).save(path)
+        """Write to a path that does not exist yet. Nothing relies on Spark's success marker."""
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        rows.write.format(self.name).options(**options).partitionBy(*partition_by).save(path)
 
 
 PARQUET = FileFormat("parquet")

@@ -61,9 +61,8 @@ class KeyedTable:
         """The rows of one key, in ``order``."""
         values = [F.lit(value).cast(self.schema[name]) for name, value in zip(self.keys, key, strict=True)]
         is_key = reduce(Column.__and__, (F.col(name) == value for name, value in zip(self.keys, values)))
-        return (
-            self._read(_key_hash(values).startswith(F.col("shard")) & is_key).orderBy(*self.keys, *self.order)
-        )
+        in_shard = _key_hash(values).startswith(F.col("shard"))
+        return self._read(in_shard & is_key).orderBy(*self.keys, *self.order)
 
     def _draft(self, rows: DataFrame, base: Version) -> Version:
         shard = F.substring(_key_hash(self.keys), 1, 1 + self.shard_digits)

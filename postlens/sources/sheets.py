@@ -36,9 +36,8 @@ def load_master(spark: SparkSession, path: str) -> DataFrame:
         return master
     located = unnumbered.withColumns({"file": F.input_file_name(), "line": F.monotonically_increasing_id()})
     last_row_no = master.select(F.zeroifnull(F.max("row_no"))).scalar()
-    numbered = (
-        number_rows(located, [], ["file", "line"], "place").withColumn("row_no", last_row_no + F.col("place"))
-    )
+    placed = number_rows(located, [], ["file", "line"], "place")
+    numbered = placed.withColumn("row_no", last_row_no + F.col("place"))
     return master.where(F.isnotnull("row_no")).union(numbered.select(*MASTER))
 
 

@@ -8,6 +8,7 @@ a job that stops midway leaves the table as it was. Nothing is overwritten or re
 import json
 import re
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -18,7 +19,6 @@ from postlens.filesystem import Location
 from postlens.sources.formats import PARQUET, FileFormat
 from postlens.sources.tables import literal_path
 
-_VERSION_FILE = re.compile(r"\d+\.json")
 _OWN_ENTRY = re.compile(r"_versions|v\d+-[0-9a-f]+")
 
 
@@ -59,14 +59,14 @@ class VersionedTable:
         self.schema = schema
         self.file_format = file_format
 
-    def history(self) -> list[Version]:
-        """All published versions, oldest first."""
-        return [self._load(name) for name in self._version_files()]
+    def history(self, after: int = 0) -> list[Version]:
+        """The published versions whose number is above ``after``, oldest first."""
+        return [self._load(number) for number in range(after + 1, self._last_number() + 1)]
 
     def current(self) -> Version:
         """The last published version; number 0 if there is none."""
-        published = self._version_files()
-        return self._load(published[-1]) if published else Version()
+        number = self._last_number()
+        return self._load(number) if number else Version()
 
     def holds_other_files(self) -> bool:
         """Whether the path holds anything that this class did not write."""
@@ -81,7 +81,7 @@ class VersionedTable:
 
     def publish(self, version: Version) -> None:
         """Make a draft current. Fails if another writer has published since the draft's base."""
-        (self.folder / "_versions" / f"{version.number:010d}.json").create(json.dumps(asdict(version)))
+        self._file(version.number).create(json.dumps(asdict(version)))
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Publish the rows as the whole table."""
@@ -100,11 +100,18 @@ class VersionedTable:
         parts = [reader.load(literal_path(path), schema=self.schema) for path in paths]
         return parts or [self.spark.createDataFrame([], self.schema).limit(0)]
 
-    def _version_files(self) -> list[str]:
-        return list(filter(_VERSION_FILE.fullmatch, (self.folder / "_versions").names()))
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so the last is found by bisection, without listing a long history."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._file(n).exists())
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads((self.folder / "_versions" / name).read_text()))
+    def _file(self, number: int) -> Location:
+        return self.folder / f"_versions/{number:010d}.json"
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._file(number).read_text()))
 
 
 def publish_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> VersionedTable:

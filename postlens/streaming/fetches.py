@@ -154,8 +154,5 @@ class RetrySessions(UpdatingJob):
 
 def _attempts(fetches: DataFrame, *columns: str) -> DataFrame:
     """Each fetch once, without its HTML."""
-    return (
-        fetches.select(
-            "fetch_id", "fetched_at", is_page().alias("is_page"), *columns
-        ).dropDuplicates(["fetch_id"])
-    )
+    narrow = fetches.select("fetch_id", "fetched_at", is_page().alias("is_page"), *columns)
+    return narrow.dropDuplicates(["fetch_id"])

@@ -5,12 +5,14 @@ is kept for good, on disk in RocksDB, and published rows are corrected when late
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlens.scratch import materialize, scratch_scope
-from postlens.session import configure, prefer
+from postlens.session import configure, is_local, prefer
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +50,8 @@ class StreamJob(ABC):
         prefer(self.spark, STATE_SETTINGS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(self.changes(*streams)).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        with _state_sized_for_machine(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""
@@ -74,3 +77,17 @@ class UpdatingJob(StreamJob):
                 self.publish(materialize(self.condense(rows), session=self.spark), portion)
 
         return changes.writeStream.outputMode("update").foreachBatch(on_portion)
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """A stream opens a state store per shuffle partition, and the default 200 would swamp one machine."""
+    setting = "spark.sql.shuffle.partitions"
+    applies = is_local(spark) and spark.conf.get(setting, None) is None
+    if applies:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(setting)

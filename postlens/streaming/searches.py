@@ -61,7 +61,7 @@ class NewCandidates(UpdatingJob):
 
     def fetch_queue(self, after_delivery: int = 0) -> DataFrame:
         """The queued addresses with the number of their ``delivery``, for a fetcher to resume from."""
-        versions = [version for version in self.deliveries.history() if version.number > after_delivery]
+        versions = self.deliveries.history(after_delivery)
         parts = (
             self.deliveries.read(version).withColumn("delivery", F.lit(version.number))
             for version in versions or [Version()]

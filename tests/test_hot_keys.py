@@ -42,9 +42,8 @@ def test_slices_give_what_a_plain_window_gives(cluster_like):
 
 
 def test_one_huge_group_is_numbered_by_many_tasks(cluster_like):
-    numbered = (
-        number_rows(skewed(cluster_like), [], ["turn"], "pos").withColumn("task", F.spark_partition_id())
-    )
+    rows = skewed(cluster_like)
+    numbered = number_rows(rows, [], ["turn"], "pos").withColumn("task", F.spark_partition_id())
     assert column_of(numbered.orderBy("turn"), "pos") == list(range(1, 3_001))
     assert len(set(column_of(numbered, "task"))) > 1
 

@@ -53,9 +53,8 @@ def output(spark, tmp_path):
 
 def assert_master_in_order(master, expected):
     values = list(MASTER)[1:]
-    assert rows_of(
-        master.read().orderBy("row_no").select(*values)
-    ) == [pick(row, *values) for row in expected]
+    stored = master.read().orderBy("row_no").select(*values)
+    assert rows_of(stored) == [pick(row, *values) for row in expected]
 
 
 def test_campaign_outputs_after_a_stop_and_a_rerun(spark, odd_dir, tmp_path, place, output):
@@ -100,9 +99,8 @@ def test_keyword_outputs_after_a_stop_and_a_rerun(spark, odd_dir, tmp_path, plac
     stored = {record_key(record["fetched_url"]): record["fetched_url"] for record in records}
     assert dict(outputs.records.read().select("record_key", "fetched_url").collect()) == stored
     assert sorted(column_of(outputs.archive.read(), "record_key")) == sorted(stored)
-    assert outputs.combined.read().count() == sum(
-        column_of(output("counts"), "posts_processed")
-    ) == len(records)
+    assert outputs.combined.read().count() == len(records)
+    assert sum(column_of(output("counts"), "posts_processed")) == len(records)
     assert output("without_page").count() == len(list(expected.keyword_urls())) - len(records)
     run_id, posts = max(grouped(records, "run_id").items(), key=lambda run: len(run[1]))
     assert column_of(outputs.combined.get(run_id), "source_file") == [post["source_file"] for post in posts]
@@ -125,9 +123,8 @@ def test_a_restarted_folder_run_adds_no_row_twice(spark, tmp_path):
     rows = [(1, None, None), (2, "https://x/p", "b")]
     assert sorted(master.read().select("row_no", "url", "title").collect()) == rows
     assert column_of(outputs.combined.read(), "source_file") == ["_nameless.html", "a.html", "b.html"]
-    assert dict(
-        outputs.records.read().select("record_key", "title").collect()
-    ) == {"_nameless.html": None, "x_p": "b"}
+    titles = dict(outputs.records.read().select("record_key", "title").collect())
+    assert titles == {"_nameless.html": None, "x_p": "b"}
 
     main(["folder", "--files", str(folder), "--output", str(tmp_path), "--run-name", "tuesday"])
     assert sorted(master.read().select("row_no", "url", "title").collect()) == [*rows, (3, None, None)]
@@ -206,9 +203,8 @@ def test_upkeep_accounts_for_every_row(spark, odd_dir, tmp_path, output):
     assert output("sound").count() == size - len(flagged)
     folded = dict(output("compacted").select("row_no", "merged_rows").collect())
     assert dict(output("row_map").groupBy("row_no").count().collect()) == folded
-    assert set(
-        column_of(upkeep.compact_master(output("compacted"), f"{tmp_path}/again"), "merged_rows")
-    ) == {1}
+    again = upkeep.compact_master(output("compacted"), f"{tmp_path}/again")
+    assert set(column_of(again, "merged_rows")) == {1}
     assert load_sheet(spark, f"{tmp_path}/sheet").count() == sum(folded.values()) == size
 
 

@@ -95,9 +95,8 @@ def test_communities_beat_following_the_heaviest_link(spark, request, tables, le
         circle = [name for name in label if label[name] == row["community"]]
         assert (row["community"], row["community_size"]) == (min(circle), len(circle))
         assert connected[row["name_key"]] == connected[row["community"]]
-    assert modularity(weights, label) >= modularity(
-        weights, components(heaviest.items())
-    ) + least_gain - 1e-12
+    baseline = modularity(weights, components(heaviest.items()))
+    assert modularity(weights, label) >= baseline + least_gain - 1e-12
 
 
 def test_two_circles_with_a_weak_bridge_are_told_apart(spark):

@@ -20,8 +20,8 @@ from postlens.sources.folders import page_files, read_page_folder
 from postlens.sources.sheets import load_master, load_sheet, write_master_sheet
 from postlens.sources.stores import CombinedJson, MasterStore, PageArchive, RecordStore
 from postlens.sources.tables import read_table
-from postlens.sources.versions import publish_table
-from tests.brute_force.expected import Expected
+from postlens.sources.versions import Version, VersionedTable, publish_table
+from tests.brute_force.expected import Expected, grouped
 from tests.compare import assert_same_rows, column_of, plan_of, rows_of, sql_rows
 
 
@@ -43,6 +43,14 @@ def test_a_draft_is_invisible_until_published(spark, tmp_path):
     assert [output.read(version).count() for version in output.history()] == [2, 5]
 
 
+def test_the_last_of_many_versions_is_current(spark, tmp_path):
+    output = VersionedTable(spark, str(tmp_path))
+    for number in range(12):
+        assert output.current().number == number
+        output.publish(Version(number + 1))
+    assert [version.number for version in output.history(after=10)] == [11, 12]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     output = publish_table(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="halfway"):
@@ -111,6 +119,12 @@ def test_exporting_a_run_again_replaces_only_that_run(spark, table, tmp_path):
     assert lines and all("é 🎉" in line and json.loads(line).keys() == {"seq", *LOGGED_POST} for line in lines)
 
 
+def test_exported_files_are_in_processing_order(spark, odd_dir, tmp_path):
+    CombinedJson(spark, str(tmp_path)).add(read_table(spark, odd_dir, "post_records"))
+    runs = grouped(map(json.loads, json_lines(tmp_path)), "batch_id").values()
+    assert runs and all([record["seq"] for record in run] == list(range(1, len(run) + 1)) for run in runs)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_the_master_survives_a_sheet(cluster_like, request, tables):
     data_dir = request.getfixturevalue(tables)

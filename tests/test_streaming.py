@@ -1,5 +1,6 @@
 """Streams must end where the batch statement does, whatever the portions, order and restarts."""
 
+import json
 import random
 
 import pyarrow.parquet as pq
@@ -85,6 +86,8 @@ def test_the_streamed_master_is_the_merged_master(deliver, cluster_like, odd_dir
     stored = read_table(cluster_like, odd_dir, "post_master")
     master = MasterStore(cluster_like, f"{tmp_path}/master", stored)
     merged = deliver(MasterUpsert, ["post_records"], master).result()
+    stream_id = json.loads((tmp_path / "job" / "progress" / "metadata").read_text())["id"]
     assert master.versions.current().number == PORTIONS
+    assert master.versions.current().finished == {f"stream/{stream_id}": PORTIONS - 1}
     original_row_no = F.when(F.col("row_no").isin(column_of(stored, "row_no")), F.col("row_no"))
     assert_ends_like("upsert_master", merged.withColumn("row_no", original_row_no), odd_dir)
