@@ -15,7 +15,7 @@ from postlens.plans.record_merge import merge_by_month, merge_records
 from postlens.plans.refresh import refresh_master
 from postlens.session import get_session
 from postlens.site import DEFAULT_SITE, Site
-from postlens.sources.folders import read_record_folder
+from postlens.sources.folders import read_record_folder, stream_page_folder
 from postlens.sources.sheets import load_master, write_master_sheet
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table, stream_table
@@ -89,6 +89,12 @@ def _folder(spark: SparkSession, args: Namespace) -> None:
     ingest_folder(spark, args.files, FolderOutputs(spark, args.output), _master(spark, args), step)
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep the newest record of each post while pages are saved to a folder."""
+    job = FolderWatch(spark, args.output)
+    job.start(stream_page_folder(spark, args.files), every=args.every).awaitTermination()
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the folder, keyword and campaign jobs on one master."""
     refresh_master(spark, args.data, args.output, _master(spark, args), args.run_name, args.site)
@@ -157,6 +163,7 @@ def _parser() -> ArgumentParser:
     add("campaigns", _campaigns, "--data", *master, "--site", "--extraction")
     add("keywords", _keywords, "--data", *master, "--site", "--keywords", "--top", "--run-id", "--backfill")
     add("folder", _folder, "--files", *master, "--run-name")
+    add("watch", _watch, "--files", "--every")
     add("refresh", _refresh, "--data", *master, "--site", "--run-name")
     add("merge", _merge, "--data", *master, "--by-month")
     add("load-records", _load_records, "--files")

@@ -11,13 +11,14 @@ from postlens.operators import extraction, page_profiles
 from postlens.operators.extraction import Extraction, parse_pages
 from postlens.operators.logs import read_each_page
 from postlens.plans.folder_ingest import saved_page_records
-from postlens.schemas import POST
+from postlens.schemas import POST, conform
 from postlens.scratch import scratch_path
 from postlens.sources.folders import page_files
 from postlens.sources.tables import read_table
 from postlens.sources.versions import publish_table
 
-_RECORD = [name for name in POST if name not in ("source_file", "fetched_url", "reposts")]
+_RECORD = {name: POST[name] for name in POST if name not in ("source_file", "fetched_url", "reposts")}
+_PARSED_PAGE = {"fetch_id": "bigint", "fetched_url": "string", **_RECORD}
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def _each_page(spark: SparkSession, data_dir: str, read: Callable, *columns: str
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One post record per fetched page, written as a table and read back."""
     records = _each_page(spark, data_dir, parse_pages, "fetched_url", *_RECORD)
-    return publish_table(records, scratch_path(spark)).read()
+    return publish_table(conform(records, _PARSED_PAGE), scratch_path(spark)).read()
 
 
 def parse_posts_minimal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from postlens.filesystem import Location
 from postlens.schemas import INPUT_TABLES, Schema, conform, ddl
@@ -30,11 +31,16 @@ def stream_table(
     table = Location(configure(spark), f"{data_dir}/{name}.parquet")
     # A stream can watch a folder or a pattern, so a single file is given as a pattern.
     watched = f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = file_stream(spark).schema(ddl(INPUT_TABLES[name]))
     rows = reader.option("maxFilesPerTrigger", files_per_portion).parquet(watched)
     return _spread(rows, table) if spread else rows
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would ignore one dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with the given columns and no rows."""
     return conform(spark.range(1).drop("id").limit(0), schema)

@@ -1,12 +1,15 @@
 """Streams must end where the batch statement does, whatever the portions, order and restarts."""
 
 import json
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.cli import main
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table, stream_table
 from postlens.streaming.fetches import FetchHealth, ParseFetches, RetrySessions
@@ -91,3 +94,15 @@ def test_the_streamed_master_is_the_merged_master(deliver, cluster_like, odd_dir
     assert master.versions.current().finished == {f"stream/{stream_id}": PORTIONS - 1}
     original_row_no = F.when(F.col("row_no").isin(column_of(stored, "row_no")), F.col("row_no"))
     assert_ends_like("upsert_master", merged.withColumn("row_no", original_row_no), odd_dir)
+
+
+def test_an_older_file_that_appears_late_is_only_counted(spark, tmp_path):
+    saved = tmp_path / "saved"
+    (saved / "sub").mkdir(parents=True)
+    (saved / "sub" / "ignored.html").write_text("<title>ignored</title>")
+    for name, age in [("new", 10), ("old", 1_000)]:
+        (saved / f"{name}.html").write_text(f'<link rel="canonical" href="p"><title>{name}</title>')
+        os.utime(saved / f"{name}.html", (0, time.time() - age * 86_400))
+        main(["watch", "--files", str(saved), "--output", f"{tmp_path}/job"])
+    records = FolderWatch(spark, f"{tmp_path}/job").result()
+    assert records.select("record_key", "title", "files_seen").collect() == [("p", "new", 2)]
