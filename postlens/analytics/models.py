@@ -27,7 +27,7 @@ def engagement_drivers(records: DataFrame) -> DataFrame:
 
     One aggregation gives the means and covariances of the terms, and only those are solved locally.
     """
-    terms = _driver_terms()
+    terms = _explanatory_terms()
     posts = post_facts(records, "content", "shared_url").where(
         F.isnotnull("followers") & (F.col("engagement") >= 0)
     )
@@ -165,7 +165,7 @@ def _log_count(count: Column | str) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
-def _driver_terms() -> dict[str, Column]:
+def _explanatory_terms() -> dict[str, Column]:
     return {
         "log_followers": _log_count("followers"),
         "is_video": _indicator(F.col("post_type") == "video"),
@@ -176,11 +176,11 @@ def _driver_terms() -> dict[str, Column]:
 
 
 def _like_features() -> list[Column]:
-    """The drivers, the other counts and the post's age. Followers weigh more where comments are unknown."""
+    """All but the likes. The last feature lets followers weigh less where comments are known."""
     age_in_hours = seconds_between(F.col("published_utc"), F.col("parsed_at")) / 3600
     amounts = [F.col("comments"), F.col("reposts"), F.size("images"), age_in_hours]
     return [
-        *_driver_terms().values(),
+        *_explanatory_terms().values(),
         *map(_log_count, amounts),
         *(_indicator(amount > 0) for amount in [*amounts, F.col("followers")]),
         _log_count("followers") * _indicator(F.col("comments") > 0),

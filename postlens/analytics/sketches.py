@@ -16,8 +16,6 @@ from postlens.sources.versions import publish_table
 _SKETCH_SIZE_LOG = 14
 # The rank of an estimated percentile is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 10_000
-# With this many counters a hashtag's count is off by less than 0.04% of all uses.
-_TRACKED_HASHTAGS = 10_000
 
 _REACH = ("posts", "authors", "images")
 
@@ -56,9 +54,9 @@ def top_hashtags(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Every hashtag with at least ``share`` of all uses, and perhaps a few that come within a tenth of it."""
     cut_off = 0.9 * share
     uses = current_posts(records, "content").select(F.explode(hashtags(F.col("content"))).alias("tag"))
-    frequent = F.call_function(
-        "approx_top_k", F.col("tag"), F.lit(round(2 / cut_off)), F.lit(_TRACKED_HASHTAGS)
-    )
+    # With this many counters, a count is off by less than a tenth of the share.
+    counters = round(28 / share)
+    frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(round(2 / share)), F.lit(counters))
     return (
         uses.agg(frequent.alias("frequent"), F.count("*").alias("total_uses"))
         .select(F.inline("frequent").alias("tag", "posts"), "total_uses")

@@ -19,7 +19,7 @@ def display_count(text: Column) -> Column:
 
     def read(bare: Column) -> Column:
         factor = F.when(bare.rlike("[Kk]"), 1e3).when(bare.rlike("[Mm]"), 1e6).otherwise(1.0)
-        scaled = F.rtrim(bare, F.lit("KkMm")).try_cast("double") * factor
+        scaled = F.btrim(bare, F.lit("KkMm")).try_cast("double") * factor
         in_range = F.when(scaled < 2.0**63, scaled.try_cast("bigint"))
         first_digits = F.regexp_substr(bare, F.lit("[0-9]+")).try_cast("bigint")
         return F.when(bare.rlike(r"\A[0-9.]++[KkMm]?\z"), in_range).otherwise(first_digits)

@@ -45,7 +45,7 @@ def _decode_name(piece: Column, bare_name: str) -> Column:
     characters = F.from_json(F.lit(json.dumps(_NAMES)), "map<string,string>")
 
     def replaced(name: Column) -> Column:
-        spelled_out = F.concat(F.rtrim(name, F.lit(";")), F.lit(";"))
+        spelled_out = F.concat(F.btrim(name, F.lit(";")), F.lit(";"))
         rest = F.substr(piece, F.length(name) + 2)
         return F.when(name != "", F.concat(F.try_element_at(characters, spelled_out), rest))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import non_empty, replace_each
 
+# The name of an archived page, by its record key.
 ARCHIVE_FILE = "html_temp/%s.html"
 
 
@@ -29,7 +30,7 @@ def slug_after_company(url: Column) -> Column:
 
 def company_slug(url: Column) -> Column:
     """The segment after ``company``, else the last path segment, else null."""
-    last_segment = F.substring_index(F.rtrim(_path(url), F.lit("/")), "/", -1)
+    last_segment = F.substring_index(F.btrim(_path(url), F.lit("/")), "/", -1)
     return F.coalesce(slug_after_company(url), non_empty(last_segment))
 
 

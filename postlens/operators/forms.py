@@ -18,6 +18,7 @@ TERM_BOXES = {
     "slug": ("slugs_text", "typed_slugs", ","),
 }
 SEARCHING_MODES = ("event", "company")
+# Hits looked at when searching for a company's slug.
 SLUG_LOOKUP_TOP_N = 6
 
 

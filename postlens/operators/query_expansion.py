@@ -11,8 +11,8 @@ from postlens.site import Site
 def campaign_queries(forms: DataFrame, site: Site, *carry: str) -> DataFrame:
     """The distinct queries of each event and company campaign, with the form's columns ``carry``.
 
-    ``emitted`` sorts a campaign's queries by first appearance. The lists are unfolded one at a time
-    within the form's own row, so no array ever holds more than one keyword's queries.
+    ``emitted`` sorts a campaign's queries by first appearance. The lists are unfolded one at a time,
+    so no array ever holds more than one keyword's queries.
     """
     groups = _event_groups(forms, site).unionByName(_company_groups(forms, site), allowMissingColumns=True)
     return (
@@ -38,11 +38,7 @@ def _event_groups(forms: DataFrame, site: Site) -> DataFrame:
         _with_slugs(site, keyword, F.col("slugs")),
         flat_map(F.col("companies"), lambda company: _with_company(site, keyword, company)),
     )
-    return (
-        forms.where(F.col("search_mode") == "event")
-        .select("*", F.posexplode("keywords").alias("major", "keyword"))
-        .withColumns({"minor": F.lit(0), "group": group})
-    )
+    return _each_term(forms, "event", "keywords", "keyword").withColumns({"minor": F.lit(0), "group": group})
 
 
 def _company_groups(forms: DataFrame, site: Site) -> DataFrame:
@@ -59,13 +55,18 @@ def _company_groups(forms: DataFrame, site: Site) -> DataFrame:
     new_slugs = F.when(F.col("major") == 0, F.col("slugs")).otherwise(F.array())
     per_keyword = F.concat(_with_slugs(site, keyword, new_slugs), _with_company(site, keyword, company))
     return (
-        forms.where(F.col("search_mode") == "company")
-        .select("*", F.posexplode("companies").alias("major", "company"))
+        _each_term(forms, "company", "companies", "company")
         .select("*", F.posexplode(F.array_prepend("keywords", "")).alias("minor", "keyword"))
         .withColumn("group", F.when(F.col("minor") == 0, opening).otherwise(per_keyword))
     )
 
 
+def _each_term(forms: DataFrame, mode: str, terms: str, name: str) -> DataFrame:
+    """A row per term of the mode's leading list, dealt out so that one long form keeps many tasks busy."""
+    of_mode = forms.where(F.col("search_mode") == mode)
+    return of_mode.select("*", F.posexplode(terms).alias("major", name)).repartition("campaign_id", "major")
+
+
 def _anywhere(site: Site, term: Column) -> Column:
     return F.array(site.query("posts", term=term), site.query("feed", term=term))
 

@@ -28,8 +28,11 @@ from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
 from postlens.sources.versions import Step, publish_table
 
+# Hits taken per query where the form does not say.
 CAMPAIGN_TOP_N = 8
+# Characters of content shown in the audit trail for a post without a title.
 PREVIEW_LENGTH = 120
+# What can become of a candidate, in the order in which it is tested.
 OUTCOMES = ("failed", "not_company", "out_of_range", "kept")
 
 _PARSED_FIELDS = tuple(name for name in POST if name not in ("fetched_url", "source_file"))

@@ -40,6 +40,7 @@ def merge_by_month(records: DataFrame, master: MasterStore, backlog_name: str =
     month is delivered again, only the unfinished ones are merged. The backlog is folded only once.
     """
     dated = records.where(has_known_writer()).withColumn("month_start", month_start(F.col("parsed_at")))
+    # One row per calendar month, however many records there are.
     sizes = dict(dated.groupBy("month_start").agg(F.count_distinct("record_id")).collect())
     steps = {month: Step(f"{backlog_name}/{month}") for month in sorted(sizes)}
     unfinished = [month for month, step in steps.items() if not master.includes(step)]

@@ -1,6 +1,6 @@
 """Outputs that are added to over time and looked up by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -75,12 +75,8 @@ class KeyedTable:
         )
 
     def _read(self, wanted: Column) -> DataFrame:
-        parts = [
-            part.where(wanted).withColumn("part", F.lit(age))
-            for age, part in enumerate(self.versions.read_parts())
-        ]
-        rows = reduce(DataFrame.unionByName, parts)
-        return (self._settle(rows) if len(parts) > 1 else rows).select(*self.schema)
+        parts = [part.where(wanted).select(*self.schema) for part in self.versions.read_parts()]
+        return overlay(parts, self.keys, self._settle)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order, "part"])
@@ -94,5 +90,23 @@ class RunExport(KeyedTable):
         return lookup_join(rows, newest, [*self.keys, "part"], "left_semi")
 
 
+def overlay(
+    parts: Sequence[DataFrame], keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Combine a large first part with later changes to it.
+
+    ``settle`` gets all rows of the changed keys, numbered by ``part``, and returns those that count.
+    The rest of the first part is passed through, without a shuffle as long as the changes are few.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    base, *later = (rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
+    changes = reduce(DataFrame.unionByName, later)
+    changed_keys = changes.select(*keys).distinct()
+    contested = lookup_join(base, changed_keys, keys, "left_semi")
+    untouched = lookup_join(base, changed_keys, keys, "left_anti")
+    return untouched.unionByName(settle(changes.unionByName(contested))).select(*parts[0].columns)
+
+
 def _key_hash(key: Sequence[str | Column]) -> Column:
     return F.concat(F.lit("x"), F.md5(F.concat_ws("/", *key)))

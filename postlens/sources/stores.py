@@ -14,7 +14,7 @@ from postlens.operators.merging import STORED_MASTER, apply_patches
 from postlens.operators.ordering import number_rows
 from postlens.schemas import LOGGED_POST, Schema, conform, ddl
 from postlens.sources.formats import JSON_LINES
-from postlens.sources.keyed import KeyedTable, RunExport
+from postlens.sources.keyed import MAX_PARTS, KeyedTable, RunExport, overlay
 from postlens.sources.versions import Step, Version, VersionedTable
 
 ARCHIVED_PAGE: Schema = {
@@ -86,7 +86,7 @@ class CombinedJson(RunExport):
 
 
 class MasterStore:
-    """The master table, published as a whole after each merge.
+    """The master table, published all or nothing after each merge.
 
     Until the first merge it holds the ``initial`` rows, widened to all columns, or nothing. A master
     that exists but cannot be read stops the job: it is never taken for empty.
@@ -103,26 +103,37 @@ class MasterStore:
             raise ValueError(f"{self.versions.folder.path} exists but is not a master store")
         if not version.parts and self.initial is not None:
             return conform(self.initial, STORED_MASTER)
-        return self.versions.read(version)
+        parts = self.versions.read_parts(version)
+        return overlay(parts, ["row_no"], lambda rows: latest(rows, ["row_no"], ["part"]))
 
     def includes(self, step: Step) -> bool:
         """Whether the step's merge has been published."""
         return self.versions.current().includes(step)
 
-    def draft(self, patches: DataFrame, step: Step | None = None, **notes: object) -> Version:
-        """Write the patched master without publishing it. Its notes count the rows added and updated."""
+    def draft(
+        self, patches: DataFrame, step: Step | None = None, changes_only: bool = False, **notes: object
+    ) -> Version:
+        """Write the patched master without publishing it. Its notes count the rows added and updated.
+
+        Frequent small merges should ask for ``changes_only``: just the changed rows are then written,
+        as a further part, until the parts are so many that the master is written whole again.
+        """
         base, effects = self.versions.current(), Observation()
-        tally = (
-            F.count_if(F.col("effect") == effect).alias(f"rows_{effect}") for effect in ("added", "updated")
-        )
-        patched = apply_patches(self.read(base), patches).observe(effects, *tally).drop("effect")
-        written = self.versions.draft(patched, base, step=step)
-        return replace(written, notes={**notes, **effects.get})
+        kept_parts = base.parts if changes_only and len(base.parts) < MAX_PARTS else []
+        patched = apply_patches(self.read(base), patches)
+        if kept_parts:
+            patched = patched.where(F.isnotnull("effect"))
+        tally = (F.count_if(F.col("effect") == name).alias(f"rows_{name}") for name in ("added", "updated"))
+        written = self.versions.draft(patched.observe(effects, *tally).drop("effect"), base, step=step)
+        return replace(written, parts=kept_parts + written.parts, notes={**notes, **effects.get})
 
     def publish(self, draft: Version) -> None:
+        """Make a draft the current master."""
         self.versions.publish(draft)
 
-    def merge(self, patches: DataFrame, step: Step | None = None, **notes: object) -> None:
-        """Apply the patches and publish the result, unless the step has been merged before."""
+    def merge(
+        self, patches: DataFrame, step: Step | None = None, changes_only: bool = False, **notes: object
+    ) -> None:
+        """Draft and publish, unless the step has been merged before."""
         if step is None or not self.includes(step):
-            self.publish(self.draft(patches, step, **notes))
+            self.publish(self.draft(patches, step, changes_only, **notes))

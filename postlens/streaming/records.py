@@ -36,7 +36,7 @@ class MasterUpsert(UpdatingJob):
 
     def publish(self, changes: DataFrame, portion: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.master.merge(changes, Step(f"stream/{stream_id}", portion))
+        self.master.merge(changes, Step(f"stream/{stream_id}", portion), changes_only=True)
 
     def result(self) -> DataFrame:
         return self.master.read()

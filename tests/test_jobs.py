@@ -14,6 +14,7 @@ from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
 from postlens.plans.record_merge import increment_log, merge_by_month, merge_records
 from postlens.plans.refresh import refresh_master
 from postlens.schemas import MASTER
+from postlens.sources import stores
 from postlens.sources.sheets import load_sheet
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
@@ -182,6 +183,19 @@ def test_merging_widens_the_master_and_sets_unknown_writers_aside(spark, table,
     assert column_of(output("aside"), "writer") == ["intern"]
 
 
+def test_small_merges_write_only_their_rows_until_the_parts_are_folded(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    master, sizes = MasterStore(spark, str(tmp_path)), []
+    for turn, urls in enumerate(["abc", "bd", "", "a"]):
+        same = {"writer": "keyword", "parsed_at": datetime(2025, 1, 1), "images": [], "likes": turn}
+        records = table("post_records", ({"record_id": ord(url), "url": url} | same for url in urls))
+        master.merge(fold_patches(records), changes_only=True)
+        sizes.append([part.count() for part in master.versions.read_parts()])
+    assert sizes == [[3], [3, 2], [3, 2, 0], [4]]
+    rows = master.read().select("row_no", "url", "likes").collect()
+    assert sorted(rows) == [(1, "a", 3), (2, "b", 1), (3, "c", 0), (4, "d", 1)]
+
+
 def test_a_damaged_master_stops_the_job(spark, odd_dir, tmp_path, place):
     patches, master = fold_patches(read_table(spark, odd_dir, "post_records")), MasterStore(*place)
     master.merge(patches)

@@ -4,6 +4,7 @@ import json
 import os
 import random
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,10 +93,24 @@ def test_the_streamed_master_is_the_merged_master(deliver, cluster_like, odd_dir
     stream_id = json.loads((tmp_path / "job" / "progress" / "metadata").read_text())["id"]
     assert master.versions.current().number == PORTIONS
     assert master.versions.current().finished == {f"stream/{stream_id}": PORTIONS - 1}
+    last = master.versions.current()
+    assert master.versions.read_parts()[-1].count() == last.notes["rows_added"] + last.notes["rows_updated"]
     original_row_no = F.when(F.col("row_no").isin(column_of(stored, "row_no")), F.col("row_no"))
     assert_ends_like("upsert_master", merged.withColumn("row_no", original_row_no), odd_dir)
 
 
+def test_portions_without_usable_rows_change_nothing(spark, tmp_path):
+    at = datetime(2025, 1, 1)
+    job = SearchToFetch(spark, f"{tmp_path}/job")
+    for portion in range(2):
+        failed_search = {"response_id": portion, "query_text": "q", "requested_at": at}
+        failed_fetch = {"fetch_id": portion, "fetched_url": "u", "fetched_at": at}
+        tables = {"search_responses": failed_search, "page_fetches": failed_fetch}
+        for name, row in tables.items():
+            write_table(tmp_path, name, [row], f"{portion}.parquet")
+        assert job.catch_up(*(stream_table(spark, str(tmp_path), name) for name in tables)).count() == 0
+
+
 def test_an_older_file_that_appears_late_is_only_counted(spark, tmp_path):
     saved = tmp_path / "saved"
     (saved / "sub").mkdir(parents=True)
