@@ -40,9 +40,8 @@ def engagement_drivers(records: DataFrame) -> DataFrame:
         F.array(*(F.array(*(F.covar_pop(row, column) for column in table.columns)) for row in terms)),
     ).first()
     names = ["intercept", *terms]
-    coefficients = (
-        (count >= len(names) and _solve(np.array(means), np.array(covariances))) or [None] * len(names)
-    )
+    solution = _solve(np.array(means), np.array(covariances)) if count >= len(names) else None
+    coefficients = solution or [None] * len(names)
     rows = (
         F.struct(F.lit(name).alias("term"), F.lit(value).cast("double").alias("coefficient"))
         for name, value in zip(names, coefficients)
@@ -56,9 +55,9 @@ def _solve(means: np.ndarray, covariances: np.ndarray) -> list[float] | None:
     """Intercept and slopes, given moments whose last column is the outcome's."""
     among_terms, with_outcome = covariances[:, :-1], covariances[:, -1]
     spread = np.sqrt(np.diag(among_terms).clip(min=0))
-    if spread.min() < _COLLINEAR or np.linalg.eigvalsh(
-        among_terms / np.outer(spread, spread)
-    ).min() < _COLLINEAR:
+    if spread.min() < _COLLINEAR:
+        return None
+    if np.linalg.eigvalsh(among_terms / np.outer(spread, spread)).min() < _COLLINEAR:
         return None
     slopes = np.linalg.solve(among_terms, with_outcome)
     return [float(means[-1] - means[:-1] @ slopes), *map(float, slopes)]

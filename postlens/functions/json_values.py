@@ -10,6 +10,8 @@ from postlens.functions.text import ascii_lower, non_empty, replace_each
 
 # Spark's parser takes nothing nested deeper than this for valid JSON.
 _PARSER_DEPTH_LIMIT = 1000
+# Half an escaped surrogate pair; group 1 holds the escapes that merely resemble one.
+_LONE_SURROGATE = r"(\\\\|\\u(?i:d[89ab])..\\u(?i:d[c-f])..)|\\u(?i:d[89a-f])\p{XDigit}{2}"
 _EMPTY_AS_TEXT = r"\A(?:|0|-?0\.0|false|\[\]|\{\})\z"
 
 
@@ -20,8 +22,11 @@ def parse_document(text: Column) -> Column:
     the first item of an array whose second item is the text's own hash: only if the parser finds
     the hash there did the value span the whole text.
     """
+    # Spark stores lone surrogates as "?", and later raises an error if that made two keys equal.
+    suspect = text.contains("\\ud") | text.contains("\\uD")
+    cleaned = F.when(suspect, F.regexp_replace(text, _LONE_SURROGATE, "$1")).otherwise(text)
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), seal.cast("string"), F.lit("]")))
     return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
 
 

@@ -25,12 +25,16 @@ TAG_ATTRIBUTES = {
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""
-_TAG_REST = rf"(?:[^>=]+|=\s*{_VALUE})*+>"
+_INSIDE_TAG = rf"(?:[^>=]+|=\s*{_VALUE})*+"
+_TAG_REST = rf"{_INSIDE_TAG}>"
+# Comments, scripts and styles run to the end of the page if they are not closed.
 _COMMENT = r"<!--(?:[^-]+|-(?!->))*+(?:-->)?+"
 _SCRIPT = rf"<script{_NAME_END}{_TAG_REST}(?:[^<]+|<(?!/script{_NAME_END}))*+"
 _STYLE = rf"<style{_NAME_END}{_TAG_REST}(?:[^<]+|<(?!/style{_NAME_END}))*+"
 _MARKUP = rf"(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|</?[a-z]{_TAG_REST}|<[!?/][^>]*+>)"
-_TEXT = rf"(?:[^<]+|(?!{_MARKUP})<(?:[a-z!?/][^>]*+\z)?)"
+# A tag that never ends is text. It is taken in one step, or every < in it would be tried again.
+_TEXT = rf"(?:[^<]+|(?!{_MARKUP})<(?:[a-z!?/]{_INSIDE_TAG}\z)?)"
+# A closed title may hold things that look like tags; an unclosed one ends at the next markup.
 _CLOSED_TITLE_TEXT = r"(?:[^<]+|<(?!!--|/?title|meta|link|img|script|style))*+(?=</title)"
 _WITH_TEXT = {
     "script": _SCRIPT,

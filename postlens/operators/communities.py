@@ -17,11 +17,12 @@ def find_communities(links: DataFrame, merge_passes: int = MERGE_PASSES) -> Data
     communities, and small ones join larger ones where that provably raises modularity.
     """
     ties = _summed(both_ways(links))
+    total = ties.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     labels = _follow_heaviest_links(ties)
     last_merge = labels
     for _ in range(merge_passes):
         ties = _summed(relabel(ties, last_merge))
-        last_merge = _merge_into_larger(ties)
+        last_merge = _merge_into_larger(ties, total)
         labels = labels.toDF("node", "old").join(last_merge.toDF("old", "label"), "old").drop("old")
     return labels.toDF("node", "label")
 
@@ -44,11 +45,13 @@ def _follow_heaviest_links(ties: DataFrame) -> DataFrame:
     return find_roots(parents).select("node", "root")
 
 
-def _merge_into_larger(ties: DataFrame) -> DataFrame:
-    """Each community as ``node``, with the ``label`` it has after one pass of merging."""
-    volumes = materialize(ties.groupBy("source").agg(F.sum("weight").cast("double").alias("volume")))
-    total = volumes.agg(F.sum("volume")).first()[0] or 1.0
-    gain = F.col("weight") - F.col("volume") * F.col("target_volume") / total
+def _merge_into_larger(ties: DataFrame, total: int) -> DataFrame:
+    """Each community as ``node``, with the ``label`` it has after one pass of merging.
+
+    Gains and costs are multiplied by the ``total`` weight, which keeps them whole and so exact.
+    """
+    volumes = materialize(ties.groupBy("source").agg(F.sum("weight").cast("decimal(15)").alias("volume")))
+    gain = F.col("weight").cast("decimal(15)") * total - F.col("volume") * F.col("target_volume")
     offer = F.struct(gain.alias("gain"), "target_volume", "target")
     best_offers = (
         ties.join(volumes.toDF("target", "target_volume"), "target")
@@ -69,8 +72,8 @@ def _merge_into_larger(ties: DataFrame) -> DataFrame:
     # A merger goes ahead if its centre stays, and the joiners' gains would cover the cost of putting
     # them together even if they had no links among themselves.
     joining = F.when(F.isnotnull("gain"), size)
-    cost = (F.sum(joining) ** 2 - F.sum(joining**2)) / (2 * total)
+    cost = F.sum(joining) * F.sum(joining) - F.sum(joining * joining)
     centre_stays = F.bool_or(F.col("node") == F.col("label"))
-    judged = with_group_totals(wishes, "label", merges=centre_stays & (F.sum("gain") > cost))
+    judged = with_group_totals(wishes, "label", merges=centre_stays & (2 * F.sum("gain") > cost))
     label = F.when(F.col("merges"), F.col("label")).otherwise(F.col("node"))
     return materialize(judged.select("node", label.alias("label")))

@@ -54,6 +54,7 @@ def parse_pages(pages: DataFrame, extraction: Extraction = Extraction.STANDARD)
     """Add the fields of a post record to every page. No content makes a row fail or vanish.
 
     A page that names no address of its own takes ``fetched_url``, if the table has that column.
+    Columns named like a field or a stage are replaced.
     """
     if extraction == Extraction.REDUCED:
         staged, fields = _with_reduced_stages(pages), _reduced_record()
@@ -62,7 +63,8 @@ def parse_pages(pages: DataFrame, extraction: Extraction = Extraction.STANDARD)
         staged, fields = with_post_stages(pages, lenient), post_fields(lenient)
     if "fetched_url" in pages.columns:
         fields = {**fields, "url": F.coalesce(fields["url"], "fetched_url")}
-    return staged.select(*pages.columns, *(value.alias(name) for name, value in fields.items()))
+    kept = (name for name in pages.columns if name not in fields)
+    return staged.select(*kept, *(value.alias(name) for name, value in fields.items()))
 
 
 def with_post_stages(pages: DataFrame, lenient: bool = False) -> DataFrame:
@@ -71,9 +73,9 @@ def with_post_stages(pages: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def with_tags(pages: DataFrame, names: tuple[str, ...] = tuple(markup.TAG_ATTRIBUTES)) -> DataFrame:
-    """Add ``tags`` unless it is there. Call it first to let several stages share one pass."""
+    """Add ``html_tags`` unless it is there. Call it first to let several stages share one pass."""
     configure(pages.sparkSession)
-    return pages if "tags" in pages.columns else with_computed(pages, "tags", _tags(names))
+    return pages if "html_tags" in pages.columns else with_computed(pages, "html_tags", _tags(names))
 
 
 def with_meta_tags(pages: DataFrame, lenient: bool = False) -> DataFrame:
@@ -122,7 +124,7 @@ def _page_text() -> Column:
 
 @cache
 def _meta_fields(lenient: bool) -> dict[str, Column]:
-    tags = F.col("tags")
+    tags = F.col("html_tags")
     labelled_by = ("property", "name") if lenient else ("property",)
     open_graph = {
         f"og_{field}": F.coalesce(*(markup.meta_content(tags, by, f"og:{field}") for by in labelled_by))
@@ -138,7 +140,7 @@ def _meta_fields(lenient: bool) -> dict[str, Column]:
 
 @cache
 def _jsonld_values() -> Column:
-    return jsonld.values(jsonld.blocks(F.col("tags")))
+    return jsonld.values(jsonld.blocks(F.col("html_tags")))
 
 
 @cache
@@ -192,7 +194,9 @@ def _counts() -> dict[str, Column]:
 @cache
 def post_fields(lenient: bool) -> dict[str, Column]:
     """The fields of a post record, in terms of the columns of ``with_post_stages``."""
-    pictures = F.filter(markup.image_sources(F.col("tags")), lambda src: F.length(src) > ICON_ADDRESS_LENGTH)
+    pictures = F.filter(
+        markup.image_sources(F.col("html_tags")), lambda src: F.length(src) > ICON_ADDRESS_LENGTH
+    )
     images = F.concat("posting_images", F.array("shared_image", "og_image"), pictures)
     return {
         "url": F.coalesce(*FALLBACKS["url"]),
@@ -220,7 +224,7 @@ def _with_reduced_stages(pages: DataFrame) -> DataFrame:
 @cache
 def _reduced_stages() -> dict[str, Column]:
     parsed = F.transform(
-        jsonld.blocks(F.col("tags")),
+        jsonld.blocks(F.col("html_tags")),
         lambda block: F.struct(block.alias("text"), parse_document(block).alias("document")),
     )
     return {
@@ -242,7 +246,7 @@ def _reduced_record() -> dict[str, Column]:
         return last_where(F.col("counters"), lambda counter: counter["label"].rlike(f"(?i){label}"))["count"]
 
     return {
-        "url": markup.canonical_url(F.col("tags")),
+        "url": markup.canonical_url(F.col("html_tags")),
         "title": last_said("headline"),
         "content": last_said("articleBody"),
         "date_published": last_said("datePublished"),

@@ -54,7 +54,7 @@ def field_sources(fetches: DataFrame) -> DataFrame:
 def broken_jsonld(fetches: DataFrame) -> DataFrame:
     """The pages that have non-blank blocks which are not valid JSON, and the values saved from them."""
     broken = F.filter(
-        jsonld.blocks(F.col("tags")), lambda block: (block != "") & F.isnull(parse_document(block))
+        jsonld.blocks(F.col("html_tags")), lambda block: (block != "") & F.isnull(parse_document(block))
     )
     recovered = F.array_remove("jsonld.recovered", False)
     counts = F.size(broken).alias("broken_blocks"), F.size(recovered).alias("recovered_values")

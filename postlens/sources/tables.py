@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     small to occupy every core, and leaves a larger table alone.
     """
     table = Location(configure(spark), f"{data_dir}/{name}.parquet")
-    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table.path)
+    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(literal_path(table.path))
     return _spread(rows, table) if spread else rows
 
 

@@ -5,8 +5,10 @@ import random
 
 import pytest
 
-from postlens.operators.extraction import Extraction, parse_pages
+from postlens.operators.extraction import Extraction, parse_pages, with_page_text
 from postlens.queries.pages import extract_page_text
+from tests.brute_force.expected import pick
+from tests.brute_force.reading import Page
 from tests.compare import plan_of, rows_of
 from tests.odd_tables import FRAGMENTS
 
@@ -113,10 +115,20 @@ def test_no_content_makes_a_page_fail_or_vanish(pages, extraction):
         '<a b="' * 50_000,
         script("[" * 5_000 + "]" * 5_000),
         "\0",
+        '<a b=">"' * 50_000,
+        script('{"articleBody": "\\ud83c", "author": {"\\ud800": 1, "\\ud801": 2, "?": 3}}'),
+        script('{"articleBody": 1e999999999, "author":' + "[" * 990 + "]" * 990 + "}"),
     ]
     assert len(rows_of(parse_pages(pages(garbled), extraction))) == len(garbled)
 
 
+def test_ordinary_web_pages_read_as_python_reads_them(spark, sample_dir):
+    web_pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    for record in rows_of(with_page_text(parse_pages(web_pages)).select("html", "url", "title", "page_text")):
+        page = Page(record.pop("html"))
+        assert record == pick(page.record(), "url", "title") | {"page_text": page.text}
+
+
 def test_parsing_needs_no_shuffle_and_no_python(pages):
     plan = plan_of(parse_pages(pages([""])))
     assert "Exchange" not in plan and "Python" not in plan

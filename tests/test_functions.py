@@ -157,6 +157,12 @@ def test_the_last_of_a_repeated_key_counts(check):
     )
 
 
+def test_only_lone_surrogates_are_dropped(check):
+    half, literal = chr(0xD83C), chr(92) + "ud83c"
+    cases = {f"a{half}b🎉{chr(0xDF89)}": "ab🎉", literal: literal}
+    check(lambda column: root(column).string(), {json.dumps(value): read for value, read in cases.items()})
+
+
 def test_empty_values_are_told_from_strings_that_look_like_them(check):
     empty = ["null", '""', "0", "0.0", "-0.0", "0e0", "false", "[]", "{}"]
     filled = {
