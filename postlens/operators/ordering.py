@@ -121,7 +121,9 @@ def as_of_join(
         return {"_time": F.col(time), "_turn": F.lit(turn), "_tiebreak": tiebreak}
 
     placed_probes = probes.withColumns(place(probe_time, -1 if forward else 1, F.xxhash64(*probes.columns)))
-    placed_events = events.select(key, *event_order).withColumns(
+    # Copies of an event would be equal in order, and equal rows cannot be dealt to different slices.
+    distinct_events = events.select(key, *event_order).distinct()
+    placed_events = distinct_events.withColumns(
         {**place(event_time, 0, F.col(event_id)), "_event": F.struct(*event_order)}
     )
     timeline = placed_probes.unionByName(placed_events.drop(*event_order), allowMissingColumns=True)

@@ -46,12 +46,9 @@ def top_hits(top_n: Column) -> Column:
 
 
 def post_links(responses: DataFrame, site: Site) -> DataFrame:
-    """One row per answer and distinct post address among its hits, at any rank. Also takes a stream."""
+    """The answers with ``links``: the distinct post addresses at any rank. Also takes a stream."""
     links = F.array_distinct(F.filter("hits.link", lambda link: site.is_post(link)))
-    answers = with_hits(responses.where(is_answer())).select(
-        "query_text", *RESPONSE_ORDER, links.alias("link")
-    )
-    return answers.dropDuplicates(["response_id"]).withColumn("link", F.explode("link"))
+    return with_hits(responses.where(is_answer())).select("query_text", *RESPONSE_ORDER, links.alias("links"))
 
 
 def search_hits(responses: DataFrame) -> DataFrame:

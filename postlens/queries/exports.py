@@ -93,4 +93,5 @@ def master_sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the JSON files of old runs, typed; faulty files and records are set aside."""
-    return upkeep.load_record_files(read_table(spark, data_dir, "record_files"), scratch_path(spark))
+    files = read_table(spark, data_dir, "record_files", spread=True)
+    return upkeep.load_record_files(files, scratch_path(spark))

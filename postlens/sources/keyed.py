@@ -66,13 +66,13 @@ class KeyedTable:
 
     def _draft(self, rows: DataFrame, base: Version) -> Version:
         shard = F.substring(_key_hash(self.keys), 1, 1 + self.shard_digits)
-        sharded = conform(rows, self.schema).withColumn("shard", shard)
-        if self.shard_digits:
-            # Unlike repartitioning, rebalancing spreads a shard with a hot key over several tasks.
-            sharded = sharded.hint("rebalance", "shard")
-        return self.versions.draft(
-            sharded.sortWithinPartitions("shard", *self.keys, *self.order), base, "shard"
-        )
+        sharded = self._distribute(conform(rows, self.schema).withColumn("shard", shard))
+        in_order = sharded.sortWithinPartitions("shard", *self.keys, *self.order)
+        return self.versions.draft(in_order, base, "shard")
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring each shard's rows together, in as many tasks as its size calls for."""
+        return rows.hint("rebalance", "shard") if self.shard_digits else rows
 
     def _read(self, wanted: Column) -> DataFrame:
         parts = [part.where(wanted).select(*self.schema) for part in self.versions.read_parts()]
@@ -85,6 +85,10 @@ class KeyedTable:
 class RunExport(KeyedTable):
     """Any number of rows per key, listed in ``order``. Putting a key again replaces all its rows."""
 
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Cut by range, so that a huge run is written by many tasks and its files still follow in order."""
+        return rows.repartitionByRange("shard", *self.keys, *self.order)
+
     def _settle(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.keys).agg(F.max("part").alias("part"))
         return lookup_join(rows, newest, [*self.keys, "part"], "left_semi")

@@ -13,7 +13,7 @@ from postlens.operators.logs import is_page
 from postlens.schemas import POST, Schema, conform, ddl
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.tables import empty_table
-from postlens.streaming.job import StreamJob, UpdatingJob
+from postlens.streaming.job import StreamJob, UpdatingJob, once_each
 
 HTTP_TOO_MANY_REQUESTS = 429
 SESSION_GAP = timedelta(minutes=15)
@@ -33,7 +33,7 @@ class ParseFetches(StreamJob):
     def changes(self, fetches: DataFrame) -> DataFrame:
         judged = fetches.withColumns({"outcome": fetch_outcome(), "html": F.when(is_page(), F.col("html"))})
         records = parse_pages(judged).withColumn("url", F.when(F.col("outcome") == "parsed", F.col("url")))
-        return conform(records, self.SCHEMA).dropDuplicates(["fetch_id"])
+        return once_each(conform(records, self.SCHEMA), "fetch_id")
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         return (
@@ -155,4 +155,4 @@ class RetrySessions(UpdatingJob):
 def _attempts(fetches: DataFrame, *columns: str) -> DataFrame:
     """Each fetch once, without its HTML."""
     narrow = fetches.select("fetch_id", "fetched_at", is_page().alias("is_page"), *columns)
-    return narrow.dropDuplicates(["fetch_id"])
+    return once_each(narrow, "fetch_id")

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlens.scratch import materialize, scratch_scope
@@ -21,6 +22,18 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LANES = 32
+
+
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a stream whose key has been seen before.
+
+    A stream is not thinned out ahead of the shuffle, so countless copies of one row would all meet in
+    one task. They are therefore dropped within a number of lanes first.
+    """
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([key, "_lane"]).dropDuplicates([key]).drop("_lane")
+
 
 class StreamJob(ABC):
     """A stream with its outputs and its saved progress in one folder.

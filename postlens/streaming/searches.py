@@ -15,7 +15,7 @@ from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.versions import Step, Version, VersionedTable
-from postlens.streaming.job import UpdatingJob
+from postlens.streaming.job import UpdatingJob, once_each
 
 FETCH_DEADLINE = timedelta(hours=1)
 
@@ -38,11 +38,12 @@ class NewCandidates(UpdatingJob):
         self.deliveries = VersionedTable(spark, f"{folder}/fetch_queue", "url string")
 
     def changes(self, responses: DataFrame) -> DataFrame:
+        answers = once_each(post_links(responses, self.site), "response_id")
         # Spark fixes the current time per portion, also on a replay. An address is therefore new
         # exactly when all its sightings so far carry the same time.
-        sightings = post_links(responses, self.site).withColumn("portion_time", F.current_timestamp())
+        sightings = answers.withColumns({"url": F.explode("links"), "portion_time": F.current_timestamp()})
         first = F.min(F.struct(*RESPONSE_ORDER, "query_text"))
-        return sightings.groupBy(F.col("link").alias("url")).agg(
+        return sightings.groupBy("url").agg(
             first["requested_at"].alias("first_seen_at"),
             first["response_id"].alias("first_response_id"),
             first["query_text"].alias("first_query"),
@@ -100,7 +101,7 @@ class SearchToFetch(UpdatingJob):
         self.matches = KeyedTable(spark, f"{folder}/matches", self.MATCH, [*RESPONSE_ORDER, "link"])
 
     def changes(self, responses: DataFrame, fetches: DataFrame) -> DataFrame:
-        finds = post_links(responses, self.site).select(*self.matches.keys)
+        finds = post_links(responses, self.site).select(*RESPONSE_ORDER, F.explode("links").alias("link"))
         pages = fetches.where(is_page()).select(*FETCH_ORDER, F.col("fetched_url").alias("link"))
         return finds.unionByName(pages, allowMissingColumns=True)
 

@@ -27,7 +27,10 @@ from tests.compare import assert_same_rows, column_of, plan_of, rows_of, sql_row
 
 def json_lines(folder):
     return [
-        line for file in Path(folder).rglob("part-*.json") for line in file.read_text().split("\n") if line
+        line
+        for file in sorted(Path(folder).rglob("part-*.json"))
+        for line in file.read_text().split("\n")
+        if line
     ]
 
 
@@ -119,8 +122,8 @@ def test_exporting_a_run_again_replaces_only_that_run(spark, table, tmp_path):
     assert lines and all("é 🎉" in line and json.loads(line).keys() == {"seq", *LOGGED_POST} for line in lines)
 
 
-def test_exported_files_are_in_processing_order(spark, odd_dir, tmp_path):
-    CombinedJson(spark, str(tmp_path)).add(read_table(spark, odd_dir, "post_records"))
+def test_exported_files_are_in_processing_order(cluster_like, odd_dir, tmp_path):
+    CombinedJson(cluster_like, str(tmp_path)).add(read_table(cluster_like, odd_dir, "post_records"))
     runs = grouped(map(json.loads, json_lines(tmp_path)), "batch_id").values()
     assert runs and all([record["seq"] for record in run] == list(range(1, len(run) + 1)) for run in runs)
 
