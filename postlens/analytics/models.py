@@ -125,6 +125,7 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
             words(F.col("content")).alias("words"),
         )
     )
+    # How many kinds of author occur in each of the three splits.
     kinds = dict(posts.groupBy("split").agg(F.size(F.collect_set("label"))).collect())
     if kinds.get("train") != 2:
         return posts.select("url", "split", "author_type", F.lit(0.5).alias("company_score"))

@@ -98,6 +98,7 @@ class VersionedTable:
         if not paths and self.schema is None:
             raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
         parts = [reader.load(literal_path(path), schema=self.schema) for path in paths]
+        # The limit tells Spark that the table is empty, so that it starts no task to find that out.
         return parts or [self.spark.createDataFrame([], self.schema).limit(0)]
 
     def _last_number(self) -> int:
