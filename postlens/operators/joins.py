@@ -1,14 +1,16 @@
 """Joins that stay cheap when one side is huge or one key is hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
 
-# At most this many 64-bit hashes are broadcast, which takes about 160 MB on each executor.
-BROADCAST_KEYS = 5_000_000
+# A full filter takes about 130 MB on each executor. At 30 million keys it passes 3% of other rows.
+FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 3
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,13 +29,16 @@ def with_group_totals(members: DataFrame, group: str, **totals: Column) -> DataF
     return lookup_join(members, summed, [group]).select(*members.columns, *totals)
 
 
-def prefilter(table: DataFrame, requests: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Drop unrequested rows of a huge table where they lie, ahead of an exact join on ``key``.
+def prefilter(table: DataFrame, requests: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop most unrequested rows of a huge table where they lie, ahead of an exact join on ``key``.
 
-    Hashes of the requested keys are broadcast if there are few enough. Otherwise the table is
-    returned whole and the exact join does all the work.
+    The requested keys are folded into a Bloom filter of at most ``words`` rows, which is broadcast.
+    No requested row is lost. The share of others that pass grows gradually with the number of keys.
     """
-    hashes = requests.select(F.xxhash64(key).alias("_hash")).distinct()
-    if requests.count() > most_keys and hashes.count() > most_keys:
-        return table
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    bloom = requests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), is_set, "left_semi")

@@ -75,11 +75,12 @@ def test_spark_splits_the_hot_key_of_a_lookup(spark):
     assert "skew=true" in plan_of(sized)
 
 
-def test_keys_are_broadcast_only_below_the_bound(cluster_like):
-    rows = skewed(cluster_like)
-    requests = rows.where("key in (1, 2, 50)")
-    assert set(column_of(prefilter(rows, requests, "key", most_keys=3), "key")) == {1, 2, 50}
-    assert prefilter(rows, requests, "key", most_keys=2) is rows
+def test_a_crowded_prefilter_passes_more_rows_but_loses_none(cluster_like):
+    rows = cluster_like.range(20_000).toDF("key")
+    requests = rows.where("key % 100 = 0")
+    passed = [set(column_of(prefilter(rows, requests, "key", words), "key")) for words in (4096, 32, 4)]
+    assert all(keys >= set(range(0, 20_000, 100)) for keys in passed)
+    assert len(passed[0]) <= 205 < len(passed[1]) < 2_000 < len(passed[2])
 
 
 def test_a_long_list_of_companies_matches_like_a_short_one(cluster_like, odd_dir):
