@@ -1,23 +1,23 @@
 """Spark session settings."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Of a repeated JSON key the last value counts. By default Spark rejects the whole document.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-PREFERRED_SETTINGS = {
-    # Split the partition of a hot join key even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # HTML and JSON compress tenfold and are costly to parse, so even few bytes are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
+# Split the partition of a hot join key even where that costs one more shuffle afterwards.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _STARTUP_SETTINGS = {
+    **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # HTML and JSON compress tenfold and are costly to parse, so even few bytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the hundred that Spark keeps by default.
@@ -36,15 +36,26 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``prefer``, but only until the end of the block."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    prefer(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's run-time settings to an existing session."""
+    """Apply to an existing session the one setting that results depend on. Its tuning is left alone."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
+    """Start or reuse a tuned session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("postlens").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

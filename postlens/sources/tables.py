@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     table = Location(configure(spark), f"{data_dir}/{name}.parquet")
     rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(literal_path(table.path))
-    return _spread(rows, table) if spread else rows
+    return spread_if_small(rows, table) if spread else rows
 
 
 def stream_table(
@@ -33,7 +33,7 @@ def stream_table(
     watched = f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path
     reader = file_stream(spark).schema(ddl(INPUT_TABLES[name]))
     rows = reader.option("maxFilesPerTrigger", files_per_portion).parquet(watched)
-    return _spread(rows, table) if spread else rows
+    return spread_if_small(rows, table) if spread else rows
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -51,6 +51,7 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def _spread(rows: DataFrame, table: Location) -> DataFrame:
+def spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
+    """The rows read from ``table``, dealt out if its scan is too small to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if table.size() < cores * _SMALLEST_SCAN_TASK / 2 else rows
