@@ -25,7 +25,7 @@ def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     if parts == 1:
         return trees.toDF("node", "component")
 
-    hooked = stored(with_group_totals(stored(trees), "node", least=F.min("root")))
+    hooked = stored(with_group_totals(stored(trees.distinct()), "node", least=F.min("root")))
     is_least = F.col("root") == F.col("least")
     merged = connected_components(hooked.where(~is_least).select("root", "least").toDF("source", "target"))
     labelled = lookup_join(hooked.where(is_least), merged.toDF("root", "component"), ["root"])

@@ -52,9 +52,9 @@ def elect(members: DataFrame) -> DataFrame:
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key``. Rows that share it are told apart by their other columns."""
-    others = (docs[place] for place, name in enumerate(docs.columns) if name != "text")
-    rows = docs.select(document_key(), F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("rest"))
-    return latest(rows, ["key"], ["rest"]).join(keys.select("key"), "key", "left_semi").select("row.*")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    unique = latest(rows.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), ["key"], ["rest"])
+    return unique.join(keys.select("key"), "key", "left_semi").select("row.*")
 
 
 def repeat_rows(docs: DataFrame, decisions: DataFrame, *also: str) -> DataFrame:
