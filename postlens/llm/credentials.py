@@ -104,7 +104,7 @@ def _scan(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     leads = [number for number, found in enumerate(detectors) if found.role == SECRET or not found.weak]
     first = F.concat(*(_matches(number, numbered[number]) for number in leads))
     others = [_matches(number, detector) for number, detector in numbered.items() if number not in leads]
-    texts = with_computed(docs.select("doc_id", whole_text().alias("text")), "leads", first)
+    texts = with_computed(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")), "leads", first)
     matches = F.when(F.size("leads") > 0, F.concat("leads", *others))
     return texts.select("doc_id", row_tag(), matches.alias("matches"))
 
@@ -164,7 +164,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
     met = parts.select("*", cells(start - reach, end + reach)).join(placed, ["row", "scope", "cell"])
     gap = F.greatest(near["start"] - end, start - near["end"])
     is_partner = gap.between(0, reach) & ((F.col("role") == SECRET) != (near["role"] == SECRET))
-    linked = met.groupBy(*parts.columns).agg(
+    linked = met.where(is_partner | (gap < 0)).groupBy(*parts.columns).agg(
         F.sort_array(F.collect_set(F.when(is_partner, near["start"]))).alias("partners"),
         F.bool_or((gap < 0) & ~near["weak"]).alias("is_covered"),
     )
