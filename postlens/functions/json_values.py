@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from postlens.functions.binding import let
 from postlens.functions.text import ascii_lower, non_empty, replace_each
 
-# Spark's parser takes nothing nested deeper than this for valid JSON.
+# Spark's parser refuses deeper nesting, longer numbers and names, and larger values than these.
 _PARSER_DEPTH_LIMIT = 1000
+_PARSER_DIGIT_LIMIT = 1000
+_PARSER_NAME_LIMIT = 50_000
+_PARSER_BYTE_LIMIT = 16 * 1024 * 1024
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Half an escaped surrogate pair; group 1 holds the escapes that merely resemble one.
 _LONE_SURROGATE = r"(\\\\|\\u(?i:d[89ab])..\\u(?i:d[c-f])..)|\\u(?i:d[89a-f])\p{XDigit}{2}"
 _EMPTY_AS_TEXT = r"\A(?:|0|-?0\.0|false|\[\]|\{\})\z"
@@ -30,6 +34,53 @@ def parse_document(text: Column) -> Column:
     return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
 
 
+def exceeds_parser(text: Column) -> Column:
+    """Whether ``parse_document`` may refuse the text for its size, valid or not."""
+
+    def deepen(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(state[1], depth))
+
+    bare = F.regexp_replace(text, f"{_STRING}?", "")
+    deepest = F.aggregate(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0), F.lit([0, 0]), deepen)[1]
+    names = F.regexp_extract_all(text, F.lit(rf"({_STRING}(?=\s*:))|{_STRING}?"))
+    return (
+        (deepest >= _PARSER_DEPTH_LIMIT)
+        | bare.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{_PARSER_DIGIT_LIMIT + 1}}}")
+        | F.exists(names, lambda name: F.length(name) > _PARSER_NAME_LIMIT)
+        | (F.octet_length(text) > _PARSER_BYTE_LIMIT)
+    )
+
+
+def item_texts(array_text: Column) -> Column:
+    """The items of a valid, stripped JSON array, cut from its text so that they stay as they were written."""
+
+    def gather(state: Column, stretch: Column) -> Column:
+        brackets = F.regexp_replace(stretch, rf'{_STRING}|[^"\[\]{{}}]++', "")
+        change = let(brackets, lambda found: 2 * F.length(F.translate(found, "]}", "")) - F.length(found))
+        begun = F.when(state["depth"] == 0, F.array_append(state["starts"], state["seen"] + 1))
+        return F.struct(
+            (state["depth"] + change).alias("depth"),
+            (state["seen"] + 1).alias("seen"),
+            F.coalesce(begun, state["starts"]).alias("starts"),
+        )
+
+    def items(stretches: Column) -> Column:
+        def cut(state: Column) -> Column:
+            def item(start: Column, index: Column) -> Column:
+                stop = F.coalesce(F.get(state["starts"], index + 1), state["seen"] + 1)
+                return F.btrim(F.array_join(F.slice(stretches, start, stop - start), ","), F.lit(" \t\n\r"))
+
+            return F.array_remove(F.transform(state["starts"], item), "")
+
+        zero = F.lit(0)
+        outset = F.struct(zero.alias("depth"), zero.alias("seen"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(stretches, outset, gather, cut)
+
+    inside = F.substr(array_text, F.lit(2), F.length(array_text) - 2)
+    return let(F.regexp_extract_all(inside, F.lit(f'(?:{_STRING}|[^",]++)++'), 0), items)
+
+
 @dataclass(frozen=True)
 class Json:
     """A place inside a variant column, such as ``Json.root(document)["author"][0]["name"]``.
@@ -57,7 +108,7 @@ class Json:
         return self._read_as("variant")
 
     def text(self) -> Column:
-        """A string as itself and any other value as compact JSON text."""
+        """A string as itself, any other value as compact JSON with sorted keys and no trailing zeros."""
         return self._read_as("string")
 
     def string(self) -> Column:
@@ -177,7 +228,7 @@ def nested_values(start: Json, source: Column) -> Column:
         return F.when(F.size(walk["unopened"]) > 0, deeper).otherwise(walk)
 
     brackets = F.octet_length(source) - F.octet_length(replace_each(source, ("{", ""), ("[", "")))
-    levels = F.array_repeat(F.lit(0), F.least(brackets, F.lit(_PARSER_DEPTH_LIMIT)))
+    levels = F.array_repeat(F.lit(0), brackets)
     nothing = F.array().cast("array<struct<json_path:string,kind:string>>")
     outset = F.struct(F.array(node(F.lit("$"), start.value())).alias("unopened"), nothing.alias("seen"))
     return F.aggregate(levels, outset, descend)["seen"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import first_where, flat_map
 from postlens.functions.binding import let
 from postlens.functions.counts import display_count
-from postlens.functions.json_values import Json, first_filled, first_text, parse_document
+from postlens.functions.json_values import Json, first_filled, first_text, item_texts, parse_document
 from postlens.functions.text import strip
 
 # The schema.org vocabulary that is read. Keys are listed in order of preference.
@@ -41,7 +41,7 @@ def values(block_texts: Column) -> Column:
 
     def of_block(block: Column, document: Column) -> Column:
         broken, root = F.isnull(document), Json.root(document)
-        texts = F.when(broken, F.split(block, _BETWEEN_OBJECTS)).otherwise(_item_texts(block, root))
+        texts = F.when(broken, F.split(block, _BETWEEN_OBJECTS)).otherwise(item_texts(block))
         parts = F.transform(texts, lambda text: entry(text, parse_document(text), broken))
         valid_parts = F.filter(parts, lambda part: F.isnotnull(part["document"]))
         return F.when(broken | root.is_array(), valid_parts).otherwise(
@@ -51,15 +51,6 @@ def values(block_texts: Column) -> Column:
     return flat_map(block_texts, lambda block: let(parse_document(block), lambda doc: of_block(block, doc)))
 
 
-def _item_texts(array_text: Column, array: Json) -> Column:
-    """JSON text of each item. ``from_json`` keeps key order, but drops the quotes of strings."""
-
-    def quoted(item: Column, text: Column) -> Column:
-        return F.when(Json(item).is_string() | F.isnull(text), F.to_json(item)).otherwise(text)
-
-    return F.zip_with(array.items(), F.from_json(array_text, "array<string>"), quoted)
-
-
 def type_name(thing: Json) -> Column:
     """An object's ``@type`` or ``type``; the strings of a list are joined by spaces."""
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonld
+from postlens.functions.binding import with_computed
 from postlens.functions.dates import local_date
-from postlens.functions.json_values import Json, json_list, nested_values, parse_document
+from postlens.functions.json_values import Json, exceeds_parser, json_list, nested_values, parse_document
 from postlens.operators import extraction
 from postlens.operators.extraction import FALLBACKS, post_fields, with_post_stages
 from postlens.operators.logs import read_each_page
@@ -52,14 +53,22 @@ def field_sources(fetches: DataFrame) -> DataFrame:
 
 
 def broken_jsonld(fetches: DataFrame) -> DataFrame:
-    """The pages that have non-blank blocks which are not valid JSON, and the values saved from them."""
-    broken = F.filter(
+    """The pages that have non-blank blocks which cannot be parsed whole, and the values saved from them.
+
+    ``oversized_blocks`` lists the text of those beyond the parser's limits, such as 1,000 levels of
+    nesting, which may well be valid. ``broken_blocks`` counts the others, which are not valid JSON.
+    """
+    unparsed = F.filter(
         jsonld.blocks(F.col("html_tags")), lambda block: (block != "") & F.isnull(parse_document(block))
     )
-    recovered = F.array_remove("jsonld.recovered", False)
-    counts = F.size(broken).alias("broken_blocks"), F.size(recovered).alias("recovered_values")
-    pages = read_each_page(fetches, extraction.with_jsonld, "fetched_url", *counts)
-    return pages.where(F.col("broken_blocks") > 0)
+
+    def read(pages: DataFrame) -> DataFrame:
+        flawed = with_computed(extraction.with_jsonld(pages), "unparsed", unparsed).where(F.size("unparsed") > 0)
+        return with_computed(flawed, "oversized_blocks", F.filter("unparsed", exceeds_parser))
+
+    broken = (F.size("unparsed") - F.size("oversized_blocks")).alias("broken_blocks")
+    recovered = F.size(F.array_remove("jsonld.recovered", False)).alias("recovered_values")
+    return read_each_page(fetches, read, "fetched_url", broken, recovered, "oversized_blocks")
 
 
 def jsonld_fields(fetches: DataFrame) -> DataFrame:

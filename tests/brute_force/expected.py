@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache, cached_property
+from hashlib import sha256
 from itertools import product
 from operator import itemgetter
 
@@ -27,6 +28,8 @@ from tests.brute_force.reading import (
 
 SITE = "social.example"
 POSTS, FEED, COMPANY = (f"site:{SITE}/{section}" for section in ("posts", "feed/update", "company"))
+# What an address contains if it leads to a post.
+POST_MARKERS = ("/posts/", "/feed/update/", "/activity:", "/activity/")
 COUNTS = ["likes", "comments", "reposts"]
 SHARED = ["url", "title", "author", "content", "likes", "comments", "date_published", "images"]
 SUPPLIES = {
@@ -58,11 +61,11 @@ def key_of(text):
 
 
 def is_post(url):
-    return SITE in url and bool(re.search("/posts/|/feed/update/|/activity[:/]", url))
+    return SITE in url and any(marker in url for marker in POST_MARKERS)
 
 
 def record_key(address):
-    return "_".join("".join("".join(address.split("https://")).split("http://")).split("/"))
+    return address.replace("https://", "").replace("http://", "").replace("/", "_")
 
 
 def slug_of(url):
@@ -324,6 +327,7 @@ class Expected:
             return pick(row, "fetched_url") | {
                 "broken_blocks": len(broken),
                 "recovered_values": sum(flag for _, flag in page.found),
+                "oversized_blocks": [],
             }
 
         return [row for row in self.per_page(describe) if row["broken_blocks"]]
@@ -652,11 +656,93 @@ class Expected:
             self.master(), [*self.folder_records(), *self.keyword_records(), *self.campaign_records()]
         )
 
-    def monthly_master_merge(self):
-        records = [
-            row for row in self.table("post_records", "parsed_at", "record_id") if row["writer"] in SUPPLIES
-        ]
+    def campaign_downloads(self):
+        for run in self.campaigns():
+            for seq, (row, post) in enumerate(zip(run.report("title", "author"), run.kept), 1):
+                yield (
+                    run.id
+                    | {"seq": seq}
+                    | pick(row, "url", "title", "author", "date_published", *COUNTS, "engagement")
+                    | pick(post, "fetched_url", "content", "images")
+                    | {"jsonld_values": len(post["raw_jsonld"])}
+                )
+
+    def run_summaries(self):
+        asked = Counter(run["run_id"] for run, _ in self.keyword_urls())
+        read = grouped(self.keyword_records(), "run_id")
+        funnels = {row["campaign_id"]: row for row in self.run_counts()}
+        runs = [("folder", 0, 0, 0, self.folder_records())]
+        for run_id in (run["run_id"] for run in self.table("keyword_runs", "started_at", "run_id")):
+            runs.append(("keyword", run_id, asked[run_id] - len(read[run_id]), 0, read[run_id]))
+        for run in self.campaigns():
+            funnel = funnels[run.form["campaign_id"]]
+            filtered = funnel["not_company"] + funnel["out_of_range"]
+            runs.append(("campaign", funnel["campaign_id"], funnel["failed"], filtered, run.kept))
         master = self.master()
+        for job, run_id, failed, filtered, records in runs:
+            before, master = master, merged(master, records)
+            known = {row["url"] for row in before} - {None}
+            yield {
+                "job": job,
+                "run_id": run_id,
+                "found": failed + filtered + len(records),
+                "failed": failed,
+                "filtered": filtered,
+                "processed": len(records),
+                "rows_added": len(master) - len(before),
+                "rows_updated": len(known & {row["url"] for row in records}),
+                "master_rows": len(master),
+            }
+
+    def keyed_pages(self):
+        """(record key, fetch) for the fetches that brought a page, oldest first."""
+        pages = sorted((row for row, _ in self.pages), key=itemgetter("fetched_at", "fetch_id"))
+        return [(record_key(row["fetched_url"]), row) for row in pages]
+
+    def keyed_records(self):
+        """(record key, record) for the records that are stored, oldest first."""
+        for row in self.table("post_records", "parsed_at", "record_id"):
+            addresses = {"keyword": row["fetched_url"], "folder": row["url"] or row["source_file"]}
+            if address := addresses.get(row["writer"]):
+                yield record_key(address), row
+
+    def mergeable_records(self):
+        records = self.table("post_records", "parsed_at", "record_id")
+        return [row for row in records if row["writer"] in SUPPLIES]
+
+    def lookup_master_sources(self):
+        pages, records = dict(self.keyed_pages()), dict(self.keyed_records())
+        for row in self.master():
+            named = re.fullmatch(r"(?s)html_temp/(.*)\.html", row["source_file"] or "")
+            address = row["fetched_url"] or row["url"]
+            key = named[1] if named else record_key(address) if address else None
+            page, record = pages.get(key), records.get(key)
+            yield (
+                {"row_no": row["row_no"], "record_key": key, "fetch_id": page and page["fetch_id"]}
+                | {"html_sha256": page and sha256(page["html"].encode()).hexdigest()}
+                | pick(record or {}, "record_id", "title", "likes")
+                | {"jsonld_values": record and len(record["raw_jsonld"])}
+            )
+
+    def repair_master(self):
+        records, originals = self.mergeable_records(), {row["row_no"]: row for row in self.master()}
+        readings = grouped(reversed(records), "url")
+        first_rows = {row["url"]: row for row in reversed(merged(self.master(), records))}
+        names = ["title", "author", "content", "description", "date_published", "likes", "comments"]
+        for (url, row), name in product(first_rows.items(), names):
+            sources = [record for record in readings[url] if name in SUPPLIES[record["writer"]]]
+            sources = [source for source in [*sources, originals.get(row["row_no"], {})] if source.get(name)]
+            if is_post(url or "") and not row[name] and sources:
+                yield {
+                    "url": url,
+                    "column_name": name,
+                    "row_no": row["row_no"],
+                    "restored_value": str(sources[0][name]),
+                    "record_id": sources[0].get("record_id"),
+                }
+
+    def monthly_master_merge(self):
+        records, master = self.mergeable_records(), self.master()
         for month, increment in grouped(records, lambda row: row["parsed_at"].date().replace(day=1)).items():
             before, master = master, merged(master, increment)
             yield {

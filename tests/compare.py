@@ -3,8 +3,6 @@
 import json
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -23,9 +21,8 @@ def column_of(frame: DataFrame, name: str) -> list:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing that would not work from several threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def sql_rows(name: str, data_dir: str) -> list[dict]:

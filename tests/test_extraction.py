@@ -6,6 +6,7 @@ import random
 import pytest
 
 from postlens.operators.extraction import Extraction, parse_pages, with_page_text
+from postlens.operators.page_profiles import broken_jsonld
 from postlens.queries.pages import extract_page_text
 from tests.brute_force.expected import pick
 from tests.brute_force.reading import Page
@@ -26,13 +27,19 @@ def counters(kind, *values):
     return [{"interactionType": f"{kind}Action", "userInteractionCount": value} for value in values]
 
 
+ITEMS = ["1e400", "0.12345678901234567890123", '"a,]\\"}"', '{"k": [1, {"[": 2}], "z": 0}', "[[], 2]", "null"]
 CASES = {
     Extraction.STANDARD: [
         ("", {"url": "asked", "title": None, "likes": None, "images": [], "raw_jsonld": []}),
         (script('{"a":1} {"b":2}'), {"raw_jsonld": ['{"a":1}', '{"b":2}']}),
         (script('{"a":"} {"}'), {"raw_jsonld": ['{"a":"} {"}']}),
         (script('{"a":1} junk'), {"raw_jsonld": []}),
-        (script([1, {"articleBody": "x"}]), {"content": "x", "raw_jsonld": ["1", '{"articleBody":"x"}']}),
+        (script([1, {"articleBody": "x"}]), {"content": "x", "raw_jsonld": ["1", '{"articleBody": "x"}']}),
+        (script(f"[ {' ,'.join(ITEMS)}\n]") + script("[ ]") + script("[]"), {"raw_jsonld": ITEMS}),
+        (
+            script('{"articleBody": {"z": 1, "a": [2.50]}, "headline": 12.0}'),
+            {"content": '{"a":[2.5],"z":1}', "title": "12"},
+        ),
         (script({"articleBody": None}) + post(headline="later"), {"title": None}),
         (script({"@graph": [{"articleBody": "x"}]}), {"content": None}),
         (f"<!-- {post(headline='hidden')} --><title> Shown </title>", {"title": " Shown "}),
@@ -144,3 +151,11 @@ def test_the_scan_is_pruned_and_filtered(spark, sample_dir):
     plan = plan_of(extract_page_text(spark, sample_dir))
     assert "EqualNullSafe(http_status,200)" in plan
     assert "ReadSchema: struct<fetch_id:bigint,http_status:int,html:string>" in plan
+
+
+def test_valid_blocks_beyond_the_limits_of_the_parser_are_reported_with_their_text(table):
+    oversized = ['{"a":%s}' % ("[" * 1_100 + "]" * 1_100), '{"a":%s}' % ("7" * 1_200), '{"%s":1}' % ("k" * 60_000)]
+    fine = '{"a":%s,"b":"%s"}' % ("[" * 990 + "]" * 990, "[7" * 40_000)
+    html = "".join(map(script, [*oversized, fine, fine[:-2], "{broken"]))
+    [row] = rows_of(broken_jsonld(table("page_fetches", [{"fetch_id": 1, "http_status": 200, "html": html}])))
+    assert (row["broken_blocks"], row["oversized_blocks"]) == (2, oversized)
