@@ -7,7 +7,7 @@ from postlens.functions.counts import COUNTS, engagement
 from postlens.functions.dates import month_start, utc_instant
 from postlens.functions.text import match_key
 from postlens.operators.companies import company_posts
-from postlens.operators.substring_join import SHORT_LIST_TERMS, join_terms
+from postlens.operators.substring_join import SHORT_LIST_TERMS, Search, join_terms
 
 MENTION_COLUMNS = ("title", "content", "description")
 
@@ -19,8 +19,7 @@ def match_keywords(posts: DataFrame, keywords: DataFrame, short_list: int = SHOR
         posts.withColumn("wording", wording),
         keywords.select("keyword_id", match_key(F.col("keyword")).alias("key")),
         matches=lambda keyword: F.contains("wording", keyword["key"]),
-        haystack=F.col("wording"),
-        needles=F.array("key"),
+        searches=[Search("key", F.col("wording"))],
         short_list=short_list,
     )
     return pairs.select(*posts.columns, "term.keyword_id")

@@ -18,7 +18,7 @@ from postlens.functions.json_values import Json, first_text, parse_document
 from postlens.functions.jsonld import byline
 from postlens.functions.text import match_key, non_empty
 from postlens.operators.latest import current_posts
-from postlens.operators.substring_join import SHORT_LIST_TERMS, join_terms
+from postlens.operators.substring_join import SHORT_LIST_TERMS, Search, join_terms
 from postlens.session import configure
 
 EVIDENCE_COLUMNS = ("url", "author", "content", "description", "raw_jsonld")
@@ -82,14 +82,13 @@ def match_companies(posts: DataFrame, companies: DataFrame, short_list: int = SH
     keys = companies.select(
         "company_id", match_key(F.col("company_name")).alias("name"), match_key(F.col("slug")).alias("slug")
     )
-    pairs = join_terms(
-        with_evidence(posts),
-        keys,
-        matches=lambda company: F.isnotnull(rule(company)),
-        haystack=F.concat_ws("\n", "evidence.*"),
-        needles=F.array("name", "slug"),
-        short_list=short_list,
-    )
+    searches = [
+        Search("name", F.concat_ws("\n", "evidence.author", "evidence.byline_names"), common=True),
+        Search("slug", F.col("evidence.byline_urls"), common=True),
+        Search("slug", F.col("evidence.url")),
+        Search("name", F.col("evidence.text"), at_start=True),
+    ]
+    pairs = join_terms(with_evidence(posts), keys, lambda term: F.isnotnull(rule(term)), searches, short_list)
     return pairs.select(*posts.columns, "term.company_id", rule(F.col("term")).alias("match_rule"))
 
 

@@ -1,57 +1,93 @@
 """Pairing posts with a list of terms that may occur anywhere in their text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from postlens.operators.joins import prefilter
 from postlens.scratch import materialize
 
-# A list within these bounds is written into the query; beyond them it is joined.
+# Terms within these bounds are written into the query; the others are joined.
 SHORT_LIST_TERMS = 500
 SHORT_TERM_BYTES = 500
-ANCHOR_LENGTH = 8
+# A needle is found by its anchor: its longest start that has one of these lengths.
+ANCHOR_LENGTHS = (1, 2, 4, 8, 16)
+
+
+@dataclass(frozen=True)
+class Search:
+    """A ``text`` of a post in which the column ``needle`` of a term may occur, perhaps only ``at_start``.
+
+    A text that many posts have in ``common``, such as an author's name, is searched once for them all.
+    """
+
+    needle: str
+    text: Column
+    at_start: bool = False
+    common: bool = False
 
 
 def join_terms(
     posts: DataFrame,
     terms: DataFrame,
     matches: Callable[[Column], Column],
-    haystack: Column,
-    needles: Column,
+    searches: Sequence[Search],
     short_list: int = SHORT_LIST_TERMS,
 ) -> DataFrame:
     """One row per post and term for which ``matches(term)`` holds; ``term`` is added as a struct.
 
-    Posts are identified by ``url``. A term may only match a post if one of its ``needles``, an array
-    of non-empty strings or nulls, occurs in the post's ``haystack``.
+    Posts are identified by ``url``. A term may only match a post if one of the ``searches`` finds it there.
 
-    A short list is tested against each post where the post lies, without a shuffle. A long one is
-    joined on the needles' first characters, which finds the same pairs without trying them all.
+    A short list is tested against each post where the post lies, without a shuffle. A long list, or
+    just the over-long terms of a short one, is joined on anchors, which finds the same pairs without
+    trying them all.
     """
     as_json = F.to_json(F.struct(*terms.columns))
-    probe = terms.select(F.when(F.octet_length(as_json) <= SHORT_TERM_BYTES, as_json)).take(short_list + 1)
-    texts = [text for (text,) in probe]
-    if len(texts) > short_list or None in texts:
-        return _join_on_anchors(materialize(posts), terms, haystack, needles).where(matches(F.col("term")))
-    listed = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(terms.schema))
-    return posts.withColumn("term", F.explode(F.filter(listed, matches)))
-
-
-def _join_on_anchors(posts: DataFrame, terms: DataFrame, haystack: Column, needles: Column) -> DataFrame:
-    """The pairs in which the start of a needle occurs in the haystack."""
-    starts = F.transform(F.array_compact(needles), lambda needle: F.substring(needle, 1, ANCHOR_LENGTH))
-    anchors = materialize(
-        terms.select(F.struct(*terms.columns).alias("term"), F.explode(starts).alias("anchor"))
-    )
-    widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or [ANCHOR_LENGTH]
-    windows = (F.regexp_extract_all("haystack", F.lit(f"(?s)(?=(.{{{width}}})).")) for width in widths)
-    pairs = (
-        posts.select("url", haystack.alias("haystack"))
-        .select("url", F.explode(F.array_distinct(F.concat(*windows))).alias("anchor"))
-        .join(anchors, "anchor")
-        .select("url", "term")
-        .distinct()
-    )
-    return posts.join(pairs, "url")
+    is_short = F.octet_length(as_json) <= SHORT_TERM_BYTES
+    texts = [text for (text,) in terms.select(F.when(is_short, as_json)).take(short_list + 1)]
+
+    def tested(rows: DataFrame) -> DataFrame:
+        listed = F.from_json(F.lit(f"[{','.join(filter(None, texts))}]"), ArrayType(terms.schema))
+        return rows.withColumn("term", F.explode(F.filter(listed, matches)))
+
+    if len(texts) <= short_list and None not in texts:
+        return tested(posts)
+    posts = materialize(posts)
+
+    def joined(some_terms: DataFrame) -> DataFrame:
+        return posts.join(_candidates(posts, some_terms, searches), "url").where(matches(F.col("term")))
+
+    return joined(terms) if len(texts) > short_list else tested(posts).unionByName(joined(terms.where(~is_short)))
+
+
+def _candidates(posts: DataFrame, terms: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """The distinct (``url``, ``term``) pairs in which some search finds the needle's anchor."""
+    found = []
+    for needle in dict.fromkeys(search.needle for search in searches):
+        starts = (F.when(F.length(needle) >= size, F.substring(needle, 1, size)) for size in ANCHOR_LENGTHS[::-1])
+        anchored = terms.select(F.coalesce(*starts).alias("anchor"), F.struct(*terms.columns).alias("term"))
+        anchors = materialize(anchored.where(F.isnotnull("anchor")))
+        sizes = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or ANCHOR_LENGTHS[-1:]
+        found += [_search(posts, anchors, sizes, search) for search in searches if search.needle == needle]
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _search(posts: DataFrame, anchors: DataFrame, sizes: Sequence[int], search: Search) -> DataFrame:
+    """Pieces of text that are no anchor are dropped in the task that cuts them, ahead of any shuffle."""
+
+    def hits(texts: DataFrame, owner: str) -> DataFrame:
+        if search.at_start:
+            pieces = F.array(*(F.substring("text", 1, size) for size in sizes))
+        else:
+            pieces = F.concat(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}})).")) for size in sizes))
+        cut = texts.select(owner, F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
+        return prefilter(cut, anchors, "anchor").join(anchors, "anchor").select(owner, "term")
+
+    texts = posts.select("url", search.text.alias("text"))
+    if search.common:
+        return texts.join(hits(texts.select("text").distinct(), "text"), "text").select("url", "term")
+    return hits(texts, "url")

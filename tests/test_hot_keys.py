@@ -1,6 +1,7 @@
 """The operators that stand in for windows and joins where one key holds a third of the rows."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -88,7 +89,9 @@ def test_a_long_list_of_companies_matches_like_a_short_one(cluster_like, odd_dir
     pairs = match_companies(posts, read_table(cluster_like, odd_dir, "tracked_companies"), short_list=2)
     assert_same_rows(pairs.select("url", "company_id", "match_rule"), sql_rows("match_companies", odd_dir))
     plan = plan_of(pairs)
-    assert "anchor" in plan and "Broadcast" not in plan and "Cartesian" not in plan
+    assert "anchor" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert broadcast and all(re.fullmatch(r"_word#\w+, _bits#\w+", columns) for columns in broadcast)
 
 
 def test_a_long_list_of_keywords_matches_like_a_short_one(cluster_like, odd_dir):
