@@ -17,6 +17,9 @@ from postlens.functions.text import words
 from postlens.scratch import materialize
 from postlens.sources.versions import publish_table
 
+# As a limit on iterations, this leaves it to the tolerance when a fit ends.
+UNTIL_CONVERGED = 2**31 - 1
+
 _WORDING_FEATURES = 2**16
 # Below this smallest eigenvalue of the terms' correlations, a fit has no unique solution.
 _COLLINEAR = 1e-10
@@ -111,7 +114,8 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
     """Score from 0 to 1 how much each post's wording sounds like a company's rather than a person's.
 
     The model is saved in the new folder ``output`` and scores after being loaded from there. The
-    table ``quality`` beside it holds the area under the ROC curve on the test posts.
+    table ``quality`` beside it holds the area under the ROC curve on the test posts, and how
+    the fit converged.
     """
     facts = post_facts(records, "parsed_at", "content").where(F.col("content") != "")
     posts = materialize(
@@ -132,8 +136,9 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
 
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORDING_FEATURES, binary=True)
     hashed = hasher.transform(posts)
-    learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=12, tol=1e-3)
-    learner.fit(hashed.where(F.col("split") == "train")).save(f"{output}/model")
+    learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-4)
+    model = learner.fit(hashed.where(F.col("split") == "train"))
+    model.save(f"{output}/model")
     scored = LogisticRegressionModel.load(f"{output}/model").transform(hashed)
     scored = materialize(
         scored.select(*posts.columns[:4], vector_to_array("probability")[1].alias("company_score"))
@@ -145,10 +150,14 @@ def classify_voice(records: DataFrame, output: str) -> DataFrame:
         if kinds.get("test") == 2
         else None
     )
-    publish_table(
-        test.agg(F.count("*").alias("test_posts"), F.lit(area).cast("double").alias("area_under_roc")),
-        f"{output}/quality",
+    losses = model.summary.objectiveHistory
+    quality = test.agg(
+        F.count("*").alias("test_posts"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+        F.lit(model.summary.totalIterations).alias("iterations"),
+        F.lit(losses[-2:][0] - losses[-1]).alias("last_improvement"),
     )
+    publish_table(quality, f"{output}/quality")
     return scored.drop("label")
 
 

@@ -64,11 +64,12 @@ def top_hashtags(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def audience_overlap(records: DataFrame, companies: DataFrame) -> DataFrame:
+def audience_overlap(records: DataFrame, companies: DataFrame, most_companies: int = 1_000) -> DataFrame:
     """For any two companies, their numbers of commenters and the share of them that they have in common.
 
     Commenters are reduced to one sketch per company first, so only sketches are ever paired, each
-    pair being a row of the result.
+    pair being a row of the result. As that grows with the square of their number, more than
+    ``most_companies`` companies with an audience raise an error.
     """
     said = comments(company_posts(records, companies, *COMMENT_INPUTS), "company_id")
     audiences = materialize(
@@ -76,6 +77,8 @@ def audience_overlap(records: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("company_id")
         .agg(F.theta_sketch_agg(match_key(F.col("commenter")), _SKETCH_SIZE_LOG).alias("sketch"))
     )
+    if (count := audiences.count()) > most_companies:
+        raise ValueError(f"Comparing all pairs of {count} companies needs most_companies of at least that")
     listed = number_rows(audiences, [], ["company_id"], "place").select("place", "company_id", "sketch")
     size = F.theta_sketch_estimate
     overlap = size(F.theta_intersection("a", "b")) / size(F.theta_union("a", "b", _SKETCH_SIZE_LOG + 2))

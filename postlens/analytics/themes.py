@@ -1,36 +1,49 @@
 """What posts are about, learned from their words."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.analytics.hashtags import term_associations
+from postlens.analytics.models import UNTIL_CONVERGED
 from postlens.analytics.tracking import MENTION_COLUMNS, match_keywords
 from postlens.functions.counts import COUNTS, engagement
 from postlens.functions.text import words
 from postlens.operators.latest import current_posts
+from postlens.plans.parallel import run_together
 from postlens.scratch import materialize
+from postlens.sources.versions import publish_table
 
 NO_TOPIC = -1
+TOPIC_COUNTS = (4, 6, 8, 10, 12, 16)
 
 _WORD_FEATURES = 2**15
-# A word in more than this share of the posts is too common to tell themes apart.
-_COMMON_WORD_SHARE = 0.12
 _SEED = 7
 
 
-def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -> DataFrame:
+def post_topics(
+    records: DataFrame, output: str, topic_counts: Sequence[int] = TOPIC_COUNTS, typical_words: int = 10
+) -> DataFrame:
     """One row per theme: its posts, their engagement, its best post and the words most typical of it.
 
-    Themes are clusters of the posts' word counts under cosine distance. Posts that use only common
-    words form the theme ``NO_TOPIC``, so every current post is counted.
+    Themes are clusters of the posts' words under cosine distance, a word weighing less the more posts
+    use it. Of the ``topic_counts``, the one whose clusters have the best silhouette is chosen. Posts
+    without a telling word form the theme ``NO_TOPIC``, so every current post is counted.
+
+    The new folder ``output`` gets the table ``assignments`` of each post's theme and, if any theme was
+    learned, the ``model`` and the table ``trials`` with the silhouette and iterations of each count.
     """
     used = words(F.coalesce("content", "title", F.lit("")))
-    posts = current_posts(records, "content", "title", *COUNTS)
-    assigned = assign_topics(
-        materialize(posts.select("url", engagement().alias("engagement"), used.alias("words"))), topics
-    )
+    current = current_posts(records, "content", "title", *COUNTS)
+    posts = materialize(current.select("url", engagement().alias("engagement"), used.alias("words")))
+    assigned = materialize(assign_topics(posts, topic_counts, output))
+    publish_table(assigned.select("url", "topic_id"), f"{output}/assignments")
 
     summary = assigned.groupBy("topic_id").agg(
         F.count("*").alias("posts"),
@@ -58,24 +71,35 @@ def post_topics(records: DataFrame, topics: int = 10, typical_words: int = 10) -
     return summary.join(described, "topic_id", "left")
 
 
-def assign_topics(posts: DataFrame, topics: int) -> DataFrame:
-    """Add a ``topic_id`` to posts that have an array of ``words``."""
-    too_common = max(posts.count() * max(_COMMON_WORD_SHARE, 1.2 / topics), 2)
-    usage = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    # However many posts there are, these number at most an average post's words divided by the share.
-    common = [row.word for row in usage.where(F.col("count") > too_common).collect()]
-    remover = StopWordsRemover(inputCol="words", outputCol="telling", stopWords=common, caseSensitive=True)
-    worded = remover.transform(posts)
-
-    has_topic = F.size("telling") > 0
-    assigned = worded.where(~has_topic).select(*posts.columns, F.lit(NO_TOPIC).alias("topic_id"))
-    hasher = HashingTF(inputCol="telling", outputCol="features", numFeatures=_WORD_FEATURES)
-    vectors = hasher.transform(worded.where(has_topic))
+def assign_topics(posts: DataFrame, topic_counts: Sequence[int], output: str) -> DataFrame:
+    """Add a ``topic_id`` to posts that have an array of ``words``, and save how it was found."""
+    unassigned = posts.withColumn("topic_id", F.lit(NO_TOPIC))
+    if posts.isEmpty():
+        return unassigned
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_FEATURES)
+    weighing = Pipeline(stages=[counter, IDF(inputCol="counts", outputCol="features")]).fit(posts)
+    weighed = weighing.transform(unassigned)
+    is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    vectors = weighed.where(is_telling).drop("topic_id")
     if vectors.isEmpty():
-        return assigned
-    learner = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED, maxIter=12)
-    model = learner.fit(vectors)
-    return materialize(assigned.union(model.transform(vectors).select(*assigned.columns)))
+        return unassigned
+
+    trials = run_together(posts.sparkSession, *(partial(_cluster, vectors, count) for count in topic_counts))
+    figures = [(model.getK(), silhouette, model.summary.numIter) for silhouette, model in trials]
+    schema = "topics int, silhouette double, iterations int"
+    publish_table(posts.sparkSession.createDataFrame(figures, schema), f"{output}/trials")
+    _, best = max(trials, key=lambda trial: trial[0])
+    PipelineModel([*weighing.stages, best]).save(f"{output}/model")
+    return weighed.where(~is_telling).unionByName(best.transform(vectors)).select(*unassigned.columns)
+
+
+def _cluster(vectors: DataFrame, topics: int) -> tuple[float, KMeansModel]:
+    """The silhouette and the model of a fit that runs until its centres stop moving."""
+    shared = {"distanceMeasure": "cosine", "predictionCol": "topic_id"}
+    model = KMeans(k=topics, seed=_SEED, maxIter=UNTIL_CONVERGED, **shared).fit(vectors)
+    if sum(map(bool, model.summary.clusterSizes)) < 2:
+        return -1.0, model
+    return ClusteringEvaluator(**shared).evaluate(model.transform(vectors)), model
 
 
 def unnamed_event_posts(

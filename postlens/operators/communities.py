@@ -7,24 +7,23 @@ from postlens.operators.graphs import both_ways, find_roots, relabel
 from postlens.operators.joins import with_group_totals
 from postlens.scratch import materialize
 
-MERGE_PASSES = 3
 
-
-def find_communities(links: DataFrame, merge_passes: int = MERGE_PASSES) -> DataFrame:
+def find_communities(links: DataFrame) -> DataFrame:
     """Give every ``node`` of undirected (``source``, ``target``, ``weight``) links a community ``label``.
 
     Each node first joins the neighbour on its heaviest link. The graph then shrinks to these
-    communities, and small ones join larger ones where that provably raises modularity.
+    communities, and small ones join larger ones where that provably raises modularity, until none does.
     """
     ties = _summed(both_ways(links))
     total = ties.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     labels = _follow_heaviest_links(ties)
     last_merge = labels
-    for _ in range(merge_passes):
+    while True:
         ties = _summed(relabel(ties, last_merge))
         last_merge = _merge_into_larger(ties, total)
-        labels = labels.toDF("node", "old").join(last_merge.toDF("old", "label"), "old").drop("old")
-    return labels.toDF("node", "label")
+        if last_merge.where(F.col("node") != F.col("label")).isEmpty():
+            return labels.toDF("node", "label")
+        labels = materialize(labels.toDF("node", "old").join(last_merge.toDF("old", "label"), "old").drop("old"))
 
 
 def _summed(links: DataFrame) -> DataFrame:

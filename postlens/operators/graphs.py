@@ -5,13 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join
 from postlens.scratch import materialize
 
 _HOPS_PER_PASS = 3
-_ITERATIONS_PER_PASS = 5
-# The name, which no node may have, under which PageRank keeps the share that all nodes get alike.
-_EVERYONE = ""
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -80,29 +76,19 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of distinct (``source``, ``target``, ``weight``) links, as ``node`` and ``score``.
 
     A score is what the node receives along links, plus a share that all nodes get alike from random
-    jumps and from nodes without links. With that share as one more entry of the state, an iteration
-    is a single join and sum, and no figure has to come back from the cluster in between.
+    jumps and from nodes without links. Scores add up to 1, so that share follows from the total received.
     """
     sent = links.select(F.col("source").alias("node"), "weight")
     ends = sent.unionByName(links.select(F.col("target").alias("node")), allowMissingColumns=True)
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     count = max(nodes.count(), 1)
-
-    passed_on = damping * F.col("weight") / F.col("outgoing")
-    left_over = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / count
-    along_links = links.join(nodes.toDF("source", "outgoing"), "source").select("source", "target", passed_on)
-    to_everyone = nodes.select("node", F.lit(_EVERYONE), left_over)
-    from_nodes = along_links.union(to_everyone).toDF("node", "target", "rate")
-    from_everyone = from_nodes.groupBy(F.lit(_EVERYONE), "target").agg(F.sum("rate"))
-    flows = materialize(from_nodes.union(from_everyone))
-
-    state = nodes.agg(F.lit(_EVERYONE), F.try_divide(F.lit(1), F.count("*"))).toDF("node", "amount")
-    for iteration in range(1, iterations + 1):
-        moved = lookup_join(flows, state, ["node"], "inner")
-        state = moved.groupBy("target").agg(F.sum(F.col("rate") * F.col("amount"))).toDF("node", "amount")
-        if iteration % _ITERATIONS_PER_PASS == 0 or iteration == iterations:
-            state = materialize(state)
-    even_share = state.where(F.col("node") == _EVERYONE).select("amount").scalar()
-    return nodes.join(state, "node", "left").select(
-        "node", (F.zeroifnull("amount") + even_share).alias("score")
-    )
+    rate = (damping * F.col("weight") / F.col("outgoing")).alias("rate")
+    flows = materialize(links.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", rate))
+
+    received, even_share = nodes.select("node", F.lit(0.0).alias("amount")).limit(0), 1 / count
+    for _ in range(iterations):
+        passed_on = F.col("rate") * (F.zeroifnull("amount") + even_share)
+        sums, total = flows.join(received, "node", "left").groupBy("target").agg(F.sum(passed_on)), Observation()
+        received = materialize(sums.toDF("node", "amount").observe(total, F.sum("amount").alias("amount")))
+        even_share = (1 - (total.get["amount"] or 0)) / count
+    return nodes.join(received, "node", "left").select("node", (F.zeroifnull("amount") + even_share).alias("score"))

@@ -170,7 +170,7 @@ def classify_company_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes learned from the posts' text, with their typical words and engagement."""
-    return themes.post_topics(_records(spark, data_dir))
+    return themes.post_topics(_records(spark, data_dir), scratch_path(spark))
 
 
 def find_unnamed_event_posts(spark: SparkSession, data_dir: str) -> DataFrame:
