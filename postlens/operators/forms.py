@@ -54,7 +54,7 @@ def discover_slugs(names: DataFrame, answers: Log, site: Site, as_of: str | None
     )
 
     def read(chosen: DataFrame) -> DataFrame:
-        return with_hits(chosen).select("query_text", "response_id", slugs.alias("found"))
+        return with_hits(chosen).select("query_text", *answers.order, slugs.alias("found"))
 
     lookups = names.withColumn("query_text", site.query("slug_lookup", company=F.col("company_name")))
     found = F.array_distinct(F.array_compact(F.coalesce("found", F.array())))

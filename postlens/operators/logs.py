@@ -38,17 +38,20 @@ def read_each_page(
 
 @dataclass(frozen=True)
 class Log:
-    """The successful entries of a log, asked for by ``key`` and ordered by (time, id)."""
+    """The successful entries of a log, asked for by ``key`` and ordered by (time, id).
+
+    Entries are bulky. They are chosen by their narrow columns and read where they lie, never shuffled.
+    """
 
     entries: DataFrame
     key: str
     order: tuple[str, str]
 
     @classmethod
-    def of_pages(cls, fetches: DataFrame, wanted: DataFrame) -> "Log":
-        """The pages of the ``wanted`` addresses, and perhaps of others."""
+    def of_pages(cls, fetches: DataFrame) -> "Log":
+        """The fetches that brought a page."""
         pages = fetches.where(is_page()).select("fetched_url", *FETCH_ORDER, "html")
-        return cls(prefilter(pages, wanted, "fetched_url"), "fetched_url", FETCH_ORDER)
+        return cls(pages, "fetched_url", FETCH_ORDER)
 
     @classmethod
     def of_answers(cls, responses: DataFrame) -> "Log":
@@ -60,23 +63,24 @@ class Log:
         """The log narrowed to the keys that meet a condition."""
         return replace(self, entries=self.entries.where(condition))
 
-    def latest_for(self, requests: DataFrame) -> DataFrame:
-        """The last entry of each key that occurs in ``requests``."""
-        wanted = requests.select(self.key).distinct()
-        return latest(self.entries, [self.key], self.order).join(wanted, self.key, "left_semi")
+    def likely_latest(self, requests: DataFrame) -> DataFrame:
+        """The last entry of each key in ``requests``, among its copies and a few entries not asked for."""
+        last = self.entries.groupBy(self.key).agg(F.max(F.struct(*self.order)).alias("last"))
+        wanted = last.join(requests.select(self.key).distinct(), self.key, "left_semi")
+        return prefilter(self.entries, wanted.select("last.*"), self.order[1])
 
     def look_up(
         self, requests: DataFrame, read: Callable[[DataFrame], DataFrame], as_of: str | None = None
     ) -> DataFrame:
         """Join each request to what ``read`` makes of its key's last entry; nulls without one.
 
-        ``read`` sees an entry once however many requests share it, and must keep its key and id.
+        ``read`` sees an entry once however many requests share it, and must keep its key, time and id.
         ``as_of`` names a time column of the requests; entries after that time are then ignored.
         """
-        if as_of is None:
-            return lookup_join(requests, read(self.latest_for(requests)), [self.key])
         time, entry_id = self.order
-        pinned = materialize(as_of_join(requests, self.entries, self.key, as_of, self.order).drop(time))
-        on = [self.key, entry_id]
-        chosen = self.entries.dropDuplicates(on).join(pinned.select(*on).distinct(), on, "left_semi")
-        return lookup_join(pinned, read(chosen), on)
+        if as_of is None:
+            on, likely = [self.key], self.likely_latest(requests)
+        else:
+            requests = materialize(as_of_join(requests, self.entries, self.key, as_of, self.order).drop(time))
+            on, likely = [self.key, entry_id], prefilter(self.entries, requests, entry_id)
+        return lookup_join(requests, latest(read(likely), on, self.order), on)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlens.functions.counts import COUNTS
 from postlens.functions.json_values import json_list
 from postlens.operators.latest import RECORD_ORDER
-from postlens.operators.ordering import OrderedGroups, number_rows
+from postlens.operators.ordering import number_rows
 from postlens.schemas import MASTER, Schema
 
 WRITERS = ("keyword", "folder", "campaign")
@@ -28,6 +28,11 @@ COLUMN_GROUPS = {
 
 # The stored master also remembers the id of the record that wrote each row last, if it had one.
 STORED_MASTER: Schema = {"row_no": "bigint", "last_record_id": "bigint", **MASTER}
+# On disk it also has, per column group, the place in the log of the record that wrote it, if it had one.
+STAMPED_MASTER: Schema = {
+    **STORED_MASTER,
+    **{f"{group}_stamp": "struct<parsed_at: timestamp_ntz, record_id: bigint>" for group in COLUMN_GROUPS},
+}
 
 
 def has_known_writer() -> Column:
@@ -59,46 +64,55 @@ def fold_patches(
     A record without an address is a patch of its own. Repeated records change nothing, and as a
     plain aggregation this also runs on a stream.
     """
+    stamp = F.col("turn") if tuple(order) == RECORD_ORDER else F.lit(None).cast(STAMPED_MASTER["post_stamp"])
     if "record_id" not in records.columns:
         records = records.withColumn("record_id", F.lit(None).cast("bigint"))
     rows = as_master_rows(records.withColumn("turn", F.struct(*order)), *per, "turn", "writer", "record_id")
-    last_written = (
-        F.max_by(F.struct(*names), F.when(F.col("writer").isin(*writers), F.col("turn"))).alias(group)
-        for group, (names, writers) in COLUMN_GROUPS.items()
-    )
-    identity = F.coalesce(_identity("record_id"), F.to_json("turn"))
-    return rows.groupBy(*per, identity.alias("identity")).agg(
-        F.min("turn").alias("first_turn"), F.max_by("record_id", "turn").alias("record_id"), *last_written
+
+    def last_written(group: str) -> Column:
+        names, writers = COLUMN_GROUPS[group]
+        values = F.struct(*names, stamp.alias(f"{group}_stamp"))
+        return F.max_by(values, F.when(F.col("writer").isin(*writers), F.col("turn"))).alias(group)
+
+    return rows.groupBy(*per, F.coalesce(identity("record_id"), F.to_json("turn")).alias("identity")).agg(
+        F.min("turn").alias("first_turn"),
+        F.max_by("record_id", "turn").alias("record_id"),
+        *map(last_written, COLUMN_GROUPS),
     )
 
 
-def aim_patches(master: DataFrame, patches: DataFrame) -> DataFrame:
-    """Add to each patch the ``row_no`` of the master row it goes to; null if it needs a new one."""
-    identity = _identity("last_record_id").alias("identity")
-    first_rows = master.groupBy(identity).agg(F.min("row_no").alias("row_no"))
-    return patches.join(first_rows, "identity", "left").drop("identity")
+def identity(record_id: str | None = None) -> Column:
+    """What a row is matched by: its address or, lacking one, the record in the column ``record_id``."""
+    by_address = F.concat(F.lit("url "), F.col("url"))
+    if record_id is None:
+        return by_address
+    return F.coalesce(by_address, F.concat(F.lit("record "), F.col(record_id).cast("string")))
+
 
+def first_rows(master: DataFrame, unordered: bool = False) -> DataFrame:
+    """The ``row_no`` that a patch of each ``identity`` goes to."""
+    matched_by = identity("last_record_id" if unordered else None).alias("identity")
+    return master.groupBy(matched_by).agg(F.min("row_no").alias("row_no"))
 
-def apply_patches(master: DataFrame, patches: DataFrame) -> DataFrame:
-    """The master after the patches, with ``effect`` saying which rows were updated or added.
 
-    New rows are numbered on from the last stored one, in order of their first record. Both joins
-    are one-to-one, so no address can be hot in them.
+def apply_patches(master: DataFrame, patches: DataFrame, last_row_no: Column, unordered: bool = False) -> DataFrame:
+    """The stamped master after the patches, with ``effect`` saying which rows were updated or added.
+
+    New rows are numbered on from ``last_row_no``, in order of their first record. Both joins are
+    one-to-one, so no address can be hot in them.
+
+    Patches are ``unordered`` if their records may be older than those merged before, or the same again.
+    They then leave alone what a newer record wrote, and a record without an address finds its own row.
+    Otherwise they overwrite, and such a record adds a row every time.
     """
-    aimed = aim_patches(master, patches).withColumn("is_new", F.isnull("row_no"))
-    ordered = OrderedGroups.of(aimed, ["is_new"], ["first_turn"])
-    updates = ordered.rows().where(~F.col("is_new"))
-    patched = master.join(updates, "row_no", "left").withColumns(
-        {**_patched_values(), "effect": F.when(F.isnotnull("post"), "updated")}
-    )
-    last_row_no = master.select(F.zeroifnull(F.max("row_no"))).scalar()
-    added = ordered.numbered("place").rows().where("is_new").select(
-        (last_row_no + F.col("place")).alias("row_no"),
-        F.col("record_id").alias("last_record_id"),
-        *(f"{group}.*" for group in COLUMN_GROUPS),
-        F.lit("added").alias("effect"),
+    known = first_rows(master, unordered)
+    unknown = patches.select("identity", "first_turn").join(known, "identity", "left_anti")
+    numbered = number_rows(unknown, [], ["first_turn"], "place")
+    targets = known.withColumn("effect", F.lit("updated")).union(
+        numbered.select("identity", last_row_no + F.col("place"), F.lit("added"))
     )
-    return patched.select(*STORED_MASTER, "effect").unionByName(added)
+    patched = master.join(patches.join(targets, "identity"), "row_no", "full")
+    return patched.withColumns(_patched_values(unordered)).select(*STAMPED_MASTER, "effect")
 
 
 def change_log(master: DataFrame, patches: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def change_log(master: DataFrame, patches: DataFrame) -> DataFrame:
     )
     kind = F.when(F.isnull("old_value"), "filled").when(F.isnull("new_value"), "erased").otherwise("changed")
     return (
-        master.join(aim_patches(master, patches), "row_no")
+        master.join(patches.join(first_rows(master), "identity"), "row_no")
         .select("row_no", F.inline(F.array(*cells)))
         .where(~F.equal_null("old_value", "new_value"))
         .select("row_no", "column_name", kind.alias("change_kind"), "old_value", "new_value")
@@ -139,16 +153,15 @@ def collapse_within_batches(records: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _identity(record_id: str) -> Column:
-    """What a row is matched by: its address or, lacking one, the very record that made it."""
-    by_record = F.concat(F.lit("record "), F.col(record_id).cast("string"))
-    return F.coalesce(F.concat(F.lit("url "), F.col("url")), by_record)
+def _patched_values(unordered: bool = False) -> dict[str, Column]:
+    def applies(group: str) -> Column:
+        is_older = F.col(f"{group}.{group}_stamp") < F.col(f"{group}_stamp")
+        return F.isnotnull(group) & ~is_older.eqNullSafe(True) if unordered else F.isnotnull(group)
 
-
-def _patched_values() -> dict[str, Column]:
     values = {
-        name: F.nvl2(group, f"{group}.{name}", name)
+        name: F.when(applies(group), F.col(f"{group}.{name}")).otherwise(F.col(name))
         for group, (names, _) in COLUMN_GROUPS.items()
-        for name in names
+        for name in (*names, f"{group}_stamp")
     }
-    return {**values, "last_record_id": F.nvl2("post", "record_id", "last_record_id")}
+    last_record = F.when(applies("post"), F.col("record_id")).otherwise(F.col("last_record_id"))
+    return {**values, "last_record_id": last_record}

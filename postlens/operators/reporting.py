@@ -8,6 +8,8 @@ from postlens.functions.dates import local_date, utc_instant
 from postlens.operators.ordering import OrderedGroups
 from postlens.schemas import REPORT
 
+KPI_SUMS = ("posts", *COUNTS, "engagement")
+
 # Day numbers before and after any date that Spark can hold.
 _DAWN, _DUSK = -(2**32), 2**32
 
@@ -32,10 +34,17 @@ def kpis(posts: DataFrame, owners: DataFrame, key: str) -> DataFrame:
 
     Averages have one decimal, ties going to the even digit. Posts without counts take part with 0.
     """
-    amounts = {**zero_filled(*COUNTS), "engagement": engagement()}
-    sums = posts.groupBy(key).agg(
-        F.count("*").alias("posts"), *(F.try_sum(amount).alias(name) for name, amount in amounts.items())
-    )
+    sums = posts.groupBy(key).agg(*(F.try_sum(amount).alias(name) for name, amount in kpi_amounts().items()))
+    return kpis_from_sums(sums, owners, key)
+
+
+def kpi_amounts() -> dict[str, Column]:
+    """What one post adds to each of the ``KPI_SUMS``."""
+    return {"posts": F.lit(1), **zero_filled(*COUNTS), "engagement": engagement()}
+
+
+def kpis_from_sums(sums: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The figures of ``kpis``, from the ``KPI_SUMS`` of the owners that have posts."""
 
     def total(name: str) -> Column:
         return F.when(F.isnull("posts"), 0).otherwise(F.col(name)).alias(f"total_{name}")

@@ -13,10 +13,11 @@ from postlens.functions.text import match_key
 from postlens.operators.companies import is_by_any, with_evidence
 from postlens.operators.extraction import Extraction, parse_pages
 from postlens.operators.forms import SEARCHING_MODES, filters_by_company, read_forms, resolve_slugs
-from postlens.operators.logs import Log
+from postlens.operators.logs import FETCH_ORDER, Log
 from postlens.operators.merging import fold_patches
 from postlens.operators.query_expansion import campaign_queries, with_query_pos
 from postlens.operators.reporting import kpis, out_of_range, report_rows
+from postlens.operators.run_summary import summarise_runs
 from postlens.operators.search import top_hits, with_hits
 from postlens.plans.parallel import run_together
 from postlens.schemas import POST, REPORT
@@ -56,8 +57,8 @@ class Campaigns:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **options: object) -> "Campaigns":
         """The campaigns in a folder of input tables."""
-        names = ("campaigns", "search_responses", "page_fetches")
-        return cls(*(read_table(spark, data_dir, name) for name in names), **options)
+        forms, responses = (read_table(spark, data_dir, name) for name in ("campaigns", "search_responses"))
+        return cls(forms, responses, read_table(spark, data_dir, "page_fetches", spread=True), **options)
 
     @cached_property
     def forms(self) -> DataFrame:
@@ -105,7 +106,7 @@ class Campaigns:
         def read(pages: DataFrame) -> DataFrame:
             posts = with_evidence(parse_pages(pages, self.extraction))
             day = local_date(F.col("date_published")).alias("day")
-            return materialize(posts.select("fetched_url", "fetch_id", "evidence", day, *fields))
+            return materialize(posts.select("fetched_url", *FETCH_ORDER, "evidence", day, *fields))
 
         slugs = F.when(F.size("typed_slugs") > 0, F.col("typed_slugs")).otherwise(F.col("slugs"))
         filters = self.forms.select(
@@ -124,7 +125,7 @@ class Campaigns:
             .otherwise("kept")
         )
         return (
-            Log.of_pages(self.fetches, self.candidates)
+            Log.of_pages(self.fetches)
             .look_up(self.candidates, read, self._as_of)
             .join(filters, "campaign_id", "left")
             .select("campaign_id", "submitted_at", "fetched_url", outcome.alias("outcome"), *fields)
@@ -134,6 +135,10 @@ class Campaigns:
         """Each candidate with its outcome and the whole record of its post."""
         return self.outcomes(*_PARSED_FIELDS)
 
+    def kept_records(self) -> DataFrame:
+        """The whole record of each post that a campaign keeps."""
+        return _kept(self.records()).withColumn("source_file", F.lit(None).cast("string"))
+
     def report(self) -> DataFrame:
         """The engagement report: one row per campaign and kept candidate."""
         return _report(self.outcomes("url", "title", "author", "date_published", *COUNTS))
@@ -214,16 +219,12 @@ class Campaigns:
 class CampaignOutputs:
     """The exports in a campaign job's output folder, each retrievable by ``get(campaign_id)``."""
 
-    def __init__(self, spark: SparkSession, folder: str, shard_digits: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         owner, order = {"campaign_id": "bigint"}, ["fetched_url"]
         report_columns = {**owner, "fetched_url": "string", **REPORT}
         self.folder = folder
-        self.records = RunExport(
-            spark, f"{folder}/records", {**owner, **POST}, [*owner], order, JSON_LINES, shard_digits
-        )
-        self.report = RunExport(
-            spark, f"{folder}/report", report_columns, [*owner], order, SHEET, shard_digits
-        )
+        self.records = RunExport(spark, f"{folder}/records", {**owner, **POST}, [*owner], order, JSON_LINES)
+        self.report = RunExport(spark, f"{folder}/report", report_columns, [*owner], order, SHEET)
 
 
 def master_patches(records: DataFrame) -> DataFrame:
@@ -235,13 +236,17 @@ def master_patches(records: DataFrame) -> DataFrame:
 
 
 def run_campaigns(
-    work: Campaigns, outputs: CampaignOutputs, master: MasterStore, step: Step | None = None
+    work: Campaigns,
+    outputs: CampaignOutputs,
+    master: MasterStore,
+    step: Step | None = None,
+    summarise: bool = False,
 ) -> DataFrame:
     """Write every output of the campaigns, update the master and return the report.
 
-    Beside the exports the folder gets the tables ``kpis``, ``failed_searches``, ``skipped`` and
-    ``flags``. Each output is replaced whole and the master is published last, so a job that was
-    stopped is simply run again.
+    Beside the exports the folder gets the tables ``kpis``, ``failed_searches``, ``skipped``,
+    ``flags`` and, if asked, the campaigns' ``summaries``. Each output is replaced whole and the master
+    is published last, so a job that was stopped is simply run again.
     """
     records = materialize(work.records())
     skipped = records.where(F.col("outcome") != "kept").select(
@@ -258,6 +263,10 @@ def run_campaigns(
         lambda: publish_table(skipped, f"{folder}/skipped"),
         lambda: publish_table(work.flags(records), f"{folder}/flags"),
     )
+    if summarise:
+        runs, attempts = (rows.withColumnRenamed("campaign_id", "run_id") for rows in (work.forms, records))
+        summaries = summarise_runs("campaign", runs, ["submitted_at", "run_id"], attempts, master.read())
+        publish_table(summaries, f"{folder}/summaries")
     master.publish(draft)
     return _report(records)
 

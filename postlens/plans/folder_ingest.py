@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from postlens.operators.extraction import Extraction, parse_pages
 from postlens.operators.merging import fold_patches
+from postlens.operators.run_summary import summarise_runs
 from postlens.plans.parallel import run_together
 from postlens.schemas import POST, ddl
 from postlens.scratch import materialize
 from postlens.sources.folders import page_files, read_page_folder
 from postlens.sources.formats import JSON_LINES
 from postlens.sources.stores import MasterStore, RecordStore
-from postlens.sources.versions import Step, VersionedTable
+from postlens.sources.versions import Step, VersionedTable, publish_table
 
 _PROCESSING_ORDER = ("source_file",)
 
@@ -19,8 +20,9 @@ _PROCESSING_ORDER = ("source_file",)
 class FolderOutputs:
     """A folder job's outputs: the growing record store, and the last run's records as one export."""
 
-    def __init__(self, spark: SparkSession, folder: str, shard_digits: int = 1):
-        self.records = RecordStore(spark, f"{folder}/records", shard_digits)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self.records = RecordStore(spark, f"{folder}/records")
         self.combined = VersionedTable(spark, f"{folder}/combined", ddl(POST), JSON_LINES)
 
 
@@ -30,16 +32,23 @@ def saved_page_records(files: DataFrame) -> DataFrame:
     return records.withColumns({"writer": F.lit("folder"), "fetched_url": F.lit(None).cast("string")})
 
 
-def ingest_files(files: DataFrame, outputs: FolderOutputs, master: MasterStore, step: Step) -> None:
+def ingest_files(
+    files: DataFrame, outputs: FolderOutputs, master: MasterStore, step: Step, summarise: bool = False
+) -> None:
     """Store the records of a table of files and merge them into the master in order of file name.
 
     A page without an address adds a row on every run, so a restart must be told from a new run: it
     has the same ``step``, and does nothing if that step was finished. Without page files nothing is
-    written.
+    written but, if asked for, the table ``summaries``, in which the run has the id 0.
     """
     if master.includes(step):
         return
     records = materialize(saved_page_records(files))
+    if summarise:
+        run = files.sparkSession.range(1, numPartitions=1).toDF("run_id")
+        attempts = records.withColumns({"run_id": F.lit(0), "outcome": F.lit("kept")})
+        summaries = summarise_runs("folder", run, ["run_id"], attempts, master.read())
+        publish_table(summaries, f"{outputs.folder}/summaries")
     if records.isEmpty():
         return
     draft, *_ = run_together(

@@ -36,13 +36,17 @@ def merge_records(records: DataFrame, master: MasterStore, set_aside_path: str)
 def merge_by_month(records: DataFrame, master: MasterStore, backlog_name: str = "backlog") -> None:
     """Merge a backlog in increments of one calendar month, oldest first, publishing after each.
 
-    The master remembers the finished increments of each named backlog, so after a stop, or when a
-    month is delivered again, only the unfinished ones are merged. The backlog is folded only once.
+    The master remembers the finished increments of each named backlog by their month and a fingerprint
+    of their record ids. So after a stop, or when the same records are delivered again, they are skipped,
+    while a month that comes with other records is merged again. Late records then set only what no
+    newer record has written, and those merged before change nothing. The backlog is folded only once.
     """
     dated = records.where(has_known_writer()).withColumn("month_start", month_start(F.col("parsed_at")))
+    ids = dated.select("month_start", "record_id").distinct().groupBy("month_start")
     # One row per calendar month, however many records there are.
-    sizes = dict(dated.groupBy("month_start").agg(F.count_distinct("record_id")).collect())
-    steps = {month: Step(f"{backlog_name}/{month}") for month in sorted(sizes)}
+    months = sorted(ids.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("record_id")))).collect())
+    sizes = {month: size for month, size, _ in months}
+    steps = {month: Step(f"{backlog_name}/{month}/{size}/{digest}") for month, size, digest in months}
     unfinished = [month for month, step in steps.items() if not master.includes(step)]
     if not unfinished:
         return
@@ -52,7 +56,7 @@ def merge_by_month(records: DataFrame, master: MasterStore, backlog_name: str =
     for month in unfinished:
         with scratch_scope(records.sparkSession):
             increment = patches.where(F.col("month_start") == month)
-            master.merge(increment, steps[month], month_start=str(month), records=sizes[month])
+            master.merge(increment, steps[month], unordered=True, month_start=str(month), records=sizes[month])
 
 
 def increment_log(master: MasterStore) -> DataFrame:

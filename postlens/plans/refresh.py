@@ -1,6 +1,8 @@
 """All three collecting jobs on one master."""
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from postlens.plans.campaigns import CampaignOutputs, Campaigns, run_campaigns
 from postlens.plans.folder_ingest import FolderOutputs, ingest_files
@@ -9,7 +11,10 @@ from postlens.scratch import scratch_scope
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
-from postlens.sources.versions import Step
+from postlens.sources.versions import Step, VersionedTable
+
+# The jobs in their order, named as their folders are.
+JOBS = ("folder", "keywords", "campaigns")
 
 
 def refresh_master(
@@ -19,32 +24,34 @@ def refresh_master(
     master: MasterStore,
     run_name: str,
     site: Site = DEFAULT_SITE,
+    summarise: bool = False,
 ) -> None:
     """Run the folder, keyword and campaign jobs in that order, publishing the master after each.
 
     Called again with the same ``run_name``, it goes on with the first job that did not finish.
     """
-    responses, fetches = (
-        read_table(spark, data_dir, "search_responses"),
-        read_table(spark, data_dir, "page_fetches"),
-    )
+    responses = read_table(spark, data_dir, "search_responses")
+    fetches = read_table(spark, data_dir, "page_fetches", spread=True)
 
     def folder(step: Step) -> None:
         files = read_table(spark, data_dir, "saved_files", spread=True)
-        ingest_files(files, FolderOutputs(spark, f"{output}/folder"), master, step)
+        ingest_files(files, FolderOutputs(spark, f"{output}/folder"), master, step, summarise)
 
     def keywords(step: Step) -> None:
-        runs = read_table(spark, data_dir, "keyword_runs")
-        ingest_keywords(
-            runs, responses, fetches, KeywordOutputs(spark, f"{output}/keywords"), master, site, step=step
-        )
+        runs, outputs = read_table(spark, data_dir, "keyword_runs"), KeywordOutputs(spark, f"{output}/keywords")
+        ingest_keywords(runs, responses, fetches, outputs, master, site, step=step, summarise=summarise)
 
     def campaigns(step: Step) -> None:
         work = Campaigns(read_table(spark, data_dir, "campaigns"), responses, fetches, site)
-        run_campaigns(work, CampaignOutputs(spark, f"{output}/campaigns"), master, step)
+        run_campaigns(work, CampaignOutputs(spark, f"{output}/campaigns"), master, step, summarise)
 
-    for name, job in {"folder": folder, "keywords": keywords, "campaigns": campaigns}.items():
+    for name, job in zip(JOBS, (folder, keywords, campaigns)):
         step = Step(f"{run_name}/{name}")
         if not master.includes(step):
             with scratch_scope(spark):
                 job(step)
+
+
+def read_summaries(spark: SparkSession, output: str) -> DataFrame:
+    """The summaries of all runs of a refresh that was asked to ``summarise``."""
+    return reduce(DataFrame.union, (VersionedTable(spark, f"{output}/{job}/summaries").read() for job in JOBS))

@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not named:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        named = tempfile.mkdtemp(prefix="postlens-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir())
+        folder.remove_at_exit()
+        named = folder.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(named)
     return named

@@ -4,25 +4,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, prefilter
 from postlens.operators.latest import latest
 from postlens.schemas import Schema, conform, ddl
 from postlens.sources.formats import PARQUET, FileFormat
 from postlens.sources.versions import Version, VersionedTable
 
-# An output is folded into one part when it has more parts than this.
-MAX_PARTS = 16
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
     """One row per key: the greatest in ``order``, or on a tie the one put last.
 
-    Putting rows writes those rows only; which ones count is settled when reading. Rows lie in
-    folders named by the first ``shard_digits`` hexadecimal digits of a hash of the key, and a lookup
-    opens only its key's folder. The number of digits may be raised as the table grows.
+    Putting rows writes those rows only, as a new part; which ones count is settled when reading. Each
+    key hashes to one of as many slots as there are shuffle partitions, and Spark gathers neighbouring
+    slots into shards by their size, so a part has more shards the larger it is. The version file
+    records each shard's slots, and a lookup opens only the shards that can hold its key.
     """
 
     def __init__(
@@ -33,50 +33,81 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
-        shard_digits: int = 0,
     ):
-        self.versions = VersionedTable(spark, path, ddl({**schema, "shard": "string"}), file_format)
+        self.versions = VersionedTable(spark, path, ddl(schema), file_format)
         self.schema = schema
         self.keys = keys
         self.order = order
-        self.shard_digits = shard_digits
 
     def put(self, rows: DataFrame) -> None:
         """Add rows, which must not compete for a key among themselves. Other keys stay."""
-        base = self.versions.current()
-        draft = self._draft(rows, base)
-        self.versions.publish(replace(draft, parts=base.parts + draft.parts))
-        if len(base.parts) >= MAX_PARTS:
-            self.replace(self.read())
+        self._publish(rows, self.versions.current().parts)
+        kept, piled_up = self.versions.split_for_folding()
+        if piled_up:
+            self._publish(self._read(piled_up), kept)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the rows as the whole table."""
-        self.versions.publish(self._draft(rows, self.versions.current()))
+        self._publish(rows, [])
+
+    def compact(self) -> None:
+        """Rewrite the table as one part that holds no replaced rows, unless it is one already."""
+        if len(self.versions.current().parts) > 1:
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """All rows that count."""
-        return self._read(F.lit(True))
+        return self._read(self.versions.current().parts)
+
+    def read_for(self, requests: DataFrame, slim: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows whose first key column has a value that occurs in ``requests``.
+
+        Hardly any others are shuffled, and ``slim`` can shrink bulky columns before that.
+        """
+        key, parts = self.keys[0], self.versions.current().parts
+        likely = self._read(parts, lambda part: slim(prefilter(part, requests, key)))
+        return likely.join(requests.select(key).distinct(), key, "left_semi")
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, in ``order``."""
         values = [F.lit(value).cast(self.schema[name]) for name, value in zip(self.keys, key, strict=True)]
         is_key = reduce(Column.__and__, (F.col(name) == value for name, value in zip(self.keys, values)))
-        in_shard = _key_hash(values).startswith(F.col("shard"))
-        return self._read(in_shard & is_key).orderBy(*self.keys, *self.order)
-
-    def _draft(self, rows: DataFrame, base: Version) -> Version:
-        shard = F.substring(_key_hash(self.keys), 1, 1 + self.shard_digits)
-        sharded = self._distribute(conform(rows, self.schema).withColumn("shard", shard))
-        in_order = sharded.sortWithinPartitions("shard", *self.keys, *self.order)
-        return self.versions.draft(in_order, base, "shard")
-
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Bring each shard's rows together, in as many tasks as its size calls for."""
-        return rows.hint("rebalance", "shard") if self.shard_digits else rows
-
-    def _read(self, wanted: Column) -> DataFrame:
-        parts = [part.where(wanted).select(*self.schema) for part in self.versions.read_parts()]
-        return overlay(parts, self.keys, self._settle)
+        hashed = self.versions.spark.range(1, numPartitions=1).select(F.hash(*values)).first()[0]
+        version = self.versions.current()
+        shards = [shard for part in version.parts for shard in _shards_holding(hashed, part, version)]
+        return self._read(shards, lambda shard: shard.where(is_key)).orderBy(*self.keys, *self.order)
+
+    def _publish(self, rows: DataFrame, kept: list[str]) -> None:
+        """Publish the ``kept`` parts followed by a new one of the rows."""
+        base, seen = self.versions.current(), Observation()
+        slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slot = F.pmod(F.hash(*self.keys), F.lit(slots))
+        sharded = self._distribute(conform(rows, self.schema), slot).withColumn("shard", F.spark_partition_id())
+        observed = sharded.observe(seen, F.collect_set(F.array("shard", slot)).alias("pairs"))
+        draft = self.versions.draft(observed.sortWithinPartitions("shard", *self.keys, *self.order), base, "shard")
+
+        ranges = {}
+        for shard, number in sorted(map(tuple, seen.get["pairs"])):
+            ranges.setdefault(shard, [number, number])[1] = number
+        layouts = {part: layout for part, layout in base.facts.get("layouts", {}).items() if part in kept}
+        layouts[draft.parts[0]] = {"slots": slots, "shards": ranges}
+        self.versions.publish(replace(draft, parts=kept + draft.parts, facts={"layouts": layouts}))
+
+    def _distribute(self, rows: DataFrame, slot: Column) -> DataFrame:
+        """Rows that were just grouped by key lie this way already, and Spark does not move them again."""
+        return rows.repartition(*self.keys)
+
+    def _read(self, folders: list[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows that count among some parts, or shards of parts, after ``narrow`` has dropped whole keys."""
+        by_part: dict[str, list[str]] = {}
+        for folder in folders:
+            by_part.setdefault(folder.partition("/")[0], []).append(folder)
+        parts = [narrow(self.versions.read(Version(parts=own))) for own in by_part.values() or [[]]]
+        return overlay(parts, self.keys, self._settle, self._rival_order())
+
+    def _rival_order(self) -> Sequence[str]:
+        """The columns by which a stored row can prevail over one put later."""
+        return self.order
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.order, "part"])
@@ -85,9 +116,12 @@ class KeyedTable:
 class RunExport(KeyedTable):
     """Any number of rows per key, listed in ``order``. Putting a key again replaces all its rows."""
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Cut by range, so that a huge run is written by many tasks and its files still follow in order."""
-        return rows.repartitionByRange("shard", *self.keys, *self.order)
+    def _distribute(self, rows: DataFrame, slot: Column) -> DataFrame:
+        """Cut by range, so that a huge run is written by many tasks and its shards still follow in order."""
+        return rows.repartitionByRange(slot, *self.keys, *self.order)
+
+    def _rival_order(self) -> Sequence[str]:
+        return ()
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.keys).agg(F.max("part").alias("part"))
@@ -95,22 +129,30 @@ class RunExport(KeyedTable):
 
 
 def overlay(
-    parts: Sequence[DataFrame], keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+    parts: Sequence[DataFrame], keys: Sequence[str], settle: Narrowing, order: Sequence[str] = ()
 ) -> DataFrame:
     """Combine a large first part with later changes to it.
 
-    ``settle`` gets all rows of the changed keys, numbered by ``part``, and returns those that count.
-    The rest of the first part is passed through, without a shuffle as long as the changes are few.
+    ``settle`` gets rows numbered by ``part`` and returns those that count. A change replaces the first
+    part's rows of its key, unless one of those is greater in ``order``. The first part's other columns
+    are read once, and not shuffled as long as the changes are few.
     """
     if len(parts) == 1:
         return parts[0]
     base, *later = (rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
     changes = reduce(DataFrame.unionByName, later)
-    changed_keys = changes.select(*keys).distinct()
-    contested = lookup_join(base, changed_keys, keys, "left_semi")
-    untouched = lookup_join(base, changed_keys, keys, "left_anti")
-    return untouched.unionByName(settle(changes.unionByName(contested))).select(*parts[0].columns)
-
-
-def _key_hash(key: Sequence[str | Column]) -> Column:
-    return F.concat(F.lit("x"), F.md5(F.concat_ws("/", *key)))
+    replaced, settled = changes.select(*keys).distinct(), settle(changes)
+    if order:
+        rivals = changes.unionByName(lookup_join(base, replaced, keys, "left_semi"))
+        replaced = settle(rivals.select(*keys, *order, "part")).where(F.col("part") > 0).select(*keys)
+        settled = settled.join(replaced, list(keys), "left_semi")
+    return lookup_join(base, replaced, keys, "left_anti").unionByName(settled).select(*parts[0].columns)
+
+
+def _shards_holding(hashed: int, part: str, version: Version) -> list[str]:
+    """The folders of a part that can hold a key with this hash; the whole part if its layout is not known."""
+    layout = version.facts.get("layouts", {}).get(part)
+    if layout is None:
+        return [part]
+    slot = hashed % layout["slots"]
+    return [f"{part}/shard={shard}" for shard, (low, high) in layout["shards"].items() if low <= slot <= high]

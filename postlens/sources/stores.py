@@ -1,6 +1,6 @@
 """The lasting outputs of the jobs: page archive, record store, run exports and the master."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import non_empty
 from postlens.functions.urls import archive_file, record_key
+from postlens.operators.joins import prefilter
 from postlens.operators.latest import RECORD_ORDER, latest
 from postlens.operators.logs import FETCH_ORDER
-from postlens.operators.merging import STORED_MASTER, apply_patches
+from postlens.operators.merging import STAMPED_MASTER, STORED_MASTER, apply_patches, identity
 from postlens.operators.ordering import number_rows
 from postlens.schemas import LOGGED_POST, Schema, conform, ddl
+from postlens.scratch import materialize
 from postlens.sources.formats import JSON_LINES
-from postlens.sources.keyed import MAX_PARTS, KeyedTable, RunExport, overlay
+from postlens.sources.keyed import KeyedTable, RunExport, overlay
 from postlens.sources.versions import Step, Version, VersionedTable
 
 ARCHIVED_PAGE: Schema = {
@@ -28,29 +30,34 @@ ARCHIVED_PAGE: Schema = {
 
 
 class PageArchive(KeyedTable):
-    """The latest raw HTML per record key, so that pages can be parsed again without fetching.
-
-    The Parquet files are sorted by key, which serves lookups without shuffling the HTML into shards.
-    """
+    """The latest raw HTML per record key, so that pages can be parsed again without fetching."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ARCHIVED_PAGE, ["record_key"], FETCH_ORDER)
 
-    def add(self, pages: DataFrame) -> None:
-        """Archive fetched pages. Portions may come in any order; the latest fetch always wins."""
+    def add(self, pages: DataFrame, only: DataFrame | None = None) -> None:
+        """Archive fetched pages. Portions may come in any order; the latest fetch always wins.
+
+        ``only`` narrows a roughly filtered input to the fetches that it lists by address, time and id.
+        The HTML is shuffled once: the same move settles rivals, drops copies and forms the shards.
+        """
         url = F.col("fetched_url")
-        keyed = pages.select(record_key(url).alias("record_key"), "fetched_url", *FETCH_ORDER, "html")
+        key = record_key(url).alias("record_key")
+        keyed = pages.select(key, "fetched_url", *FETCH_ORDER, "html")
+        if only is not None:
+            listed = keyed.unionByName(only.select(key, *FETCH_ORDER).distinct(), allowMissingColumns=True)
+            fetches = listed.repartition("record_key").groupBy("record_key", *FETCH_ORDER)
+            gathered = (F.max(name).alias(name) for name in ("fetched_url", "html"))
+            keyed = fetches.agg(*gathered, F.bool_or(F.isnull(url)).alias("is_listed")).where("is_listed")
         self.put(latest(keyed, self.keys, FETCH_ORDER).withColumn("source_file", archive_file(url)))
 
 
 class RecordStore(KeyedTable):
     """One full JSON record per record key; a record stored later replaces an earlier one whole."""
 
-    def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1, fields: Schema = LOGGED_POST):
+    def __init__(self, spark: SparkSession, path: str, fields: Schema = LOGGED_POST):
         schema = {"record_key": "string", **fields}
-        super().__init__(
-            spark, path, schema, ["record_key"], file_format=JSON_LINES, shard_digits=shard_digits
-        )
+        super().__init__(spark, path, schema, ["record_key"], file_format=JSON_LINES)
 
     def add(self, records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> None:
         """Store the keyword and folder records that have an address; per key the last in ``order``."""
@@ -70,10 +77,8 @@ def storage_key() -> Column:
 class CombinedJson(RunExport):
     """Each batch's complete records as JSON, numbered by ``seq`` in processing order."""
 
-    def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1):
-        super().__init__(
-            spark, path, {"seq": "bigint", **LOGGED_POST}, ["batch_id"], ["seq"], JSON_LINES, shard_digits
-        )
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, {"seq": "bigint", **LOGGED_POST}, ["batch_id"], ["seq"], JSON_LINES)
 
     def add(self, records: DataFrame) -> None:
         """Export the batches that occur in ``records``, replacing their earlier exports."""
@@ -93,47 +98,78 @@ class MasterStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self.versions = VersionedTable(spark, path, ddl(STORED_MASTER))
+        self.versions = VersionedTable(spark, path, ddl(STAMPED_MASTER))
         self.initial = initial
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Their order is given by ``row_no``."""
-        version = version or self.versions.current()
-        if not version.parts and self.versions.holds_other_files():
-            raise ValueError(f"{self.versions.folder.path} exists but is not a master store")
-        if not version.parts and self.initial is not None:
-            return conform(self.initial, STORED_MASTER)
-        parts = self.versions.read_parts(version)
-        return overlay(parts, ["row_no"], lambda rows: latest(rows, ["row_no"], ["part"]))
+        return self._stamped(version or self.versions.current()).select(*STORED_MASTER)
 
     def includes(self, step: Step) -> bool:
         """Whether the step's merge has been published."""
         return self.versions.current().includes(step)
 
     def draft(
-        self, patches: DataFrame, step: Step | None = None, changes_only: bool = False, **notes: object
+        self,
+        patches: DataFrame,
+        step: Step | None = None,
+        changes_only: bool = False,
+        unordered: bool = False,
+        **notes: object,
     ) -> Version:
         """Write the patched master without publishing it. Its notes count the rows added and updated.
 
-        Frequent small merges should ask for ``changes_only``: just the changed rows are then written,
-        as a further part, until the parts are so many that the master is written whole again.
+        Frequent small merges should ask for ``changes_only``. The master is then scanned once for the
+        rows that the patches may touch, nothing else of it is shuffled, and just the changed rows are
+        written, as a further part. For ``unordered``, see ``apply_patches``.
         """
         base, effects = self.versions.current(), Observation()
-        kept_parts = base.parts if changes_only and len(base.parts) < MAX_PARTS else []
-        patched = apply_patches(self.read(base), patches)
+        kept_parts, highest = base.parts if changes_only else [], base.facts.get("last_row_no")
+        rows = self._stamped(base)
+        last_row_no = rows.select(F.zeroifnull(F.max("row_no"))).scalar() if highest is None else F.lit(highest)
         if kept_parts:
-            patched = patched.where(F.isnotnull("effect"))
+            touched = materialize(self._stamped(base, patches))
+            patched = apply_patches(touched, patches, last_row_no, unordered).where(F.isnotnull("effect"))
+        else:
+            patched = apply_patches(rows, patches, last_row_no, unordered)
+
         tally = (F.count_if(F.col("effect") == name).alias(f"rows_{name}") for name in ("added", "updated"))
-        written = self.versions.draft(patched.observe(effects, *tally).drop("effect"), base, step=step)
-        return replace(written, parts=kept_parts + written.parts, notes={**notes, **effects.get})
+        observed = patched.observe(effects, *tally, F.zeroifnull(F.max("row_no")).alias("highest"))
+        written = self.versions.draft(observed.drop("effect"), base, step=step)
+        counts = dict(effects.get)
+        highest_written = counts.pop("highest")
+        facts = {"last_row_no": highest if kept_parts and not counts["rows_added"] else highest_written}
+        return replace(written, parts=kept_parts + written.parts, notes={**notes, **counts}, facts=facts)
 
     def publish(self, draft: Version) -> None:
         """Make a draft the current master."""
         self.versions.publish(draft)
 
-    def merge(
-        self, patches: DataFrame, step: Step | None = None, changes_only: bool = False, **notes: object
-    ) -> None:
-        """Draft and publish, unless the step has been merged before."""
+    def merge(self, patches: DataFrame, step: Step | None = None, **options: object) -> None:
+        """Draft with the given options and publish, unless the step has been merged before."""
         if step is None or not self.includes(step):
-            self.publish(self.draft(patches, step, changes_only, **notes))
+            self.publish(self.draft(patches, step, **options))
+            self.versions.fold(self._stamped)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the master, all or nothing, by what ``change`` makes of its rows. None may come or go."""
+        base = self.versions.current()
+        written = self.versions.draft(conform(change(self._stamped(base)), STAMPED_MASTER), base)
+        self.publish(replace(written, facts=base.facts))
+
+    def compact(self) -> None:
+        """Rewrite the master as one part that holds no replaced rows, unless it is one already."""
+        if len(self.versions.current().parts) > 1:
+            self.rewrite(lambda rows: rows)
+
+    def _stamped(self, version: Version, patches: DataFrame | None = None) -> DataFrame:
+        """The rows as stored; given ``patches``, those that they can go to and a few others."""
+        if not version.parts and self.versions.holds_other_files():
+            raise ValueError(f"{self.versions.folder.path} exists but is not a master store")
+        if not version.parts and self.initial is not None:
+            return conform(self.initial, STAMPED_MASTER)
+        parts = self.versions.read_parts(version)
+        if patches is not None:
+            known = (part.withColumn("identity", identity("last_record_id")) for part in parts)
+            parts = [prefilter(part, patches, "identity").drop("identity") for part in known]
+        return overlay(parts, ["row_no"], lambda rows: latest(rows, ["row_no"], ["part"]))

@@ -9,8 +9,8 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,7 +19,10 @@ from postlens.filesystem import Location
 from postlens.sources.formats import PARQUET, FileFormat
 from postlens.sources.tables import literal_path
 
-_OWN_ENTRY = re.compile(r"_versions|v\d+-[0-9a-f]+")
+# Parts are folded once this many of similar size have piled up.
+FOLD_PARTS = 8
+
+_PART = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,16 @@ class Step:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its part folders, oldest first, and the steps finished up to it."""
+    """One state of a table: its part folders, oldest first, and the steps finished up to it.
+
+    ``notes`` describe the write that made it, and ``facts`` what it holds.
+    """
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     finished: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    facts: dict = field(default_factory=dict)
 
     def includes(self, step: Step) -> bool:
         return self.finished.get(step.name, -1) >= step.number
@@ -70,7 +77,27 @@ class VersionedTable:
 
     def holds_other_files(self) -> bool:
         """Whether the path holds anything that this class did not write."""
-        return self.folder.is_file() or not all(map(_OWN_ENTRY.fullmatch, self.folder.names()))
+        return self.folder.is_file() or not all(map(_PART.fullmatch, set(self.folder.names()) - {"_versions"}))
+
+    def superseded(self, kept_versions: int = 1) -> list[Location]:
+        """The part folders that none of the last versions names, and that no running job can still publish."""
+        last = self._last_number()
+        live = {part for version in self.history(max(last - kept_versions, 0)) for part in version.parts}
+        parts = filter(None, map(_PART.fullmatch, self.folder.names()))
+        return [self.folder / part[0] for part in parts if part[0] not in live and int(part[1]) <= last]
+
+    def split_for_folding(self) -> tuple[list[str], list[str]]:
+        """The current parts that stay, and the newest ones that are due to be rewritten as one.
+
+        A part is folded only together with at least as much other data. So a row is rewritten a number
+        of times that grows with the logarithm of the table, and small writes leave a large part alone.
+        """
+        parts = self.current().parts
+        sizes = [(self.folder / part).size() for part in parts] if len(parts) >= FOLD_PARTS else []
+        for first in range(len(sizes) - FOLD_PARTS + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                return parts[:first], parts[first:]
+        return parts, []
 
     def draft(self, rows: DataFrame, base: Version, *partition_by: str, step: Step | None = None) -> Version:
         """Write the rows and return the version after ``base`` that holds just them, unpublished."""
@@ -87,19 +114,35 @@ class VersionedTable:
         """Publish the rows as the whole table."""
         self.publish(self.draft(rows, self.current(), step=step))
 
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Publish the rows in addition to the table's own."""
+        base = self.current()
+        draft = self.draft(rows, base, step=step)
+        self.publish(replace(draft, parts=base.parts + draft.parts))
+        self.fold(self.read)
+
+    def fold(self, combine: Callable[[Version], DataFrame]) -> None:
+        """If parts have piled up, replace them by what ``combine`` reads from a version of just those."""
+        kept, piled_up = self.split_for_folding()
+        if piled_up:
+            base = self.current()
+            draft = self.draft(combine(Version(parts=piled_up)), base)
+            self.publish(replace(draft, parts=kept + draft.parts, facts=base.facts))
+
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
-        return reduce(DataFrame.unionByName, self.read_parts(version))
+        """The rows of a version, by default the current one, in one scan."""
+        paths = [literal_path(f"{self.folder.path}/{part}") for part in (version or self.current()).parts]
+        if paths:
+            return self.file_format.reader(self.spark).load(paths, schema=self.schema, recursiveFileLookup=True)
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
+        # The limit tells Spark that the table is empty, so that it starts no task to find that out.
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def read_parts(self, version: Version | None = None) -> list[DataFrame]:
         """The rows of each part of a version; a single empty part if nothing is published yet."""
-        reader = self.file_format.reader(self.spark)
-        paths = [f"{self.folder.path}/{part}" for part in (version or self.current()).parts]
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
-        parts = [reader.load(literal_path(path), schema=self.schema) for path in paths]
-        # The limit tells Spark that the table is empty, so that it starts no task to find that out.
-        return parts or [self.spark.createDataFrame([], self.schema).limit(0)]
+        version = version or self.current()
+        return [self.read(Version(parts=[part])) for part in version.parts] or [self.read(version)]
 
     def _last_number(self) -> int:
         """Numbers have no gaps, so the last is found by bisection, without listing a long history."""

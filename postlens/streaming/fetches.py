@@ -11,7 +11,8 @@ from postlens.operators.extraction import parse_pages
 from postlens.operators.fetching import fetch_outcome
 from postlens.operators.logs import is_page
 from postlens.schemas import POST, Schema, conform, ddl
-from postlens.sources.keyed import KeyedTable
+from postlens.scratch import materialize
+from postlens.sources.keyed import KeyedTable, RunExport
 from postlens.sources.tables import empty_table
 from postlens.streaming.job import StreamJob, UpdatingJob, once_each
 
@@ -101,7 +102,7 @@ class RetrySessions(UpdatingJob):
 
     The stream keeps totals per address and time slot as long as the gap. Attempts within a slot
     always share a session, so sessions follow from the slots alone, and even the hottest address has
-    no more slots than the calendar does.
+    no more slots than the calendar does. Each portion publishes the sessions of the addresses it touches.
     """
 
     SLOT: Schema = {
@@ -118,6 +119,8 @@ class RetrySessions(UpdatingJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.slots = KeyedTable(spark, f"{folder}/slots", self.SLOT, ["fetched_url", "slot_start"])
+        session = {name: kind for name, kind in self.SLOT.items() if name != "slot_start"}
+        self.sessions = RunExport(spark, f"{folder}/sessions", session, ["fetched_url"], ["started_at"])
 
     def changes(self, fetches: DataFrame) -> DataFrame:
         slot = F.window("fetched_at", f"{self.gap.total_seconds()} seconds")
@@ -132,13 +135,16 @@ class RetrySessions(UpdatingJob):
 
     def publish(self, changes: DataFrame, portion: int) -> None:
         self.slots.put(changes)
+        self.sessions.put(materialize(self._join_slots(self.slots.read_for(changes))))
 
     def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _join_slots(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("fetched_url").orderBy("slot_start")
         after_pause = F.col("started_at") - F.lag("ended_at").over(in_time) > F.lit(self.gap)
         return (
-            self.slots.read()
-            .withColumn("after_pause", after_pause)
+            slots.withColumn("after_pause", after_pause)
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("fetched_url", "session")
             .agg(

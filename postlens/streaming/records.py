@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.filesystem import Location
 from postlens.functions.counts import COUNTS, engagement
 from postlens.operators.companies import EVIDENCE_COLUMNS, match_companies
 from postlens.operators.latest import RECORD_ORDER, latest
 from postlens.operators.merging import fold_patches
-from postlens.operators.reporting import kpis
+from postlens.operators.reporting import KPI_SUMS, kpi_amounts, kpis_from_sums
 from postlens.plans.folder_ingest import saved_page_records
-from postlens.schemas import POST, Schema
+from postlens.schemas import POST, Schema, conform, ddl
+from postlens.scratch import materialize
+from postlens.sources.folders import LISTING, PAGE_SUFFIX, Folder
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.stores import MasterStore, RecordStore, storage_key
+from postlens.sources.tables import file_stream, literal_path
 from postlens.sources.versions import Step, VersionedTable
 from postlens.streaming.job import UpdatingJob
 
@@ -36,7 +40,7 @@ class MasterUpsert(UpdatingJob):
 
     def publish(self, changes: DataFrame, portion: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.master.merge(changes, Step(f"stream/{stream_id}", portion), changes_only=True)
+        self.master.merge(changes, Step(f"stream/{stream_id}", portion), changes_only=True, unordered=True)
 
     def result(self) -> DataFrame:
         return self.master.read()
@@ -45,10 +49,10 @@ class MasterUpsert(UpdatingJob):
 class FolderWatch(UpdatingJob):
     """Keep the record of each post's most recently saved file, and the number of its files."""
 
-    def __init__(self, spark: SparkSession, folder: str, shard_digits: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = {**POST, "modified_at": "timestamp_ntz", "files_seen": "bigint"}
-        self.store = RecordStore(spark, f"{folder}/records", shard_digits, fields)
+        self.store = RecordStore(spark, f"{folder}/records", fields)
 
     def changes(self, files: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*POST, "modified_at"), F.struct("modified_at", "source_file"))
@@ -65,12 +69,28 @@ class FolderWatch(UpdatingJob):
     def result(self) -> DataFrame:
         return self.store.read()
 
+    def catch_up_with_folder(self, path: str) -> DataFrame:
+        """Take in the pages of a real folder that have not been seen before, and return the result.
+
+        Their names are added to the table ``arrivals``, which is what the job streams. A file is read
+        once, so it should be complete when it gets its name.
+        """
+        saved, arrivals = Folder(self.spark, path), Location(self.spark, f"{self.folder}/arrivals")
+        unseen, table = saved.listing(PAGE_SUFFIX), literal_path(arrivals.path)
+        if arrivals.exists():
+            seen = self.spark.read.schema(ddl(LISTING)).parquet(table)
+            unseen = materialize(unseen.join(seen, "file_path", "left_anti"))
+        if not arrivals.exists() or not unseen.isEmpty():
+            unseen.write.mode("append").parquet(arrivals.path)
+        return self.catch_up(saved.read(file_stream(self.spark).schema(ddl(LISTING)).parquet(table)))
+
 
 class CompanyKpis(UpdatingJob):
     """Live totals per tracked company, in which a newer reading of a post replaces the older one.
 
     Only each post's counts and company ids are kept. A reading that matches no company is kept too,
-    because it withdraws the post from those that an older reading matched.
+    because it withdraws the post from those that an older reading matched. A portion changes the
+    running sums by what its posts now contribute, less what they did before.
     """
 
     CONTRIBUTION: Schema = {
@@ -80,6 +100,7 @@ class CompanyKpis(UpdatingJob):
         "company_ids": "array<bigint>",
         **dict.fromkeys(COUNTS, "bigint"),
     }
+    SUMS: Schema = {"company_id": "bigint", **dict.fromkeys(KPI_SUMS, "decimal(38)")}
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
@@ -87,6 +108,7 @@ class CompanyKpis(UpdatingJob):
         self.contributions = KeyedTable(
             spark, f"{folder}/contributions", self.CONTRIBUTION, ["url"], RECORD_ORDER
         )
+        self.sums = VersionedTable(spark, f"{folder}/sums", ddl(self.SUMS))
         self.tiles = VersionedTable(spark, f"{folder}/kpis")
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -101,15 +123,30 @@ class CompanyKpis(UpdatingJob):
             .groupBy("url")
             .agg(F.collect_list("company_id").alias("company_ids"))
         )
-        self.contributions.put(changes.join(owners, "url", "left"))
+        readings = materialize(conform(changes.join(owners, "url", "left"), self.CONTRIBUTION))
+        # The sums go first: once the readings are stored, what they replaced is no longer known.
+        step = Step("portion", portion)
+        if not self.sums.current().includes(step):
+            self.sums.replace(self._sums_after(readings), step)
+        self.contributions.put(readings)
         self.tiles.replace(self._figures())
 
     def result(self) -> DataFrame:
         return self.tiles.read() if self.tiles.current().parts else self._figures()
 
+    def _sums_after(self, readings: DataFrame) -> DataFrame:
+        def signed(posts: DataFrame, sign: int) -> DataFrame:
+            amounts = (sign * amount.cast("decimal(20)") for amount in kpi_amounts().values())
+            return posts.select(F.explode("company_ids"), *amounts)
+
+        before = materialize(self.contributions.read_for(readings))
+        after = latest(before.unionByName(readings), ["url"], RECORD_ORDER)
+        terms = self.sums.read().union(signed(after, 1)).union(signed(before, -1))
+        return terms.groupBy("company_id").agg(*(F.sum(name).alias(name) for name in KPI_SUMS))
+
     def _figures(self) -> DataFrame:
-        posts = self.contributions.read().withColumn("company_id", F.explode("company_ids"))
-        return kpis(posts, self.companies, "company_id")
+        sums = self.sums.read().withColumns({name: F.col(name).try_cast("bigint") for name in KPI_SUMS})
+        return kpis_from_sums(sums.where(F.col("posts") > 0), self.companies, "company_id")
 
 
 class EngagementAlerts(UpdatingJob):

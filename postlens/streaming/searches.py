@@ -1,7 +1,6 @@
 """Streaming jobs that connect searching with fetching."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from postlens.schemas import Schema
 from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.keyed import KeyedTable
-from postlens.sources.versions import Step, Version, VersionedTable
+from postlens.sources.versions import Step, VersionedTable
 from postlens.streaming.job import UpdatingJob, once_each
 
 FETCH_DEADLINE = timedelta(hours=1)
@@ -35,7 +34,7 @@ class NewCandidates(UpdatingJob):
         super().__init__(spark, folder)
         self.site = site
         self.candidates = KeyedTable(spark, f"{folder}/candidates", self.CANDIDATE, ["url"])
-        self.deliveries = VersionedTable(spark, f"{folder}/fetch_queue", "url string")
+        self.deliveries = VersionedTable(spark, f"{folder}/fetch_queue", "url string, delivery bigint")
 
     def changes(self, responses: DataFrame) -> DataFrame:
         answers = once_each(post_links(responses, self.site), "response_id")
@@ -55,19 +54,15 @@ class NewCandidates(UpdatingJob):
         self.candidates.put(changes)
         step = Step("portion", portion)
         if not self.deliveries.current().includes(step):
-            self.deliveries.replace(changes.where("is_new").select("url"), step)
+            delivery = F.lit(portion + 1).cast("bigint").alias("delivery")
+            self.deliveries.append(changes.where("is_new").select("url", delivery), step)
 
     def result(self) -> DataFrame:
         return self.candidates.read()
 
     def fetch_queue(self, after_delivery: int = 0) -> DataFrame:
         """The queued addresses with the number of their ``delivery``, for a fetcher to resume from."""
-        versions = self.deliveries.history(after_delivery)
-        parts = (
-            self.deliveries.read(version).withColumn("delivery", F.lit(version.number))
-            for version in versions or [Version()]
-        )
-        return reduce(DataFrame.union, parts)
+        return self.deliveries.read().where(F.col("delivery") > after_delivery)
 
 
 class SearchToFetch(UpdatingJob):
