@@ -1,25 +1,34 @@
 """Command line: ``python -m postlens <command> --help``."""
 
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import queries
 from postlens.operators.extraction import Extraction
+from postlens.operators.run_summary import RUN_COUNTS
 from postlens.plans import upkeep
 from postlens.plans.campaigns import CampaignOutputs, Campaigns, run_campaigns
-from postlens.plans.folder_ingest import FolderOutputs, ingest_folder
+from postlens.plans.downloads import write_downloads
+from postlens.plans.folder_ingest import FolderOutputs, ingest_files
+from postlens.plans.keyed_import import import_keyed_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords, single_run
 from postlens.plans.record_merge import merge_by_month, merge_records
-from postlens.plans.refresh import refresh_master
+from postlens.plans.refresh import read_summaries, refresh_master
+from postlens.plans.repair import repair_master
+from postlens.plans.store_cleanup import clean_store
+from postlens.scratch import materialize, scratch_scope
 from postlens.session import get_session
 from postlens.site import DEFAULT_SITE, Site
-from postlens.sources.folders import read_record_folder, stream_page_folder
+from postlens.sources.folders import PAGE_SUFFIX, Folder, read_record_folder
+from postlens.sources.formats import JSON_LINES
 from postlens.sources.sheets import load_master, write_master_sheet
-from postlens.sources.stores import MasterStore
+from postlens.sources.stores import MasterStore, PageArchive, RecordStore
 from postlens.sources.tables import read_table, stream_table
-from postlens.sources.versions import Step, publish_table
+from postlens.sources.versions import Step, VersionedTable, publish_table
 from postlens.streaming.fetches import FetchHealth, ParseFetches, RetrySessions
 from postlens.streaming.records import CompanyKpis, EngagementAlerts, FolderWatch, MasterUpsert
 from postlens.streaming.searches import NewCandidates, SearchToFetch
@@ -36,6 +45,8 @@ STREAMS = {
     "search-to-fetch": (SearchToFetch, ["search_responses", "page_fetches"]),
 }
 
+STORES = {"master": MasterStore, "records": RecordStore, "archive": PageArchive}
+
 OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder to write to"},
@@ -55,6 +66,14 @@ OPTIONS = {
     "--backfill": {"action": "store_true", "help": "top up short results from the feed search"},
     "--by-month": {"metavar": "BACKLOG_NAME", "help": "publish after each month, resuming the named backlog"},
     "--every": {"help": "keep running with this pause, such as '1 minute' (default: stop when caught up)"},
+    "--campaign": {"type": int, "metavar": "ID", "help": "only this campaign (default: all)"},
+    "--stores": {"required": True, "help": "output folder of an earlier job"},
+    "--pages": {"required": True, "help": "folder of KEY.html files"},
+    "--records": {"required": True, "help": "folder of KEY.json files"},
+    "--list-only": {"action": "store_true", "help": "write nothing; list what is out of use already"},
+    "key": {"help": "a record key"},
+    "kind": {"choices": STORES},
+    "store": {"help": "folder of the store"},
     "stream": {"choices": STREAMS},
     "query": {"choices": queries.by_name(), "metavar": "query", "help": "one of: %(choices)s"},
 }
@@ -65,10 +84,41 @@ def _master(spark: SparkSession, args: Namespace) -> MasterStore:
     return MasterStore(spark, args.master or f"{args.output}/master", initial)
 
 
+def _print_totals(summaries: DataFrame, args: Namespace, master: MasterStore) -> None:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in RUN_COUNTS)
+    totals = summaries.agg(F.count("*").alias("runs"), *sums, F.max("master_rows").alias("master_rows"))
+    _print_figures(totals)
+    print(f"outputs: {args.output}\nmaster: {master.versions.folder.path}")
+
+
+def _print_figures(one_row: DataFrame) -> None:
+    for row in one_row.take(1):
+        print(", ".join(f"{name}: {value}" for name, value in row.asDict().items()))
+
+
+def _written(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    return VersionedTable(spark, f"{args.output}/{name}").read()
+
+
+def _of_campaign(rows: DataFrame, args: Namespace) -> DataFrame:
+    return rows if args.campaign is None else rows.where(F.col("campaign_id") == args.campaign)
+
+
 def _campaigns(spark: SparkSession, args: Namespace) -> None:
-    """Run all campaigns through to their reports and the master."""
-    work = Campaigns.read(spark, args.data, site=args.site, extraction=args.extraction)
-    run_campaigns(work, CampaignOutputs(spark, args.output), _master(spark, args))
+    """Run campaigns through to their reports and the master."""
+    work, master = Campaigns.read(spark, args.data, site=args.site, extraction=args.extraction), _master(spark, args)
+    work.campaigns = _of_campaign(work.campaigns, args)
+    run_campaigns(work, CampaignOutputs(spark, args.output), master, summarise=True)
+    _print_totals(_written(spark, args, "summaries"), args, master)
+    if work.forms.count() == 1:
+        _print_figures(_written(spark, args, "kpis"))
+
+
+def _downloads(spark: SparkSession, args: Namespace) -> None:
+    """Give each campaign of a campaign job a CSV file and a JSON file of its own."""
+    records = CampaignOutputs(spark, args.stores).records
+    posts = records.read() if args.campaign is None else records.get(args.campaign)
+    print(f"files: {write_downloads(posts, args.output)}\noutputs: {args.output}")
 
 
 def _keywords(spark: SparkSession, args: Namespace) -> None:
@@ -77,27 +127,72 @@ def _keywords(spark: SparkSession, args: Namespace) -> None:
         runs = single_run(spark, args.keywords, args.top, args.run_id)
     else:
         runs = read_table(spark, args.data, "keyword_runs")
-    logs = (read_table(spark, args.data, name) for name in ("search_responses", "page_fetches"))
-    ingest_keywords(
-        runs, *logs, KeywordOutputs(spark, args.output), _master(spark, args), args.site, args.backfill
-    )
+    responses = read_table(spark, args.data, "search_responses")
+    fetches = read_table(spark, args.data, "page_fetches", spread=True)
+    outputs, master = KeywordOutputs(spark, args.output), _master(spark, args)
+    ingest_keywords(runs, responses, fetches, outputs, master, args.site, args.backfill, summarise=True)
+    _print_totals(_written(spark, args, "summaries"), args, master)
 
 
 def _folder(spark: SparkSession, args: Namespace) -> None:
     """Collect the posts in a folder of saved pages."""
-    step = Step(f"{args.run_name}/folder")
-    ingest_folder(spark, args.files, FolderOutputs(spark, args.output), _master(spark, args), step)
+    folder, master, step = Folder(spark, args.files), _master(spark, args), Step(f"{args.run_name}/folder")
+    pages = materialize(folder.listing(PAGE_SUFFIX))
+    if master.includes(step):
+        print(f"The run {args.run_name} was finished before")
+    elif pages.isEmpty():
+        print(f"No page files in {args.files}")
+    else:
+        ingest_files(folder.read(pages), FolderOutputs(spark, args.output), master, step, summarise=True)
+        _print_totals(_written(spark, args, "summaries"), args, master)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest record of each post while pages are saved to a folder."""
-    job = FolderWatch(spark, args.output)
-    job.start(stream_page_folder(spark, args.files), every=args.every).awaitTermination()
+    pause = args.every and spark.range(1).select(F.expr(f"INTERVAL {args.every}")).first()[0]
+    while True:
+        with scratch_scope(spark):
+            FolderWatch(spark, args.output).catch_up_with_folder(args.files)
+        if not args.every:
+            return
+        time.sleep(pause.total_seconds())
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the folder, keyword and campaign jobs on one master."""
-    refresh_master(spark, args.data, args.output, _master(spark, args), args.run_name, args.site)
+    master = _master(spark, args)
+    refresh_master(spark, args.data, args.output, master, args.run_name, args.site, summarise=True)
+    _print_totals(read_summaries(spark, args.output), args, master)
+
+
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Take page and record files that are named by record key into an archive and a record store."""
+    stores = KeywordOutputs(spark, args.output)
+    imported = import_keyed_files(args.pages, args.records, stores.archive, stores.records)
+    origins = (F.count_if(F.col("origin") == origin).alias(origin) for origin in ("page", "record", "both"))
+    _print_figures(imported.agg(*origins))
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print the whole page and the full record stored under one key, as a line of JSON each."""
+    stores = KeywordOutputs(spark, args.stores)
+    for store in (stores.archive, stores.records):
+        found = store.get(args.key).select(F.to_json(F.struct("*"), dict(JSON_LINES.options))).first()
+        print(found[0] if found else "null")
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Fold a store into its current content, and list the folders that can then be removed."""
+    cleanup = clean_store(STORES[args.kind](spark, args.store), args.list_only)
+    print(f"bytes before: {cleanup.bytes_before}, without the folders below: {cleanup.bytes_after}")
+    print(*cleanup.removable, sep="\n")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Put back values that later, poorer readings erased from the master."""
+    records = read_table(spark, args.data, "post_records")
+    restored = repair_master(_master(spark, args), records, f"{args.output}/restored", args.site)
+    print(f"values restored: {restored.count()}")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -153,20 +248,25 @@ def _parser() -> ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *options: str) -> None:
+    def add(name: str, run: Callable, *options: str, writes: bool = True) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*options, "--output"):
+        for option in (*options, "--output") if writes else options:
             command.add_argument(option, **OPTIONS[option])
 
     master = ("--master", "--initial-master")
-    add("campaigns", _campaigns, "--data", *master, "--site", "--extraction")
+    add("campaigns", _campaigns, "--data", *master, "--site", "--extraction", "--campaign")
+    add("downloads", _downloads, "--stores", "--campaign")
     add("keywords", _keywords, "--data", *master, "--site", "--keywords", "--top", "--run-id", "--backfill")
     add("folder", _folder, "--files", *master, "--run-name")
     add("watch", _watch, "--files", "--every")
     add("refresh", _refresh, "--data", *master, "--site", "--run-name")
     add("merge", _merge, "--data", *master, "--by-month")
     add("load-records", _load_records, "--files")
+    add("import", _import, "--pages", "--records")
+    add("show", _show, "key", "--stores", writes=False)
+    add("clean", _clean, "kind", "store", "--list-only", writes=False)
+    add("repair", _repair, "--data", *master, "--site")
     add("audit", _audit, *master, "--site")
     add("compact", _compact, *master)
     add("sheet", _sheet, *master)

@@ -8,8 +8,10 @@ from postlens.functions.urls import record_key
 from postlens.operators.latest import current_posts
 from postlens.operators.logs import is_page
 from postlens.operators.page_profiles import extraction_differences
+from postlens.operators.provenance import source_key, with_sources
 from postlens.operators.reporting import report_rows
 from postlens.plans import upkeep
+from postlens.plans.parallel import run_together
 from postlens.schemas import REPORT
 from postlens.scratch import scratch_path
 from postlens.sources.sheets import load_sheet, write_master_sheet, write_sheet
@@ -17,15 +19,21 @@ from postlens.sources.stores import CombinedJson, PageArchive, RecordStore
 from postlens.sources.tables import read_table
 
 
-def _archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _archive(spark: SparkSession, data_dir: str) -> PageArchive:
     archive = PageArchive(spark, scratch_path(spark))
     archive.add(read_table(spark, data_dir, "page_fetches").where(is_page()))
-    return archive.read()
+    return archive
+
+
+def _record_store(spark: SparkSession, data_dir: str) -> RecordStore:
+    store = RecordStore(spark, scratch_path(spark))
+    store.add(read_table(spark, data_dir, "post_records"))
+    return store
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of latest pages, each with the length and checksum of its HTML."""
-    return _archived_pages(spark, data_dir).select(
+    return _archive(spark, data_dir).read().select(
         "record_key",
         "fetch_id",
         "fetched_url",
@@ -37,7 +45,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reparse_archive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lenient extraction would read differently from the archived pages."""
-    return extraction_differences(_archived_pages(spark, data_dir), "record_key")
+    return extraction_differences(_archive(spark, data_dir).read(), "record_key")
 
 
 def derive_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +58,21 @@ def derive_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON store of the latest record per key."""
-    store = RecordStore(spark, scratch_path(spark))
-    store.add(read_table(spark, data_dir, "post_records"))
-    fields = (
-        "record_id",
-        "url",
-        "title",
-        "author",
-        "content",
-        "likes",
-        "comments",
-        "date_published",
-        "images",
+    fields = ("url", "title", "author", "content", "likes", "comments", "date_published", "images")
+    stored = _record_store(spark, data_dir).read()
+    return stored.select("record_key", "record_id", *fields, F.size("raw_jsonld").alias("jsonld_values"))
+
+
+def lookup_master_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master row with the archived page and the stored record that its record key leads to."""
+    archive, store = run_together(spark, lambda: _archive(spark, data_dir), lambda: _record_store(spark, data_dir))
+    keys = read_table(spark, data_dir, "post_master").select("row_no", source_key().alias("record_key"))
+    return with_sources(keys, archive, store).select(
+        *keys.columns,
+        *(f"page.{name}" for name in ("fetch_id", "html_sha256")),
+        *(f"record.{name}" for name in ("record_id", "title", "likes")),
+        F.array_size("record.raw_jsonld").alias("jsonld_values"),
     )
-    return store.read().select("record_key", *fields, F.size("raw_jsonld").alias("jsonld_values"))
 
 
 def write_combined_json(spark: SparkSession, data_dir: str) -> DataFrame:

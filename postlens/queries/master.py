@@ -4,17 +4,17 @@ A merged master is returned with ``row_no`` only on the rows that were in the in
 added rows can be told apart.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import dates
 from postlens.operators import merging
-from postlens.plans import upkeep
+from postlens.plans import repair, upkeep
 from postlens.plans.campaigns import Campaigns, master_patches
 from postlens.plans.folder_ingest import FolderOutputs, ingest_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
 from postlens.plans.record_merge import increment_log, merge_by_month, merge_records
-from postlens.plans.refresh import refresh_master
+from postlens.plans.refresh import read_summaries, refresh_master
 from postlens.schemas import MASTER
 from postlens.scratch import scratch_path
 from postlens.sources.stores import MasterStore
@@ -27,9 +27,12 @@ def _scratch_master(spark: SparkSession, data_dir: str) -> MasterStore:
     return MasterStore(spark, scratch_path(spark), read_table(spark, data_dir, "post_master"))
 
 
+def _original_row_no(master: MasterStore) -> Column:
+    return F.when(F.col("row_no") <= master.initial.select(F.max("row_no")).scalar(), F.col("row_no"))
+
+
 def _merged(master: MasterStore) -> DataFrame:
-    last_original = master.initial.select(F.max("row_no")).scalar()
-    return master.read().withColumn("row_no", F.when(F.col("row_no") <= last_original, F.col("row_no")))
+    return master.read().withColumn("row_no", _original_row_no(master))
 
 
 def project_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +85,9 @@ def campaign_master_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole keyword job, with its archive and record stores; returns the master."""
     master = _scratch_master(spark, data_dir)
-    tables = (
-        read_table(spark, data_dir, name) for name in ("keyword_runs", "search_responses", "page_fetches")
-    )
-    ingest_keywords(*tables, KeywordOutputs(spark, scratch_path(spark)), master)
+    runs, responses = (read_table(spark, data_dir, name) for name in ("keyword_runs", "search_responses"))
+    fetches = read_table(spark, data_dir, "page_fetches", spread=True)
+    ingest_keywords(runs, responses, fetches, KeywordOutputs(spark, scratch_path(spark)), master)
     return _merged(master).select(*MASTER)
 
 
@@ -104,6 +106,29 @@ def shared_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(master).select(*MASTER)
 
 
+def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each folder, keyword and campaign run found, processed and did to the master, in turn."""
+    output = scratch_path(spark)
+    refresh_master(spark, data_dir, output, _scratch_master(spark, data_dir), "refresh", summarise=True)
+    return read_summaries(spark, output)
+
+
+def repair_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that a repair puts back after all records were merged, as read from the repaired master."""
+    master, records = _scratch_master(spark, data_dir), read_table(spark, data_dir, "post_records")
+    master.merge(merging.fold_patches(records))
+    restored = repair.repair_master(master, records, scratch_path(spark))
+    cells = F.array(*(F.col(name).cast("string") for name in repair.REPAIRED_COLUMNS))
+    by_name = F.map_from_arrays(F.lit(list(repair.REPAIRED_COLUMNS)), cells)
+    return restored.drop("url").join(master.read(), "row_no").select(
+        "url",
+        "column_name",
+        _original_row_no(master).alias("row_no"),
+        by_name[F.col("column_name")].alias("restored_value"),
+        "record_id",
+    )
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's publication date in one ISO form, as a local date and as a UTC instant."""
     text = F.col("date_published")

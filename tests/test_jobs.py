@@ -1,9 +1,11 @@
 """The batch jobs: their outputs, and what happens when they are stopped and run again. Input is made up."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.cli import main
 from postlens.operators.merging import fold_patches
@@ -13,8 +15,9 @@ from postlens.plans.folder_ingest import FolderOutputs, ingest_folder
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
 from postlens.plans.record_merge import increment_log, merge_by_month, merge_records
 from postlens.plans.refresh import refresh_master
+from postlens.plans.repair import repair_master
 from postlens.schemas import MASTER
-from postlens.sources import stores
+from postlens.sources import versions
 from postlens.sources.sheets import load_sheet
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
@@ -158,6 +161,50 @@ def test_a_backlog_survives_a_stop_and_a_repeated_month(spark, odd_dir, place):
     assert_same_rows(increment_log(master), Expected(odd_dir).monthly_master_merge())
 
 
+def test_late_records_of_a_finished_month_are_merged_under_the_newer_ones(spark, odd_dir, place):
+    records, master = read_table(spark, odd_dir, "post_records"), MasterStore(*place)
+    is_late = (F.month("parsed_at") <= 2) & (F.col("record_id") % 2 == 0)
+    merge_by_month(records.where(~is_late), master)
+    published = master.versions.current().number
+    for _ in range(2):
+        merge_by_month(records.where(is_late | (F.month("parsed_at") == 1)), master)
+        assert master.versions.current().number == published + 2
+    original_row_no = F.when(F.col("row_no").isin(column_of(place[2], "row_no")), F.col("row_no"))
+    assert_same_rows(master.read().withColumn("row_no", original_row_no), sql_rows("upsert_master", odd_dir))
+
+
+@pytest.mark.parametrize(("unordered", "urls"), [(False, [None, "a", None]), (True, [None, "a"])])
+def test_only_a_plain_merge_adds_a_record_without_an_address_again(spark, table, tmp_path, unordered, urls):
+    same = {"writer": "folder", "parsed_at": datetime(2025, 1, 1), "images": []}
+    patches = fold_patches(table("post_records", [same | {"record_id": 1}, same | {"record_id": 2, "url": "a"}]))
+    master = MasterStore(spark, str(tmp_path))
+    for _ in range(2):
+        master.merge(patches, unordered=unordered)
+    assert column_of(master.read().orderBy("row_no"), "url") == urls
+
+
+def test_a_repair_fills_only_the_gaps_and_only_once(spark, table, tmp_path, output):
+    url = "https://social.example/posts/a"
+    stored = [{"row_no": 1, "url": url, "author": "Ann"}, {"row_no": 2, "url": url}, {"row_no": 3, "url": "x"}]
+    readings = [{"title": "First", "likes": 5}, {"title": "Second", "likes": 0}, {"title": "", "content": "now"}]
+    readings += [{"url": "x", "title": "No post"}, {"url": "x"}]
+    same = {"url": url, "writer": "keyword", "parsed_at": datetime(2025, 1, 1), "images": []}
+    write_table(tmp_path, "post_records", [same | row | {"record_id": n} for n, row in enumerate(readings)])
+    records = read_table(spark, str(tmp_path), "post_records")
+    master = MasterStore(spark, f"{tmp_path}/master", table("post_master", stored))
+    master.merge(fold_patches(records))
+
+    restored = repair_master(master, records, f"{tmp_path}/restored").drop("url")
+    assert sorted(restored.collect()) == [("author", 1, "Ann", None), ("likes", 1, "5", 0), ("title", 1, "Second", 1)]
+    main(["repair", "--data", str(tmp_path), "--output", str(tmp_path)])
+    assert output("restored").count() == 0
+    assert sorted(master.read().select("row_no", "title", "author", "content", "likes").collect()) == [
+        (1, "Second", "Ann", "now", 5),
+        (2, None, None, None, None),
+        (3, None, None, None, None),
+    ]
+
+
 def test_merging_widens_the_master_and_sets_unknown_writers_aside(spark, table, tmp_path, output):
     stored = table(
         "post_master", [{"row_no": 7, "url": "a", "likes": 5}, {"row_no": 9, "url": "a", "likes": 6}]
@@ -184,7 +231,7 @@ def test_merging_widens_the_master_and_sets_unknown_writers_aside(spark, table,
 
 
 def test_small_merges_write_only_their_rows_until_the_parts_are_folded(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    monkeypatch.setattr(versions, "FOLD_PARTS", 4)
     master, sizes = MasterStore(spark, str(tmp_path)), []
     for turn, urls in enumerate(["abc", "bd", "", "a"]):
         same = {"writer": "keyword", "parsed_at": datetime(2025, 1, 1), "images": [], "likes": turn}
@@ -238,7 +285,7 @@ def test_record_files_load_from_a_real_folder(odd_dir, tmp_path, output):
     )
 
 
-def test_jobs_take_another_site_and_their_options(spark, tmp_path, output):
+def test_jobs_take_another_site_and_their_options(spark, tmp_path, output, capsys):
     url, at = "https://other.example/feed/update/1", datetime(2025, 1, 1)
     answer = {
         "query_text": 'site:other.example/feed/update "fair"',
@@ -270,6 +317,15 @@ def test_jobs_take_another_site_and_their_options(spark, tmp_path, output):
     main(["campaigns", *shared, "--output", f"{tmp_path}/campaigns", "--extraction", "reduced"])
     source_file = "html_temp/other.example_feed_update_1.html"
     assert output("master").select("url", "source_file", "reposts").collect() == [(url, source_file, 3)]
+    printed = capsys.readouterr().out
+    assert "processed: 1, rows_added: 1, rows_updated: 0" in printed and f"master: {tmp_path}/master" in printed
+    assert "rows_added: 0, rows_updated: 1, master_rows: 1" in printed and "total_reposts: 3" in printed
+
+    main(["show", "other.example_feed_update_1", "--stores", f"{tmp_path}/keywords"])
+    archived, record = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (archived["html"], record["source_file"]) == (page["html"], source_file)
+    main(["downloads", "--stores", f"{tmp_path}/campaigns", "--campaign", "1", "--output", f"{tmp_path}/files"])
+    assert sorted(file.name for file in (tmp_path / "files").iterdir()) == ["campaign-1.csv", "campaign-1.json"]
 
     main(["query", "extract_company_slugs", "--data", str(tmp_path), "--output", f"{tmp_path}/slugs"])
     assert column_of(output("slugs"), "slug") == ["1"]

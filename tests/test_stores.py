@@ -4,6 +4,7 @@ import csv
 import json
 import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators.logs import is_page
+from postlens.plans.store_cleanup import Cleanup, clean_store
 from postlens.queries.exports import master_sheet_round_trip
 from postlens.schemas import LOGGED_POST, MASTER
 from postlens.scratch import materialize, scratch_scope, shared_folder
@@ -20,9 +22,9 @@ from postlens.sources.folders import page_files, read_page_folder
 from postlens.sources.sheets import load_master, load_sheet, write_master_sheet
 from postlens.sources.stores import CombinedJson, MasterStore, PageArchive, RecordStore
 from postlens.sources.tables import read_table
-from postlens.sources.versions import Version, VersionedTable, publish_table
+from postlens.sources.versions import FOLD_PARTS, Version, VersionedTable, publish_table
 from tests.brute_force.expected import Expected, grouped
-from tests.compare import assert_same_rows, column_of, plan_of, rows_of, sql_rows
+from tests.compare import assert_same_rows, column_of, rows_of, sql_rows
 
 
 def json_lines(folder):
@@ -70,16 +72,52 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert output.read().count() == 3
 
 
-def test_a_keyed_table_folds_its_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PARTS", 2)
-    for turn in range(4):
-        store = keyed.KeyedTable(
-            spark, str(tmp_path), {"id": "bigint", "turn": "int"}, ["id"], shard_digits=turn
-        )
-        store.put(spark.range(turn, 5).withColumn("turn", F.lit(turn)))
-    assert len(store.versions.current().parts) == 2
-    assert dict(store.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
-    assert [column_of(store.get(key), "turn") for key in (1, 4, 9)] == [[1], [3], []]
+def noisy_rows(spark, first, stop, turn=0):
+    noise = F.sha2(F.col("id").cast("string"), 512)
+    return spark.range(first, stop, numPartitions=1).withColumns({"turn": F.lit(turn), "noise": noise})
+
+
+def noisy_store(spark, path):
+    return keyed.KeyedTable(spark, str(path), {"id": "bigint", "turn": "int", "noise": "string"}, ["id"])
+
+
+def test_small_puts_are_folded_among_themselves_and_leave_the_large_part_alone(spark, tmp_path):
+    store = noisy_store(spark, tmp_path)
+    store.put(noisy_rows(spark, 0, 5_000))
+    for turn in range(1, 41):
+        store.put(noisy_rows(spark, turn, 42, turn))
+    history = store.versions.history()
+    assert {version.parts[0] for version in history} == set(history[0].parts)
+    assert max(len(version.parts) for version in history) <= FOLD_PARTS + 1
+    turns = dict(store.read().select("id", "turn").collect())
+    assert turns == {key: min(key, 40) if key < 42 else 0 for key in range(5_000)}
+    assert [column_of(store.get(key), "turn") for key in (1, 41, 99, -1)] == [[1], [40], [0], []]
+
+
+def test_shards_multiply_with_the_data_and_a_lookup_opens_one(spark, tmp_path):
+    shards = []
+    for size in (100, 20_000):
+        store = noisy_store(spark, tmp_path / str(size))
+        store.put(noisy_rows(spark, 0, size))
+        shards.append(len(store.read().inputFiles()))
+        for key in (0, 57, 99):
+            assert column_of(store.get(key), "id") == [key] and len(store.get(key).inputFiles()) == 1
+    assert shards == [1, 8]
+
+
+def test_a_cleaned_store_reads_the_same_without_the_folders_it_lists(spark, tmp_path):
+    store = noisy_store(spark, tmp_path / "store")
+    for turn in range(3):
+        store.put(noisy_rows(spark, turn, 500, turn))
+    before = rows_of(store.read())
+    assert clean_store(store, list_only=True).removable == [] and store.versions.current().number == 3
+    cleanup = clean_store(store)
+    assert len(cleanup.removable) == 3 and cleanup.bytes_after < cleanup.bytes_before / 2
+
+    unused = shutil.ignore_patterns(*(Path(folder).name for folder in cleanup.removable))
+    lean = noisy_store(spark, shutil.copytree(tmp_path / "store", tmp_path / "lean", ignore=unused))
+    assert_same_rows(lean.read(), before)
+    assert clean_store(lean) == Cleanup(cleanup.bytes_after, cleanup.bytes_after, [])
 
 
 def test_the_archive_is_the_same_in_any_portions(spark, odd_dir, tmp_path):
@@ -105,7 +143,7 @@ def test_the_record_store_takes_newer_records_in_a_second_run(spark, odd_dir, tm
     assert stored == {key: originals[record_id] for key, record_id in expected.items()}
     lookup = store.get(min(expected))
     assert column_of(lookup, "record_id") == [expected[min(expected)]]
-    assert "PartitionFilters: [isnotnull(shard" in plan_of(lookup)
+    assert len(lookup.inputFiles()) <= len(store.versions.current().parts)
 
 
 def test_exporting_a_run_again_replaces_only_that_run(spark, table, tmp_path):
