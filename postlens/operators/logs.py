@@ -65,9 +65,10 @@ class Log:
 
     def likely_latest(self, requests: DataFrame) -> DataFrame:
         """The last entry of each key in ``requests``, among its copies and a few entries not asked for."""
-        last = self.entries.groupBy(self.key).agg(F.max(F.struct(*self.order)).alias("last"))
-        wanted = last.join(requests.select(self.key).distinct(), self.key, "left_semi")
-        return prefilter(self.entries, wanted.select("last.*"), self.order[1])
+        logged = self.entries.select(self.key, F.struct(*self.order).alias("turn"))
+        by_key = logged.unionByName(requests.select(self.key), allowMissingColumns=True).groupBy(self.key)
+        last = by_key.agg(F.max("turn").alias("turn"), F.bool_or(F.isnull("turn")).alias("is_requested"))
+        return prefilter(self.entries, last.where("is_requested").select("turn.*"), self.order[1])
 
     def look_up(
         self, requests: DataFrame, read: Callable[[DataFrame], DataFrame], as_of: str | None = None
