@@ -163,7 +163,7 @@ def test_a_backlog_survives_a_stop_and_a_repeated_month(spark, odd_dir, place):
 
 def test_late_records_of_a_finished_month_are_merged_under_the_newer_ones(spark, odd_dir, place):
     records, master = read_table(spark, odd_dir, "post_records"), MasterStore(*place)
-    is_late = (F.month("parsed_at") <= 2) & (F.col("record_id") % 2 == 0)
+    is_late = (F.month("parsed_at") <= 3) & (F.col("record_id") % 2 == 0)
     merge_by_month(records.where(~is_late), master)
     published = master.versions.current().number
     for _ in range(2):
