@@ -22,11 +22,8 @@ def whole_text() -> Column:
 
 def document_key(*also: str) -> Column:
     """The id with a hash of the text and of the columns ``also``. Keys sort by id, null ids last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(whole_text(), *also).alias("digest"),
-    ).alias("key")
+    # The cast gives the key the very type it has once stored. Joining the two would otherwise cost a shuffle.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text(), *also)).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
