@@ -1,7 +1,7 @@
 """The formats of personal values: how each is found, validated and permuted within itself.
 
-Each ``_moved_…`` function returns a valid value of the same length and layout, or None if its
-argument is not valid.
+Each ``_moved_…`` function returns a valid value of the same layout, or None if its argument is not
+valid. The length stays too, except in dates that name their month or leave out leading zeros.
 """
 
 import math
@@ -16,6 +16,19 @@ _FIRST_DAY = date(1900, 1, 1).toordinal()
 _DAYS = date(2100, 1, 1).toordinal() - _FIRST_DAY
 # The values that a part of an IPv4 address can have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# English month names. Their first three letters are the short forms.
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+# The days of a month whose ordinal does not end in "th".
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# The countries whose IBAN fills its last group of four, by its length. Only the length tells where it ends.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def _moved_symbols(
@@ -114,36 +127,67 @@ def _moved_email(value: str, permutation: Permutation) -> str:
     return f"{_laid_out(_moved_text(_bare(name), 'email', permutation), name)}.{top_level}"
 
 
-def _moved_date(value: str, permutation: Permutation) -> str | None:
-    """With slashes the month comes first, unless that number is over 12; then it stays over 12."""
-    earliest_day = 1
-    if value[:4].isdigit():
-        layout = f"%Y{value[4]}%m{value[4]}%d"
-    elif value[2] != "/":
-        layout = f"%d{value[2]}%m{value[2]}%Y"
-    elif int(value[:2]) <= 12:
-        layout = "%m/%d/%Y"
-    else:
-        layout, earliest_day = "%d/%m/%Y", 13
-    fields = dict(zip(re.findall("[Ymd]", layout), map(int, re.findall(r"\d+", value))))
+def _moved_day(year: int, month: int, day: int, permutation: Permutation, earliest_day: int = 1) -> date | None:
+    """Every way of writing a date goes through this one permutation of the calendar."""
     try:
-        number = date(fields["Y"], fields["m"], fields["d"]).toordinal() - _FIRST_DAY
+        number = date(year, month, day).toordinal() - _FIRST_DAY
     except ValueError:
         return None
 
-    def day(number: int) -> date:
+    def dated(number: int) -> date:
         return date.fromordinal(_FIRST_DAY + number)
 
-    moved = permutation.move(number, _DAYS, "date", lambda other: day(other).day >= earliest_day)
-    return day(moved).strftime(layout)
+    return dated(permutation.move(number, _DAYS, "date", lambda other: dated(other).day >= earliest_day))
+
+
+def _moved_date(value: str, permutation: Permutation) -> str | None:
+    """With slashes the month comes first, unless that number is over 12; then it stays over 12."""
+    separator, earliest_day = value.lstrip(string.digits)[0], 1
+    numbers = value.split(separator)
+    if len(numbers[0]) == 4:
+        order = "year", "month", "day"
+    elif separator != "/":
+        order = "day", "month", "year"
+    elif int(numbers[0]) <= 12:
+        order = "month", "day", "year"
+    else:
+        order, earliest_day = ("day", "month", "year"), 13
+    fields = dict(zip(order, map(int, numbers)))
+    moved = _moved_day(**fields, permutation=permutation, earliest_day=earliest_day)
+    width = min(map(len, numbers))
+    return moved and separator.join(str(getattr(moved, field)).zfill(width) for field in order)
+
+
+def _moved_written_date(value: str, permutation: Permutation) -> str | None:
+    """A short month name stays short, and an ordinal day stays an ordinal."""
+    name = re.search(r"[A-Z][a-z]+\.?", value)[0]
+    (day, ending), (year, _) = re.findall(r"(\d+)([a-z]*)", value)
+    moved = _moved_day(int(year), _SHORT_MONTHS.index(name[:3]) + 1, int(day), permutation)
+    if moved is None:
+        return None
+    new_name = _MONTHS[moved.month - 1]
+    if name not in _MONTHS and len(new_name) > 3:
+        new_name = new_name[:3] + name.lstrip(string.ascii_letters)
+    new_day = f"{moved.day:02d}" if day.startswith("0") else str(moved.day)
+    new_ending = ending and _ORDINAL_ENDINGS.get(moved.day, "th")
+    new_words = {name: new_name, day + ending: new_day + new_ending, year: str(moved.year)}
+    return re.sub(r"[\w.]+", lambda word: new_words[word[0]], value)
 
 
 _YEAR = r"(?:19|20)\d\d"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)}|Sept)\.?)"
 _NUMBER_ENDS = r"(?!\w|\.\d)"
+_FULL_GROUPS = "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
 # Each kind with its pattern and its permutation. Where two match at one place, the earlier one counts.
 FORMATS = {
     "email": (r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _moved_email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)", _moved_iban),
+    "iban": (
+        rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{_FULL_GROUPS}|(?: [A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)(?!\w)",
+        _moved_iban,
+    ),
     "card": (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _NUMBER_ENDS, _moved_card),
     "ssn": (r"\d{3}-\d\d-\d{4}" + _NUMBER_ENDS, _moved_ssn),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}" + _NUMBER_ENDS, _moved_address),
@@ -153,7 +197,8 @@ FORMATS = {
         _moved_phone,
     ),
     "date": (
-        rf"(?:{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/|-\d\d-){_YEAR})(?:(?=T\d)|{_NUMBER_ENDS})",
+        rf"(?:{_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-){_YEAR})(?:(?=T\d)|{_NUMBER_ENDS})",
         _moved_date,
     ),
+    "written_date": (rf"(?:{_DAY}[ -]{_MONTH}|{_MONTH} {_DAY}),?[ -]{_YEAR}{_NUMBER_ENDS}", _moved_written_date),
 }

@@ -17,17 +17,18 @@ _OUTCOME = pa.struct({"text": pa.string(), "spans": _SPANS})
 
 
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMATS)) -> DataFrame:
-    """Replace each valid personal value in ``text`` by another valid one of the same length and layout.
+    """Replace each valid personal value in ``text`` by another valid one of the same layout.
 
     Card numbers must pass Luhn's test, IBANs their checksum, social security numbers the issuing rules,
-    IPv4 addresses their ranges, and numeric dates the calendar of 1900 to 2099. Phone numbers and e-mail
-    addresses must be well formed. Whatever fails its test is left alone.
+    IPv4 addresses their ranges, and dates the calendar of 1900 to 2099. Phone numbers and e-mail
+    addresses must be well formed. Whatever fails its test is left alone. Only dates with an English
+    month name or without leading zeros can change in length.
 
     The replacement is a permutation under the secret ``key``. Equal values get equal pseudonyms in all
     documents and runs, whatever their separators; different values never share one; and no value is
     its own. No table of values exists and nothing is shuffled.
 
-    Returns every row with all its columns, the new ``text``, ``spans`` (kind, start and exclusive end,
+    Returns every row with all its columns, the new ``text``, its ``spans`` (kind, start and exclusive end,
     in code points) and ``n_replaced``. Input columns of those two names are replaced. A null text stays
     null and has no spans. Rows are independent, so null ids, repeated rows and empty tables pass through.
     """
@@ -35,7 +36,11 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMA
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo ``pseudonymise``, given the same key and kinds."""
+    """Undo ``pseudonymise``, given the same key and kinds.
+
+    A date comes back in the style that its pseudonym shows. "May" does not show whether month names
+    were short, nor does a number from 10 on whether there were leading zeros.
+    """
     return _permuted(docs, Permutation(key, step=-1), kinds)
 
 
@@ -55,12 +60,15 @@ def _rewritten(text: Column, permutation: Permutation, kinds: Iterable[str]) ->
     finder = re.compile(rf"(?<!\w)(?<!\d\.)(?:{any_format})", re.ASCII)
 
     def rewrite(text: str) -> dict:
-        spans = []
+        spans, growth = [], 0
 
         def replacement(found: re.Match) -> str:
+            nonlocal growth
             moved = found.lastgroup in movers and movers[found.lastgroup](found[0], permutation)
             if moved:
-                spans.append((found.lastgroup, *found.span()))
+                start = found.start() + growth
+                spans.append((found.lastgroup, start, start + len(moved)))
+                growth += len(moved) - len(found[0])
             return moved or found[0]
 
         rewritten = finder.sub(replacement, text)

@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -65,6 +65,44 @@ def test_valid_values_change_within_their_format_and_stay_linked(spark):
     assert all(text != new[value] for value, (text, _) in rewritten(spark, VALID, b"another key").items())
 
 
+def in_every_style(day):
+    ending = "th" if 11 <= day.day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
+    styles = [f"{day:%Y-%m-%d}", f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}{ending}, {day.year}"]
+    return " or ".join(styles)
+
+
+def test_a_date_stays_linked_and_is_restored_whether_its_month_is_a_name_or_a_number(spark):
+    rows = [(n, in_every_style(date(1999, 12, 1) + timedelta(n))) for n in range(400)]
+    hidden = pseudonymise(documents(spark, rows), KEY)
+    for doc_id, text, spans in tuples(hidden, "doc_id", "text", "spans"):
+        assert rows[doc_id][1] != text == in_every_style(date.fromisoformat(text[:10]))
+        assert [text[start:end] for _, start, end in spans] == text.split(" or ")
+    assert tuples(restore(hidden, KEY), "doc_id", "text") == in_any_order(rows)
+
+
+def test_short_months_and_missing_zeros_keep_their_style(spark):
+    valid = ["1985-03-07", "07-Mar-1985", "Mar. 7, 1985", "3/7/1985", "7.3.1985"]
+    invalid = ["30 February 1985", "March 1985", "7 Marching 1985", "May 7, 19850"]
+    found = rewritten(spark, valid + invalid)
+    day = date.fromisoformat(found[valid[0]][0])
+    dot = "" if day.month == 5 else "."
+    assert [found[value][0] for value in valid[1:]] == [
+        f"{day:%d-%b-%Y}",
+        f"{day:%b}{dot} {day.day}, {day.year}",
+        f"{day.month}/{day.day}/{day.year}",
+        f"{day.day}.{day.month}.{day.year}",
+    ]
+    assert all(found[value] == (value, []) for value in invalid)
+
+
+def test_a_word_in_capitals_does_not_hide_the_iban_before_it(spark):
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"]
+    found = rewritten(spark, [f"{iban}{tail}" for iban in ibans for tail in ("", " BIC", " 2500 EUR")])
+    for iban in ibans:
+        new, spans = found[iban]
+        assert new != iban and all(found[iban + tail] == (new + tail, spans) for tail in (" BIC", " 2500 EUR"))
+
+
 def test_the_key_restores_odd_rows(spark):
     everything = " and ".join([*VALID, *INVALID])
     rows = [(1, None), (2, ""), (None, everything), (3, everything), (3, everything), (4, "1" * 300_000)]
