@@ -19,7 +19,7 @@ from postlens.functions.binding import with_computed
 from postlens.llm.documents import KEY_TYPE, document_key, repeat_rows, whole_text
 from postlens.llm.logistic import Logistic, chance
 from postlens.llm.quality_views import content_view, metadata_view
-from postlens.llm.steps import stored
+from postlens.llm.steps import foremost, stored
 from postlens.operators.joins import lookup_join
 
 VIEWS = ("content", "metadata")
@@ -99,7 +99,7 @@ def co_train(views: DataFrame, labels: DataFrame, training: Training = Training(
     )
     lot = F.xxhash64(F.lit(training.seed), "key").alias("lot")
     rows = stored(lookup_join(views.where("has_words").select("key.doc_id", lot, *VIEWS), agreed, ["doc_id"]))
-    labelled = rows.where(F.isnotnull("label")).orderBy("lot").limit(training.max_labelled).toArrow()
+    labelled = foremost(rows.where(F.isnotnull("label")), training.max_labelled, "lot").toArrow()
     targets = labelled["label"].to_numpy()
     if len(np.unique(targets)) < 2:
         return None
@@ -183,7 +183,7 @@ def _surest(unlabelled: DataFrame, models: dict[str, Logistic], quotas: list[int
         judged = with_computed(unlabelled, "odds", model.column(F.col(view)))
         for label, quota in enumerate(quotas):
             sureness = F.col("odds") * (2 * label - 1)
-            surest = judged.where(chance(sureness) >= confidence).orderBy(F.desc(sureness), "lot").limit(quota)
+            surest = foremost(judged.where(chance(sureness) >= confidence), quota, F.desc(sureness), "lot")
             picks.append(surest.select("lot", *VIEWS, F.lit(view).alias("teacher"), F.lit(label).alias("label")))
     return reduce(DataFrame.union, picks).toArrow()
 

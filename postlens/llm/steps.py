@@ -1,14 +1,16 @@
 """How the operators hand work to Spark: stored steps and evenly dealt groups."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from postlens.scratch import materialize
+from postlens.scratch import materialize, scratch_scope
 from postlens.session import SPLIT_HOT_KEYS, preferring
 
 _STEP_SETTINGS = {**SPLIT_HOT_KEYS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MOST_SHORTLISTS = 2048
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -20,6 +22,22 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the steps that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stored, compute())
+
+
+def foremost(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` of all rows in ``order``.
+
+    Every task keeps a shortlist and one task merges them. The number of shortlists is bounded, or
+    that task's input would grow with the table.
+    """
+    return rows.coalesce(_MOST_SHORTLISTS).orderBy(*order).limit(count)
+
+
 def parts_for(amount: int | None, per_part: int) -> int:
     """How many parts hold ``amount`` at ``per_part`` each; at least one."""
     return max(1, -(-(amount or 0) // per_part))
