@@ -1,11 +1,11 @@
 """Approximate nearest neighbours: one small-world graph per shard, and the shards' answers merged.
 
-Both functions take tables of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or
+The functions take tables of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or
 if its vector is null, empty, zero or holds a null or non-finite component. Repeated rows count once.
 Vectors are compared only with those of their own length. Other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,9 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlens.llm.buffers import bounds_of, runs
 from postlens.llm.small_world import SmallWorld
-from postlens.llm.steps import map_parts, parts_for, stored
+from postlens.llm.steps import foremost, map_parts, parts_for, stored
 
 _QUERIES_PER_BLOCK = 256
+# 64 MB of doubles.
+_COMPONENTS_PER_SHARD = 1 << 23
 _INDEX = pa.schema(
     {
         "shard": pa.int32(),
@@ -41,10 +43,12 @@ def build_index(
 
     It has one row per shard and vector length, with the flat arrays of a ``SmallWorld``. Equal vectors
     share a node, whose ids are ``ids[id_bounds[node]:id_bounds[node + 1]]``, so that a much-copied
-    vector neither fills a shard nor crowds a neighbour list. An empty table gives an empty index.
+    vector neither fills a shard nor crowds a neighbour list. Long vectors get smaller shards, of about
+    64 MB at most. An empty table gives an empty index.
     """
     rows = _usable(embeddings)
-    shards = parts_for(rows.count(), shard_size)
+    count, components = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    shards = max(parts_for(count, shard_size), parts_for(components, _COMPONENTS_PER_SHARD))
     shard = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(shards)).cast("int")
     build = partial(_build_shard, degree=degree, beam=beam, seed=seed)
     sharded = rows.distinct().withColumn("shard", shard)
@@ -60,7 +64,25 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int =
 
     The queries stream past each shard in blocks, so a task holds one graph at a time.
     """
-    asked = stored(_usable(queries).distinct())
+    return _answer(index, stored(_usable(queries).distinct()), k, partial(SmallWorld.search, beam=max(beam, k + 1)))
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160, sample_size: int = 256
+) -> float | None:
+    """The share of the true ``k`` nearest rows that ``search_index`` finds with this ``beam``.
+
+    At most ``sample_size`` queries, chosen by a hash, are compared by brute force with every indexed
+    row. The result is None if none of them has a candidate.
+    """
+    sample = stored(foremost(_usable(queries).distinct(), sample_size, F.xxhash64("vec_id", "embedding")))
+    found = search_index(index, sample, k, beam).select("query_id", "vec_id", F.lit(1).alias("found"))
+    compared = _answer(index, sample, k, SmallWorld.scan).join(found, ["query_id", "vec_id"], "left")
+    return compared.agg(F.avg(F.zeroifnull("found"))).first()[0]
+
+
+def _answer(index: DataFrame, asked: DataFrame, k: int, find: Callable) -> DataFrame:
+    """Put the queries to every shard, where ``find`` picks their nodes, and merge the shards' lists."""
     block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts_for(asked.count(), _QUERIES_PER_BLOCK)))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = (
@@ -73,7 +95,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int =
         index.unionByName(blocks, allowMissingColumns=True)
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "dimension", F.isnull("degree"))
-        .mapInArrow(partial(_search_shard, k=k, beam=beam), "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(partial(_search_shard, k=k, find=find), "query_id bigint, vec_id bigint, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -111,7 +133,7 @@ def _build_shard(rows: pa.Table, degree: int, beam: int, seed: int) -> pa.Table:
     return pa.Table.from_pylist(graphs, _INDEX)
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], k: int, beam: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(batches: Iterator[pa.RecordBatch], k: int, find: Callable) -> Iterator[pa.RecordBatch]:
     """Each graph comes ahead of the blocks of queries that it has to answer."""
     graph = ids = id_bounds = None
     for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -122,7 +144,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], k: int, beam: int) -> Itera
             graph = SmallWorld(points, row["layer_sizes"].as_py(), row["degree"].as_py(), links)
             ids, id_bounds = row["ids"].values.to_numpy(), row["id_bounds"].values.to_numpy()
         elif graph is not None and graph.vectors.shape[1] == dimension:
-            nodes, gaps = graph.search(points, max(beam, k + 1))
+            nodes, gaps = find(graph, points)
             yield _nearest_rows(row["ids"].values.to_numpy(), nodes, gaps, ids, id_bounds, k)
 
 

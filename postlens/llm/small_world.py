@@ -51,6 +51,12 @@ class SmallWorld:
             entries = self._explore(queries, entries, level, 1)[0][:, 0]
         return self._explore(queries, entries, 0, beam)
 
+    def scan(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``search``, but by brute force: every node, in no order."""
+        nodes = np.arange(len(self.vectors))[None]
+        gaps = np.vstack([self._gaps(query[None], nodes) for query in queries])
+        return np.broadcast_to(nodes, gaps.shape), gaps
+
     def _explore(
         self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:

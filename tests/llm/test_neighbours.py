@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.neighbours import build_index, search_index
+from postlens.llm.neighbours import build_index, measure_recall, search_index
 from postlens.llm.small_world import SmallWorld
 from tests.llm.tables import frame, tuples
 
@@ -68,3 +68,15 @@ def test_no_candidates_give_no_rows(spark, rows):
 def test_the_query_reaches_the_recall(spark, sample_dir, sample):
     points = {row["vec_id"]: row["embedding"] for row in sample("embeddings")}
     assert recall(queries.nearest_vectors(spark, sample_dir), points) > 0.97
+
+
+def test_measured_recall_is_that_against_all_distances(spark):
+    points = np.random.default_rng(5).normal(size=(1500, 48))
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
+    rows = frame(spark, list(enumerate(points.tolist())), **types)
+    index, asked = build_index(rows, shard_size=800, degree=4), rows.where("vec_id < 30")
+    nearest = np.linalg.norm(points[:30, None] - points, axis=2).argsort(axis=1)[:, 1:11]
+    found = tuples(search_index(index, asked, beam=11), "query_id", "vec_id")
+    expected = sum(vec_id in nearest[query_id] for query_id, vec_id in found) / nearest.size
+    assert 0 < expected < 0.9 and measure_recall(index, asked, beam=11) == pytest.approx(expected)
+    assert measure_recall(index, asked.limit(0)) is None
