@@ -5,6 +5,8 @@ the last return the rows of documents with every column they came with, whatever
 texts, repeated rows and empty tables are handled as the docstring of the stage's operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm.exact_dedup import drop_copies
@@ -12,7 +14,7 @@ from postlens.llm.mixing import apply_mix
 from postlens.llm.quality import drop_low_quality
 from postlens.llm.queries import place_documents, plan_source_mix, read_input
 from postlens.llm.simhash import drop_near_copies
-from postlens.llm.steps import stored
+from postlens.llm.steps import stored_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again.
+
+    What a stage stored on the way to its result is freed before the next one starts.
+    """
     docs = read_input(spark, sf_dir, "documents", spread=True)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
