@@ -35,10 +35,25 @@ def prefilter(table: DataFrame, requests: DataFrame, key: str, words: int = FILT
     The requested keys are folded into a Bloom filter of at most ``words`` rows, which is broadcast.
     No requested row is lost. The share of others that pass grows gradually with the number of keys.
     """
+    return table.join(*_bloom_filter(requests, key, words), "left_semi")
+
+
+def split_by_requests(
+    table: DataFrame, requests: DataFrame, key: str, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``prefilter`` passes, and all others, which are certainly not requested.
+
+    Neither part is shuffled. Each reads ``table`` and ``requests``, so both must give the same rows every time.
+    """
+    bloom, is_set = _bloom_filter(requests, key, words)
+    return table.join(bloom, is_set, "left_semi"), table.join(bloom, is_set, "left_anti")
+
+
+def _bloom_filter(requests: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """The filter as a table to broadcast, and the join condition that a key's bits are set in it."""
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
     places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
     bloom = requests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bloom), is_set, "left_semi")
+    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlens import configure
 from postlens.analytics.tracking import MENTION_COLUMNS, match_keywords
 from postlens.operators.companies import EVIDENCE_COLUMNS, match_companies
-from postlens.operators.joins import prefilter, with_group_totals
+from postlens.operators.joins import prefilter, split_by_requests, with_group_totals
 from postlens.operators.latest import current_posts
 from postlens.operators.ordering import OrderedGroups, as_of_join, number_rows
 from postlens.queries.analysis import top_posts_per_company
@@ -84,6 +84,15 @@ def test_a_crowded_prefilter_passes_more_rows_but_loses_none(cluster_like):
     assert len(passed[0]) <= 205 < len(passed[1]) < 2_000 < len(passed[2])
 
 
+@pytest.mark.parametrize("words", [4096, 4])
+def test_a_split_puts_every_row_in_one_part_and_the_requested_in_the_first(cluster_like, words):
+    rows = cluster_like.range(2_000).select("id", F.nullif("id", F.lit(100)).alias("key"))
+    parts = split_by_requests(rows, rows.where("id % 100 = 0"), "key", words)
+    likely, others = (column_of(part, "id") for part in parts)
+    assert sorted(likely + others) == list(range(2_000))
+    assert set(likely) >= set(range(0, 2_000, 100)) and len(others) > 1_500
+
+
 def test_a_long_list_of_companies_matches_like_a_short_one(cluster_like, odd_dir):
     posts = current_posts(read_table(cluster_like, odd_dir, "post_records"), *EVIDENCE_COLUMNS)
     pairs = match_companies(posts, read_table(cluster_like, odd_dir, "tracked_companies"), short_list=2)
