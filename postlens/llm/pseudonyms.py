@@ -14,6 +14,8 @@ from postlens.llm.personal_formats import FORMATS
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"text": pa.string(), "spans": _SPANS})
+_ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
+_FINDER = re.compile(rf"(?<!\w)(?<!\d\.)(?:{_ANY_FORMAT})", re.ASCII)
 
 
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMATS)) -> DataFrame:
@@ -39,7 +41,8 @@ def restore(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMATS))
     """Undo ``pseudonymise``, given the same key and kinds.
 
     A date comes back in the style that its pseudonym shows. "May" does not show whether month names
-    were short, nor does a number from 10 on whether there were leading zeros.
+    were short, nor does a number from 10 on whether there were leading zeros. A card in groups of four
+    that directly follows another such group is misread one time in ten, when those digits pass too.
     """
     return _permuted(docs, Permutation(key, step=-1), kinds)
 
@@ -55,24 +58,19 @@ def _permuted(docs: DataFrame, permutation: Permutation, kinds: Iterable[str]) -
 
 def _rewritten(text: Column, permutation: Permutation, kinds: Iterable[str]) -> Column:
     """The spans replaced and the new text. That is null if nothing changed, to save sending it back."""
-    movers = {kind: FORMATS[kind][1] for kind in kinds}
-    any_format = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-    finder = re.compile(rf"(?<!\w)(?<!\d\.)(?:{any_format})", re.ASCII)
+    wanted = set(kinds)
+    if unknown := wanted - FORMATS.keys():
+        raise ValueError(f"Unknown kinds of personal values: {sorted(unknown)}")
 
     def rewrite(text: str) -> dict:
-        spans, growth = [], 0
-
-        def replacement(found: re.Match) -> str:
-            nonlocal growth
-            moved = found.lastgroup in movers and movers[found.lastgroup](found[0], permutation)
-            if moved:
+        pieces, spans, copied, growth = [], [], 0, 0
+        for found, moved in _valid_values(text, permutation):
+            if found.lastgroup in wanted:
                 start = found.start() + growth
                 spans.append((found.lastgroup, start, start + len(moved)))
-                growth += len(moved) - len(found[0])
-            return moved or found[0]
-
-        rewritten = finder.sub(replacement, text)
-        return {"text": rewritten if spans else None, "spans": spans}
+                pieces += text[copied : found.start()], moved
+                copied, growth = found.end(), growth + len(moved) - len(found[0])
+        return {"text": "".join([*pieces, text[copied:]]) if spans else None, "spans": spans}
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def rewrite_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,3 +80,13 @@ def _rewritten(text: Column, permutation: Permutation, kinds: Iterable[str]) ->
             yield pa.array(outcomes, _OUTCOME)
 
     return rewrite_all(text)
+
+
+def _valid_values(text: str, permutation: Permutation) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym. A match that fails its test may overlap one that passes."""
+    place = 0
+    while found := _FINDER.search(text, place):
+        moved = FORMATS[found.lastgroup][1](found[0], permutation)
+        place = found.end() if moved else found.start() + 1
+        if moved:
+            yield found, moved

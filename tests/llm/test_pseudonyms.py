@@ -103,6 +103,14 @@ def test_a_word_in_capitals_does_not_hide_the_iban_before_it(spark):
         assert new != iban and all(found[iban + tail] == (new + tail, spans) for tail in (" BIC", " 2500 EUR"))
 
 
+def test_a_match_that_fails_its_test_does_not_hide_the_value_it_overlaps(spark):
+    card = "4111 1111 1111 1111"
+    leads = {"2024 ": card, "AB12 ": card, "2020-13-": "12/25/1990"}
+    found = rewritten(spark, [*leads.values(), *(lead + value for lead, value in leads.items())])
+    for lead, value in leads.items():
+        assert lead + value != found[lead + value][0] == lead + found[value][0]
+
+
 def test_the_key_restores_odd_rows(spark):
     everything = " and ".join([*VALID, *INVALID])
     rows = [(1, None), (2, ""), (None, everything), (3, everything), (3, everything), (4, "1" * 300_000)]
@@ -118,6 +126,8 @@ def test_the_key_restores_odd_rows(spark):
 def test_only_the_chosen_kinds_change(spark):
     [(text,)] = tuples(pseudonymise(documents(spark, [(1, "2020-02-29 192.0.2.17")]), KEY, ["ipv4"]), "text")
     assert text.startswith("2020-02-29 ") and "192.0.2.17" not in text
+    with pytest.raises(ValueError, match="ipv5"):
+        pseudonymise(documents(spark, []), KEY, ["ipv5"])
 
 
 def test_an_empty_table_gives_no_rows(spark):
