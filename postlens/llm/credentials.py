@@ -33,6 +33,9 @@ _VALUE = "([A-Za-z0-9+/_.=-]+)"
 _BASE64 = "[A-Za-z0-9+/]"
 _SCHEME = r"(?:https?|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|ldaps?|s3|s?ftp|smtp|ssh)://"
 _PORT = r"(?::\d{1,5})?"
+_URL_USER = r"[\w.%+-]"
+_URL_PASSWORD = r"""[^\s/@"<>{}]{1,256}"""
+_URL_LOGIN = f"{_URL_USER}{{0,256}}(?::{_URL_PASSWORD})?@"
 
 DETECTORS = (
     Detector("assign", SECRET, f"(?i)(?:password|passwd|secret|token|api_?key){_IS_SET_TO}{_VALUE}", 6),
@@ -59,7 +62,7 @@ DETECTORS = (
         shortest=2,
         weak=True,
     ),
-    Detector("url", ENDPOINT, rf"({_SCHEME}(?:[^\s/@]{{1,256}}@)?[\w.-]*\w{_PORT})", weak=True),
+    Detector("url", ENDPOINT, rf"({_SCHEME}(?!{_URL_LOGIN})[\w.-]*\w{_PORT})", weak=True),
     Detector("ip", ENDPOINT, rf"(?<![\w./@])(\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w){_PORT})", weak=True),
     Detector(
         "host",
@@ -67,6 +70,10 @@ DETECTORS = (
         rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}([a-z][\w-]*\.[\w.-]*\w{_PORT})",
         weak=True,
     ),
+    # The three parts of a connection string, scheme://user:password@host.
+    Detector("account", IDENTIFIER, f"://({_URL_USER}{{1,256}})(?=(?::{_URL_PASSWORD})?@)", weak=True),
+    Detector("passcode", SECRET, f"://{_URL_USER}{{0,256}}:({_URL_PASSWORD})(?=@)", shortest=3, weak=True),
+    Detector("host", ENDPOINT, rf"://{_URL_LOGIN}([\w.-]*\w{_PORT})", weak=True),
 )
 
 # A scope ends at a blank line, a rule of dashes or a section heading in brackets.
@@ -152,8 +159,8 @@ def _parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 def _link(parts: DataFrame, reach: int) -> DataFrame:
     """The parts to report, with their ``partners``.
 
-    The interval join is an equi-join on cells of the text that are ``reach`` wide. Parts of one kind do
-    not overlap, so a cell holds a bounded number of them however long the text is.
+    The interval join is an equi-join on cells of the text that are ``reach`` wide. Parts of one detector
+    do not overlap, so a cell holds a bounded number of them however long the text is.
     """
     start, end, near = F.col("start"), F.col("end"), F.col("near")
 

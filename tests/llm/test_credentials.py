@@ -31,6 +31,15 @@ LINKS = {
     ],
     "user=ann at https://example.org or 192.0.2.1": [],
     "pin: 1234": [],
+    "postgres://ann:made!up@db.example.org:5432/shop": [
+        ("account", "ann"),
+        ("passcode", "made!up"),
+        ("host", "db.example.org:5432"),
+    ],
+    "redis://:madeup@cache": [("passcode", "madeup"), ("host", "cache")],
+    "ssh://ann@192.0.2.1 pwd=abc": [("account", "ann"), ("host", "192.0.2.1"), ("passcode", "abc")],
+    "mysql://ann:<yours>@db or mysql://ann:${YOURS}@db": [],
+    "https://example.org:8080/@ann": [],
     f"😀 https://api.example.org/v1 token={OPAQUE}": [("url", "https://api.example.org"), ("assign", OPAQUE)],
     f"token = '{HEX}'": [("assign", HEX), ("hex", HEX)],
 }
