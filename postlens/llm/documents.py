@@ -3,12 +3,16 @@
 A table of documents has an integer ``doc_id`` and a ``text``. Ids may be null or repeated, so the
 operators decide on narrow rows that carry a ``key``, and the functions here bring those decisions
 back to the documents. Other columns never meet an operator's own, whatever their names.
+
+Most documents of a corpus survive a filter. They are passed on where they are scanned, and only those
+that a Bloom filter of the dropped keys picks out go through an exact join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join, with_group_totals
+from postlens.llm.steps import stored
+from postlens.operators.joins import lookup_join, split_by_requests, with_group_totals
 from postlens.operators.latest import latest
 
 BLANKS = r"\x20\x09-\x0D"
@@ -47,16 +51,30 @@ def elect(members: DataFrame) -> DataFrame:
     return counted.withColumns(outcome).drop("first", "group", "row")
 
 
-def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key``. Rows that share it are told apart by their other columns."""
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
-    unique = latest(rows.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), ["key"], ["rest"])
-    return unique.join(keys.select("key"), "key", "left_semi").select("row.*")
+def keep_elected(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``kept``. Rows that share it are told apart by other columns."""
+    contested = decisions.where(F.col("group_size") > 1).groupBy("key")
+    verdicts = contested.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    losses = stored(verdicts.where(~F.col("all_stay")).drop("all_stay"))
+    suspects, untouched = split_by_requests(_keyed_rows(docs), losses, "key")
+    unique = latest(suspects.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), ["key"], ["rest"])
+    spared = unique.join(losses.where(~F.col("one_stays")), "key", "left_anti")
+    return untouched.select("row.*").union(spared.select("row.*"))
+
+
+def drop_rows(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
+    """The rows of ``docs`` whose ``document_key(*also)`` is no ``key`` of ``rejected``."""
+    keys = stored(rejected.select("key").distinct())
+    suspects, untouched = split_by_requests(_keyed_rows(docs, *also), keys, "key")
+    return untouched.select("row.*").union(suspects.join(keys, "key", "left_anti").select("row.*"))
 
 
 def repeat_rows(docs: DataFrame, decisions: DataFrame, *also: str) -> DataFrame:
     """Each row of ``docs`` as many times as ``copies`` says for its ``document_key(*also)``."""
-    rows = docs.select(document_key(*also), F.struct("*").alias("row"))
     wanted = decisions.where(F.col("copies") > 0).select("key", "copies").distinct()
-    joined = lookup_join(rows, wanted, ["key"], "inner")
+    joined = lookup_join(_keyed_rows(docs, *also), wanted, ["key"], "inner")
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
+    return docs.select(document_key(*also), F.struct("*").alias("row"))

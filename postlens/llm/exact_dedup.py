@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
-from postlens.llm.documents import BLANKS, elect, keep_once, keyed_texts, row_tag
+from postlens.llm.documents import BLANKS, elect, keep_elected, keyed_texts, row_tag
 from postlens.llm.steps import stored
 from postlens.operators.joins import lookup_join, prefilter, with_group_totals
 
@@ -62,7 +62,7 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_once(docs, find_copies(docs).where("kept"))
+    return keep_elected(docs, find_copies(docs))
 
 
 def _repeated_hashes(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
-from postlens.llm.documents import KEY_TYPE, document_key, repeat_rows, whole_text
+from postlens.llm.documents import KEY_TYPE, document_key, drop_rows, whole_text
 from postlens.llm.logistic import Logistic, chance
 from postlens.llm.quality_views import content_view, metadata_view
 from postlens.llm.steps import foremost, stored
@@ -73,8 +73,7 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns."""
-    decisions = score_quality(docs, labels, threshold).select("key", F.col("keep").cast("int").alias("copies"))
-    return repeat_rows(docs, decisions, *_metadata_columns(docs))
+    return drop_rows(docs, score_quality(docs, labels, threshold).where(~F.col("keep")), *_metadata_columns(docs))
 
 
 def read_views(docs: DataFrame) -> DataFrame:

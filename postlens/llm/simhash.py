@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import label_components
-from postlens.llm.documents import KEY_TYPE, elect, keep_once, keyed_texts, row_tag
+from postlens.llm.documents import KEY_TYPE, elect, keep_elected, keyed_texts, row_tag
 from postlens.llm.steps import stored
 from postlens.operators.joins import lookup_join
 
@@ -60,7 +60,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns."""
-    return keep_once(docs, find_near_copies(docs, shingle_words, max_distance).where("kept"))
+    return keep_elected(docs, find_near_copies(docs, shingle_words, max_distance))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
