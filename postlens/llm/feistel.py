@@ -6,6 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 _ROUNDS = 10
+# A digest has 512 bits. Some are kept in hand, so that its remainder is as good as uniform.
+_BITS_PER_DIGEST = 448
 
 
 @dataclass(frozen=True)
@@ -26,9 +28,11 @@ class Permutation:
         keyed = hashlib.blake2b(f"{context}/{size}/".encode(), key=hashlib.sha256(self.key).digest())
 
         def noise(turn: int, half: int) -> int:
-            digest = keyed.copy()
-            digest.update(f"{turn}/{half}".encode())
-            return int.from_bytes(digest.digest())
+            digest, stream = keyed.copy(), b""
+            for _ in range(0, side.bit_length(), _BITS_PER_DIGEST):
+                digest.update(f"{turn}/{half}".encode())
+                stream += digest.digest()
+            return int.from_bytes(stream)
 
         left, right = divmod(number, side)
         for turn in range(_ROUNDS):

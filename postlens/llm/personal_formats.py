@@ -14,6 +14,7 @@ from postlens.llm.feistel import Permutation
 
 _FIRST_DAY = date(1900, 1, 1).toordinal()
 _DAYS = date(2100, 1, 1).toordinal() - _FIRST_DAY
+_SYMBOLS = frozenset(string.ascii_letters + string.digits)
 # The values that a part of an IPv4 address can have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # English month names. Their first three letters are the short forms.
@@ -59,14 +60,14 @@ def _moved_text(
 
 
 def _bare(value: str) -> str:
-    """The letters and digits in lower case, so that one value written in two ways gets one pseudonym."""
-    return "".join(filter(str.isalnum, value)).lower()
+    """The ASCII letters and digits in lower case, so that one value written in two ways gets one pseudonym."""
+    return "".join(symbol for symbol in value if symbol in _SYMBOLS).lower()
 
 
 def _laid_out(bare: str, like: str) -> str:
-    """Letters and digits with the separators and capitals of another value."""
+    """Letters and digits with the separators, accented letters and capitals of another value."""
     symbols = iter(bare)
-    filled = (next(symbols) if old.isalnum() else old for old in like)
+    filled = (next(symbols) if old in _SYMBOLS else old for old in like)
     return "".join(new.upper() if old.isupper() else new for old, new in zip(like, filled))
 
 
@@ -177,13 +178,18 @@ def _moved_written_date(value: str, permutation: Permutation) -> str | None:
 _YEAR = r"(?:19|20)\d\d"
 _DAY = r"\d\d?(?:st|nd|rd|th)?"
 _MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)}|Sept)\.?)"
+# The Latin letters beyond ASCII.
+_ACCENTED = "À-ÖØ-öø-ɏ"
 _NUMBER_ENDS = r"(?!\w|\.\d)"
 _FULL_GROUPS = "|".join(
     rf"(?<=(?:{countries})\d\d)(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()
 )
 # Each kind with its pattern and its permutation. Where two match at one place, the earlier one counts.
 FORMATS = {
-    "email": (r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _moved_email),
+    "email": (
+        rf"[\w{_ACCENTED}.%+-]{{1,64}}+@(?:[A-Za-z0-9{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}(?!\w)",
+        _moved_email,
+    ),
     "iban": (
         rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{_FULL_GROUPS}|(?: [A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)(?!\w)",
         _moved_iban,

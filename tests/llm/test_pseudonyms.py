@@ -50,6 +50,12 @@ def test_the_permutation_moves_every_number_and_can_be_undone(size):
     assert [Permutation(KEY, -1).move(number, size, "test") for number in moved] == list(range(size))
 
 
+def test_the_leading_digits_of_a_very_long_number_move_too():
+    number, size = int("7" * 700), 10**700
+    moved = Permutation(KEY).move(number, size, "test")
+    assert str(moved).count("7") < 140 and Permutation(KEY, -1).move(moved, size, "test") == number
+
+
 def test_valid_values_change_within_their_format_and_stay_linked(spark):
     found = rewritten(spark, [*VALID, *INVALID])
     new = {value: text for value, (text, _) in found.items()}
@@ -111,6 +117,11 @@ def test_a_match_that_fails_its_test_does_not_hide_the_value_it_overlaps(spark):
         assert lead + value != found[lead + value][0] == lead + found[value][0]
 
 
+def test_an_accented_letter_does_not_cut_an_address_short(spark):
+    for value, (text, spans) in rewritten(spark, ["josé.garcia@example.com", "Émile.Weiß@bücher.example"]).items():
+        assert spans == [("email", 2, 2 + len(value))] and shape(text) == shape(value) and text[:4] != value[:4]
+
+
 def test_the_key_restores_odd_rows(spark):
     everything = " and ".join([*VALID, *INVALID])
     rows = [(1, None), (2, ""), (None, everything), (3, everything), (3, everything), (4, "1" * 300_000)]
