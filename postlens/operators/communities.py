@@ -1,6 +1,8 @@
 """Communities of a weighted graph, by greedy gains in modularity."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.operators.graphs import both_ways, find_roots, relabel
@@ -16,14 +18,19 @@ def find_communities(links: DataFrame) -> DataFrame:
     """
     ties = _summed(both_ways(links))
     total = ties.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    labels = _follow_heaviest_links(ties)
-    last_merge = labels
+    passes = [_follow_heaviest_links(ties).toDF("node", "label")]
     while True:
-        ties = _summed(relabel(ties, last_merge))
-        last_merge = _merge_into_larger(ties, total)
-        if last_merge.where(F.col("node") != F.col("label")).isEmpty():
-            return labels.toDF("node", "label")
-        labels = materialize(labels.toDF("node", "old").join(last_merge.toDF("old", "label"), "old").drop("old"))
+        ties, progress = _summed(relabel(ties, passes[-1])), Observation()
+        has_moved = F.bool_or(F.col("node") != F.col("label")).alias("has_moved")
+        merged = materialize(_merge_into_larger(ties, total).observe(progress, has_moved))
+        if not progress.get["has_moved"]:
+            return reduce(_handed_down, reversed(passes))
+        passes.append(merged)
+
+
+def _handed_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """An earlier pass's nodes with a later one's labels. Going backwards, all nodes are joined just once."""
+    return materialize(earlier.toDF("node", "old").join(later.toDF("old", "label"), "old").drop("old"))
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -75,4 +82,4 @@ def _merge_into_larger(ties: DataFrame, total: int) -> DataFrame:
     centre_stays = F.bool_or(F.col("node") == F.col("label"))
     judged = with_group_totals(wishes, "label", merges=centre_stays & (2 * F.sum("gain") > cost))
     label = F.when(F.col("merges"), F.col("label")).otherwise(F.col("node"))
-    return materialize(judged.select("node", label.alias("label")))
+    return judged.select("node", label.alias("label"))
