@@ -33,6 +33,22 @@ def runs(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def pieces(data: np.ndarray, bounds: np.ndarray, is_inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The maximal runs of marked bytes within each row, in order, and the row that each lies in."""
+    opens = is_inside.copy()
+    opens[1:] &= ~is_inside[:-1]
+    row_starts = bounds[bounds < len(data)]
+    opens[row_starts] = is_inside[row_starts]
+    kept = data[is_inside]
+    rows = np.repeat(np.arange(len(bounds) - 1), marked_per_row(opens, bounds))
+    return packed(kept, np.append(np.flatnonzero(opens[is_inside]), len(kept))), rows
+
+
+def marked_per_row(is_marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many bytes of each row are marked."""
+    return np.diff(np.searchsorted(np.flatnonzero(is_marked), bounds))
+
+
 def portions(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds at most ``most_bytes`` in each, or a single row."""
     for batch in batches:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from postlens.filesystem import Location
 from postlens.functions.binding import with_computed
-from postlens.llm import chat_windows, mixing, neighbours, packing
+from postlens.llm import chat_windows, mixing, neighbours, packing, spelling
 from postlens.llm.credentials import DETECTORS, find_secrets
 from postlens.llm.exact_dedup import find_copies
+from postlens.llm.host_rules import judge_documents
 from postlens.llm.pseudonyms import pseudonymise
 from postlens.llm.quality import score_quality
 from postlens.llm.repeats import remove_repeats
 from postlens.llm.simhash import find_near_copies
+from postlens.llm.whitening import fit_whitening, whiten
 from postlens.sources.tables import literal_path, spread_if_small
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -113,6 +115,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(_documents(spark, data_dir), read_input(spark, data_dir, "labels")).drop("key")
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, the quality rules that it fails, and whether it stays given its source's record."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_documents(_documents(spark, data_dir), host="source").select(
+        "doc_id",
+        *counts,
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+        "host_rate",
+        "host_verdict",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(spelling.words_of(_documents(spark, data_dir)))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's coordinates along the 16 leading components of all distinct vectors."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings)).select("vec_id", "whitened")
+
+
 def plan_source_mix(docs: DataFrame) -> DataFrame:
     """The mix that keeps the number of words, with the sources taking ``SOURCE_WEIGHTS`` in turn."""
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))

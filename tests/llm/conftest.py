@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from postlens.llm.queries import sql_text
+
 
 @pytest.fixture(scope="session")
 def sample(sample_dir):
@@ -11,6 +14,18 @@ def sample(sample_dir):
     return lambda name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
 
 
+@pytest.fixture(scope="session")
+def stated(sample_dir):
+    """Runs the SQL of a given name over the sample documents."""
+
+    def rows(name):
+        with duckdb.connect() as database:
+            database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+            return database.sql(sql_text(name)).to_arrow_table().to_pylist()
+
+    return rows
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])
