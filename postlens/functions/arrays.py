@@ -24,3 +24,17 @@ def last_where(items: Column, test: Callable[[Column], Column]) -> Column:
 def flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
     """The arrays that ``expand`` makes of the items, one after another."""
     return F.flatten(F.transform(items, expand))
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each of the integers, its sum with all before it.
+
+    Appending to an array copies it, so a fold would take quadratic time. Here each pass doubles how far
+    back the sums reach.
+    """
+
+    def widened(sums: Column, turn: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), turn)
+        return F.transform(sums, lambda total, index: total + F.zeroifnull(F.get(sums, index - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, widened)

@@ -6,14 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import let
+from postlens.functions.json_text import may_exceed_parser, within_parser_limits
 from postlens.functions.text import ascii_lower, non_empty, replace_each
 
-# Spark's parser refuses deeper nesting, longer numbers and names, and larger values than these.
-_PARSER_DEPTH_LIMIT = 1000
-_PARSER_DIGIT_LIMIT = 1000
-_PARSER_NAME_LIMIT = 50_000
-_PARSER_BYTE_LIMIT = 16 * 1024 * 1024
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Half an escaped surrogate pair; group 1 holds the escapes that merely resemble one.
 _LONE_SURROGATE = r"(\\\\|\\u(?i:d[89ab])..\\u(?i:d[c-f])..)|\\u(?i:d[89a-f])\p{XDigit}{2}"
 _EMPTY_AS_TEXT = r"\A(?:|0|-?0\.0|false|\[\]|\{\})\z"
@@ -25,60 +20,28 @@ def parse_document(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first item of an array whose second item is the text's own hash: only if the parser finds
     the hash there did the value span the whole text.
+
+    Text that the parser refuses, and that may be too deep or too long for it, is brought
+    ``within_parser_limits`` and parsed again. So one oversized member does not cost the others.
     """
     # Spark stores lone surrogates as "?", and later raises an error if that made two keys equal.
     suspect = text.contains("\\ud") | text.contains("\\uD")
     cleaned = F.when(suspect, F.regexp_replace(text, _LONE_SURROGATE, "$1")).otherwise(text)
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
-
-
-def exceeds_parser(text: Column) -> Column:
-    """Whether ``parse_document`` may refuse the text for its size, valid or not."""
-
-    def deepen(state: Column, bracket: Column) -> Column:
-        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(state[1], depth))
-
-    bare = F.regexp_replace(text, f"{_STRING}?", "")
-    deepest = F.aggregate(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0), F.lit([0, 0]), deepen)[1]
-    names = F.regexp_extract_all(text, F.lit(rf"({_STRING}(?=\s*:))|{_STRING}?"))
-    return (
-        (deepest >= _PARSER_DEPTH_LIMIT)
-        | bare.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{_PARSER_DIGIT_LIMIT + 1}}}")
-        | F.exists(names, lambda name: F.length(name) > _PARSER_NAME_LIMIT)
-        | (F.octet_length(text) > _PARSER_BYTE_LIMIT)
+    sealed = F.coalesce(
+        F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), seal.cast("string"), F.lit("]"))),
+        F.when(may_exceed_parser(text), F.try_parse_json(within_parser_limits(cleaned, seal))),
     )
+    return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
 
 
-def item_texts(array_text: Column) -> Column:
-    """The items of a valid, stripped JSON array, cut from its text so that they stay as they were written."""
-
-    def gather(state: Column, stretch: Column) -> Column:
-        brackets = F.regexp_replace(stretch, rf'{_STRING}|[^"\[\]{{}}]++', "")
-        change = let(brackets, lambda found: 2 * F.length(F.translate(found, "]}", "")) - F.length(found))
-        begun = F.when(state["depth"] == 0, F.array_append(state["starts"], state["seen"] + 1))
-        return F.struct(
-            (state["depth"] + change).alias("depth"),
-            (state["seen"] + 1).alias("seen"),
-            F.coalesce(begun, state["starts"]).alias("starts"),
-        )
-
-    def items(stretches: Column) -> Column:
-        def cut(state: Column) -> Column:
-            def item(start: Column, index: Column) -> Column:
-                stop = F.coalesce(F.get(state["starts"], index + 1), state["seen"] + 1)
-                return F.btrim(F.array_join(F.slice(stretches, start, stop - start), ","), F.lit(" \t\n\r"))
-
-            return F.array_remove(F.transform(state["starts"], item), "")
+def was_oversized(document: Column) -> Column:
+    """Whether a result of ``parse_document`` came from valid JSON beyond the limits of Spark's parser."""
+    return _annex(document).is_object()
 
-        zero = F.lit(0)
-        outset = F.struct(zero.alias("depth"), zero.alias("seen"), F.array().cast("array<int>").alias("starts"))
-        return F.aggregate(stretches, outset, gather, cut)
 
-    inside = F.substr(array_text, F.lit(2), F.length(array_text) - 2)
-    return let(F.regexp_extract_all(inside, F.lit(f'(?:{_STRING}|[^",]++)++'), 0), items)
+def _annex(document: Column) -> "Json":
+    return Json(document)[2]
 
 
 @dataclass(frozen=True)
@@ -199,36 +162,41 @@ def json_list(strings: Column) -> Column:
 
 
 def nested_values(start: Json, source: Column) -> Column:
-    """The ``json_path`` and ``kind`` of every value inside ``start``, whose JSON text is ``source``.
+    """The ``json_path`` and ``kind`` of every value inside a document's root ``start``, whose text is ``source``.
 
-    The value is opened level by level, and it has no more levels than its text has brackets.
+    The value is opened level by level, and it has no more levels than its text has brackets. What was
+    moved out of an oversized document is fetched back on the way, so there is no greatest depth.
     """
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("json_path"), Json(value).kind().alias("kind"), value.alias("value"))
 
-    def children(parent: Column) -> Column:
-        path, inside = parent["json_path"], Json(parent["value"])
-        members = F.transform(
-            F.map_entries(inside.members()),
-            lambda member: node(F.concat(path, F.lit("."), member["key"]), member["value"]),
-        )
-        items = F.transform(inside.items(), lambda item: node(F.concat(path, F.lit("[]")), item))
-        return F.when(parent["kind"] == "object", members).otherwise(items)
-
     def opened(level: Column, seen: Column) -> Column:
         containers = F.filter(level, lambda found: found["kind"].isin("object", "array"))
         listed = F.transform(level, lambda found: found.dropFields("value"))
         return F.struct(containers.alias("unopened"), F.concat(seen, listed).alias("seen"))
 
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = let(
-            F.flatten(F.transform(walk["unopened"], children)), lambda level: opened(level, walk["seen"])
-        )
-        return F.when(F.size(walk["unopened"]) > 0, deeper).otherwise(walk)
+    def walked(annex: Column) -> Column:
+        def restored(values: Column) -> Column:
+            return F.transform(values, lambda value: F.coalesce(annex[Json(value).text()], value))
+
+        def children(parent: Column) -> Column:
+            path, inside = parent["json_path"], Json(parent["value"])
+
+            def member(name: Column, value: Column) -> Column:
+                return node(F.concat(path, F.lit("."), F.coalesce(Json(annex[name]).string(), name)), value)
+
+            members = F.zip_with(F.map_keys(inside.members()), restored(F.map_values(inside.members())), member)
+            items = F.transform(restored(inside.items()), lambda item: node(F.concat(path, F.lit("[]")), item))
+            return F.when(parent["kind"] == "object", members).otherwise(items)
+
+        def descend(walk: Column, _: Column) -> Column:
+            deeper = let(F.flatten(F.transform(walk["unopened"], children)), lambda level: opened(level, walk["seen"]))
+            return F.when(F.size(walk["unopened"]) > 0, deeper).otherwise(walk)
+
+        brackets = F.octet_length(source) - F.octet_length(replace_each(source, ("{", ""), ("[", "")))
+        nothing = F.array().cast("array<struct<json_path:string,kind:string>>")
+        outset = F.struct(F.array(node(F.lit("$"), start.value())).alias("unopened"), nothing.alias("seen"))
+        return F.aggregate(F.array_repeat(F.lit(0), brackets), outset, descend)["seen"]
 
-    brackets = F.octet_length(source) - F.octet_length(replace_each(source, ("{", ""), ("[", "")))
-    levels = F.array_repeat(F.lit(0), brackets)
-    nothing = F.array().cast("array<struct<json_path:string,kind:string>>")
-    outset = F.struct(F.array(node(F.lit("$"), start.value())).alias("unopened"), nothing.alias("seen"))
-    return F.aggregate(levels, outset, descend)["seen"]
+    return let(_annex(start.variant).members(), walked)

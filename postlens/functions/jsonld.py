@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import first_where, flat_map
 from postlens.functions.binding import let
 from postlens.functions.counts import display_count
-from postlens.functions.json_values import Json, first_filled, first_text, item_texts, parse_document
+from postlens.functions.json_text import item_texts
+from postlens.functions.json_values import Json, first_filled, first_text, parse_document
 from postlens.functions.text import strip
 
 # The schema.org vocabulary that is read. Keys are listed in order of preference.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions import jsonld
 from postlens.functions.binding import with_computed
 from postlens.functions.dates import local_date
-from postlens.functions.json_values import Json, exceeds_parser, json_list, nested_values, parse_document
+from postlens.functions.json_values import Json, json_list, nested_values, parse_document, was_oversized
 from postlens.operators import extraction
 from postlens.operators.extraction import FALLBACKS, post_fields, with_post_stages
 from postlens.operators.logs import read_each_page
@@ -53,22 +53,22 @@ def field_sources(fetches: DataFrame) -> DataFrame:
 
 
 def broken_jsonld(fetches: DataFrame) -> DataFrame:
-    """The pages that have non-blank blocks which cannot be parsed whole, and the values saved from them.
+    """The pages that have non-blank blocks which cannot be parsed as they are, and the values saved from them.
 
-    ``oversized_blocks`` lists the text of those beyond the parser's limits, such as 1,000 levels of
-    nesting, which may well be valid. ``broken_blocks`` counts the others, which are not valid JSON.
+    ``broken_blocks`` counts those that are not valid JSON. ``oversized_blocks`` lists the text of those
+    that are valid and were read, but lie beyond the limits of common parsers, such as 1,000 levels of nesting.
     """
-    unparsed = F.filter(
-        jsonld.blocks(F.col("html_tags")), lambda block: (block != "") & F.isnull(parse_document(block))
-    )
+    blocks = F.array_remove(jsonld.blocks(F.col("html_tags")), "")
+    parsed = F.transform(blocks, lambda block: F.struct(block.alias("text"), parse_document(block).alias("document")))
+    flawed = F.filter(parsed, lambda block: F.isnull(block["document"]) | was_oversized(block["document"]))
 
     def read(pages: DataFrame) -> DataFrame:
-        flawed = with_computed(extraction.with_jsonld(pages), "unparsed", unparsed).where(F.size("unparsed") > 0)
-        return with_computed(flawed, "oversized_blocks", F.filter("unparsed", exceeds_parser))
+        return with_computed(extraction.with_jsonld(pages), "flawed", flawed).where(F.size("flawed") > 0)
 
-    broken = (F.size("unparsed") - F.size("oversized_blocks")).alias("broken_blocks")
+    oversized = F.filter("flawed", lambda block: F.isnotnull(block["document"]))["text"]
+    broken = (F.size("flawed") - F.size(oversized)).alias("broken_blocks")
     recovered = F.size(F.array_remove("jsonld.recovered", False)).alias("recovered_values")
-    return read_each_page(fetches, read, "fetched_url", broken, recovered, "oversized_blocks")
+    return read_each_page(fetches, read, "fetched_url", broken, recovered, oversized.alias("oversized_blocks"))
 
 
 def jsonld_fields(fetches: DataFrame) -> DataFrame:
