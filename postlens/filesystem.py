@@ -1,6 +1,8 @@
 """Small file operations on any storage that the session's Hadoop configuration can reach."""
 
+import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,12 @@ class Location:
         entries = self._storage.listStatus(self._handle) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def each_name(self) -> Iterator[str]:
+        """The names of a folder's entries, as the storage hands them out page by page."""
+        entries = self._storage.listStatusIterator(self._handle)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def read_text(self) -> str:
         stream = self._storage.open(self._handle)
         try:
@@ -44,26 +52,46 @@ class Location:
             stream.close()
 
     def create(self, text: str) -> None:
-        """Make the file appear complete or not at all. An existing file is never replaced."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        """Make the file appear complete or not at all. If it exists, it stays and ``FileExistsError`` is raised.
+
+        Of several writers at once exactly one succeeds, provided that the storage can link or rename
+        without replacing. Mounted folders and HDFS can.
+        """
+        draft = OwnPath(self.spark, f"{self.path}.draft-")
         stream = self._storage.create(draft._handle, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._storage.rename(draft._handle, self._handle):
-            raise FileExistsError(f"{self.path} was written by someone else")
+        try:
+            if self._storage.getUri().getScheme() == "file":
+                os.link(*(self._storage.makeQualified(file._handle).toUri().getPath() for file in (draft, self)))
+            elif self.exists() or not self._storage.rename(draft._handle, self._handle):
+                raise FileExistsError(f"{self.path} was written by someone else")
+        finally:
+            draft.remove()
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder inside ``parent``: the only kind of path the library removes."""
+class OwnPath(Location):
+    """A path that ends in a new, unique name, for this run to write to: the only kind the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/postlens-{uuid.uuid4().hex}")
-        self._storage.mkdirs(self._handle)
+    def __init__(self, spark: SparkSession, start: str):
+        super().__init__(spark, f"{start}{uuid.uuid4().hex[-12:]}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def remove(self) -> None:
         self._storage.delete(self._handle, True)
 
+
+class TemporaryFolder(OwnPath):
+    """A new, empty folder inside ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/postlens-{uuid.uuid4().hex}")
+        self._storage.mkdirs(self._handle)
+
     def remove_at_exit(self) -> None:
         self._storage.deleteOnExit(self._handle)

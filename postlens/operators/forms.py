@@ -65,6 +65,8 @@ def discover_slugs(names: DataFrame, answers: Log, site: Site, as_of: str | None
 def resolve_slugs(forms: DataFrame, answers: Log, site: Site, as_of: str | None = None) -> DataFrame:
     """Add ``slugs``: the typed slugs, then those found for each name that no slug so far covers.
 
+    Those names are added as ``looked_up``.
+
     Only campaigns that search and filter by company get any. The outcome depends on the order of
     the names, so they are gathered per campaign again; that list is no longer than the form's own.
     """
@@ -78,13 +80,19 @@ def resolve_slugs(forms: DataFrame, answers: Log, site: Site, as_of: str | None
         .agg(F.sort_array(F.collect_list(F.struct("pos", "company_name", "found"))).alias("lookups"))
     )
 
-    def extended(slugs: Column, lookup: Column) -> Column:
-        covered = F.exists(slugs, lambda slug: F.lower(slug).contains(F.lower(lookup["company_name"])))
-        return F.when(covered, slugs).otherwise(F.concat(slugs, F.array_except(lookup["found"], slugs)))
+    def state(slugs: Column, names: Column) -> Column:
+        return F.struct(slugs.alias("slugs"), names.alias("looked_up"))
+
+    def extended(so_far: Column, lookup: Column) -> Column:
+        slugs, name = so_far["slugs"], lookup["company_name"]
+        covered = F.exists(slugs, lambda slug: F.lower(slug).contains(F.lower(name)))
+        more = F.concat(slugs, F.array_except(lookup["found"], slugs))
+        return F.when(covered, so_far).otherwise(state(more, F.array_append(so_far["looked_up"], name)))
 
-    slugs = F.aggregate("lookups", F.col("typed_slugs"), extended)
+    nothing = F.array().cast("array<string>")
+    resolved = F.aggregate("lookups", state(F.col("typed_slugs"), nothing), extended)
     return forms.join(lookups, "campaign_id", "left").select(
-        *forms.columns, F.coalesce(slugs, F.array()).alias("slugs")
+        *forms.columns, F.inline(F.array(F.coalesce(resolved, state(nothing, nothing))))
     )
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
 
-# A full filter takes about 130 MB on each executor. At 30 million keys it passes 3% of other rows.
-FILTER_WORDS = 1 << 22
-_BITS_PER_KEY = 3
+# A full filter has 24 MB of bits and is broadcast as about 32 MB. It is full at 12 million keys.
+FILTER_WORDS = 3 << 20
+_FEWEST_WORDS = 4096
+_WORDS_PER_ROW = 32
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,8 +35,9 @@ def with_group_totals(members: DataFrame, group: str, **totals: Column) -> DataF
 def prefilter(table: DataFrame, requests: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
     """Drop most unrequested rows of a huge table where they lie, ahead of an exact join on ``key``.
 
-    The requested keys are folded into a Bloom filter of at most ``words`` rows, which is broadcast.
-    No requested row is lost. The share of others that pass grows gradually with the number of keys.
+    The requested keys are counted and folded into a Bloom filter of 16 bits each, which is broadcast. No
+    requested row is lost, and about one in 200 of the others passes. The filter has at most so many 64-bit
+    ``words``; with more keys than fit, that share grows gradually. For integer ids see ``IdFilter``.
     """
     return table.join(*_bloom_filter(requests, key, words), "left_semi")
 
@@ -51,9 +55,14 @@ def split_by_requests(
 
 def _bloom_filter(requests: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
     """The filter as a table to broadcast, and the join condition that a key's bits are set in it."""
+    words = min(words, max(requests.count() // _KEYS_PER_WORD, _FEWEST_WORDS))
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    row, column = F.floor(word / _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
     places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
-    bloom = requests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    # A row of a broadcast table costs several words by itself, so each carries many.
+    packed = ", ".join(f"bit_or(if(place = {place}, bits, 0))" for place in range(_WORDS_PER_ROW))
+    marks = requests.select(row.alias("_word"), column.alias("place"), bits.alias("bits"))
+    bloom = marks.groupBy("_word").agg(F.expr(f"array({packed})").alias("_bits"))
+    return F.broadcast(bloom), (row == F.col("_word")) & (F.col("_bits")[column].bitwiseAND(bits) == bits)

@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join, prefilter
+from postlens.operators.id_filter import IdFilter
+from postlens.operators.joins import lookup_join
 from postlens.operators.latest import latest
 from postlens.operators.ordering import as_of_join
 from postlens.scratch import materialize
@@ -63,12 +64,16 @@ class Log:
         """The log narrowed to the keys that meet a condition."""
         return replace(self, entries=self.entries.where(condition))
 
-    def likely_latest(self, requests: DataFrame) -> DataFrame:
-        """The last entry of each key in ``requests``, among its copies and a few entries not asked for."""
+    def last_of(self, requests: DataFrame) -> IdFilter:
+        """The id of the last entry of each key in ``requests``."""
         logged = self.entries.select(self.key, F.struct(*self.order).alias("turn"))
         by_key = logged.unionByName(requests.select(self.key), allowMissingColumns=True).groupBy(self.key)
         last = by_key.agg(F.max("turn").alias("turn"), F.bool_or(F.isnull("turn")).alias("is_requested"))
-        return prefilter(self.entries, last.where("is_requested").select("turn.*"), self.order[1])
+        return IdFilter.of(last.where("is_requested").select("turn.*"), self.order[1])
+
+    def read(self, wanted: IdFilter, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``read`` makes of the wanted entries and their copies."""
+        return wanted.pick(self.entries, read)
 
     def look_up(
         self, requests: DataFrame, read: Callable[[DataFrame], DataFrame], as_of: str | None = None
@@ -80,8 +85,8 @@ class Log:
         """
         time, entry_id = self.order
         if as_of is None:
-            on, likely = [self.key], self.likely_latest(requests)
+            on, wanted = [self.key], self.last_of(requests)
         else:
             requests = materialize(as_of_join(requests, self.entries, self.key, as_of, self.order).drop(time))
-            on, likely = [self.key, entry_id], prefilter(self.entries, requests, entry_id)
-        return lookup_join(requests, latest(read(likely), on, self.order), on)
+            on, wanted = [self.key, entry_id], IdFilter.of(requests, entry_id)
+        return lookup_join(requests, latest(self.read(wanted, read), on, self.order), on)

@@ -12,7 +12,7 @@ from postlens.functions.dates import local_date
 from postlens.functions.text import match_key
 from postlens.operators.companies import is_by_any, with_evidence
 from postlens.operators.extraction import Extraction, parse_pages
-from postlens.operators.forms import SEARCHING_MODES, filters_by_company, read_forms, resolve_slugs
+from postlens.operators.forms import SEARCHING_MODES, SLUG_LOOKUP_TOP_N, filters_by_company, read_forms, resolve_slugs
 from postlens.operators.logs import FETCH_ORDER, Log
 from postlens.operators.merging import fold_patches
 from postlens.operators.query_expansion import campaign_queries, with_query_pos
@@ -25,6 +25,7 @@ from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.formats import JSON_LINES, SHEET
 from postlens.sources.keyed import RunExport
+from postlens.sources.parsed_pages import ParsedPages
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
 from postlens.sources.versions import Step, publish_table
@@ -91,23 +92,37 @@ class Campaigns:
         numbered = with_query_pos(campaign_queries(self.forms, self.site))
         return numbered.select("campaign_id", "query_pos", "query_text")
 
+    def slug_lookups(self) -> DataFrame:
+        """``campaign_id`` and ``query_text`` of the search for each name that none of the slugs before it covered."""
+        names = self.forms.select("campaign_id", F.explode("looked_up").alias("name"))
+        return names.select("campaign_id", self.site.query("slug_lookup", company=F.col("name")).alias("query_text"))
+
+    def wanted_searches(self) -> DataFrame:
+        """``campaign_id``, ``query_text`` and ``top_n`` of all that each campaign would ask the search service."""
+        queries = campaign_queries(self.forms, self.site, "top_n").select("campaign_id", "query_text", "top_n")
+        return queries.union(self.slug_lookups().withColumn("top_n", F.lit(SLUG_LOOKUP_TOP_N)))
+
     def failed_searches(self) -> DataFrame:
         """The queries that have no answer or an unreadable one, with that ``reason``."""
         reason = F.when(F.isnull("response_id"), "no_answer").when(~F.col("readable"), "unreadable")
         judged = self.searches.select("campaign_id", "query_text", reason.alias("reason"))
         return judged.where(F.isnotnull("reason"))
 
-    def outcomes(self, *fields: str) -> DataFrame:
+    def outcomes(self, *fields: str, posts: Log | None = None) -> DataFrame:
         """Each candidate with the first of ``OUTCOMES`` that applies, and the given fields of its post.
 
-        A page is parsed once, however many campaigns want it.
+        Records come from ``posts``, a log of ``ParsedPages``. Without one, just the needed fields are parsed
+        and nothing is kept. Either way a page is read once, however many campaigns want it.
         """
 
-        def read(pages: DataFrame) -> DataFrame:
-            posts = with_evidence(parse_pages(pages, self.extraction))
+        def described(records: DataFrame) -> DataFrame:
             day = local_date(F.col("date_published")).alias("day")
-            return materialize(posts.select("fetched_url", *FETCH_ORDER, "evidence", day, *fields))
+            return with_evidence(records).select("fetched_url", *FETCH_ORDER, "evidence", day, *fields)
+
+        def parsed(pages: DataFrame) -> DataFrame:
+            return materialize(described(parse_pages(pages, self.extraction)))
 
+        log, read = (posts, described) if posts else (Log.of_pages(self.fetches), parsed)
         slugs = F.when(F.size("typed_slugs") > 0, F.col("typed_slugs")).otherwise(F.col("slugs"))
         filters = self.forms.select(
             "campaign_id",
@@ -125,23 +140,22 @@ class Campaigns:
             .otherwise("kept")
         )
         return (
-            Log.of_pages(self.fetches)
-            .look_up(self.candidates, read, self._as_of)
+            log.look_up(self.candidates, read, self._as_of)
             .join(filters, "campaign_id", "left")
             .select("campaign_id", "submitted_at", "fetched_url", outcome.alias("outcome"), *fields)
         )
 
-    def records(self) -> DataFrame:
+    def records(self, posts: Log | None = None) -> DataFrame:
         """Each candidate with its outcome and the whole record of its post."""
-        return self.outcomes(*_PARSED_FIELDS)
+        return self.outcomes(*_PARSED_FIELDS, posts=posts)
 
     def kept_records(self) -> DataFrame:
         """The whole record of each post that a campaign keeps."""
         return _kept(self.records()).withColumn("source_file", F.lit(None).cast("string"))
 
-    def report(self) -> DataFrame:
+    def report(self, posts: Log | None = None) -> DataFrame:
         """The engagement report: one row per campaign and kept candidate."""
-        return _report(self.outcomes("url", "title", "author", "date_published", *COUNTS))
+        return _report(self.outcomes("url", "title", "author", "date_published", *COUNTS, posts=posts))
 
     def kpis(self) -> DataFrame:
         """Each campaign's totals and averages over the posts it kept."""
@@ -217,12 +231,16 @@ class Campaigns:
 
 
 class CampaignOutputs:
-    """The exports in a campaign job's output folder, each retrievable by ``get(campaign_id)``."""
+    """The exports in a campaign job's output folder, each retrievable by ``get(campaign_id)``.
+
+    Give jobs the same ``parsed`` pages to let them share the work of parsing.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parsed: ParsedPages | None = None):
         owner, order = {"campaign_id": "bigint"}, ["fetched_url"]
         report_columns = {**owner, "fetched_url": "string", **REPORT}
         self.folder = folder
+        self.parsed = parsed or ParsedPages(spark, f"{folder}/parsed")
         self.records = RunExport(spark, f"{folder}/records", {**owner, **POST}, [*owner], order, JSON_LINES)
         self.report = RunExport(spark, f"{folder}/report", report_columns, [*owner], order, SHEET)
 
@@ -246,9 +264,9 @@ def run_campaigns(
 
     Beside the exports the folder gets the tables ``kpis``, ``failed_searches``, ``skipped``,
     ``flags`` and, if asked, the campaigns' ``summaries``. Each output is replaced whole and the master
-    is published last, so a job that was stopped is simply run again.
+    is published last, so a job that was stopped is simply run again. It then parses only new fetches.
     """
-    records = materialize(work.records())
+    records = materialize(work.records(outputs.parsed.over(work.fetches, work.extraction)))
     skipped = records.where(F.col("outcome") != "kept").select(
         "campaign_id", "fetched_url", F.col("outcome").alias("reason")
     )

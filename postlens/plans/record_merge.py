@@ -1,4 +1,7 @@
-"""Merging logged post records into the master, at once or month by month."""
+"""Merging logged post records into the master: at once, writer by writer, or month by month."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +13,18 @@ from postlens.schemas import Schema, conform
 from postlens.scratch import materialize, scratch_scope
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import empty_table
-from postlens.sources.versions import Step, publish_table
+from postlens.sources.versions import Step, Version, publish_table
 
+_JOB: Schema = {
+    "writer": "string",
+    "records": "bigint",
+    "rows_added": "bigint",
+    "rows_updated": "bigint",
+    "rows_contested": "bigint",
+    "master_rows": "bigint",
+    "total_likes": "bigint",
+    "with_description": "bigint",
+}
 _INCREMENT: Schema = {
     "month_start": "date",
     "records": "bigint",
@@ -33,6 +46,35 @@ def merge_records(records: DataFrame, master: MasterStore, set_aside_path: str)
     master.publish(draft)
 
 
+def merge_side_by_side(records: DataFrame, master: MasterStore, writers: Sequence[str]) -> DataFrame:
+    """Merge each writer's records in a job of its own. All start at once, and they land in the given order.
+
+    Returns one row per ``writer``: its ``records``, the ``rows_added`` and ``rows_updated``, and of the
+    latter the ``rows_contested`` with a job that landed earlier. ``master_rows``, ``total_likes`` and the
+    rows ``with_description`` are read from the master as that job published it.
+    """
+    spark, writer = records.sparkSession, F.col("writer")
+    jobs = (partial(master.draft, fold_patches(records.where(writer == name)), writer=name) for name in writers)
+    versions = [master.publish(draft) for draft in run_together(spark, *jobs)]
+
+    def outcome(version: Version) -> DataFrame:
+        state = master.read(version).agg(
+            F.count("*").alias("master_rows"),
+            F.when(F.count("likes") == 0, 0).otherwise(F.try_sum("likes")).alias("total_likes"),
+            F.count("description").alias("with_description"),
+        )
+        return state.withColumns({name: F.lit(value) for name, value in version.notes.items()})
+
+    merged = records.where(writer.isin(*writers))
+    sizes = merged.groupBy("writer").agg(F.count_distinct("record_id").alias("records"))
+    visitors = merged.where(F.isnotnull("url")).groupBy("url").agg(F.collect_set("writer").alias("writers"))
+    latecomers = F.slice(F.array_intersect(F.lit(list(writers)), "writers"), 2, len(writers))
+    contests = visitors.select(F.explode(latecomers).alias("writer")).groupBy("writer").count()
+    outcomes = reduce(DataFrame.union, map(outcome, versions)).join(sizes, "writer", "left")
+    joined = outcomes.join(contests.toDF("writer", "rows_contested"), "writer", "left")
+    return conform(joined.fillna(0, ["records", "rows_contested"]), _JOB)
+
+
 def merge_by_month(records: DataFrame, master: MasterStore, backlog_name: str = "backlog") -> None:
     """Merge a backlog in increments of one calendar month, oldest first, publishing after each.
 

@@ -9,6 +9,7 @@ from postlens.plans.folder_ingest import FolderOutputs, ingest_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
 from postlens.scratch import scratch_scope
 from postlens.site import DEFAULT_SITE, Site
+from postlens.sources.parsed_pages import ParsedPages
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import read_table
 from postlens.sources.versions import Step, VersionedTable
@@ -25,11 +26,13 @@ def refresh_master(
     run_name: str,
     site: Site = DEFAULT_SITE,
     summarise: bool = False,
-) -> None:
+) -> int:
     """Run the folder, keyword and campaign jobs in that order, publishing the master after each.
 
-    Called again with the same ``run_name``, it goes on with the first job that did not finish.
+    Called again with the same ``run_name``, it goes on with the first job that did not finish. The jobs
+    share their parsed pages with each other and with later refreshes. Returns how many fetches it parsed.
     """
+    parsed = ParsedPages(spark, f"{output}/parsed")
     responses = read_table(spark, data_dir, "search_responses")
     fetches = read_table(spark, data_dir, "page_fetches", spread=True)
 
@@ -38,18 +41,19 @@ def refresh_master(
         ingest_files(files, FolderOutputs(spark, f"{output}/folder"), master, step, summarise)
 
     def keywords(step: Step) -> None:
-        runs, outputs = read_table(spark, data_dir, "keyword_runs"), KeywordOutputs(spark, f"{output}/keywords")
+        runs, outputs = read_table(spark, data_dir, "keyword_runs"), KeywordOutputs(spark, f"{output}/keywords", parsed)
         ingest_keywords(runs, responses, fetches, outputs, master, site, step=step, summarise=summarise)
 
     def campaigns(step: Step) -> None:
         work = Campaigns(read_table(spark, data_dir, "campaigns"), responses, fetches, site)
-        run_campaigns(work, CampaignOutputs(spark, f"{output}/campaigns"), master, step, summarise)
+        run_campaigns(work, CampaignOutputs(spark, f"{output}/campaigns", parsed), master, step, summarise)
 
     for name, job in zip(JOBS, (folder, keywords, campaigns)):
         step = Step(f"{run_name}/{name}")
         if not master.includes(step):
             with scratch_scope(spark):
                 job(step)
+    return parsed.pages_parsed
 
 
 def read_summaries(spark: SparkSession, output: str) -> DataFrame:

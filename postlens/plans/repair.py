@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from postlens.operators.latest import RECORD_ORDER
 from postlens.operators.merging import as_master_rows
 from postlens.schemas import MASTER, conform
+from postlens.scratch import materialize
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.stores import MasterStore
 from postlens.sources.tables import empty_table
-from postlens.sources.versions import publish_table
+from postlens.sources.versions import VersionedTable
 
 REPAIRED_COLUMNS = ("title", "author", "content", "description", "date_published", "likes", "comments")
 
@@ -18,11 +19,15 @@ def repair_master(master: MasterStore, records: DataFrame, log_path: str, site:
     """Fill the null, empty or zero values in the first row of each post address.
 
     Each comes from the newest record that has one, else from that row of the master's initial table.
-    The restored values are published at ``log_path``, and returned, before the master changes: ``url``,
-    ``column_name``, ``row_no``, ``restored_value`` and the supplying ``record_id``, if any.
+    The restored values are added to the log at ``log_path`` before the master changes, and returned: ``url``,
+    ``column_name``, ``row_no``, ``restored_value`` and the supplying ``record_id``, if any. A repair that
+    finds nothing to restore writes nothing.
     """
     initial = empty_table(records.sparkSession, MASTER) if master.initial is None else master.initial
-    restored = publish_table(_restorable(master.read(), records, conform(initial, MASTER), site), log_path).read()
+    restored = materialize(_restorable(master.read(), records, conform(initial, MASTER), site))
+    if restored.isEmpty():
+        return restored
+    VersionedTable(records.sparkSession, log_path, restored.schema).append(restored)
     fixes = restored.groupBy("row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "restored_value"))).alias("fixes")
     )

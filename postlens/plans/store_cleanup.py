@@ -12,24 +12,27 @@ from postlens.sources.stores import MasterStore
 
 @dataclass(frozen=True)
 class Cleanup:
-    """A store's bytes before, the folders that are ``removable``, and its bytes once they are gone."""
+    """A store's bytes on disk before and after, and the ``removable`` folders with the bytes that they hold."""
 
     bytes_before: int
     bytes_after: int
+    reclaimable_bytes: int
     removable: list[str]
 
 
 def clean_store(store: KeyedTable | MasterStore, list_only: bool = False) -> Cleanup:
-    """Fold the store into one part without replaced entries, and list the folders left over.
+    """Rewrite the store without replaced entries if it has any, and list the folders left over.
 
-    The store reads the same before, during and after. With ``list_only`` nothing is written, and only
-    the folders that are out of use already are listed.
+    The store reads the same before, during and after. It takes more space until the listed folders are
+    removed. With ``list_only`` nothing is written, and the list is the one that a real run would give;
+    unless ``store.is_compact()``, some of those folders are then still in use.
     """
-    folder = store.versions.folder
-    if not folder.exists():
-        return Cleanup(0, 0, [])
-    before = folder.size()
+    versions = store.versions
+    if not versions.folder.exists():
+        return Cleanup(0, 0, 0, [])
+    before = versions.folder.size()
     if not list_only:
         store.compact()
-    unused = store.versions.superseded()
-    return Cleanup(before, folder.size() - sum(part.size() for part in unused), [part.path for part in unused])
+    unused = versions.unused(also_current=list_only and not store.is_compact())
+    reclaimable = sum(folder.size() for folder in unused)
+    return Cleanup(before, versions.folder.size(), reclaimable, [folder.path for folder in unused])

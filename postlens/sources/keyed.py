@@ -1,7 +1,8 @@
 """Outputs that are added to over time and looked up by key."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,19 +11,32 @@ from pyspark.sql import functions as F
 from postlens.operators.joins import lookup_join, prefilter
 from postlens.operators.latest import latest
 from postlens.schemas import Schema, conform, ddl
-from postlens.sources.formats import PARQUET, FileFormat
-from postlens.sources.versions import Version, VersionedTable
+from postlens.scratch import materialize
+from postlens.sources.formats import JSON_LINES, PARQUET, FileFormat
+from postlens.sources.hashing import SHARD_BYTES, bits_for, hash_prefix
+from postlens.sources.versions import Version, VersionedTable, part_of
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Addressing:
+    """Where a key lies in a part: the one of ``slots`` that a shuffle sends it to, then ``bits`` of a hash prefix."""
+
+    slots: int
+    bits: int = 0
+
+    def of(self, keys: Sequence[str]) -> Column:
+        slot = F.pmod(F.hash(*keys), F.lit(self.slots)).cast("bigint")
+        return F.shiftleft(slot, self.bits) + hash_prefix(self.bits, *keys)
+
+
 class KeyedTable:
     """One row per key: the greatest in ``order``, or on a tie the one put last.
 
-    Putting rows writes those rows only, as a new part; which ones count is settled when reading. Each
-    key hashes to one of as many slots as there are shuffle partitions, and Spark gathers neighbouring
-    slots into shards by their size, so a part has more shards the larger it is. The version file
-    records each shard's slots, and a lookup opens only the shards that can hold its key.
+    Putting rows writes those rows only, as a new part; which ones count is settled when reading. A part
+    is cut into shards of at most about ``shard_bytes``, however large it is, and the version file records
+    the range of addresses in each. A lookup opens only the shards that can hold its keys.
     """
 
     def __init__(
@@ -33,65 +47,128 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        shard_bytes: int = SHARD_BYTES,
     ):
         self.versions = VersionedTable(spark, path, ddl(schema), file_format)
         self.schema = schema
         self.keys = keys
         self.order = order
+        self.shard_bytes = shard_bytes
 
     def put(self, rows: DataFrame) -> None:
         """Add rows, which must not compete for a key among themselves. Other keys stay."""
-        self._publish(rows, self.versions.current().parts)
-        kept, piled_up = self.versions.split_for_folding()
+        base = self.versions.current()
+        grown = self._publish(rows, base, base.parts)
+        kept, piled_up = self.versions.split_for_folding(grown)
         if piled_up:
-            self._publish(self._read(piled_up), kept)
+            self._publish(self._read(piled_up), grown, kept)
+
+    def put_changed(self, rows: DataFrame) -> None:
+        """Put only those rows that would change what the table holds; without any, write nothing at all.
+
+        Rows are compared by their digests, so only the changed ones are shuffled. They are read several times.
+        """
+        if not self.versions.current().parts:
+            return self.put(rows)
+
+        def digested(some: DataFrame) -> DataFrame:
+            digest = F.sha2(F.to_json(F.struct(*self.schema), dict(JSON_LINES.options)), 256).alias("digest")
+            summary = F.struct(F.struct(*self.order).alias("turn"), digest)
+            return some.select(*self.keys, *self.order, summary.alias("_new"))
+
+        old, new = F.col("_old"), F.col("_new")
+        stored = self.read_for(rows, digested).select(*self.keys, new.alias("_old"))
+        compared = digested(conform(rows, self.schema)).join(stored, [*self.keys], "left")
+        prevails = F.isnull(old) | (new["turn"] >= old["turn"]) & (new["digest"] != old["digest"])
+        changed = materialize(compared.where(prevails).select(*self.keys))
+        if not changed.isEmpty():
+            self.put(prefilter(rows, changed, self.keys[0]).join(changed, [*self.keys], "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the rows as the whole table."""
-        self._publish(rows, [])
+        self._publish(rows, self.versions.current(), [])
+
+    def is_compact(self) -> bool:
+        """Whether the current folders hold no replaced rows."""
+        return len(self.versions.current().parts) <= 1
 
     def compact(self) -> None:
         """Rewrite the table as one part that holds no replaced rows, unless it is one already."""
-        if len(self.versions.current().parts) > 1:
-            self.replace(self.read())
+        base = self.versions.current()
+        if len(base.parts) > 1:
+            self._publish(self._read(base.parts), base, [])
 
-    def read(self) -> DataFrame:
-        """All rows that count."""
-        return self._read(self.versions.current().parts)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """All rows that count in a version, by default the current one."""
+        return self._read((version or self.versions.current()).parts)
 
     def read_for(self, requests: DataFrame, slim: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows whose first key column has a value that occurs in ``requests``.
 
-        Hardly any others are shuffled, and ``slim`` can shrink bulky columns before that.
+        If that is the whole key, at most one shard per value and part is opened. Hardly any other rows are
+        shuffled, and ``slim`` can shrink bulky columns before that.
         """
-        key, parts = self.keys[0], self.versions.current().parts
-        likely = self._read(parts, lambda part: slim(prefilter(part, requests, key)))
-        return likely.join(requests.select(key).distinct(), key, "left_semi")
+        key = self.keys[0]
+        wanted = conform(requests, {key: self.schema[key]})
+        folders = self._shards_for(wanted) if len(self.keys) == 1 else self.versions.current().parts
+        likely = self._read(folders, lambda part: slim(prefilter(part, wanted, key)))
+        return likely.join(wanted.distinct(), key, "left_semi")
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, in ``order``."""
-        values = [F.lit(value).cast(self.schema[name]) for name, value in zip(self.keys, key, strict=True)]
-        is_key = reduce(Column.__and__, (F.col(name) == value for name, value in zip(self.keys, values)))
-        hashed = self.versions.spark.range(1, numPartitions=1).select(F.hash(*values)).first()[0]
-        version = self.versions.current()
-        shards = [shard for part in version.parts for shard in _shards_holding(hashed, part, version)]
+        values = {name: F.lit(value).cast(self.schema[name]) for name, value in zip(self.keys, key, strict=True)}
+        is_key = reduce(Column.__and__, (F.col(name) == value for name, value in values.items()))
+        shards = self._shards_for(self.versions.spark.range(1, numPartitions=1).withColumns(values))
         return self._read(shards, lambda shard: shard.where(is_key)).orderBy(*self.keys, *self.order)
 
-    def _publish(self, rows: DataFrame, kept: list[str]) -> None:
-        """Publish the ``kept`` parts followed by a new one of the rows."""
-        base, seen = self.versions.current(), Observation()
-        slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slot = F.pmod(F.hash(*self.keys), F.lit(slots))
-        sharded = self._distribute(conform(rows, self.schema), slot).withColumn("shard", F.spark_partition_id())
-        observed = sharded.observe(seen, F.collect_set(F.array("shard", slot)).alias("pairs"))
-        draft = self.versions.draft(observed.sortWithinPartitions("shard", *self.keys, *self.order), base, "shard")
-
-        ranges = {}
-        for shard, number in sorted(map(tuple, seen.get["pairs"])):
-            ranges.setdefault(shard, [number, number])[1] = number
-        layouts = {part: layout for part, layout in base.facts.get("layouts", {}).items() if part in kept}
-        layouts[draft.parts[0]] = {"slots": slots, "shards": ranges}
-        self.versions.publish(replace(draft, parts=kept + draft.parts, facts={"layouts": layouts}))
+    def _shards_for(self, keys: DataFrame) -> list[str]:
+        """The folders that can hold any of the keys. Only their distinct addresses are collected."""
+        version = self.versions.current()
+        layouts = {part: version.facts["layouts"][part] for part in version.parts}
+        used = {part: Addressing(layout["slots"], layout.get("bits", 0)) for part, layout in layouts.items()}
+        if not used:
+            return []
+        kinds = list(set(used.values()))
+        addresses = dict(zip(kinds, map(sorted, keys.agg(*(F.collect_set(k.of(self.keys)) for k in kinds)).first())))
+        return [
+            f"{part}/shard={shard}"
+            for part, layout in layouts.items()
+            for shard, (low, high) in layout["shards"].items()
+            if bisect_left(addresses[used[part]], low) < bisect_right(addresses[used[part]], high)
+        ]
+
+    def _publish(self, rows: DataFrame, base: Version, kept: list[str]) -> Version:
+        """Publish the ``kept`` parts followed by a new one of the rows.
+
+        At first each task writes one shard, of the neighbouring slots that Spark gathered for it. If those
+        come out too large, they are split by hash prefix. They are sorted by it, so that takes no shuffle.
+        """
+        slots = Addressing(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        gathered = self._distribute(conform(rows, self.schema), slots.of(self.keys))
+        draft, layout = self._draft(gathered, base, slots, F.spark_partition_id())
+        size = (self.versions.folder / draft.parts[0]).size()
+        if self._is_too_coarse(size, len(layout["shards"])):
+            coarse, finer = draft, replace(slots, bits=bits_for(size / slots.slots, self.shard_bytes))
+            draft, layout = self._draft(self.versions.read(coarse), base, finer, finer.of(self.keys))
+            self.versions.discard(coarse)
+        layouts = {part: base.facts["layouts"][part] for part in kept} | {draft.parts[0]: layout}
+        version = replace(draft, parts=list(layouts), facts={"layouts": layouts})
+        self.versions.publish(version)
+        return version
+
+    def _draft(self, rows: DataFrame, base: Version, addressing: Addressing, shard: Column) -> tuple[Version, dict]:
+        """Write a part, and describe its layout: the lowest and highest address in each ``shard``."""
+        address, seen = addressing.of(self.keys), Observation()
+        pairs = F.collect_set(F.array("shard", address)).alias("pairs")
+        observed = rows.withColumn("shard", shard).observe(seen, pairs)
+        in_order = observed.sortWithinPartitions("shard", address, F.xxhash64(*self.keys), *self.keys, *self.order)
+        draft, ranges = self.versions.draft(in_order, base, "shard"), {}
+        for number, place in sorted(map(tuple, seen.get["pairs"])):
+            ranges.setdefault(number, [place, place])[1] = place
+        return draft, {"slots": addressing.slots, "bits": addressing.bits, "shards": ranges}
+
+    def _is_too_coarse(self, size: int, shards: int) -> bool:
+        return size > shards * self.shard_bytes
 
     def _distribute(self, rows: DataFrame, slot: Column) -> DataFrame:
         """Rows that were just grouped by key lie this way already, and Spark does not move them again."""
@@ -101,7 +178,7 @@ class KeyedTable:
         """The rows that count among some parts, or shards of parts, after ``narrow`` has dropped whole keys."""
         by_part: dict[str, list[str]] = {}
         for folder in folders:
-            by_part.setdefault(folder.partition("/")[0], []).append(folder)
+            by_part.setdefault(part_of(folder), []).append(folder)
         parts = [narrow(self.versions.read(Version(parts=own))) for own in by_part.values() or [[]]]
         return overlay(parts, self.keys, self._settle, self._rival_order())
 
@@ -120,6 +197,10 @@ class RunExport(KeyedTable):
         """Cut by range, so that a huge run is written by many tasks and its shards still follow in order."""
         return rows.repartitionByRange(slot, *self.keys, *self.order)
 
+    def _is_too_coarse(self, size: int, shards: int) -> bool:
+        """Splitting by hash would undo that order, and could not split a run."""
+        return False
+
     def _rival_order(self) -> Sequence[str]:
         return ()
 
@@ -147,12 +228,3 @@ def overlay(
         replaced = settle(rivals.select(*keys, *order, "part")).where(F.col("part") > 0).select(*keys)
         settled = settled.join(replaced, list(keys), "left_semi")
     return lookup_join(base, replaced, keys, "left_anti").unionByName(settled).select(*parts[0].columns)
-
-
-def _shards_holding(hashed: int, part: str, version: Version) -> list[str]:
-    """The folders of a part that can hold a key with this hash; the whole part if its layout is not known."""
-    layout = version.facts.get("layouts", {}).get(part)
-    if layout is None:
-        return [part]
-    slot = hashed % layout["slots"]
-    return [f"{part}/shard={shard}" for shard, (low, high) in layout["shards"].items() if low <= slot <= high]

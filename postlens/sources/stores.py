@@ -1,9 +1,10 @@
 """The lasting outputs of the jobs: page archive, record store, run exports and the master."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.text import non_empty
@@ -13,11 +14,16 @@ from postlens.operators.latest import RECORD_ORDER, latest
 from postlens.operators.logs import FETCH_ORDER
 from postlens.operators.merging import STAMPED_MASTER, STORED_MASTER, apply_patches, identity
 from postlens.operators.ordering import number_rows
-from postlens.schemas import LOGGED_POST, Schema, conform, ddl
+from postlens.schemas import LOGGED_POST, Schema, conform
 from postlens.scratch import materialize
+from postlens.sources.buckets import BucketedTable
 from postlens.sources.formats import JSON_LINES
-from postlens.sources.keyed import KeyedTable, RunExport, overlay
-from postlens.sources.versions import Step, Version, VersionedTable
+from postlens.sources.hashing import SHARD_BYTES
+from postlens.sources.keyed import KeyedTable, RunExport
+from postlens.sources.versions import Step, Version
+
+# A record that was taken over from a file also keeps that file's text, of which the fields are only a reading.
+STORED_RECORD: Schema = {**LOGGED_POST, "record_json": "string"}
 
 ARCHIVED_PAGE: Schema = {
     "record_key": "string",
@@ -32,32 +38,33 @@ ARCHIVED_PAGE: Schema = {
 class PageArchive(KeyedTable):
     """The latest raw HTML per record key, so that pages can be parsed again without fetching."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ARCHIVED_PAGE, ["record_key"], FETCH_ORDER)
+    def __init__(self, spark: SparkSession, path: str, shard_bytes: int = SHARD_BYTES):
+        super().__init__(spark, path, ARCHIVED_PAGE, ["record_key"], FETCH_ORDER, shard_bytes=shard_bytes)
 
-    def add(self, pages: DataFrame, only: DataFrame | None = None) -> None:
+    def add(self, pages: DataFrame) -> None:
         """Archive fetched pages. Portions may come in any order; the latest fetch always wins.
 
-        ``only`` narrows a roughly filtered input to the fetches that it lists by address, time and id.
         The HTML is shuffled once: the same move settles rivals, drops copies and forms the shards.
         """
         url = F.col("fetched_url")
-        key = record_key(url).alias("record_key")
-        keyed = pages.select(key, "fetched_url", *FETCH_ORDER, "html")
-        if only is not None:
-            listed = keyed.unionByName(only.select(key, *FETCH_ORDER).distinct(), allowMissingColumns=True)
-            fetches = listed.repartition("record_key").groupBy("record_key", *FETCH_ORDER)
-            gathered = (F.max(name).alias(name) for name in ("fetched_url", "html"))
-            keyed = fetches.agg(*gathered, F.bool_or(F.isnull(url)).alias("is_listed")).where("is_listed")
+        keyed = pages.select(record_key(url).alias("record_key"), "fetched_url", *FETCH_ORDER, "html")
         self.put(latest(keyed, self.keys, FETCH_ORDER).withColumn("source_file", archive_file(url)))
 
 
 class RecordStore(KeyedTable):
     """One full JSON record per record key; a record stored later replaces an earlier one whole."""
 
-    def __init__(self, spark: SparkSession, path: str, fields: Schema = LOGGED_POST):
+    def __init__(self, spark: SparkSession, path: str, fields: Schema = STORED_RECORD, shard_bytes: int = SHARD_BYTES):
         schema = {"record_key": "string", **fields}
-        super().__init__(spark, path, schema, ["record_key"], file_format=JSON_LINES)
+        super().__init__(spark, path, schema, ["record_key"], file_format=JSON_LINES, shard_bytes=shard_bytes)
+
+    def json_of(self, key: str) -> str | None:
+        """The record under a key as one line of JSON. One that came from a file equals that file's."""
+        stored = self.get(key)
+        fields = F.to_json(F.struct(*stored.drop("record_json").columns), dict(JSON_LINES.options))
+        filed = F.regexp_replace("record_json", r"[\r\n]\s*", "") if "record_json" in self.schema else F.lit(None)
+        found = stored.select(F.coalesce(filed, fields)).first()
+        return found and found[0]
 
     def add(self, records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> None:
         """Store the keyword and folder records that have an address; per key the last in ``order``."""
@@ -90,20 +97,48 @@ class CombinedJson(RunExport):
         )
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A ``version`` of the master that is written but not published, and the way to ``redo`` it on a later base."""
+
+    base: Version
+    version: Version
+    redo: Callable[[], "Draft"]
+    step: Step | None = None
+
+    @property
+    def number(self) -> int:
+        return self.version.number
+
+
 class MasterStore:
     """The master table, published all or nothing after each merge.
 
+    Rows lie in buckets by their address, and a merge reads and writes only the buckets that its records
+    go to. Any number of jobs may merge at once: none takes a lock, and they land as if run in turn.
+
     Until the first merge it holds the ``initial`` rows, widened to all columns, or nothing. A master
     that exists but cannot be read stops the job: it is never taken for empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self.versions = VersionedTable(spark, path, ddl(STAMPED_MASTER))
+    def __init__(
+        self, spark: SparkSession, path: str, initial: DataFrame | None = None, bucket_bytes: int = SHARD_BYTES
+    ):
+        placed_by = F.coalesce(identity("last_record_id"), F.col("row_no").cast("string"))
+        self.buckets = BucketedTable(spark, path, STAMPED_MASTER, placed_by, "row_no", bucket_bytes)
+        self.versions = self.buckets.versions
         self.initial = initial
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Their order is given by ``row_no``."""
-        return self._stamped(version or self.versions.current()).select(*STORED_MASTER)
+        version = version or self._current()
+        return self._stamped(version, version.parts).select(*STORED_MASTER)
+
+    def read_for(self, requests: DataFrame) -> DataFrame:
+        """The rows whose ``url`` occurs in ``requests``, from their buckets alone."""
+        version = self._current()
+        rows = self._stamped(version, self.buckets.holding(version, requests.select(identity())))
+        return rows.join(requests.select("url").distinct(), "url", "left_semi").select(*STORED_MASTER)
 
     def includes(self, step: Step) -> bool:
         """Whether the step's merge has been published."""
@@ -116,60 +151,95 @@ class MasterStore:
         changes_only: bool = False,
         unordered: bool = False,
         **notes: object,
-    ) -> Version:
-        """Write the patched master without publishing it. Its notes count the rows added and updated.
+    ) -> Draft:
+        """Write the patched buckets without publishing them. The version's notes count the rows added and updated.
 
-        Frequent small merges should ask for ``changes_only``. The master is then scanned once for the
-        rows that the patches may touch, nothing else of it is shuffled, and just the changed rows are
-        written, as a further part. For ``unordered``, see ``apply_patches``.
+        Frequent merges that each touch many buckets should ask for ``changes_only``. Nothing of the buckets
+        is then shuffled or written but the changed rows, which are laid over them until they pile up.
+        For ``unordered``, see ``apply_patches``.
         """
-        base, effects = self.versions.current(), Observation()
-        kept_parts, highest = base.parts if changes_only else [], base.facts.get("last_row_no")
-        rows = self._stamped(base)
+        base = self._current()
+        touched, as_changes = base.parts, changes_only and base.number > 0
+        if self.buckets.is_divided(base):
+            patches = materialize(patches)
+            seeking = patches if unordered else patches.where(F.isnotnull("post.url"))
+            touched = self.buckets.holding(base, seeking.select("identity"))
+
+        rows, highest = self._stamped(base, touched), base.facts.get("last_row_no")
         last_row_no = rows.select(F.zeroifnull(F.max("row_no"))).scalar() if highest is None else F.lit(highest)
-        if kept_parts:
-            touched = materialize(self._stamped(base, patches))
-            patched = apply_patches(touched, patches, last_row_no, unordered).where(F.isnotnull("effect"))
+        if as_changes:
+            likely = materialize(self.buckets.read(base, touched, partial(_likely_targets, patches)))
+            patched = apply_patches(likely, patches, last_row_no, unordered).where(F.isnotnull("effect"))
         else:
             patched = apply_patches(rows, patches, last_row_no, unordered)
 
-        tally = (F.count_if(F.col("effect") == name).alias(f"rows_{name}") for name in ("added", "updated"))
-        observed = patched.observe(effects, *tally, F.zeroifnull(F.max("row_no")).alias("highest"))
-        written = self.versions.draft(observed.drop("effect"), base, step=step)
-        counts = dict(effects.get)
-        highest_written = counts.pop("highest")
-        facts = {"last_row_no": highest if kept_parts and not counts["rows_added"] else highest_written}
-        return replace(written, parts=kept_parts + written.parts, notes={**notes, **counts}, facts=facts)
+        tally = {f"rows_{name}": F.count_if(F.col("effect") == name) for name in ("added", "updated")}
+        replaced = [] if as_changes else touched
+        written, counts = self.buckets.draft(patched, base, replaced, as_changes, step, **tally, **_last_row_no())
+        highest_written = counts.pop("last_row_no")
+        facts = {"last_row_no": highest_written if highest is None or counts["rows_added"] else highest}
+        version = replace(written, notes={**notes, **counts}, facts=written.facts | facts)
+        return Draft(base, version, partial(self.draft, patches, step, changes_only, unordered, **notes), step)
 
-    def publish(self, draft: Version) -> None:
-        """Make a draft the current master."""
-        self.versions.publish(draft)
+    def publish(self, draft: Draft) -> Version:
+        """Make a draft the current master, and return the version that it became.
+
+        If another job has published since the draft's base, it is done again on what that job left, as often
+        as it takes. Some job lands at every turn. A draft whose step has been finished is dropped.
+        """
+        while not (draft.step and draft.base.includes(draft.step)):
+            if self.versions.publish_or_discard(draft.version):
+                return draft.version
+            draft = draft.redo()
+        self.versions.discard(draft.version)
+        return draft.base
 
     def merge(self, patches: DataFrame, step: Step | None = None, **options: object) -> None:
         """Draft with the given options and publish, unless the step has been merged before."""
         if step is None or not self.includes(step):
             self.publish(self.draft(patches, step, **options))
-            self.versions.fold(self._stamped)
+            self.buckets.fold()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the master, all or nothing, by what ``change`` makes of its rows. None may come or go."""
-        base = self.versions.current()
-        written = self.versions.draft(conform(change(self._stamped(base)), STAMPED_MASTER), base)
-        self.publish(replace(written, facts=base.facts))
+        """Replace the master, all or nothing, by what ``change`` makes of its rows."""
+        self.publish(self._draft_whole(lambda base: change(self._stamped(base, base.parts))))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish rows, each with a ``row_no`` of its own, as the whole master. The old rows need not be readable."""
+        self.publish(self._draft_whole(lambda _: rows))
+
+    def is_compact(self) -> bool:
+        """Whether the current folders hold no replaced rows."""
+        return not self.buckets.changes(self.versions.current())
 
     def compact(self) -> None:
-        """Rewrite the master as one part that holds no replaced rows, unless it is one already."""
-        if len(self.versions.current().parts) > 1:
+        """Rewrite the master without the rows that changes were laid over, if there are any."""
+        if not self.is_compact():
             self.rewrite(lambda rows: rows)
 
-    def _stamped(self, version: Version, patches: DataFrame | None = None) -> DataFrame:
-        """The rows as stored; given ``patches``, those that they can go to and a few others."""
-        if not version.parts and self.versions.holds_other_files():
+    def _draft_whole(self, rows_after: Callable[[Version], DataFrame]) -> Draft:
+        base = self._current()
+        rows = conform(rows_after(base), STAMPED_MASTER)
+        written, facts = self.buckets.draft(rows, base, base.parts, **_last_row_no())
+        return Draft(base, replace(written, facts=written.facts | facts), partial(self._draft_whole, rows_after))
+
+    def _current(self) -> Version:
+        version = self.versions.current()
+        if not version.number and self.versions.holds_other_files():
             raise ValueError(f"{self.versions.folder.path} exists but is not a master store")
-        if not version.parts and self.initial is not None:
+        return version
+
+    def _stamped(self, version: Version, folders: list[str]) -> DataFrame:
+        """The rows as stored in some of a version's folders."""
+        if not version.number and self.initial is not None:
             return conform(self.initial, STAMPED_MASTER)
-        parts = self.versions.read_parts(version)
-        if patches is not None:
-            known = (part.withColumn("identity", identity("last_record_id")) for part in parts)
-            parts = [prefilter(part, patches, "identity").drop("identity") for part in known]
-        return overlay(parts, ["row_no"], lambda rows: latest(rows, ["row_no"], ["part"]))
+        return self.buckets.read(version, folders)
+
+
+def _last_row_no() -> dict[str, Column]:
+    return {"last_row_no": F.zeroifnull(F.max("row_no"))}
+
+
+def _likely_targets(patches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that the patches can go to, and a few others."""
+    return prefilter(rows.withColumn("identity", identity("last_record_id")), patches, "identity").drop("identity")

@@ -1,21 +1,22 @@
 """Outputs that change all or nothing.
 
 Rows go to a new part folder, and only then does a small numbered file in ``_versions`` name the
-parts that make up the table. Readers go by the highest number, so they never see half a write, and
-a job that stops midway leaves the table as it was. Nothing is overwritten or removed.
+folders that make up the table. Readers go by the highest number, so they never see half a write, and
+a job that stops midway leaves the table as it was. Nothing that was published is overwritten or removed.
 """
 
 import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postlens.filesystem import Location
+from postlens.filesystem import Location, OwnPath
 from postlens.sources.formats import PARQUET, FileFormat
 from postlens.sources.tables import literal_path
 
@@ -36,7 +37,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its part folders, oldest first, and the steps finished up to it.
+    """One state of a table: its parts, or folders within them, oldest first, and the steps finished up to it.
 
     ``notes`` describe the write that made it, and ``facts`` what it holds.
     """
@@ -50,9 +51,12 @@ class Version:
     def includes(self, step: Step) -> bool:
         return self.finished.get(step.name, -1) >= step.number
 
+    def followed_by(self, parts: list[str], step: Step | None = None) -> "Version":
+        return Version(self.number + 1, parts, {**self.finished, step.name: step.number} if step else self.finished)
+
 
 class VersionedTable:
-    """A table in a folder of its own, for one writer at a time and any number of readers."""
+    """A table in a folder of its own. Of two writers that start from the same version, only one can publish."""
 
     def __init__(
         self,
@@ -65,6 +69,7 @@ class VersionedTable:
         self.folder = Location(spark, path)
         self.schema = schema
         self.file_format = file_format
+        self._unpublished: dict[str, OwnPath] = {}
 
     def history(self, after: int = 0) -> list[Version]:
         """The published versions whose number is above ``after``, oldest first."""
@@ -79,55 +84,73 @@ class VersionedTable:
         """Whether the path holds anything that this class did not write."""
         return self.folder.is_file() or not all(map(_PART.fullmatch, set(self.folder.names()) - {"_versions"}))
 
-    def superseded(self, kept_versions: int = 1) -> list[Location]:
-        """The part folders that none of the last versions names, and that no running job can still publish."""
-        last = self._last_number()
-        live = {part for version in self.history(max(last - kept_versions, 0)) for part in version.parts}
-        parts = filter(None, map(_PART.fullmatch, self.folder.names()))
-        return [self.folder / part[0] for part in parts if part[0] not in live and int(part[1]) <= last]
-
-    def split_for_folding(self) -> tuple[list[str], list[str]]:
-        """The current parts that stay, and the newest ones that are due to be rewritten as one.
+    def unused(self, also_current: bool = False) -> list[Location]:
+        """The folders that the current version does not name, and that no running job can still publish.
 
-        A part is folded only together with at least as much other data. So a row is rewritten a number
-        of times that grows with the logarithm of the table, and small writes leave a large part alone.
+        With ``also_current``, those that would be unused once the table has been rewritten whole.
         """
-        parts = self.current().parts
-        sizes = [(self.folder / part).size() for part in parts] if len(parts) >= FOLD_PARTS else []
-        for first in range(len(sizes) - FOLD_PARTS + 1):
-            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
-                return parts[:first], parts[first:]
-        return parts, []
+        current, found = self.current(), []
+        needed = set() if also_current else set(current.parts)
+        partly_needed = set(map(part_of, needed)) - needed
+        for part in filter(None, map(_PART.fullmatch, self.folder.names())):
+            if part[0] in partly_needed:
+                found += (f"{part[0]}/{name}" for name in (self.folder / part[0]).names())
+            elif int(part[1]) <= current.number:
+                found.append(part[0])
+        return [self.folder / name for name in found if name not in needed]
+
+    def split_for_folding(self, version: Version) -> tuple[list[str], list[str]]:
+        """The parts that stay, and the newest ones that are due to be rewritten as one."""
+        parts = version.parts
+        if len(parts) < FOLD_PARTS:
+            return parts, []
+        first = first_to_fold([(self.folder / part).size() for part in parts])
+        return parts[:first], parts[first:]
 
     def draft(self, rows: DataFrame, base: Version, *partition_by: str, step: Step | None = None) -> Version:
         """Write the rows and return the version after ``base`` that holds just them, unpublished."""
-        part = f"v{base.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        self.file_format.write(rows, f"{self.folder.path}/{part}", *partition_by)
-        finished = {**base.finished, step.name: step.number} if step else base.finished
-        return Version(base.number + 1, [part], finished)
+        part = OwnPath(self.spark, f"{self.folder.path}/v{base.number + 1:06d}-")
+        self._unpublished[part.name] = part
+        self.file_format.write(rows, part.path, *partition_by)
+        return base.followed_by([part.name], step)
 
     def publish(self, version: Version) -> None:
-        """Make a draft current. Fails if another writer has published since the draft's base."""
+        """Make a draft current. Raises ``FileExistsError`` if another writer has published since its base."""
         self._file(version.number).create(json.dumps(asdict(version)))
+        self._take_unpublished(version)
+
+    def publish_or_discard(self, draft: Version) -> bool:
+        """Publish a draft and return True, or discard it if another writer came first."""
+        try:
+            self.publish(draft)
+        except FileExistsError:
+            self.discard(draft)
+            return False
+        return True
+
+    def discard(self, draft: Version) -> None:
+        """Remove the part that this object wrote for a draft which is not going to be published.
+
+        That part bears the draft's number. The others came from its base and stay.
+        """
+        for part in self._take_unpublished(draft):
+            if int(_PART.fullmatch(part.name)[1]) == draft.number:
+                part.remove()
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Publish the rows as the whole table."""
         self.publish(self.draft(rows, self.current(), step=step))
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Publish the rows in addition to the table's own."""
-        base = self.current()
-        draft = self.draft(rows, base, step=step)
-        self.publish(replace(draft, parts=base.parts + draft.parts))
-        self.fold(self.read)
-
-    def fold(self, combine: Callable[[Version], DataFrame]) -> None:
-        """If parts have piled up, replace them by what ``combine`` reads from a version of just those."""
-        kept, piled_up = self.split_for_folding()
-        if piled_up:
+    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
+        """Publish the rows in addition to the table's own, also if others append meanwhile; read them back."""
+        draft = self.draft(rows, self.current())
+        while True:
             base = self.current()
-            draft = self.draft(combine(Version(parts=piled_up)), base)
-            self.publish(replace(draft, parts=kept + draft.parts, facts=base.facts))
+            with suppress(FileExistsError):
+                self.publish(base.followed_by(base.parts + draft.parts, step))
+                break
+        self._fold()
+        return self.read(draft)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one, in one scan."""
@@ -144,6 +167,17 @@ class VersionedTable:
         version = version or self.current()
         return [self.read(Version(parts=[part])) for part in version.parts] or [self.read(version)]
 
+    def _fold(self) -> None:
+        """Rewrite parts that have piled up as one. A writer that comes in between takes over the duty."""
+        base = self.current()
+        kept, piled_up = self.split_for_folding(base)
+        if piled_up:
+            draft = self.draft(self.read(Version(parts=piled_up)), base)
+            self.publish_or_discard(replace(draft, parts=kept + draft.parts))
+
+    def _take_unpublished(self, version: Version) -> list[OwnPath]:
+        return list(filter(None, (self._unpublished.pop(part, None) for part in {*map(part_of, version.parts)})))
+
     def _last_number(self) -> int:
         """Numbers have no gaps, so the last is found by bisection, without listing a long history."""
         beyond = 1
@@ -158,6 +192,21 @@ class VersionedTable:
         return Version(**json.loads(self._file(number).read_text()))
 
 
+def part_of(folder: str) -> str:
+    """The part that a folder named in a version is, or lies in."""
+    return folder.partition("/")[0]
+
+
+def first_to_fold(sizes: Sequence[float]) -> int:
+    """Of parts with these sizes, oldest first, where those begin that are due to be rewritten as one.
+
+    A part is folded only together with at least as much other data. So a row is rewritten a number
+    of times that grows with the logarithm of the table, and small writes leave a large part alone.
+    """
+    starts = range(len(sizes) - FOLD_PARTS + 1)
+    return next((first for first in starts if 2 * max(sizes[first:]) <= sum(sizes[first:])), len(sizes))
+
+
 def publish_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> VersionedTable:
     """Replace the table at ``path`` by the rows."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, file_format)

@@ -197,7 +197,8 @@ def test_a_repair_fills_only_the_gaps_and_only_once(spark, table, tmp_path, outp
     restored = repair_master(master, records, f"{tmp_path}/restored").drop("url")
     assert sorted(restored.collect()) == [("author", 1, "Ann", None), ("likes", 1, "5", 0), ("title", 1, "Second", 1)]
     main(["repair", "--data", str(tmp_path), "--output", str(tmp_path)])
-    assert output("restored").count() == 0
+    assert_same_rows(output("restored").drop("url"), restored)
+    assert master.versions.current().number == 2
     assert sorted(master.read().select("row_no", "title", "author", "content", "likes").collect()) == [
         (1, "Second", "Ann", "now", 5),
         (2, None, None, None, None),

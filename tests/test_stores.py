@@ -5,6 +5,8 @@ import json
 import os
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +14,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.filesystem import Location
 from postlens.operators.logs import is_page
 from postlens.plans.store_cleanup import Cleanup, clean_store
 from postlens.queries.exports import master_sheet_round_trip
@@ -72,13 +75,33 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert output.read().count() == 3
 
 
+def test_of_writers_that_create_one_file_at_once_exactly_one_succeeds(spark, tmp_path):
+    def create(attempt):
+        with suppress(FileExistsError):
+            Location(spark, f"{tmp_path}/{attempt // 8}").create(str(attempt))
+            return str(attempt)
+
+    with ThreadPoolExecutor(8) as pool:
+        winners = sorted(filter(None, pool.map(create, range(160))))
+    assert len(winners) == 20 and winners == sorted(file.read_text() for file in tmp_path.iterdir())
+
+
+def test_appends_at_the_same_time_all_land(spark, tmp_path):
+    def append(number):
+        VersionedTable(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(12)))
+    assert sorted(column_of(VersionedTable(spark, str(tmp_path)).read(), "id")) == list(range(12))
+
+
 def noisy_rows(spark, first, stop, turn=0):
     noise = F.sha2(F.col("id").cast("string"), 512)
     return spark.range(first, stop, numPartitions=1).withColumns({"turn": F.lit(turn), "noise": noise})
 
 
-def noisy_store(spark, path):
-    return keyed.KeyedTable(spark, str(path), {"id": "bigint", "turn": "int", "noise": "string"}, ["id"])
+def noisy_store(spark, path, **options):
+    return keyed.KeyedTable(spark, str(path), {"id": "bigint", "turn": "int", "noise": "string"}, ["id"], **options)
 
 
 def test_small_puts_are_folded_among_themselves_and_leave_the_large_part_alone(spark, tmp_path):
@@ -105,19 +128,53 @@ def test_shards_multiply_with_the_data_and_a_lookup_opens_one(spark, tmp_path):
     assert shards == [1, 8]
 
 
+def test_shards_split_at_their_size_and_a_table_of_keys_opens_only_its_own(spark, tmp_path):
+    store, sizes = noisy_store(spark, tmp_path, shard_bytes=50_000), (200, 5_000, 40_000)
+    for turn, size in enumerate(reversed(sizes)):
+        store.put(noisy_rows(spark, 0, size, turn))
+    parts = store.versions.current().parts
+    assert sorted(folder.name for folder in tmp_path.glob("v*")) == parts
+    assert [len(list((tmp_path / part).iterdir())) for part in parts] == [128, 16, 1]
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.25 * store.shard_bytes
+
+    keys = [-1, 7, 199, 200, 4_999, 5_000, 12_345, 23_456, 39_999, None]
+    found = store.read_for(spark.createDataFrame([(key,) for key in keys * 2], "id int"))
+    turns = {key: sum(key < size for size in sizes) - 1 for key in keys[1:-1]}
+    assert sorted(found.select("id", "turn").collect()) == list(turns.items())
+    assert all(sum(part in file for file in found.inputFiles()) <= len(keys) for part in parts)
+    assert column_of(store.get(4_999), "turn") == [1] and len(store.get(4_999).inputFiles()) == 3
+    assert store.read().count() == 40_000
+
+
+def test_only_rows_that_change_the_table_are_put(spark, tmp_path):
+    store = noisy_store(spark, tmp_path, order=["turn"])
+    for rows in (noisy_rows(spark, 0, 100, 1), noisy_rows(spark, 0, 100, 1), noisy_rows(spark, 0, 50, 0)):
+        store.put_changed(rows)
+    assert store.versions.current().number == 1
+    edited = noisy_rows(spark, 0, 1, 1).withColumn("noise", F.lit("edited"))
+    store.put_changed(edited.union(noisy_rows(spark, 1, 2, 2)).union(noisy_rows(spark, 2, 101, 1)))
+    assert sorted(column_of(store.versions.read_parts()[-1], "id")) == [0, 1, 100]
+
+
 def test_a_cleaned_store_reads_the_same_without_the_folders_it_lists(spark, tmp_path):
+    def on_disk(name):
+        return sum(file.stat().st_size for file in (tmp_path / name).rglob("[!.]*") if file.is_file())
+
     store = noisy_store(spark, tmp_path / "store")
     for turn in range(3):
         store.put(noisy_rows(spark, turn, 500, turn))
-    before = rows_of(store.read())
-    assert clean_store(store, list_only=True).removable == [] and store.versions.current().number == 3
+    before, size = rows_of(store.read()), on_disk("store")
+    planned = clean_store(store, list_only=True)
+    assert store.versions.current().number == 3 and planned.bytes_before == planned.bytes_after == size
     cleanup = clean_store(store)
-    assert len(cleanup.removable) == 3 and cleanup.bytes_after < cleanup.bytes_before / 2
+    assert cleanup == Cleanup(size, on_disk("store"), planned.reclaimable_bytes, planned.removable)
+    assert len(cleanup.removable) == 3
 
     unused = shutil.ignore_patterns(*(Path(folder).name for folder in cleanup.removable))
     lean = noisy_store(spark, shutil.copytree(tmp_path / "store", tmp_path / "lean", ignore=unused))
     assert_same_rows(lean.read(), before)
-    assert clean_store(lean) == Cleanup(cleanup.bytes_after, cleanup.bytes_after, [])
+    assert on_disk("lean") == cleanup.bytes_after - cleanup.reclaimable_bytes < size / 2
+    assert clean_store(lean) == Cleanup(on_disk("lean"), on_disk("lean"), 0, [])
 
 
 def test_the_archive_is_the_same_in_any_portions(spark, odd_dir, tmp_path):
@@ -140,7 +197,7 @@ def test_the_record_store_takes_newer_records_in_a_second_run(spark, odd_dir, tm
     expected = {row["record_key"]: row["record_id"] for row in sql_rows("write_post_records", odd_dir)}
     originals = {row["record_id"]: row for row in rows_of(records)}
     stored = {row.pop("record_key"): row for row in rows_of(store.read())}
-    assert stored == {key: originals[record_id] for key, record_id in expected.items()}
+    assert stored == {key: originals[record_id] | {"record_json": None} for key, record_id in expected.items()}
     lookup = store.get(min(expected))
     assert column_of(lookup, "record_id") == [expected[min(expected)]]
     assert len(lookup.inputFiles()) <= len(store.versions.current().parts)
