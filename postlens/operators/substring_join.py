@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from postlens.operators.joins import prefilter
+from postlens.operators.joins import lookup_join, prefilter
 from postlens.scratch import materialize
 
 # Terms within these bounds are written into the query; the others are joined.
 SHORT_LIST_TERMS = 500
 SHORT_TERM_BYTES = 500
-# A needle is found by its anchor: its longest start that has one of these lengths.
+# A needle is found by its anchor: its rarest piece of the greatest of these lengths that fits in it.
 ANCHOR_LENGTHS = (1, 2, 4, 8, 16)
+# About this many posts tell which pieces are common in the texts. They affect the speed only, never the result.
+SAMPLED_POSTS = 2_000
 
 
 @dataclass(frozen=True)
@@ -59,33 +61,65 @@ def join_terms(
     posts = materialize(posts)
 
     def joined(some_terms: DataFrame) -> DataFrame:
-        return posts.join(_candidates(posts, some_terms, searches), "url").where(matches(F.col("term")))
+        return posts.join(candidate_pairs(posts, some_terms, searches), "url").where(matches(F.col("term")))
 
     return joined(terms) if len(texts) > short_list else tested(posts).unionByName(joined(terms.where(~is_short)))
 
 
-def _candidates(posts: DataFrame, terms: DataFrame, searches: Sequence[Search]) -> DataFrame:
+def candidate_pairs(posts: DataFrame, terms: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """The distinct (``url``, ``term``) pairs in which some search finds the needle's anchor."""
+    sample = posts.where(F.pmod(F.xxhash64("url"), F.lit(posts.count() // SAMPLED_POSTS + 1)) == 0)
     found = []
     for needle in dict.fromkeys(search.needle for search in searches):
-        starts = (F.when(F.length(needle) >= size, F.substring(needle, 1, size)) for size in ANCHOR_LENGTHS[::-1])
-        anchored = terms.select(F.coalesce(*starts).alias("anchor"), F.struct(*terms.columns).alias("term"))
-        anchors = materialize(anchored.where(F.isnotnull("anchor")))
-        sizes = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or ANCHOR_LENGTHS[-1:]
-        found += [_search(posts, anchors, sizes, search) for search in searches if search.needle == needle]
+        own = [search for search in searches if search.needle == needle]
+        size = F.coalesce(*(F.when(F.length(needle) >= size, size) for size in ANCHOR_LENGTHS[::-1]))
+        sizes, longest = terms.agg(F.collect_set(size), F.max(F.length(needle))).first()
+        cutter = _Cutter(sizes or ANCHOR_LENGTHS[-1:], longest or 0)
+        choices = F.coalesce(*(F.when(size == length, _pieces(F.col(needle), length)) for length in cutter.sizes))
+        options = terms.select(F.struct(*terms.columns).alias("term"), F.explode(choices).alias("anchor"))
+        sampled = (cutter.cut(sample.select("url", search.text.alias("text")), "url", search) for search in own)
+        anchors = materialize(_rarest(options, reduce(DataFrame.union, sampled)))
+        found += [_search(posts, anchors, cutter, search) for search in own]
     return reduce(DataFrame.union, found).distinct()
 
 
-def _search(posts: DataFrame, anchors: DataFrame, sizes: Sequence[int], search: Search) -> DataFrame:
+@dataclass(frozen=True)
+class _Cutter:
+    """Cuts texts into all pieces that could be the anchor of a needle, given their ``sizes`` and the ``longest``."""
+
+    sizes: Sequence[int]
+    longest: int
+
+    def cut(self, texts: DataFrame, owner: str, search: Search) -> DataFrame:
+        """One row of ``owner`` and ``anchor`` per distinct piece of each ``text``."""
+        within_reach = F.substring("text", 1, self.longest) if search.at_start else F.col("text")
+        pieces = F.concat(*(_pieces(within_reach, size) for size in self.sizes))
+        return texts.select(owner, F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
+
+
+def _pieces(text: Column, size: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."))
+
+
+def _rarest(options: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Of each term's possible anchors, the one that promises the fewest candidates.
+
+    That number is the texts that hold the piece times the terms that might choose it. So names with a long
+    start in common are told apart by the piece in which they differ.
+    """
+    sightings = options.select("anchor", F.lit(True).alias("in_term")).union(sampled.select("anchor", F.lit(False)))
+    cost = F.count_if("in_term") * (1 + F.count_if(~F.col("in_term")))
+    costs = sightings.groupBy("anchor").agg(cost.alias("cost")).where(F.col("cost") > 0)
+    cheapest = F.min(F.struct("cost", "anchor"))["anchor"]
+    return lookup_join(options, costs, ["anchor"]).groupBy("term").agg(cheapest.alias("anchor"))
+
+
+def _search(posts: DataFrame, anchors: DataFrame, cutter: _Cutter, search: Search) -> DataFrame:
     """Pieces of text that are no anchor are dropped in the task that cuts them, ahead of any shuffle."""
 
     def hits(texts: DataFrame, owner: str) -> DataFrame:
-        if search.at_start:
-            pieces = F.array(*(F.substring("text", 1, size) for size in sizes))
-        else:
-            pieces = F.concat(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}})).")) for size in sizes))
-        cut = texts.select(owner, F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
-        return prefilter(cut, anchors, "anchor").join(anchors, "anchor").select(owner, "term")
+        likely = prefilter(cutter.cut(texts, owner, search), anchors, "anchor")
+        return likely.join(anchors, "anchor").select(owner, "term")
 
     texts = posts.select("url", search.text.alias("text"))
     if search.common:

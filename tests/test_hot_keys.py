@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from postlens import configure
 from postlens.analytics.tracking import MENTION_COLUMNS, match_keywords
 from postlens.operators.companies import EVIDENCE_COLUMNS, match_companies
+from postlens.operators.id_filter import IdFilter
 from postlens.operators.joins import prefilter, split_by_requests, with_group_totals
 from postlens.operators.latest import current_posts
 from postlens.operators.ordering import OrderedGroups, as_of_join, number_rows
+from postlens.operators.substring_join import Search, candidate_pairs
 from postlens.queries.analysis import top_posts_per_company
+from postlens.scratch import materialize
 from postlens.sources.tables import read_table
 from tests.compare import assert_same_rows, column_of, plan_of, sql_rows
 
@@ -84,6 +87,46 @@ def test_a_crowded_prefilter_passes_more_rows_but_loses_none(cluster_like):
     assert len(passed[0]) <= 205 < len(passed[1]) < 2_000 < len(passed[2])
 
 
+def test_a_prefilter_grows_with_its_keys(spark):
+    rows = spark.range(2_000_000).toDF("key")
+    for keys in (20_000, 1_000_000):
+        passed = prefilter(rows, rows.where(F.col("key") < keys), "key").count()
+        assert 0 <= (passed - keys) / (2_000_000 - keys) < 0.01
+
+
+def test_an_id_filter_stays_exact_and_bounded_while_its_ids_grow_a_hundredfold(cluster_like):
+    log, ranges = materialize(cluster_like.range(-200_000, 200_000, numPartitions=8)), []
+    for step in (1_000, 100, 10):
+        wanted = IdFilter.of(log.where(F.col("id") % step == 0), "id", most_bytes=16_000)
+        portions = wanted.portions(log)
+        found = [portion.toArrow()["id"].to_pylist() for portion in portions]
+        assert sorted(sum(found, [])) == list(range(-200_000, 200_000, step)) and wanted.count == 400_000 // step
+        assert max(map(len, found)) <= 16_000 / 2
+        assert not any("hashpartitioning" in plan_of(portion) for portion in portions)
+        ranges.append(len(portions))
+    assert ranges == [1, 1, 6] and "GreaterThanOrEqual(id," in plan_of(portions[-1])
+    assert wanted.without(log.where("id <> -10")).pick(log).collect() == [(-10,)]
+
+
+def test_ids_that_are_scattered_over_the_files_are_joined_in_one_scan(cluster_like):
+    log = materialize(cluster_like.range(20_000, numPartitions=12).select(F.xxhash64("id").alias("id")))
+    wanted = log.where("id % 7 = 0")
+    (portion,) = IdFilter.of(wanted, "id", most_bytes=16_000).portions(log)
+    assert_same_rows(portion, wanted)
+    assert "Broadcast" not in plan_of(portion)
+
+
+@pytest.mark.parametrize("at_start", [False, True])
+def test_names_with_a_common_start_give_hardly_more_candidates_than_matches(cluster_like, at_start):
+    name = F.format_string("international lantern works no. %04d ltd", "id")
+    terms = cluster_like.range(5_000).select(name.alias("name"))
+    terms = terms.union(cluster_like.sql("select 'a phrase in every post, nearly'"))
+    text = F.concat(name, F.lit(" says: a phrase in every post, always"))
+    posts = cluster_like.range(4_000, 7_000).select(F.col("id").cast("string").alias("url"), text.alias("text"))
+    candidates = candidate_pairs(posts, terms, [Search("name", F.col("text"), at_start)])
+    assert sorted(map(int, column_of(candidates, "url"))) == list(range(4_000, 5_000))
+
+
 @pytest.mark.parametrize("words", [4096, 4])
 def test_a_split_puts_every_row_in_one_part_and_the_requested_in_the_first(cluster_like, words):
     rows = cluster_like.range(2_000).select("id", F.nullif("id", F.lit(100)).alias("key"))
