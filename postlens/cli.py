@@ -2,7 +2,8 @@
 
 import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from postlens.plans.downloads import write_downloads
 from postlens.plans.folder_ingest import FolderOutputs, ingest_files
 from postlens.plans.keyed_import import import_keyed_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords, single_run
+from postlens.plans.live_reports import LiveReports
+from postlens.plans.rebuild import RebuildOutputs, rebuild_master
 from postlens.plans.record_merge import merge_by_month, merge_records
 from postlens.plans.refresh import read_summaries, refresh_master
 from postlens.plans.repair import repair_master
@@ -25,6 +28,7 @@ from postlens.session import get_session
 from postlens.site import DEFAULT_SITE, Site
 from postlens.sources.folders import PAGE_SUFFIX, Folder, read_record_folder
 from postlens.sources.formats import JSON_LINES
+from postlens.sources.parsed_pages import ParsedPages
 from postlens.sources.sheets import load_master, write_master_sheet
 from postlens.sources.stores import MasterStore, PageArchive, RecordStore
 from postlens.sources.tables import read_table, stream_table
@@ -70,8 +74,11 @@ OPTIONS = {
     "--stores": {"required": True, "help": "output folder of an earlier job"},
     "--pages": {"required": True, "help": "folder of KEY.html files"},
     "--records": {"required": True, "help": "folder of KEY.json files"},
-    "--list-only": {"action": "store_true", "help": "write nothing; list what is out of use already"},
+    "--list-only": {"action": "store_true", "help": "write nothing; list what a real run would list"},
+    "--parsed": {"help": "folder of parsed pages, which jobs may share (default: OUTPUT/parsed)"},
+    "--delivery": {"help": "name under which the changes are logged (default: one delivery per calendar month)"},
     "key": {"help": "a record key"},
+    "urls": {"nargs": "+", "metavar": "url", "help": "a post's address"},
     "kind": {"choices": STORES},
     "store": {"help": "folder of the store"},
     "stream": {"choices": STREAMS},
@@ -84,6 +91,10 @@ def _master(spark: SparkSession, args: Namespace) -> MasterStore:
     return MasterStore(spark, args.master or f"{args.output}/master", initial)
 
 
+def _parsed(spark: SparkSession, args: Namespace) -> ParsedPages:
+    return ParsedPages(spark, args.parsed or f"{args.output}/parsed")
+
+
 def _print_totals(summaries: DataFrame, args: Namespace, master: MasterStore) -> None:
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in RUN_COUNTS)
     totals = summaries.agg(F.count("*").alias("runs"), *sums, F.max("master_rows").alias("master_rows"))
@@ -93,7 +104,11 @@ def _print_totals(summaries: DataFrame, args: Namespace, master: MasterStore) ->
 
 def _print_figures(one_row: DataFrame) -> None:
     for row in one_row.take(1):
-        print(", ".join(f"{name}: {value}" for name, value in row.asDict().items()))
+        _print_line(row.asDict())
+
+
+def _print_line(figures: Mapping[str, object]) -> None:
+    print(", ".join(f"{name}: {value}" for name, value in figures.items()))
 
 
 def _written(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
@@ -108,12 +123,21 @@ def _campaigns(spark: SparkSession, args: Namespace) -> None:
     """Run campaigns through to their reports and the master."""
     work, master = Campaigns.read(spark, args.data, site=args.site, extraction=args.extraction), _master(spark, args)
     work.campaigns = _of_campaign(work.campaigns, args)
-    run_campaigns(work, CampaignOutputs(spark, args.output), master, summarise=True)
+    run_campaigns(work, CampaignOutputs(spark, args.output, _parsed(spark, args)), master, summarise=True)
     _print_totals(_written(spark, args, "summaries"), args, master)
     if work.forms.count() == 1:
         _print_figures(_written(spark, args, "kpis"))
 
 
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored reports of all campaigns up to date with newly arrived forms, searches and pages."""
+    reports = LiveReports(spark, args.output, args.site, args.extraction)
+    arrived = Campaigns.read(spark, args.data)
+    tables = arrived.campaigns, arrived.responses, arrived.fetches
+    for refresh in [reports.refresh(args.delivery, *tables)] if args.delivery else reports.refresh_by_month(*tables):
+        _print_line(asdict(refresh))
+
+
 def _downloads(spark: SparkSession, args: Namespace) -> None:
     """Give each campaign of a campaign job a CSV file and a JSON file of its own."""
     records = CampaignOutputs(spark, args.stores).records
@@ -129,7 +153,7 @@ def _keywords(spark: SparkSession, args: Namespace) -> None:
         runs = read_table(spark, args.data, "keyword_runs")
     responses = read_table(spark, args.data, "search_responses")
     fetches = read_table(spark, args.data, "page_fetches", spread=True)
-    outputs, master = KeywordOutputs(spark, args.output), _master(spark, args)
+    outputs, master = KeywordOutputs(spark, args.output, _parsed(spark, args)), _master(spark, args)
     ingest_keywords(runs, responses, fetches, outputs, master, args.site, args.backfill, summarise=True)
     _print_totals(_written(spark, args, "summaries"), args, master)
 
@@ -176,16 +200,25 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the whole page and the full record stored under one key, as a line of JSON each."""
     stores = KeywordOutputs(spark, args.stores)
-    for store in (stores.archive, stores.records):
-        found = store.get(args.key).select(F.to_json(F.struct("*"), dict(JSON_LINES.options))).first()
-        print(found[0] if found else "null")
+    page = stores.archive.get(args.key).select(F.to_json(F.struct("*"), dict(JSON_LINES.options))).first()
+    print(page[0] if page else "null", stores.records.json_of(args.key) or "null", sep="\n")
+
+
+def _rows(spark: SparkSession, args: Namespace) -> None:
+    """Print the master's rows with the given addresses as lines of JSON, reading only their buckets."""
+    wanted = spark.range(1, numPartitions=1).select(F.explode(F.lit(args.urls)).alias("url"))
+    rows = MasterStore(spark, args.store).read_for(wanted).orderBy("row_no")
+    for (line,) in rows.select(F.to_json(F.struct("*"), dict(JSON_LINES.options))).toLocalIterator():
+        print(line)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Fold a store into its current content, and list the folders that can then be removed."""
-    cleanup = clean_store(STORES[args.kind](spark, args.store), args.list_only)
-    print(f"bytes before: {cleanup.bytes_before}, without the folders below: {cleanup.bytes_after}")
-    print(*cleanup.removable, sep="\n")
+    store = STORES[args.kind](spark, args.store)
+    figures = asdict(clean_store(store, args.list_only))
+    removable = figures.pop("removable")
+    _print_line(figures)
+    print("These can go:" if store.is_compact() else "Only after a real run can these go:", *removable, sep="\n")
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -209,6 +242,13 @@ def _load_records(spark: SparkSession, args: Namespace) -> None:
     upkeep.load_record_files(read_record_folder(spark, args.files), args.output)
 
 
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Recover a lost master from a folder of JSON record files."""
+    outputs, master = RebuildOutputs(spark, args.output), MasterStore(spark, args.master or f"{args.output}/master")
+    rebuild_master(read_record_folder(spark, args.files), outputs, master)
+    _print_line({"master_rows": master.read().count(), "rejected": outputs.rejected.read().count()})
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Sort the master's rows into sound and flagged ones."""
     upkeep.audit_master(_master(spark, args).read(), args.output, args.site)
@@ -255,16 +295,19 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
 
     master = ("--master", "--initial-master")
-    add("campaigns", _campaigns, "--data", *master, "--site", "--extraction", "--campaign")
+    add("campaigns", _campaigns, "--data", *master, "--site", "--extraction", "--campaign", "--parsed")
+    add("reports", _reports, "--data", "--site", "--extraction", "--delivery")
     add("downloads", _downloads, "--stores", "--campaign")
-    add("keywords", _keywords, "--data", *master, "--site", "--keywords", "--top", "--run-id", "--backfill")
+    add("keywords", _keywords, "--data", *master, "--site", "--keywords", "--top", "--run-id", "--backfill", "--parsed")
     add("folder", _folder, "--files", *master, "--run-name")
     add("watch", _watch, "--files", "--every")
     add("refresh", _refresh, "--data", *master, "--site", "--run-name")
     add("merge", _merge, "--data", *master, "--by-month")
     add("load-records", _load_records, "--files")
+    add("rebuild", _rebuild, "--files", "--master")
     add("import", _import, "--pages", "--records")
     add("show", _show, "key", "--stores", writes=False)
+    add("rows", _rows, "store", "urls", writes=False)
     add("clean", _clean, "kind", "store", "--list-only", writes=False)
     add("repair", _repair, "--data", *master, "--site")
     add("audit", _audit, *master, "--site")

@@ -34,9 +34,9 @@ def count_in_text(text: Column, noun: str) -> Column:
 
 
 def stored_count(place: Json) -> Column:
-    """A count in a record file: a number or plain decimal text, truncated; otherwise 0."""
+    """A count in a record file: a number or plain decimal text, truncated; otherwise null."""
     whole_part = F.regexp_extract(place.string(), r"\A([+-]?[0-9]+)(?:\.[0-9]*)?\z", 1)
-    return F.coalesce(place.truncated(), whole_part.try_cast("bigint"), F.lit(0))
+    return F.coalesce(place.truncated(), whole_part.try_cast("bigint"))
 
 
 def zero_filled(*names: str) -> dict[str, Column]:

@@ -64,6 +64,11 @@ def words(text: Column) -> Column:
 
 def decode_text_file(content: Column) -> Column:
     """Bytes read as UTF-8 with invalid bytes dropped and all line ends turned into LF."""
+    return replace_each(decode_utf8(content), ("\r\n", "\n"), ("\r", "\n"))
+
+
+def decode_utf8(content: Column) -> Column:
+    """Bytes read as UTF-8 with invalid bytes dropped."""
     text = content.cast("string")
     # Spark marks invalid bytes with U+FFFD, so genuine ones are hidden while the marks are removed.
     hidden = replace_each(text, ("\x01", "\x01a"), (REPLACEMENT_CHARACTER, "\x01b"))
@@ -73,5 +78,4 @@ def decode_text_file(content: Column) -> Column:
         ("\x01b", REPLACEMENT_CHARACTER),
         ("\x01a", "\x01"),
     )
-    valid = F.when(F.is_valid_utf8(text), text).otherwise(repaired)
-    return replace_each(valid, ("\r\n", "\n"), ("\r", "\n"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from postlens.functions.counts import COUNTS, engagement, zero_filled
 from postlens.functions.dates import local_date, utc_instant
 from postlens.operators.ordering import OrderedGroups
-from postlens.schemas import REPORT
+from postlens.schemas import REPORT, Schema
 
 KPI_SUMS = ("posts", *COUNTS, "engagement")
+_TOTALLED, _AVERAGED = ("posts", *COUNTS), ("likes", "comments", "engagement")
+KPIS: Schema = {f"total_{name}": "bigint" for name in _TOTALLED} | {f"avg_{name}": "double" for name in _AVERAGED}
 
 # Day numbers before and after any date that Spark can hold.
 _DAWN, _DUSK = -(2**32), 2**32
@@ -53,9 +55,7 @@ def kpis_from_sums(sums: DataFrame, owners: DataFrame, key: str) -> DataFrame:
         return (F.rint(F.col(name) / F.col("posts") * 10) / 10).alias(f"avg_{name}")
 
     everyone = owners.select(key).join(sums, key, "left")
-    return everyone.select(
-        key, *map(total, ["posts", *COUNTS]), *map(average, ["likes", "comments", "engagement"])
-    )
+    return everyone.select(key, *map(total, _TOTALLED), *map(average, _AVERAGED))
 
 
 def date_range_coverage(campaigns: DataFrame, posts: DataFrame) -> DataFrame:

@@ -4,66 +4,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
+from postlens.functions.json_text import trimmed
 from postlens.functions.json_values import Json, parse_document
-from postlens.functions.text import decode_text_file
+from postlens.functions.text import decode_utf8
 from postlens.functions.urls import ARCHIVE_FILE
 from postlens.operators.latest import latest
 from postlens.plans.folder_ingest import saved_page_records
 from postlens.plans.parallel import run_together
-from postlens.schemas import LOGGED_POST, conform
+from postlens.schemas import conform
 from postlens.scratch import materialize
+from postlens.session import configure
 from postlens.sources.folders import PAGE_SUFFIX, RECORD_SUFFIX, Folder
+from postlens.sources.record_files import record_fields
 from postlens.sources.stores import PageArchive, RecordStore
 
 
 def import_keyed_files(page_folder: str, record_folder: str, archive: PageArchive, store: RecordStore) -> DataFrame:
     """Store every ``KEY.html`` in the archive and every ``KEY.json`` in the record store.
 
-    A page is parsed, as a saved page is, only if its key has no record file that holds a JSON object.
-    Of names that differ only in the case of their suffix the last counts. The files are left as they
-    are, and importing them again leaves the stores as they read before.
+    A record is stored whole, as the text of its file, beside the fields that can be read from it. A page is
+    parsed, as a saved page is, only if its key has no record file that holds a JSON object. Of names that
+    differ only in the case of their suffix the last counts. The files are left as they are, and importing
+    them again writes only what has changed, if anything.
 
     Returns per ``record_key`` its ``origin`` (page, record or both), ``html_bytes`` and the stored record.
     """
-    spark = archive.versions.spark
-
-    def files_of(path: str, suffix: str) -> DataFrame:
-        folder = Folder(spark, path)
-        chosen = latest(folder.listing(suffix).select("*", _key_of("file_path")), ["record_key"], ["file_path"])
-        return materialize(folder.read(chosen).select("*", _key_of("file_path")))
-
-    pages, record_files = run_together(
-        spark, lambda: files_of(page_folder, PAGE_SUFFIX), lambda: files_of(record_folder, RECORD_SUFFIX)
+    spark = configure(archive.versions.spark)
+    page_files, record_files = Folder(spark, page_folder), Folder(spark, record_folder)
+    page_names, filed = run_together(
+        spark,
+        lambda: materialize(_by_key(page_files.listing(PAGE_SUFFIX))),
+        lambda: materialize(_read_records(record_files.read(_by_key(record_files.listing(RECORD_SUFFIX))))),
     )
-    filed = materialize(_read_records(record_files))
-    parsed = saved_page_records(pages.join(filed, "record_key", "left_anti")).select("*", _key_of("source_file"))
+    is_record = F.isnotnull("record_json")
+    # Which pages need parsing is settled on their names, before their bytes are read.
+    marked = page_names.join(filed.select("record_key", is_record.alias("has_record")), "record_key", "left")
+    pages = materialize(page_files.read(marked))
+    parsed = saved_page_records(pages.where(~F.col("has_record").eqNullSafe(True))).select("*", _key_of("source_file"))
     archived = pages.select(
         "record_key",
         F.col("modified_at").alias("fetched_at"),
         F.format_string(ARCHIVE_FILE, "record_key").alias("source_file"),
-        F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("html"),
+        decode_utf8(F.col("file_bytes")).alias("html"),
+    )
+    run_together(
+        spark,
+        lambda: archive.put_changed(archived),
+        lambda: store.put_changed(filed.where(is_record).unionByName(materialize(conform(parsed, store.schema)))),
     )
-    run_together(spark, lambda: archive.put(archived), lambda: store.put(filed.union(conform(parsed, store.schema))))
 
-    sizes = pages.select("record_key", F.length("file_bytes").cast("bigint").alias("html_bytes"))
-    origin = F.when(F.isnull("file_path"), "page").when(F.isnull("html_bytes"), "record").otherwise("both")
-    keys = sizes.join(record_files, "record_key", "full").select("record_key", origin.alias("origin"), "html_bytes")
-    return keys.join(store.read(), "record_key", "left")
+    origin = F.when(F.isnull("is_filed"), "page").when(F.isnull("size"), "record").otherwise("both")
+    keys = page_names.join(filed.select("record_key", F.lit(True).alias("is_filed")), "record_key", "full")
+    described = keys.select("record_key", origin.alias("origin"), F.col("size").alias("html_bytes"))
+    return described.join(store.read(), "record_key", "left")
 
 
 def _key_of(file_name: str) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("record_key")
 
 
+def _by_key(listing: DataFrame) -> DataFrame:
+    return latest(listing.select("*", _key_of("file_path")), ["record_key"], ["file_path"])
+
+
 def _read_records(files: DataFrame) -> DataFrame:
-    """The record in each file that holds a JSON object. A field of the wrong type is null."""
-    record = Json.root(F.col("document"))
-    fields = {
-        name: record[name].truncated() if kind == "bigint" else record[name].string().try_cast(kind)
-        for name, kind in LOGGED_POST.items()
-        if not kind.startswith("array")
-    }
-    fields["images"] = F.transform(record["images"].items(), lambda image: Json(image).string())
-    fields["raw_jsonld"] = F.transform(record["raw_jsonld"].items(), lambda value: F.to_json(value))
-    read = with_computed(files, "document", parse_document(decode_text_file(F.col("file_bytes"))))
-    return read.where(record.is_object()).select("record_key", *(fields[name].alias(name) for name in LOGGED_POST))
+    """One row per file, with nothing but the key unless it holds a JSON object."""
+    text, whole = F.col("record_json"), Json.root(F.col("document"))
+    texts = with_computed(files, "record_json", trimmed(decode_utf8(F.col("file_bytes"))))
+    objects = {"record": F.when(whole.is_object(), whole.value()), "record_json": F.when(whole.is_object(), text)}
+    read = with_computed(texts, "document", parse_document(text)).withColumns(objects)
+    return read.select("record_key", *(field.alias(name) for name, field in record_fields().items()), "record_json")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import urls
-from postlens.operators import fetching, forms, keywords, search
+from postlens.operators import fetching, forms, keywords, search, search_plan
 from postlens.operators.logs import Log
 from postlens.plans.campaigns import Campaigns
 from postlens.plans.upkeep import flatten_searches
@@ -123,3 +123,13 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(_keyword_urls(spark, data_dir).select("fetched_url"))
     )
     return fetching.refetch_queue(wanted, read_table(spark, data_dir, "page_fetches"))
+
+
+def plan_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid searches that campaigns and keyword runs still need, each once, with the hits to ask for."""
+    runs = read_table(spark, data_dir, "keyword_runs")
+    wanted = _campaigns(spark, data_dir).wanted_searches().unionByName(
+        keywords.keyword_queries(runs, DEFAULT_SITE, backfill=False), allowMissingColumns=True
+    )
+    by_run = wanted.select("query_text", "top_n", F.struct("campaign_id", "run_id").alias("run"))
+    return search_plan.plan_searches(by_run, _responses(spark, data_dir))

@@ -13,7 +13,8 @@ from postlens.plans import repair, upkeep
 from postlens.plans.campaigns import Campaigns, master_patches
 from postlens.plans.folder_ingest import FolderOutputs, ingest_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
-from postlens.plans.record_merge import increment_log, merge_by_month, merge_records
+from postlens.plans.rebuild import RebuildOutputs, rebuild_master
+from postlens.plans.record_merge import increment_log, merge_by_month, merge_records, merge_side_by_side
 from postlens.plans.refresh import read_summaries, refresh_master
 from postlens.schemas import MASTER
 from postlens.scratch import scratch_path
@@ -55,6 +56,21 @@ def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(master)
 
 
+def concurrent_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the folder, keyword and campaign records each did to one master when merged at the same time."""
+    records = read_table(spark, data_dir, "post_records")
+    return merge_side_by_side(records, _scratch_master(spark, data_dir), ["folder", "keyword", "campaign"])
+
+
+def rebuild_master_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master as recovered from the JSON files of old runs, each row with the whole record that it came from."""
+    master, outputs = MasterStore(spark, scratch_path(spark)), RebuildOutputs(spark, scratch_path(spark))
+    rebuild_master(read_table(spark, data_dir, "record_files", spread=True), outputs, master)
+    fields = ("title", "author", "content", "date_published", "likes", "comments")
+    traced = master.read().join(outputs.sources.read(), "row_no")
+    return traced.select("file_name", "pos", "url", "records", *fields, "record_json")
+
+
 def stream_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after merging the records as a stream."""
     master = _scratch_master(spark, data_dir)

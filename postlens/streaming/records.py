@@ -76,13 +76,13 @@ class FolderWatch(UpdatingJob):
         once, so it should be complete when it gets its name.
         """
         saved, arrivals = Folder(self.spark, path), Location(self.spark, f"{self.folder}/arrivals")
-        unseen, table = saved.listing(PAGE_SUFFIX), literal_path(arrivals.path)
+        names, table, columns = saved.names(PAGE_SUFFIX), literal_path(arrivals.path), f"{ddl(LISTING)}, load int"
         if arrivals.exists():
-            seen = self.spark.read.schema(ddl(LISTING)).parquet(table)
-            unseen = materialize(unseen.join(seen, "file_path", "left_anti"))
+            names = names.join(self.spark.read.schema(columns).parquet(table), "file_path", "left_anti")
+        unseen, loads = saved.deal(saved.describe(names))
         if not arrivals.exists() or not unseen.isEmpty():
             unseen.write.mode("append").parquet(arrivals.path)
-        return self.catch_up(saved.read(file_stream(self.spark).schema(ddl(LISTING)).parquet(table)))
+        return self.catch_up(saved.read_loads(file_stream(self.spark).schema(columns).parquet(table), loads))
 
 
 class CompanyKpis(UpdatingJob):

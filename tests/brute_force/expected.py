@@ -111,6 +111,11 @@ def merged(master, records):
     return rows
 
 
+def stored_count(raw):
+    is_plain = kind(raw) == "number" or (kind(raw) == "string" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", raw))
+    return within_64_bits(Decimal(raw)) if is_plain else None
+
+
 def walk(value, path):
     members = value.items() if kind(value) == "object" else [(None, item) for item in listed(value)]
     for key, inner in members:
@@ -127,12 +132,14 @@ class Campaign:
         self.mode = form["search_mode"]
         self.names = terms(form["names_text"], ",") if form["only_company"] else []
         self.typed = terms(form["slugs_text"], ",")
+        self.wanted = []
         self.slugs = self._resolved() if self.names and self.mode in ("event", "company") else []
         top_n = 8 if form["top_n"] is None else form["top_n"]
         self.found = {
             query: {link for link, _ in tables.hits(query, top_n, cut_off) if link and SITE in link}
             for query in self._queries()
         }
+        self.wanted += [(query, top_n) for query in self.found]
         self.pasted = terms(form["urls_text"]) if self.mode == "urls" else []
         self.candidates = sorted(set(self.pasted).union(*self.found.values()))
         self.posts = {url: self._read(url, reduced) for url in self.candidates}
@@ -143,6 +150,7 @@ class Campaign:
         slugs = self.typed
         for name in self.names:
             covering = [slug for slug in slugs if name.lower() in slug.lower()]
+            self.wanted += [] if covering else [(f'{COMPANY} "{name}"', 6)]
             slugs = slugs + [
                 new for new in self.tables.discovered(name, self.cut_off) if not covering and new not in slugs
             ]
@@ -476,19 +484,13 @@ class Expected:
         texts = ["url", "title", "author", "date_published"]
         blank = dict.fromkeys([*texts, "image_count", *COUNTS, "engagement"])
 
-        def count(raw):
-            is_plain = kind(raw) == "number" or (
-                kind(raw) == "string" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", raw)
-            )
-            return (within_64_bits(Decimal(raw)) if is_plain else 0) or 0
-
         def loaded(record):
             kinds = {kind(dig(record, name)) for name in texts}
             if kind(record) != "object" or kinds - {"string", "null"} or kind(
                 record.get("images")
             ) not in ("array", "null"):
                 return {"status": "invalid"} | blank
-            counts = {name: count(record.get(name)) for name in COUNTS}
+            counts = {name: stored_count(record.get(name)) or 0 for name in COUNTS}
             sizes = (
                 {"image_count": len(record.get("images") or [])}
                 | counts
@@ -755,3 +757,67 @@ class Expected:
                 "master_rows": len(master),
                 "total_likes": sum(row["likes"] or 0 for row in master),
             }
+
+    def refresh_campaign_reports(self):
+        forms = self.table("campaigns", "submitted_at", "campaign_id")
+        times = [form["submitted_at"] for form in forms] + [row["fetched_at"] for row in self.fetches]
+        times += [row["requested_at"] for row in self.table("search_responses", "response_id")]
+        values, before = ["url", "title", "author", "date_published", *COUNTS, "engagement"], {}
+        for month in sorted({time.date().replace(day=1) for time in times}):
+            end = max(time for time in times if time.date().replace(day=1) == month)
+            runs = [Campaign(form, self, end, False) for form in forms if form["submitted_at"] <= end]
+            rows = (row for run in runs for row in run.report("title", "author"))
+            after = {(row["campaign_id"], row["fetched_url"]): row for row in rows}
+            for key in before.keys() | after.keys():
+                old, new = before.get(key, {}), after.get(key, {})
+                if old != new:
+                    yield (
+                        {"month_start": month, "campaign_id": key[0], "fetched_url": key[1]}
+                        | {"change_kind": "changed" if old and new else "added" if new else "removed"}
+                        | pick(new, *values)
+                        | {"previous_engagement": old.get("engagement")}
+                    )
+            before = after
+
+    def rebuild_master_from_files(self):
+        def text(value):
+            return value if kind(value) == "string" else None
+
+        records = [
+            (file["file_name"], pos, record)
+            for file in self.table("record_files", "modified_at", "file_name")
+            for pos, record in enumerate(listed(strict_json(file["json_text"])), 1)
+            if kind(record) == "object"
+        ]
+        for readings in grouped(records, lambda found: text(found[2].get("url")) or found[:2]).values():
+            name, pos, record = readings[-1]
+            yield (
+                {"file_name": name, "pos": pos, "url": text(record.get("url")) or None, "records": len(readings)}
+                | {field: text(record.get(field)) for field in ("title", "author", "content", "date_published")}
+                | {field: stored_count(record.get(field)) for field in ("likes", "comments")}
+                | {"record_json": json.dumps(record)}
+            )
+
+    def plan_searches(self):
+        wishes = defaultdict(list)
+        for run in self.campaigns():
+            for query, hits in run.wanted:
+                wishes[query].append((("campaign", run.form["campaign_id"]), hits))
+        for run in self.table("keyword_runs", "run_id"):
+            for keyword in set(run["keywords"] or []) - {None}:
+                wishes[f'{POSTS} "{keyword}"'].append((run["run_id"], 10 if run["top_n"] is None else run["top_n"]))
+        times = [row["requested_at"] for row in self.table("search_responses", "response_id")]
+        for query, wanted in wishes.items():
+            attempts = self.responses[query]
+            answered_at = max((row["requested_at"] for row in attempts if row["http_status"] == 200), default=None)
+            if answered_at is None:
+                reason = "failed" if attempts else "never_asked"
+            elif kind(self.answer(query)) != "object":
+                reason = "unreadable"
+            elif max(times) - answered_at > timedelta(hours=720):
+                reason = "stale"
+            else:
+                continue
+            runs, hits = zip(*wanted)
+            demand = {"query_text": query, "reason": reason, "wanted_by": len(set(runs)), "hits_wanted": max(hits)}
+            yield demand | {"attempts": len(attempts), "answered_at": answered_at}

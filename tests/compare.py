@@ -55,7 +55,8 @@ def _comparable(row: dict) -> dict:
     def reformatted(text: str) -> str:
         return json.dumps(json.loads(text), sort_keys=True)
 
-    conversions = {"json_text": reformatted, "raw_jsonld": lambda texts: list(map(reformatted, texts))}
+    conversions = dict.fromkeys(["json_text", "record_json"], reformatted)
+    conversions["raw_jsonld"] = lambda texts: list(map(reformatted, texts))
     return {name: conversions[name](value) if name in conversions else value for name, value in row.items()}
 
 

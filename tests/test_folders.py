@@ -2,20 +2,39 @@
 
 import csv
 import json
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.cli import main
+from postlens.operators.merging import fold_patches
 from postlens.plans.downloads import write_downloads
 from postlens.plans.folder_ingest import FolderOutputs
 from postlens.plans.keyed_import import import_keyed_files
+from postlens.plans.rebuild import RebuildOutputs
 from postlens.schemas import POST, REPORT
-from postlens.sources.folders import page_files, read_page_folder, read_record_folder
-from postlens.sources.stores import PageArchive, RecordStore
+from postlens.sources import folders
+from postlens.sources.folders import OPENING_BYTES, Folder, page_files, read_page_folder, read_record_folder
+from postlens.sources.stores import MasterStore, PageArchive, RecordStore
 from postlens.streaming.records import FolderWatch
-from tests.compare import column_of
+from tests.compare import column_of, rows_of
 
 NAMES = ["a:b", "x_urn:post:1?q=%20", "_p=1", ".h", "empty", "plain"]
+AWKWARD_VALUES = ["1e400", "0.1234567890123456789012345678901234567890123", '{"z": 1, "a": [ ]}']
+AWKWARD_RECORD = """{
+  "url": "https://x/p", "likes": "12", "author": {"name": "Ann"}, "title": "old", "title": "é\\n",
+  "notes": {"kept": [null, 12345678901234567890123456789012345678901234567890]},
+  "raw_jsonld": [%s]
+}""" % ", ".join(AWKWARD_VALUES)
+
+
+def exactly(text):
+    return json.loads(text, parse_float=Decimal)
+
+
+def files_in(*places):
+    return {file: file.stat().st_mtime_ns for place in places for file in place.rglob("*")}
 
 
 @pytest.fixture
@@ -48,6 +67,29 @@ def test_the_watch_sees_each_file_once(spark, saved, tmp_path):
     assert seen() == {f"{name}.html": 1 for name in [*NAMES, "_late:r"]}
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_folder_is_listed_in_pages(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(folders, "NAMES_PER_PAGE", 10)
+    monkeypatch.setattr(Folder, "_is_mounted", lambda _: is_mounted)
+    sizes = {f"{number}.html": number for number in range(28)}
+    for name, size in (sizes | {"notes.txt": 1}).items():
+        (tmp_path / name).write_text("x" * size)
+    (tmp_path / "folder.html").mkdir()
+    assert dict(Folder(spark, str(tmp_path)).listing(".html").select("file_path", "size").collect()) == sizes
+
+
+def test_reading_takes_more_tasks_as_the_folder_grows_and_they_get_equal_bytes(spark, tmp_path):
+    folder, tasks = Folder(spark, str(tmp_path), load_bytes=400_000), []
+    for count in (40, 400):
+        for number in range(count):
+            (tmp_path / f"{number:03}.html").write_bytes(bytes(100_000 if number % 200 < 20 else 10))
+        files = folder.read(folder.listing(".html")).groupBy(F.spark_partition_id())
+        loads = files.agg(F.sum(F.length("file_bytes") + OPENING_BYTES).alias("cost"), F.count("*")).collect()
+        assert sum(load[2] for load in loads) == count and max(load.cost for load in loads) < 400_000 + 120_000
+        tasks.append(len(loads))
+    assert tasks == [spark.sparkContext.defaultParallelism, 27]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_page_folder(spark, f"{tmp_path}/missing")
@@ -63,7 +105,52 @@ def test_keyed_files_are_stored_by_key_and_importing_again_changes_nothing(spark
         imported = import_keyed_files(str(saved), str(saved), archive, store)
         assert sorted(imported.select("record_key", "origin", "title").collect()) == sorted(expected)
     assert column_of(archive.get("Page"), "html") == ["<title>parsed</title>\r\n"]
-    assert store.get("page").select("likes", "raw_jsonld").collect() == [(3, ['{"a":1}'])]
+    assert store.get("page").select("likes", "raw_jsonld").collect() == [(3, ['{"a": 1}'])]
+
+
+def test_an_imported_record_reads_back_whole_and_a_second_import_writes_nothing(spark, tmp_path, capsys):
+    saved, stores = tmp_path / "saved", tmp_path / "stores"
+    saved.mkdir()
+    (saved / "awkward.json").write_text(AWKWARD_RECORD, encoding="utf-8")
+    (saved / "faulty.html").write_bytes(b"<title>a\xffb</title>")
+    command = ["import", "--pages", str(saved), "--records", str(saved), "--output", str(stores)]
+    main(command)
+    written = files_in(saved, stores)
+    main(command)
+    assert files_in(saved, stores) == written
+
+    archive, store = PageArchive(spark, f"{stores}/archive"), RecordStore(spark, f"{stores}/records")
+    main(["show", "awkward", "--stores", str(stores)])
+    assert exactly(capsys.readouterr().out.splitlines()[-1]) == exactly(AWKWARD_RECORD)
+    fields = store.get("awkward").select("title", "likes", "author", "raw_jsonld", "record_json")
+    assert fields.collect() == [("é\n", 12, None, AWKWARD_VALUES, AWKWARD_RECORD)]
+    assert column_of(archive.get("faulty"), "html") == ["<title>ab</title>"]
+    assert json.loads(store.json_of("faulty"))["title"] == "ab" and store.json_of("absent") is None
+
+
+def test_a_master_is_rebuilt_from_a_real_folder_and_can_be_extended(spark, table, tmp_path):
+    saved, output = tmp_path / "saved", f"{tmp_path}/out"
+    saved.mkdir()
+    (saved / "1.json").write_text('[{"url": "https://x/p", "content": "lost"}, 7, {"url": "", "images": ["é"]}]')
+    (saved / "2.json").write_text(AWKWARD_RECORD, encoding="utf-8")
+    (saved / "3.json").write_text('{"url": "cut off')
+    master, outputs, files = MasterStore(spark, f"{output}/master"), RebuildOutputs(spark, output), files_in(saved)
+    for _ in range(2):
+        main(["rebuild", "--files", str(saved), "--output", output])
+    first, second = (rows_of(master.read(version).orderBy("row_no")) for version in master.versions.history())
+    assert first == second and files_in(saved) == files
+    assert outputs.sources.get(1).collect() == [(1, "2.json", 1, 2, AWKWARD_RECORD)]
+    assert sorted(outputs.rejected.read().collect()) == [
+        ("1.json", 2, "record is not an object", "7"),
+        ("3.json", 0, "file is not one JSON object or array", '{"url": "cut off'),
+    ]
+
+    master.merge(fold_patches(table("post_records", [{"record_id": 1, "writer": "folder", "url": "new", "images": []}])))
+    assert sorted(master.read().select("row_no", "url", "content", "likes", "images").collect()) == [
+        (1, "https://x/p", None, 12, None),
+        (2, None, None, None, '["é"]'),
+        (3, "new", None, None, "[]"),
+    ]
 
 
 def test_downloads_open_in_other_programs_and_replace_earlier_ones(table, tmp_path):

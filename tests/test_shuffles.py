@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.merging import fold_patches
 from postlens.plans.campaigns import Campaigns
+from postlens.plans.keyed_import import import_keyed_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
 from postlens.sources import stores
 from postlens.sources.formats import FileFormat
@@ -35,6 +36,13 @@ def carrying(plans, operators, columns):
     return [names for names in inputs if re.search(rf"\b({columns})#", names)]
 
 
+def assert_only_the_archive_shuffles_pages(plans):
+    """The archive's one shuffle carries them inside an aggregate, so that a hot address is thinned out first."""
+    (archive,) = (plan for plan in plans if carrying([plan], "CollectMetrics", "html"))
+    assert len(carrying([archive], "Exchange", r"\w+")) == 1
+    assert not carrying(set(plans) - {archive}, "Exchange", "html|file_bytes")
+
+
 @pytest.mark.parametrize("horizon", [None, timedelta(days=1)])
 def test_campaigns_neither_sort_nor_shuffle_pages_and_answers(cluster_like, odd_dir, plans, horizon):
     tables = (read_table(cluster_like, odd_dir, name) for name in ("campaigns", "search_responses", "page_fetches"))
@@ -46,7 +54,15 @@ def test_keyword_runs_shuffle_pages_only_once_for_the_archive(cluster_like, odd_
     tables = (read_table(cluster_like, odd_dir, name) for name in ("keyword_runs", "search_responses", "page_fetches"))
     master = stores.MasterStore(cluster_like, f"{tmp_path}/master")
     ingest_keywords(*tables, KeywordOutputs(cluster_like, str(tmp_path)), master)
-    assert len(carrying(plans, "Exchange", "html")) == 1
+    assert_only_the_archive_shuffles_pages(plans)
+
+
+def test_the_import_shuffles_pages_only_once_for_the_archive(cluster_like, plans, tmp_path):
+    for name in ("a.html", "b.html", "b.json"):
+        (tmp_path / name).write_text("{}")
+    archive = stores.PageArchive(cluster_like, f"{tmp_path}/archive")
+    import_keyed_files(str(tmp_path), str(tmp_path), archive, stores.RecordStore(cluster_like, f"{tmp_path}/records"))
+    assert_only_the_archive_shuffles_pages(plans)
 
 
 def test_merging_one_record_takes_only_its_row_past_the_scan(cluster_like, tmp_path, monkeypatch):
