@@ -34,8 +34,8 @@ _BASE64 = "[A-Za-z0-9+/]"
 _SCHEME = r"(?:https?|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|ldaps?|s3|s?ftp|smtp|ssh)://"
 _PORT = r"(?::\d{1,5})?"
 _URL_USER = r"[\w.%+-]"
-_URL_PASSWORD = r"""[^\s/@"<>{}]{1,256}"""
-_URL_LOGIN = f"{_URL_USER}{{0,256}}(?::{_URL_PASSWORD})?@"
+_URL_PASSWORD = r"""[^\s/@"<>{}]++"""
+_URL_LOGIN = f"{_URL_USER}*+(?::{_URL_PASSWORD})?@"
 
 DETECTORS = (
     Detector("assign", SECRET, f"(?i)(?:password|passwd|secret|token|api_?key){_IS_SET_TO}{_VALUE}", 6),
@@ -71,13 +71,13 @@ DETECTORS = (
         weak=True,
     ),
     # The three parts of a connection string, scheme://user:password@host.
-    Detector("account", IDENTIFIER, f"://({_URL_USER}{{1,256}})(?=(?::{_URL_PASSWORD})?@)", weak=True),
-    Detector("passcode", SECRET, f"://{_URL_USER}{{0,256}}:({_URL_PASSWORD})(?=@)", shortest=3, weak=True),
+    Detector("account", IDENTIFIER, f"://({_URL_USER}++)(?=(?::{_URL_PASSWORD})?@)", weak=True),
+    Detector("passcode", SECRET, f"://{_URL_USER}*+:({_URL_PASSWORD})(?=@)", shortest=3, weak=True),
     Detector("host", ENDPOINT, rf"://{_URL_LOGIN}([\w.-]*\w{_PORT})", weak=True),
 )
 
 # A scope ends at a blank line, a rule of dashes or a section heading in brackets.
-_SCOPE_BREAK = Detector("break", "break", r"(\n[\x20\t]*+(?:-{3,}|\[[^\]\n]{1,80}\])?[\x20\t\r]*+)(?=\n)")
+_SCOPE_BREAK = Detector("break", "break", r"(\n[\x20\t]*+(?:-{3,}|\[[^\]\n]++\])?[\x20\t\r]*+)(?=\n)")
 _FINDINGS = "array<struct<start: bigint, end: bigint, kind: string, role: string, partners: array<bigint>>>"
 
 
@@ -92,8 +92,8 @@ def find_secrets(docs: DataFrame, reach: int = 300, detectors: Sequence[Detector
     detectors are listed. A finding has ``start``, exclusive ``end``, ``kind``, ``role`` and
     ``partners``, the starts of the parts linked to it. Texts are never shuffled, and no secret is output.
 
-    A null text is empty and has no findings. Each row is scanned on its own, whether its id is null,
-    unique or repeated. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty and has no findings. Texts and parts may be of any length. Each row is scanned on
+    its own, whether its id is null, unique or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     scanned = stored(_scan(docs, detectors))
     reported = _link(_parts(scanned, detectors), reach)

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.credentials import find_secrets
+from postlens.llm.credentials import DETECTORS, find_secrets
 from tests.llm.tables import documents, in_any_order, prose, tuples
 
 # All credentials here are made up for the tests.
@@ -36,6 +36,7 @@ LINKS = {
         ("passcode", "made!up"),
         ("host", "db.example.org:5432"),
     ],
+    f"amqp://{'u' * 300}:{'made!' * 200}@mq": [("account", "u" * 300), ("passcode", "made!" * 200), ("host", "mq")],
     "redis://:madeup@cache": [("passcode", "madeup"), ("host", "cache")],
     "ssh://ann@192.0.2.1 pwd=abc": [("account", "ann"), ("host", "192.0.2.1"), ("passcode", "abc")],
     "mysql://ann:<yours>@db or mysql://ann:${YOURS}@db": [],
@@ -55,6 +56,19 @@ def plain_spans(text):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def plain_findings(text, reach):
+    """(start, end, kind, partners) of the parts to report, by comparing every part with every other."""
+    breaks = [found.end() for found in re.finditer(r"\n *(?=\n)", text)]
+    parts = [(*m.span(1), d) for d in DETECTORS for m in re.finditer(d.pattern, text, re.A) if len(m[1]) >= d.shortest]
+    for start, end, detector in parts:
+        in_scope = [part for part in parts if all((place < end) == (place < part[1]) for place in breaks)]
+        gaps = [(max(first - end, start - stop), first, other) for first, stop, other in in_scope]
+        is_secret = detector.role == "secret"
+        partners = {first for gap, first, other in gaps if 0 <= gap <= reach and is_secret != (other.role == "secret")}
+        if not detector.weak or partners and all(gap >= 0 or other.weak for gap, _, other in gaps):
+            yield start, end, detector.kind, sorted(partners)
+
+
 @pytest.fixture(scope="module")
 def linked(cluster_like):
     found = dict(tuples(find_secrets(documents(cluster_like, list(enumerate(LINKS)))), "*"))
@@ -71,6 +85,15 @@ def test_findings_name_their_partners(linked):
     assert [(part.start, part.partners) for part in parts] == [(5, [13]), (13, [5, 22]), (22, [13])]
 
 
+def test_the_interval_join_equals_comparing_all_parts(spark):
+    pieces = [ACCESS, OPAQUE, f"token={HEX}", "pwd=abc", "user=ann", "https://example.org", "\n\n", "é" * 17, "x" * 40]
+    chance = random.Random(3)
+    rows = [(number, " ".join(chance.choices(pieces, k=14))) for number in range(200)]
+    for doc_id, parts in tuples(find_secrets(documents(spark, rows), reach=45), "*"):
+        found = [(part.start, part.end, part.kind, part.partners) for part in parts]
+        assert sorted(found) == sorted(plain_findings(rows[doc_id][1], 45))
+
+
 def test_strong_spans_equal_plain_matching_on_odd_rows(spark):
     pieces = ["token", "PassWord", "api_key", "toKen", "=", ":", " ", '"', "\n", "\n\n", "abc", "😀", "\x00"]
     pieces += [ACCESS, ACCESS[:19], HEX, HEX[:23], "secret=token", "user=x "]
