@@ -1,6 +1,7 @@
 """Command line: ``python -m postlens.llm QUERY --data TABLES --output FOLDER``."""
 
 import inspect
+import warnings
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -17,7 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder to write to")
     args = parser.parse_args(arguments)
-    written = publish_table(by_name[args.query](get_session(), args.data), args.output)
+    with warnings.catch_warnings(action="error", category=queries.PublicKeyWarning):
+        written = publish_table(by_name[args.query](get_session(), args.data), args.output)
     print(f"rows: {written.read().count()}\noutputs: {args.output}")
 
 

@@ -128,8 +128,12 @@ def _moved_email(value: str, permutation: Permutation) -> str:
     return f"{_laid_out(_moved_text(_bare(name), 'email', permutation), name)}.{top_level}"
 
 
-def _moved_day(year: int, month: int, day: int, permutation: Permutation, earliest_day: int = 1) -> date | None:
-    """Every way of writing a date goes through this one permutation of the calendar."""
+def _moved_day(year: int, month: int, day: int, permutation: Permutation) -> date | None:
+    """Every way of writing a date goes through this one permutation of the calendar.
+
+    A day of the month over 12 stays over 12, and any other stays 12 or less. So a date that could only be
+    read with its day first still can only be read so.
+    """
     try:
         number = date(year, month, day).toordinal() - _FIRST_DAY
     except ValueError:
@@ -138,12 +142,12 @@ def _moved_day(year: int, month: int, day: int, permutation: Permutation, earlie
     def dated(number: int) -> date:
         return date.fromordinal(_FIRST_DAY + number)
 
-    return dated(permutation.move(number, _DAYS, "date", lambda other: dated(other).day >= earliest_day))
+    return dated(permutation.move(number, _DAYS, "date", lambda other: (dated(other).day > 12) == (day > 12)))
 
 
 def _moved_date(value: str, permutation: Permutation) -> str | None:
-    """With slashes the month comes first, unless that number is over 12; then it stays over 12."""
-    separator, earliest_day = value.lstrip(string.digits)[0], 1
+    """With slashes the month comes first, unless that number is over 12."""
+    separator = value.lstrip(string.digits)[0]
     numbers = value.split(separator)
     if len(numbers[0]) == 4:
         order = "year", "month", "day"
@@ -152,16 +156,17 @@ def _moved_date(value: str, permutation: Permutation) -> str | None:
     elif int(numbers[0]) <= 12:
         order = "month", "day", "year"
     else:
-        order, earliest_day = ("day", "month", "year"), 13
+        order = "day", "month", "year"
     fields = dict(zip(order, map(int, numbers)))
-    moved = _moved_day(**fields, permutation=permutation, earliest_day=earliest_day)
+    moved = _moved_day(**fields, permutation=permutation)
     width = min(map(len, numbers))
     return moved and separator.join(str(getattr(moved, field)).zfill(width) for field in order)
 
 
 def _moved_written_date(value: str, permutation: Permutation) -> str | None:
-    """A short month name stays short, and an ordinal day stays an ordinal."""
-    name = re.search(r"[A-Z][a-z]+\.?", value)[0]
+    """A short month name stays short, one in capitals stays in capitals, and an ordinal day stays an ordinal."""
+    written = re.search(r"[A-Z][A-Za-z]+\.?", value)[0]
+    name = written.title()
     (day, ending), (year, _) = re.findall(r"(\d+)([a-z]*)", value)
     moved = _moved_day(int(year), _SHORT_MONTHS.index(name[:3]) + 1, int(day), permutation)
     if moved is None:
@@ -171,27 +176,33 @@ def _moved_written_date(value: str, permutation: Permutation) -> str | None:
         new_name = new_name[:3] + name.lstrip(string.ascii_letters)
     new_day = f"{moved.day:02d}" if day.startswith("0") else str(moved.day)
     new_ending = ending and _ORDINAL_ENDINGS.get(moved.day, "th")
-    new_words = {name: new_name, day + ending: new_day + new_ending, year: str(moved.year)}
+    new_name = new_name.upper() if written.isupper() else new_name
+    new_words = {written: new_name, day + ending: new_day + new_ending, year: str(moved.year)}
     return re.sub(r"[\w.]+", lambda word: new_words[word[0]], value)
 
 
 _YEAR = r"(?:19|20)\d\d"
 _DAY = r"\d\d?(?:st|nd|rd|th)?"
-_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)}|Sept)\.?)"
+_MONTH_NAME = rf"{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)}|Sept)\.?"
+_MONTH = f"(?:{_MONTH_NAME}|{_MONTH_NAME.upper()})"
 # The Latin letters beyond ASCII.
 _ACCENTED = "À-ÖØ-öø-ɏ"
-_NUMBER_ENDS = r"(?!\w|\.\d)"
+# An underscore sets a value off as a space does, as it often does in keys and file names.
+VALUE_STARTS = r"(?<![A-Za-z0-9])(?<!\d\.)"
+_VALUE_ENDS = "(?![A-Za-z0-9])"
+_NUMBER_ENDS = rf"{_VALUE_ENDS}(?!\.\d)"
 _FULL_GROUPS = "|".join(
     rf"(?<=(?:{countries})\d\d)(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()
 )
 # Each kind with its pattern and its permutation. Where two match at one place, the earlier one counts.
 FORMATS = {
     "email": (
-        rf"[\w{_ACCENTED}.%+-]{{1,64}}+@(?:[A-Za-z0-9{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}(?!\w)",
+        rf"[\w{_ACCENTED}.%+-]{{1,64}}+@(?:[A-Za-z0-9{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}{_VALUE_ENDS}",
         _moved_email,
     ),
     "iban": (
-        rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{_FULL_GROUPS}|(?: [A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)(?!\w)",
+        rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{_FULL_GROUPS}|(?: [A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)"
+        + _VALUE_ENDS,
         _moved_iban,
     ),
     "card": (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _NUMBER_ENDS, _moved_card),

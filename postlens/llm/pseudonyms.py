@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postlens.llm.feistel import Permutation
-from postlens.llm.personal_formats import FORMATS
+from postlens.llm.personal_formats import FORMATS, VALUE_STARTS
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"text": pa.string(), "spans": _SPANS})
 _ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-_FINDER = re.compile(rf"(?<!\w)(?<!\d\.)(?:{_ANY_FORMAT})", re.ASCII)
+_FINDER = re.compile(f"{VALUE_STARTS}(?:{_ANY_FORMAT})", re.ASCII)
 
 
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMATS)) -> DataFrame:
@@ -32,7 +32,8 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Iterable[str] = tuple(FORMA
 
     Returns every row with all its columns, the new ``text``, its ``spans`` (kind, start and exclusive end,
     in code points) and ``n_replaced``. Input columns of those two names are replaced. A null text stays
-    null and has no spans. Rows are independent, so null ids, repeated rows and empty tables pass through.
+    null and has no spans, and a very long one is searched to its end. Where two formats match at one place,
+    the first in ``FORMATS`` counts. Rows are independent, so null ids, repeated rows and empty tables pass through.
     """
     return _permuted(docs, Permutation(key), kinds)
 

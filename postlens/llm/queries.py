@@ -5,6 +5,7 @@ bulky or sensitive, the query reports counts and digests of it, by which two run
 """
 
 import os
+import warnings
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,10 @@ PSEUDONYM_SETTING = "spark.postlens.pseudonym.secret"
 TRIAL_KEY = "postlens trial run"
 
 
+class PublicKeyWarning(UserWarning):
+    """Pseudonyms are being made with the trial key. The command line, which writes them down, refuses that."""
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A whole input table. Pass ``spread`` ahead of heavy per-row work, as for ``read_table``."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
@@ -44,8 +49,10 @@ def sql_text(name: str) -> str:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text under pseudonyms, keyed by the session's ``spark.postlens.pseudonym.secret``."""
-    key = spark.conf.get(PSEUDONYM_SETTING, TRIAL_KEY).encode()
-    return pseudonymise(_documents(spark, data_dir).select("doc_id", "text"), key)
+    key = spark.conf.get(PSEUDONYM_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"Anyone can undo these pseudonyms unless {PSEUDONYM_SETTING} is set", PublicKeyWarning, 2)
+    return pseudonymise(_documents(spark, data_dir).select("doc_id", "text"), key.encode())
 
 
 def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from postlens.llm import queries
+from postlens.llm.__main__ import main
 from postlens.llm.feistel import Permutation
 from postlens.llm.pseudonyms import pseudonymise, restore
 from tests.compare import plan_of
@@ -68,6 +69,7 @@ def test_valid_values_change_within_their_format_and_stay_linked(spark):
     assert re.sub(r"\D", "", new["+1 (202) 555-0142"]) == "1" + new["202-555-0142"].replace("-", "")
     day = date.fromisoformat(new["2020-02-29"])
     assert (new["29.02.2020"], new["02/29/2020"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert new["29/02/2020"] == f"{day:%d/%m/%Y}"
     assert all(text != new[value] for value, (text, _) in rewritten(spark, VALID, b"another key").items())
 
 
@@ -86,6 +88,28 @@ def test_a_date_stays_linked_and_is_restored_whether_its_month_is_a_name_or_a_nu
     assert tuples(restore(hidden, KEY), "doc_id", "text") == in_any_order(rows)
 
 
+def test_every_day_has_one_pseudonym_of_its_own_in_all_unambiguous_styles(spark):
+    def styles(day):
+        forms = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", *(["%d/%m/%Y"] if day.day > 12 else [])]
+        return " or ".join([*map(day.strftime, forms), f"{day.day} {day:%B %Y}".upper()])
+
+    days = [date(1900, 1, 1) + timedelta(n) for n in range((date(2100, 1, 1) - date(1900, 1, 1)).days)]
+    docs = documents(spark, [(0, styles(day)) for day in days]).select("text").repartition(8)
+    assert sorted(pseudonymise(docs, KEY).toArrow()["text"].to_pylist()) == list(map(styles, days))
+
+
+def test_an_underscore_does_not_hide_a_value(spark):
+    values = ["4111111111111111", "123-45-6789", "2020-02-29", "DE89370400440532013000"]
+    found = rewritten(spark, values + [f"key_{value}_old" for value in values])
+    assert all(found[f"key_{value}_old"][0] == f"key_{found[value][0]}_old" for value in values)
+
+
+def test_the_command_line_writes_nothing_without_a_secret_key(spark, sample_dir, tmp_path):
+    with pytest.raises(queries.PublicKeyWarning, match=queries.PSEUDONYM_SETTING):
+        main(["pseudonymised_documents", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_short_months_and_missing_zeros_keep_their_style(spark):
     valid = ["1985-03-07", "07-Mar-1985", "Mar. 7, 1985", "3/7/1985", "7.3.1985"]
     invalid = ["30 February 1985", "March 1985", "7 Marching 1985", "May 7, 19850"]
@@ -132,6 +156,8 @@ def test_the_key_restores_odd_rows(spark):
     counts = [0, 0, len(VALID), len(VALID), len(VALID), 0, len(VALID), 3]
     expected = [(*row, count) for row, count in zip(rows, counts)]
     assert tuples(restore(hidden, KEY), "doc_id", "text", "n_replaced") == in_any_order(expected)
+    clashing = docs.withColumns(dict.fromkeys(["n_replaced", "spans"], docs["key"]))
+    assert pseudonymise(clashing, KEY).dtypes == hidden.dtypes
 
 
 def test_only_the_chosen_kinds_change(spark):
@@ -151,7 +177,8 @@ def test_texts_pass_through_python_once_and_are_not_shuffled(spark):
 
 
 def test_the_query_replaces_contacts_and_leaves_plain_prose_alone(spark, sample_dir, sample):
-    after = dict(tuples(queries.pseudonymised_documents(spark, sample_dir), "doc_id", "text"))
+    with pytest.warns(queries.PublicKeyWarning):
+        after = dict(tuples(queries.pseudonymised_documents(spark, sample_dir), "doc_id", "text"))
     contact = re.compile(r"\w+\.\d+@\w+\.example\.com|\+1 \(\d{3}\) 555-\d{4}|\d+\.\d+\.\d+\.\d+")
     contacts = [(row["doc_id"], found) for row in sample("documents") for found in contact.findall(row["text"])]
     assert contacts and not any(found in after[doc_id] for doc_id, found in contacts)
