@@ -14,29 +14,42 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import last
 from postlens.functions.binding import let, with_computed
 from postlens.llm.documents import row_tag, whole_text
-from postlens.llm.steps import stored
+from postlens.llm.steps import parts_for, stored
 from postlens.operators.ordering import number_rows
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
-MARKER_TOKENS = 3
 _MARKER_TAIL = r"\\*(?:/?turn|text)>"
 _ORDER = ("unnumbered", "turn", "role", "text")
-# Why a turn is in a block: as a copy of the system turn, as history from the block before, or as its own.
-_SYSTEM_COPY, _HISTORY_COPY, _OWN = range(3)
+# Why a turn is in a block: as the system turn, as history, as its own, or because its last window may reach it.
+_SYSTEM_COPY, _HISTORY_COPY, _OWN, _LATER_COPY = range(4)
 
 
 @dataclass(frozen=True)
 class Budget:
-    """The tokens of a window, and how many turns and tokens of it may repeat the window before."""
+    """The tokens of a window, and how many turns and tokens of it may repeat the window before.
+
+    The markers of one turn take ``marker_tokens``: 10 as plain text, or 3 if each is a special token.
+    """
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
+    marker_tokens: int = 10
+
+    @property
+    def most_turns(self) -> int:
+        """No window has more new turns than this."""
+        return max(self.tokens // self.marker_tokens, 1)
 
 
 def rough_tokens(text: Column) -> Column:
-    """A token count that needs no vocabulary: up to four ASCII letters or digits, or any other sign."""
-    return F.regexp_count(text, F.lit(r"[A-Za-z0-9]{1,4}|[^\x20]"))
+    """A cautious token count that needs no vocabulary: one per two letters, and one per byte of anything else.
+
+    A space before an ASCII sign is free. For a bound that no byte-level tokenizer can exceed, count with
+    ``octet_length`` instead.
+    """
+    pieces = F.regexp_count(text, F.lit(r"(?s)\x20?(?:[A-Za-z][a-z]?|[!-~])|."))
+    return pieces + F.octet_length(text) - F.length(text)
 
 
 def escape(text: Column) -> Column:
@@ -53,7 +66,7 @@ def format_windows(
     conversations: DataFrame,
     budget: Budget = Budget(),
     count_tokens: Callable[[Column], Column] = rough_tokens,
-    block_turns: int = 256,
+    block_turns: int = 1024,
 ) -> DataFrame:
     """Cut (``conv_id``, ``turn``, ``role``, ``text``) rows into formatted windows of whole turns.
 
@@ -66,15 +79,15 @@ def format_windows(
     The spans (start and exclusive end, in code points) cover the assistant texts that are not repeated,
     so each is a target exactly once.
 
-    A conversation of more than ``block_turns`` turns is spread over tasks in blocks of that many, and a
-    new window starts with each block.
+    A conversation of more than ``block_turns`` turns is spread over tasks in blocks of that many. The
+    windows are the same for any size of block.
 
     A null text or role is empty, and rows without a ``conv_id`` are one conversation. Turns go by
     ``turn``, null last, then by role and text; a repeated row is a repeated turn. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 0 <= budget.history_turns < block_turns:
-        raise ValueError("A block must be longer than the history that it hands on")
+    if budget.history_turns < 0 or min(budget.marker_tokens, block_turns) < 1:
+        raise ValueError("History cannot be negative, and a turn's markers and a block cannot be empty")
     turns = conversations.select(
         F.struct("conv_id").alias("chat"),
         F.isnull("turn").alias("unnumbered"),
@@ -82,10 +95,24 @@ def format_windows(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    blocks = _with_prefix_sums(_in_blocks(turns, block_turns, budget.history_turns), count_tokens)
-    cut = with_computed(blocks, "cuts", _cuts(budget))
-    windows = F.transform("cuts", lambda at, number: _window(at, number, budget, block_turns))
-    return cut.select("chat.conv_id", F.inline_outer(windows))
+
+    def in_blocks(seated: DataFrame) -> DataFrame:
+        return with_computed(_with_prefix_sums(seated, budget, count_tokens), "reaches", _reaches(budget))
+
+    def whole(some: DataFrame) -> DataFrame:
+        seated = some.withColumns({"block": F.lit(0).cast("bigint"), "standing": F.lit(_OWN)})
+        return in_blocks(seated).withColumn("entry", F.col("pinned"))
+
+    long_chats = stored(turns.groupBy("chat").count().where(F.col("count") > block_turns))
+    (longest,) = long_chats.agg(F.max("count")).first()
+    if longest is None:
+        blocks = whole(turns)
+    else:
+        pieces = stored(in_blocks(_seated(turns.join(long_chats, "chat"), budget, block_turns)))
+        chained = _with_entries(pieces, budget, parts_for(longest, block_turns))
+        blocks = whole(turns.join(long_chats, "chat", "left_anti")).unionByName(chained)
+    windows = F.transform(_chosen(), lambda place: _window(place, budget, block_turns))
+    return blocks.select("chat.conv_id", F.inline_outer(windows)).where(F.isnotnull("text"))
 
 
 def read_turns(window_text: Column) -> Column:
@@ -106,40 +133,33 @@ def read_targets(window_text: Column, loss_spans: Column) -> Column:
     )
 
 
-def _in_blocks(turns: DataFrame, block_turns: int, history_turns: int) -> DataFrame:
-    """Add ``block`` and ``standing``, and copy into each later block the turns it may have to repeat."""
-    whole = {"block": F.lit(0).cast("bigint"), "standing": F.lit(_OWN)}
-    long_chats = stored(turns.groupBy("chat").count().where(F.col("count") > block_turns))
-    if long_chats.isEmpty():
-        return turns.withColumns(whole)
-
-    long_turns = stored(turns.join(long_chats, "chat").select("*", row_tag()))
+def _seated(turns: DataFrame, budget: Budget, block_turns: int) -> DataFrame:
+    """Give each turn its ``block`` and ``standing``, and copy it to the other blocks whose windows may show it."""
     place = F.col("number") - 1
-    block, last_block = F.floor(place / block_turns), F.floor((F.col("count") - 1) / block_turns)
+    is_system = (place == 0) & (F.col("role") == "system")
 
-    def seats(first: Column, final: Column, standing: int, wanted: Column) -> Column:
-        blocks = F.when(wanted, F.sequence(first, final)).otherwise(F.array())
-        return F.transform(blocks, lambda to: F.struct(to.alias("block"), F.lit(standing).alias("standing")))
+    def block_at(offset: int | Column) -> Column:
+        return F.floor(F.greatest(F.least(place + offset, F.col("count") - 1), F.lit(0)) / block_turns)
 
-    hands_on = (place % block_turns >= block_turns - history_turns) & (block < last_block)
-    all_seats = F.concat(
-        seats(block, block, _OWN, F.lit(True)),
-        seats(block + 1, block + 1, _HISTORY_COPY, hands_on),
-        seats(block + 1, last_block, _SYSTEM_COPY, (place == 0) & (F.col("role") == "system")),
-    )
-    numbered = number_rows(long_turns, ["chat"], [*_ORDER, "row"], "number")
-    short_turns = turns.join(long_chats, "chat", "left_anti").withColumns(whole)
-    return short_turns.unionByName(numbered.select(*turns.columns, F.inline(all_seats)))
+    def seat(block: Column) -> Column:
+        earlier = F.when(is_system, _SYSTEM_COPY).otherwise(_HISTORY_COPY)
+        standing = F.when(block < block_at(0), _LATER_COPY).when(block == block_at(0), _OWN).otherwise(earlier)
+        return F.struct(block.alias("block"), standing.alias("standing"))
+
+    last_block = block_at(F.when(is_system, F.col("count")).otherwise(budget.history_turns))
+    seats = F.transform(F.sequence(block_at(-budget.most_turns), last_block), seat)
+    numbered = number_rows(stored(turns.select("*", row_tag())), ["chat"], [*_ORDER, "row"], "number")
+    return numbered.select("chat", *_ORDER, F.inline(seats))
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _with_prefix_sums(turns: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """One row per block with its rendered ``turns``, and the ``tokens`` and ``chars`` before each index.
 
-    ``pinned`` is 1 if the first turn is the system turn, and ``copied`` counts the turns not its own.
+    ``pinned`` is 1 if the first turn is the system turn, and ``copied`` counts the turns before its own.
     """
     role, said = F.col("role"), F.col("said")
     rendered = F.concat(F.lit(OPEN), escape(role), F.lit(BODY), said, F.lit(CLOSE))
-    cost = MARKER_TOKENS + count_tokens(escape(role)) + count_tokens(said)
+    cost = budget.marker_tokens + count_tokens(escape(role)) + count_tokens(said)
     in_order = Window.partitionBy("chat", "block").orderBy("standing", *_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     turn = F.struct(
@@ -153,42 +173,84 @@ def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]
     summed = turns.withColumn("said", escape(F.col("text"))).select("chat", "block", turn.alias("summed"))
     blocks = summed.groupBy("chat", "block").agg(F.sort_array(F.collect_list("summed")).alias("turns"))
     opening = F.col("turns")[0]
-    is_pinned = (opening["role"] == "system") & (opening["standing"] != _HISTORY_COPY) & (F.size("turns") > 1)
+    opens_chat = (F.col("block") == 0) | (opening["standing"] == _SYSTEM_COPY)
+    is_pinned = opens_chat & (opening["role"] == "system") & (F.size("turns") > 1)
     facts = F.struct(
         F.array_prepend("turns.tokens", 0).alias("tokens"),
         F.array_prepend("turns.chars", 0).alias("chars"),
         is_pinned.cast("int").alias("pinned"),
-        F.size(F.array_remove("turns.standing", _OWN)).alias("copied"),
+        (F.array_position("turns.standing", _OWN) - 1).cast("int").alias("copied"),
     )
     return blocks.select("*", F.inline(F.array(facts)))
 
 
-def _cuts(budget: Budget) -> Column:
-    """For each window of a block, the index at which its ``history`` and its ``fresh`` turns start."""
+def _reaches(budget: Budget) -> Column:
+    """For each of a block's own turns, the window that would open with it: its ``history`` start and its ``stop``."""
     before, pinned = F.col("tokens"), F.col("pinned")
     room = budget.tokens - before[pinned]
 
-    def history_start(fresh: Column) -> Column:
+    def reach(fresh: Column) -> Column:
         def fits(start: Column) -> Column:
             is_short = before[fresh] - before[start] <= budget.history_tokens
             return is_short & (before[fresh + 1] - before[start] <= room)
 
-        starts = F.sequence(F.greatest(pinned, fresh - budget.history_turns), fresh)
-        return F.coalesce(F.array_min(F.filter(starts, fits)), fresh)
+        def filled(history: Column) -> Column:
+            further = F.filter(F.slice(before, fresh + 3, budget.most_turns), lambda end: end - before[history] <= room)
+            return F.struct(history.alias("history"), (fresh + 1 + F.size(further)).alias("stop"))
+
+        starts = F.sequence(F.least(F.greatest(pinned, fresh - budget.history_turns), fresh), fresh)
+        return let(F.coalesce(F.array_min(F.filter(starts, fits)), fresh), filled)
+
+    own = F.filter("turns.standing", lambda standing: standing == _OWN)
+    return F.transform(own, lambda _, place: reach(F.col("copied") + place))
+
+
+def _after(place: Column) -> Column:
+    """Where the next window opens if one opens at ``place``; both count from the block's first own turn."""
+    return F.col("reaches")[place]["stop"] - F.col("copied")
+
+
+def _places() -> Column:
+    return F.sequence(F.lit(0), F.size("reaches") - 1)
+
+
+def _with_entries(blocks: DataFrame, budget: Budget, most_blocks: int) -> DataFrame:
+    """Add the ``entry``: the place at which the block's first window opens, which hangs on all blocks before it.
+
+    A block can be entered at few places only, so it lists for each where the next block is then entered.
+    Joining these lists to those 1, 2, 4 and more blocks earlier chains them without a task that sees them all.
+    """
+
+    def passed_on(entry: Column) -> Column:
+        first = F.when(F.col("block") == 0, F.col("pinned")).otherwise(entry)
+        beyond = F.aggregate(_places(), first, lambda at, place: F.when(at == place, _after(place)).otherwise(at))
+        return beyond - F.size("reaches")
+
+    def moved(lists: DataFrame, distance: int) -> DataFrame:
+        return lists.select("chat", (F.col("block") + distance).alias("block"), F.col("exits").alias("entries"))
+
+    block, entries = ["chat", "block"], F.sequence(F.lit(0), F.lit(budget.most_turns - 1))
+    lists = stored(blocks.select(*block, F.transform(entries, passed_on).alias("exits")))
+    for turn in range((most_blocks - 2).bit_length()):
+        chained = F.coalesce(F.transform("entries", lambda entry: F.col("exits")[entry]), "exits")
+        lists = stored(lists.join(moved(lists, 2**turn), block, "left").select(*block, chained.alias("exits")))
+    entry = F.coalesce(F.get("entries", 0), "pinned").alias("entry")
+    return blocks.join(moved(lists, 1), block, "left").select(*blocks.columns, entry)
+
+
+def _chosen() -> Column:
+    """The places at which a block's windows open: the first at its ``entry``, each other where the last stops."""
 
-    def place(cuts: Column, index: Column) -> Column:
-        opened = F.struct(history_start(index).alias("history"), index.alias("fresh"))
-        still_fits = before[index + 1] - before[last(cuts)["history"]] <= room
-        return F.when(still_fits, cuts).otherwise(F.array_append(cuts, opened))
+    def step(chosen: Column, place: Column) -> Column:
+        opens = place == F.coalesce(_after(last(chosen)), "entry")
+        return F.when(opens, F.array_append(chosen, place)).otherwise(chosen)
 
-    indexes = F.sequence(F.greatest(pinned, "copied"), F.size("turns") - 1)
-    return F.aggregate(indexes, F.array().cast("array<struct<history: int, fresh: int>>"), place)
+    return F.aggregate(_places(), F.array().cast("array<int>"), step)
 
 
-def _window(cut: Column, number: Column, budget: Budget, block_turns: int) -> Column:
+def _window(place: Column, budget: Budget, block_turns: int) -> Column:
     turns, chars, tokens, pinned = map(F.col, ("turns", "chars", "tokens", "pinned"))
-    history, fresh = cut["history"], cut["fresh"]
-    stop = F.coalesce(F.get("cuts", number + 1)["fresh"], F.size(turns))
+    fresh, history, stop = F.col("copied") + place, *(F.col("reaches")[place][end] for end in ("history", "stop"))
     shown = F.concat(F.slice(turns, 1, pinned), F.slice(turns, history + 1, stop - history))
     targets = F.filter(F.slice(turns, fresh + 1, stop - fresh), lambda turn: turn["role"] == "assistant")
 
@@ -196,8 +258,8 @@ def _window(cut: Column, number: Column, budget: Budget, block_turns: int) -> Co
         end = chars[pinned] + turn["chars"] - chars[history] - len(CLOSE)
         return F.struct((end - turn["said_chars"]).cast("int").alias("start"), end.cast("int").alias("end"))
 
-    is_later = (F.col("block") > 0) | (number > 0)
-    turns_before = F.col("block") * block_turns + fresh - F.col("copied")
+    turns_before = F.col("block") * block_turns + place
+    is_later = turns_before > pinned
     spent = tokens[pinned] + tokens[stop] - tokens[history]
     return F.struct(
         F.when(is_later, turns_before).otherwise(0).alias("first_turn"),
