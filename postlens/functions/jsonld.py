@@ -17,6 +17,7 @@ BYLINE_KEYS = ("author", "creator", "publisher")
 IMAGE_KEYS = ("thumbnailUrl", "image", "thumbnail", "thumbnailImage")
 
 _BETWEEN_OBJECTS = r"(?U)(?<=\})[\s\x1c-\x1f]*+(?=\{)"
+_VALUES = "array<struct<text: string, document: variant, recovered: boolean>>"
 
 
 def blocks(tags: Column) -> Column:
@@ -37,19 +38,24 @@ def values(block_texts: Column) -> Column:
     together, and the pieces that are valid count as recovered.
     """
 
-    def entry(text: Column, document: Column, recovered: Column) -> Column:
-        return F.struct(text.alias("text"), document.alias("document"), recovered.alias("recovered"))
+    def unparsed(texts: Column, recovered: Column) -> Column:
+        nothing = F.lit(None).cast("variant").alias("document")
+        return F.transform(texts, lambda text: F.struct(text.alias("text"), nothing, recovered.alias("recovered")))
 
-    def of_block(block: Column, document: Column) -> Column:
-        broken, root = F.isnull(document), Json.root(document)
-        texts = F.when(broken, F.split(block, _BETWEEN_OBJECTS)).otherwise(item_texts(block))
-        parts = F.transform(texts, lambda text: entry(text, parse_document(text), broken))
-        valid_parts = F.filter(parts, lambda part: F.isnotnull(part["document"]))
-        return F.when(broken | root.is_array(), valid_parts).otherwise(
-            F.array(entry(block, document, broken))
-        )
+    def parsed(entry: Column) -> Column:
+        return entry.withField("document", F.coalesce(entry["document"], parse_document(entry["text"])))
+
+    def taken_apart(block: Column) -> Column:
+        text, broken = block["text"], F.isnull(block["document"])
+        parts = unparsed(F.when(broken, F.split(text, _BETWEEN_OBJECTS)).otherwise(item_texts(text)), broken)
+        return F.when(broken | Json.root(block["document"]).is_array(), parts).otherwise(F.array(block))
+
+    # Blocks and their parts go through the same expression in two turns, as it is large and slow to plan.
+    def turn(entries: Column, is_second: Column) -> Column:
+        return F.transform(F.when(is_second, flat_map(entries, taken_apart)).otherwise(entries), parsed)
 
-    return flat_map(block_texts, lambda block: let(parse_document(block), lambda doc: of_block(block, doc)))
+    outset = unparsed(block_texts, F.lit(False)).cast(_VALUES)
+    return F.filter(F.aggregate(F.lit([False, True]), outset, turn), lambda value: F.isnotnull(value["document"]))
 
 
 def type_name(thing: Json) -> Column:

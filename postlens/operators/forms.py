@@ -59,7 +59,8 @@ def discover_slugs(names: DataFrame, answers: Log, site: Site, as_of: str | None
     lookups = names.withColumn("query_text", site.query("slug_lookup", company=F.col("company_name")))
     found = F.array_distinct(F.array_compact(F.coalesce("found", F.array())))
     is_lookup = F.col("query_text").startswith(site.query_start("slug_lookup"))
-    return answers.where(is_lookup).look_up(lookups, read, as_of).select(*names.columns, found.alias("found"))
+    answered = answers.where(is_lookup).look_up(lookups, read, as_of, pick=False)
+    return answered.select(*names.columns, found.alias("found"))
 
 
 def resolve_slugs(forms: DataFrame, answers: Log, site: Site, as_of: str | None = None) -> DataFrame:

@@ -76,17 +76,20 @@ class Log:
         return wanted.pick(self.entries, read)
 
     def look_up(
-        self, requests: DataFrame, read: Callable[[DataFrame], DataFrame], as_of: str | None = None
+        self, requests: DataFrame, read: Callable[[DataFrame], DataFrame], as_of: str | None = None, pick: bool = True
     ) -> DataFrame:
         """Join each request to what ``read`` makes of its key's last entry; nulls without one.
 
         ``read`` sees an entry once however many requests share it, and must keep its key, time and id.
         ``as_of`` names a time column of the requests; entries after that time are then ignored.
+
+        If ``read`` is cheap and leaves little of an entry, turn off ``pick``. It then reads the whole log in
+        one scan, where picking the wanted entries first takes two.
         """
         time, entry_id = self.order
         if as_of is None:
-            on, wanted = [self.key], self.last_of(requests)
+            on, found = [self.key], self.read(self.last_of(requests), read) if pick else read(self.entries)
         else:
             requests = materialize(as_of_join(requests, self.entries, self.key, as_of, self.order).drop(time))
-            on, wanted = [self.key, entry_id], IdFilter.of(requests, entry_id)
-        return lookup_join(requests, latest(self.read(wanted, read), on, self.order), on)
+            on, found = [self.key, entry_id], self.read(IdFilter.of(requests, entry_id), read)
+        return lookup_join(requests, latest(found, on, self.order), on)

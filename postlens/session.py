@@ -15,6 +15,8 @@ SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _STARTUP_SETTINGS = {
     **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every stage, which in the long form is slow for a parse.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # HTML and JSON compress tenfold and are costly to parse, so even few bytes are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
