@@ -38,6 +38,12 @@ class Logistic:
             if not before - loss(point) > _TOLERANCE * (1 + before):
                 return cls(point[:-1], float(point[-1]))
 
+    @classmethod
+    def fit_rising(cls, features: np.ndarray, targets: np.ndarray) -> "Logistic":
+        """Like ``fit``, for features that can only speak for the target. One that seems not to is left out."""
+        model = cls.fit(features, targets)
+        return cls.fit_rising(features * (model.weights >= 0), targets) if (model.weights < 0).any() else model
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The log-odds of each row."""
         return features @ self.weights + self.bias

@@ -7,7 +7,7 @@ co-training" (1998), and the calibration J. Platt, "Probabilistic outputs for su
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from postlens.functions.binding import with_computed
 from postlens.llm.documents import KEY_TYPE, document_key, drop_rows, whole_text
+from postlens.llm.lexicon import Lexicon
 from postlens.llm.logistic import Logistic, chance
-from postlens.llm.quality_views import content_view, metadata_view
+from postlens.llm.quality_views import content_view, metadata_view, scrambled
 from postlens.llm.steps import foremost, stored
 from postlens.operators.joins import lookup_join
 
 VIEWS = ("content", "metadata")
 _METADATA = {"source": "string", "lang": "string", "n_chars": "bigint"}
 _FOLDS = 4
+# One good labelled text in this many also serves, scrambled, as an example of noise.
+_NOISE_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,9 @@ class Training:
     ``per_exchange`` of those whose class it gives a probability of ``confidence`` or more: the surest
     ones, in the proportion of the classes, and never more than a quarter as many as there are real
     labels. Such a pseudo-label weighs ``pseudo_trust`` of a real one.
+
+    Labels seldom show text that looks like prose and says nothing. So the content view is also given
+    scrambled copies of good texts as bad examples, at the weight of pseudo-labels.
     """
 
     max_labelled: int = 20_000
@@ -65,9 +71,10 @@ def score_quality(
     A null text or one without words scores 0. A null or absent ``source``, ``lang`` or ``n_chars`` counts
     as unknown. A label is ignored if its id is null or unknown, if it is neither 0 nor 1, or if another
     contradicts it. Unless both classes occur nothing can be learned, and every text with words scores
-    one half. Repeated rows score alike. Other columns are ignored, and an empty table gives no rows.
+    one half. A very long text is read whole, repeated rows score alike, and a score that ties with the
+    threshold is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    views = read_views(docs)
+    views = read_views(docs, *learn_lexicon(docs, labels, training))
     return apply_model(views, co_train(views, labels, training), threshold)
 
 
@@ -76,34 +83,47 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     return drop_rows(docs, score_quality(docs, labels, threshold).where(~F.col("keep")), *_metadata_columns(docs))
 
 
-def read_views(docs: DataFrame) -> DataFrame:
-    """``key``, ``has_words`` and the features of both ``VIEWS`` for each document. Texts are read once."""
+def learn_lexicon(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> tuple[Lexicon, DataFrame]:
+    """The n-grams of at most ``max_labelled`` labelled documents, and the ``doc_id`` and ``label`` of those."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    present = _agreed(labels).join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+    counted = stored(foremost(present, training.max_labelled, F.xxhash64(F.lit(training.seed), "doc_id")))
+    return Lexicon.of(texts.join(F.broadcast(counted), "doc_id")), counted
+
+
+def read_views(docs: DataFrame, lexicon: Lexicon, counted: DataFrame | None = None) -> DataFrame:
+    """``key``, ``has_words`` and the features of both ``VIEWS`` for each document. No text is shuffled.
+
+    If the lexicon was learned from these documents, pass those that it ``counted``. Some of the good ones
+    then also get the content features of their scrambled copy, as ``noise``.
+    """
     present = _metadata_columns(docs)
     metadata = (
         (F.col(name) if name in present else F.lit(None)).try_cast(kind).alias(name)
         for name, kind in _METADATA.items()
     )
     pages = docs.select(document_key(*present), whole_text().cast("binary").alias("text"), *metadata)
-    schema = f"key {KEY_TYPE}, has_words boolean, content array<float>, metadata array<float>"
-    return stored(pages.mapInArrow(_view_rows, schema))
+    if counted is None:
+        marked = pages.withColumn("label", F.lit(None).cast("int"))
+    else:
+        marked = pages.join(F.broadcast(counted), F.col("key.doc_id") == counted["doc_id"], "left")
+    schema = f"key {KEY_TYPE}, has_words boolean, content array<float>, metadata array<float>, noise array<float>"
+    return stored(marked.mapInArrow(partial(_view_rows, lexicon=lexicon), schema))
 
 
 def co_train(views: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel | None:
     """Train on the result of ``read_views``; None unless the labels show both classes."""
-    quality = F.col("quality").cast("int")
-    agreed = (
-        labels.where(quality.isin(0, 1))
-        .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
-        .agg(F.when(F.min(quality) == F.max(quality), F.min(quality)).alias("label"))
-    )
     lot = F.xxhash64(F.lit(training.seed), "key").alias("lot")
-    rows = stored(lookup_join(views.where("has_words").select("key.doc_id", lot, *VIEWS), agreed, ["doc_id"]))
+    worded = views.where("has_words").select("key.doc_id", lot, *VIEWS, "noise")
+    rows = stored(lookup_join(worded, _agreed(labels), ["doc_id"]))
     labelled = foremost(rows.where(F.isnotnull("label")), training.max_labelled, "lot").toArrow()
     targets = labelled["label"].to_numpy()
     if len(np.unique(targets)) < 2:
         return None
 
     learners = {view: _Learner(_matrix(labelled, view), targets, training.pseudo_trust) for view in VIEWS}
+    noise = labelled.filter(pc.is_valid(labelled["noise"]))
+    learners["content"].add(_matrix(noise, "noise"), np.zeros(len(noise), int))
     handed = min(training.per_exchange, len(targets) / 4)
     quotas = [math.ceil(handed * np.mean(targets == label)) for label in (0, 1)]
     unlabelled = rows.where(F.isnull("label"))
@@ -136,13 +156,18 @@ def apply_model(views: DataFrame, model: QualityModel | None, threshold: float =
 
 
 class _Learner:
-    """The examples of one view: the labelled sample, followed by the pseudo-labels from the other view."""
+    """The examples of one view: the labelled sample, followed by those that it trusts less."""
 
     def __init__(self, features: np.ndarray, targets: np.ndarray, pseudo_trust: float):
         self.features, self.targets, self.pseudo_trust = features, targets, pseudo_trust
-        self.labelled = len(targets)
+        self.labelled, self.received = len(targets), 0
 
     def receive(self, features: np.ndarray, targets: np.ndarray) -> None:
+        """Take pseudo-labels from the other view."""
+        self.add(features, targets)
+        self.received += len(targets)
+
+    def add(self, features: np.ndarray, targets: np.ndarray) -> None:
         self.features = np.vstack([self.features, features.reshape(-1, self.features.shape[1])])
         self.targets = np.append(self.targets, targets)
 
@@ -168,25 +193,36 @@ def _calibrated(learners: dict[str, _Learner], targets: np.ndarray) -> QualityMo
     views, calibrated_odds = {}, []
     for view, learner in learners.items():
         odds = learner.held_out_odds()[:, None]
-        scale = Logistic.fit(odds, softened)
+        scale = Logistic.fit_rising(odds, softened)
         views[view] = learner.fit().then(scale)
         calibrated_odds.append(scale.log_odds(odds))
-    received = {view: len(learner.targets) - learner.labelled for view, learner in learners.items()}
-    return QualityModel(views, Logistic.fit(np.column_stack(calibrated_odds), softened), received)
+    received = {view: learner.received for view, learner in learners.items()}
+    return QualityModel(views, Logistic.fit_rising(np.column_stack(calibrated_odds), softened), received)
 
 
 def _surest(unlabelled: DataFrame, models: dict[str, Logistic], quotas: list[int], confidence: float) -> pa.Table:
-    """Per ``teacher`` view and class, at most a quota of the documents that it labels most confidently."""
-    picks = []
-    for view, model in models.items():
-        judged = with_computed(unlabelled, "odds", model.column(F.col(view)))
+    """Per ``teacher`` view and class, at most a quota of the documents that it labels most confidently.
+
+    One view can show that a page is bad, but not that nothing is wrong with it. So a page is handed on
+    as good only if the other view does not take it for bad.
+    """
+    picks, odds = [], F.array(*(model.column(F.col(view)) for view, model in models.items()))
+    judged = with_computed(unlabelled, "odds", odds)
+    for place, view in enumerate(models):
         for label, quota in enumerate(quotas):
-            sureness = F.col("odds") * (2 * label - 1)
-            surest = foremost(judged.where(chance(sureness) >= confidence), quota, F.desc(sureness), "lot")
+            sureness = F.col("odds")[place] * (2 * label - 1)
+            is_sure = (chance(sureness) >= confidence) & (F.array_min("odds") * label >= 0)
+            surest = foremost(judged.where(is_sure), quota, F.desc(sureness), "lot")
             picks.append(surest.select("lot", *VIEWS, F.lit(view).alias("teacher"), F.lit(label).alias("label")))
     return reduce(DataFrame.union, picks).toArrow()
 
 
+def _agreed(labels: DataFrame) -> DataFrame:
+    quality = F.col("quality").cast("int")
+    by_document = labels.where(quality.isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+    return by_document.agg(F.when(F.min(quality) == F.max(quality), F.min(quality)).alias("label")).dropna()
+
+
 def _matrix(rows: pa.Table, view: str) -> np.ndarray:
     return pc.list_flatten(rows[view]).to_numpy().reshape(len(rows) or 1, -1)
 
@@ -195,14 +231,27 @@ def _metadata_columns(docs: DataFrame) -> list[str]:
     return [name for name in _METADATA if name in docs.columns]
 
 
-def _view_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _view_rows(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    def content(text: bytes, label: int | None) -> np.ndarray:
+        return content_view(text, lexicon, label)
+
+    def noise(text: bytes, label: int | None) -> np.ndarray | None:
+        """Text in another script comes through scrambling almost unchanged, and is no example of noise."""
+        if label != 1 or len(text) % _NOISE_EVERY:
+            return None
+        copy = scrambled(text)
+        is_noise = 2 * np.count_nonzero(np.frombuffer(copy, np.uint8) != np.frombuffer(text, np.uint8)) > len(text)
+        return content_view(copy, lexicon) if is_noise else None
+
+    features = pa.list_(pa.float32())
     for batch in batches:
-        texts, *metadata = (batch[name].to_pylist() for name in ("text", *_METADATA))
+        texts, labels, *metadata = (batch[name].to_pylist() for name in ("text", "label", *_METADATA))
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "has_words": pa.array([bool(text.strip()) for text in texts], pa.bool_()),
-                "content": pa.array(map(content_view, texts), pa.list_(pa.float32())),
-                "metadata": pa.array(map(metadata_view, texts, *metadata), pa.list_(pa.float32())),
+                "content": pa.array(map(content, texts, labels), features),
+                "metadata": pa.array(map(metadata_view, *metadata), features),
+                "noise": pa.array(map(noise, texts, labels), features),
             }
         )

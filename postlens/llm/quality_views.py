@@ -1,6 +1,6 @@
-"""The two views of a document that the quality classifiers learn from. They share no feature.
+"""The two views of a document that the classifiers learn from. One reads only the text, the other none of it.
 
-All features lie between 0 and about 1, so that no corpus statistics are needed to scale them.
+All features lie within about 1 of zero, so that no corpus statistics are needed to scale them.
 """
 
 import math
@@ -11,6 +11,8 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+from postlens.llm.lexicon import Lexicon
+
 _SOURCE_SLOTS = 48
 _LANGUAGE_SLOTS = 16
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", *string.punctuation)
@@ -19,8 +21,8 @@ _CLASS_OF_BYTE = np.array(
 )
 
 
-def content_view(text: bytes) -> np.ndarray:
-    """What the text says: the shares of letters, digits and each sign, and how its words repeat."""
+def content_view(text: bytes, lexicon: Lexicon, counted_as: int | None = None) -> np.ndarray:
+    """What the text says: its n-grams as the ``lexicon`` knows them, its shares of signs, and how its words repeat."""
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_OF_BYTE / max(len(text), 1)
     words = text.lower().split()
     uses, total = Counter(words), max(len(words), 1)
@@ -31,15 +33,20 @@ def content_view(text: bytes) -> np.ndarray:
         (max(uses.values(), default=1) - 1) / total,
         *np.add.reduceat(lengths, [0, 4, 8, 13, 20]) / total,
     ]
-    return np.concatenate([np.sqrt(shares), wording], dtype=np.float32)
+    return np.concatenate([np.sqrt(shares), wording, lexicon.describe(text, counted_as)], dtype=np.float32)
+
+
+def scrambled(text: bytes) -> bytes:
+    """The text with random letters for its lower-case ones: noise that has the very shape of prose."""
+    data = np.frombuffer(text, np.uint8)
+    letters = np.random.default_rng(len(text)).integers(ord("a"), ord("z"), len(data), np.uint8, endpoint=True)
+    return np.where((data >= ord("a")) & (data <= ord("z")), letters, data).tobytes()
 
 
-def metadata_view(text: bytes, source: str | None, language: str | None, size: int | None) -> np.ndarray:
-    """What is known about the page: where it is from, its language, its stated size and its layout."""
-    lines = [len(line) for line in text.split(b"\n")]
-    filled = [length for length in lines if length] or [0]
-    magnitudes = (max(size or 0, 0), len(lines), max(filled), sum(filled) / len(filled), min(filled))
-    page = [size is None, 1 - len(filled) / len(lines), *(math.log1p(amount) / 10 for amount in magnitudes)]
+def metadata_view(source: str | None, language: str | None, size: int | None) -> np.ndarray:
+    """What is known about the page: where it is from, its language and its stated size."""
+    digits = math.log10(1 + max(size or 0, 0))
+    page = [size is None, *(min(max(digits - decade, 0), 1) for decade in range(1, 6))]
     slots = [_one_hot(source, _SOURCE_SLOTS), _one_hot(language, _LANGUAGE_SLOTS)]
     return np.concatenate([page, *slots], dtype=np.float32)
 

@@ -1,10 +1,15 @@
+import math
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.llm import queries
+from postlens.llm import quality, queries
+from postlens.llm.lexicon import Lexicon
 from postlens.llm.logistic import Logistic
-from postlens.llm.quality import Training, apply_model, co_train, drop_low_quality, read_views, score_quality
+from postlens.llm.quality import VIEWS, Training, apply_model, co_train, drop_low_quality, score_quality
 from tests.llm.tables import documents, frame, prose, tuples
 
 
@@ -16,6 +21,10 @@ def junk(seed, words=60):
     return prose(seed, words).upper().replace(" ", "!! ")
 
 
+def views_of(docs, labels):
+    return quality.read_views(docs, *quality.learn_lexicon(docs, labels))
+
+
 def test_logistic_regression_recovers_known_weights():
     chance = np.random.default_rng(0)
     features = chance.normal(size=(20_000, 2))
@@ -28,21 +37,67 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample_dir, sam
     docs, labels = (queries.read_input(spark, sample_dir, name) for name in ("documents", "labels"))
     scores = dict(tuples(score_quality(docs, labels.where("doc_id % 2 = 0")), "doc_id", "score"))
     held_out = [(scores[row["doc_id"]], row["quality"]) for row in sample("labels") if row["doc_id"] % 2]
-    assert np.mean([score >= 0.5 for score, quality in held_out if quality]) > 0.98
-    assert np.mean([score < 0.5 for score, quality in held_out if not quality]) > 0.9
-    assert np.mean([(score - quality) ** 2 for score, quality in held_out]) < 0.02
+    assert np.mean([score >= 0.5 for score, label in held_out if label]) > 0.98
+    assert np.mean([score < 0.5 for score, label in held_out if not label]) > 0.9
+    assert np.mean([(score - label) ** 2 for score, label in held_out]) < 0.02
+
+
+def test_prose_whose_letters_are_scrambled_is_rejected(spark, sample_dir, sample):
+    good, chance = {row["doc_id"] for row in sample("labels") if row["quality"]}, random.Random(1)
+    rows = [(row["doc_id"], row["text"], row["source"], row["lang"], row["n_chars"]) for row in sample("documents")]
+    # The noise is made up for the test.
+    noise = [(~n, re.sub("[a-z]", lambda _: chance.choice("qxzjkvw"), text), *page) for n, text, *page in rows]
+    scored = score_quality(documents(spark, rows + noise), queries.read_input(spark, sample_dir, "labels"))
+    keep = dict(tuples(scored, "doc_id", "keep"))
+    assert np.mean([keep[~doc_id] for doc_id in good]) < 0.1 and np.mean([keep[doc_id] for doc_id in good]) > 0.98
+
+
+def test_a_counted_text_is_described_as_if_it_had_been_left_out(spark):
+    rows = [(prose(seed, 30).encode(), seed % 2) for seed in range(40)]
+    tables = (frame(spark, some, text=pa.binary(), label=pa.int32()) for some in (rows, rows[:-1]))
+    with_it, without = map(Lexicon.of, tables)
+    assert with_it.describe(*rows[-1]) == pytest.approx(without.describe(rows[-1][0]), abs=0.005)
+
+
+def test_the_exchange_equals_a_plain_loop(spark, sample_dir, sample):
+    docs, labels = (queries.read_input(spark, sample_dir, name) for name in ("documents", "labels"))
+    views, training = views_of(docs, labels), Training(per_exchange=20)
+    rows = views.where("has_words").selectExpr("*", "xxhash64(0, key) as lot").orderBy("lot").collect()
+    known = {row["doc_id"]: row["quality"] for row in sample("labels")}
+    real = [(row, known[row.key.doc_id]) for row in rows if row.key.doc_id in known]
+    pool = [row for row in rows if row.key.doc_id not in known]
+    examples = {view: [(row[view], label, 1) for row, label in real] for view in VIEWS}
+    examples["content"] += [(row.noise, 0, training.pseudo_trust) for row, _ in real if row.noise]
+
+    def fitted():
+        return {view: Logistic.fit(*map(np.array, zip(*examples[view]))) for view in VIEWS}
+
+    for _ in range(training.exchanges):
+        used, models = set(), fitted()
+        for (teacher, model), pupil in zip(models.items(), reversed(VIEWS)):
+            for label in (0, 1):
+                odds = {row.lot: model.log_odds(np.array(row[teacher])) * (2 * label - 1) for row in pool}
+                sure = sorted((row for row in pool if odds[row.lot] >= math.log(9)), key=lambda row: -odds[row.lot])
+                sure = [row for row in sure if not label or models[pupil].log_odds(np.array(row[pupil])) >= 0]
+                lessons = sure[: math.ceil(20 * np.mean([given == label for _, given in real]))]
+                examples[pupil] += [(row[pupil], label, training.pseudo_trust) for row in lessons]
+                used |= {row.lot for row in lessons}
+        pool = [row for row in pool if row.lot not in used]
+    trained = co_train(views, labels, training)
+    assert trained.received["metadata"] == len(examples["metadata"]) - len(real) > 0
+    assert np.corrcoef(trained.views["content"].weights, fitted()["content"].weights)[0, 1] > 1 - 1e-6
 
 
 def test_each_view_teaches_the_other_what_the_labels_do_not_show(cluster_like):
-    # The labelled junk both shouts and is laid out as a menu. The unlabelled menus use bars instead.
+    # The labelled junk shouts and comes from a farm. The unlabelled pages of that farm use bars instead.
     kinds = [
         lambda seed: prose(seed, 60),
         lambda seed: junk(seed).replace(" ", "\n"),
         lambda seed: prose(seed, 30).replace(" ", " |\n"),
     ]
-    rows = [(number, kinds[number % 3](number), "web", "en", 400) for number in range(600)]
+    rows = [(n, kinds[n % 3](n), *(("farm", "xx", 40) if n % 3 else ("web", "en", 400))) for n in range(600)]
     labels = labels_of(cluster_like, [(number, 1 - number % 3) for number in range(570) if number % 3 < 2])
-    views = read_views(documents(cluster_like, rows))
+    views = views_of(documents(cluster_like, rows), labels)
     alone, together = (co_train(views, labels, Training(exchanges=exchanges)) for exchanges in (0, 3))
     assert not any(alone.received.values()) and all(together.received.values())
 
