@@ -34,8 +34,9 @@ def find_copies(
     Only hashes are shuffled for a text that occurs once. Texts that share a hash are read again and
     compared, and each task sends on one copy of each, however large the group is.
 
-    A null text is the empty text. Exactly one row of a group is kept, even if rows repeat. A null id
-    loses to every other id. Other columns are ignored, and an empty table gives no rows.
+    A null text is the empty text, and a very long one is compared whole. Exactly one row of a group is kept,
+    even if rows repeat or ids tie. A null id loses to every other id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = keyed_texts(docs).withColumn("doc_id", F.col("key.doc_id"))
 

@@ -56,9 +56,9 @@ def plan_mix(
     depends on the rows and ``seed`` only, not on their order or partitioning.
 
     A null source is a source, and one without a positive weight gets nothing. A null text has no
-    words; such a document gets the certain copies only. Rows equal in id, text and source are drawn
-    together, and ties go to the smaller id. A null preference is 0. Other columns are ignored, and an
-    empty table gives no rows.
+    words; such a document gets the certain copies only. A very long one is taken whole or not at all, even
+    if its source then misses its target. Rows equal in id, text and source are drawn together, and ties go
+    to the smaller id. A null preference is 0. Other columns are ignored, and an empty table gives no rows.
     """
     given = F.lit(None) if preference is None else preference
     narrow = docs.select(document_key("source"), _origin(), "text", given.cast("double").alias("preference"))

@@ -33,9 +33,9 @@ def find_near_copies(
     No link is missed. Equal fingerprints are searched once, and a bucket of more than
     2 ** ``bucket_bits`` fingerprints is split by further masks, so no task compares more than that.
 
-    A null text or one without words has fingerprint zero, which links like any other. Exactly one row
-    of a component is kept, even if rows repeat. A null id loses to every other id. Other columns are
-    ignored, and an empty table gives no rows.
+    A null text or one without words has fingerprint zero, which links like any other, and all shingles of
+    a very long one count. Exactly one row of a component is kept, even if rows repeat or ids tie. A null id
+    loses to every other id. Other columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

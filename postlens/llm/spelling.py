@@ -152,8 +152,10 @@ def _search_shard(searches: pa.Table) -> pa.Table:
         index = WordIndex(text[runs(starts[indexed] - 1, lengths[indexed] + 1)])
         rows, middles = np.flatnonzero(~shortens)[places], starts[numbers] + size // 2
         edits = starts[numbers] + np.stack([first, np.where(stop == size, lengths[numbers], stop)])
+        # A search takes a step per symbol, which a huge word with none of a similar length can be spared.
+        has_prospect = np.bincount(lengths[indexed], minlength=size.max() + 1)[size] > ~shortens
         for direction, is_chosen in [(RIGHTWARDS, first >= size // 2), (LEFTWARDS, first < size // 2)]:
-            chosen = np.flatnonzero(is_chosen)
+            chosen = np.flatnonzero(is_chosen & has_prospect)
             hits, found = index.search(text, middles[chosen], edits[:, chosen], shortens[chosen], direction)
             asking.append(chosen[hits])
             answering.append(rows[found])

@@ -1,6 +1,8 @@
+import random
+import re
+from collections import defaultdict
 from hashlib import sha256
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,15 @@ def test_groups_follow_the_bytes_even_when_hashes_collide(cluster_like, content_
     assert tuples(found.where("doc_id = 3"), "text_sha256") == [(sha256(b"a b").hexdigest(),)]
 
 
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    chance, groups = random.Random(1), defaultdict(list)
+    rows = [(number, "".join(chance.choices("aé \t\n\x1c", k=chance.randrange(5)))) for number in range(600)]
+    for doc_id, text in rows:
+        groups[re.sub("[ \t-\r]+", " ", text)].append(doc_id)
+    expected = [(doc_id, ids[0], len(ids)) for ids in groups.values() for doc_id in ids]
+    assert tuples(find_copies(documents(spark, rows)), "doc_id", "keep_id", "group_size") == in_any_order(expected)
+
+
 def test_kept_rows_keep_their_columns_and_their_original_text(spark):
     docs = documents(spark, [(2, "a b", "x"), (1, "a\nb", "y"), (1, "a\nb", "z"), (None, None, None)])
     kept = drop_copies(docs)
@@ -64,8 +75,5 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_copies(documents(spark, [])).count() == 0
 
 
-def test_the_query_agrees_with_its_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = database.sql(queries.sql_text("exact_copies")).to_arrow_table().to_pylist()
-    assert_same_rows(queries.exact_copies(spark, sample_dir), expected)
+def test_the_query_agrees_with_its_sql(spark, sample_dir, stated):
+    assert_same_rows(queries.exact_copies(spark, sample_dir), stated("exact_copies"))

@@ -42,6 +42,18 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_chances(spark):
     assert len({frozenset(row["doc_id"] for row in rows if row["copies"] == 2) for rows in draws}) == 2
 
 
+def test_the_sample_is_the_head_of_a_plain_ranking_by_odds(spark):
+    docs = documents(spark, [(number, "one two", "a") for number in range(500)])
+    plan = plan_mix(docs, weights_of(spark, a=1), 2.3, preference=F.col("doc_id") / 499, seed=3)
+    rows = rows_of(plan.withColumn("lot", F.xxhash64(F.lit(3), "key")))
+
+    def odds_ratio(row):
+        uniform, chance = row["lot"] % 2**64 / 2**64, 0.3 + 0.3 * (row["doc_id"] / 499 - 0.5)
+        return uniform / (1 - uniform) / (chance / (1 - chance))
+
+    assert [row["copies"] for row in sorted(rows, key=odds_ratio)] == [3] * 150 + [2] * 350
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "x\ty\xa0z", "a"), (3, "x\ty\xa0z", "a"), (None, "x", "a")]
     rows += [(4, "w " * 200_000, None), (5, " ", "blank"), (6, "not wanted", "other")]

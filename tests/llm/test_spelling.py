@@ -117,9 +117,9 @@ def test_forms_ties_and_roots(spark):
 def test_odd_documents(spark):
     long = "ab" * 2_000
     texts = [None, "", "ÉCOLE, École;Écoleā four", f"{long} " * 6 + f"{long}c " * 3, "plenty " * 300_000]
-    docs = documents(spark, [*enumerate(texts), *[(None, "again")] * 3]).withColumn("word", F.lit("extra"))
+    docs = documents(spark, [*enumerate(texts), *[(None, "again" * 100_000)] * 3]).withColumn("word", F.lit("extra"))
     expected = [("École", None, 3), (long, None, 6), (f"{long}c", long, 3), ("plenty", None, 300_000)]
-    expected += [("again", None, 3)]
+    expected += [("again" * 100_000, None, 3)]
     assert tuples(group_variants(words_of(docs)), "word", "form", "n") == in_any_order(expected)
 
 
