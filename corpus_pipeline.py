@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All but
 the last return the rows of documents with every column they came with, whatever its name. Null ids and
-texts, repeated rows and empty tables are handled as the docstring of the stage's operator says.
+texts, ties, repeated rows and empty tables are handled as the docstring of the stage's operator says. Every
+stage reads a very long text whole, and only the last cuts it, into pieces that all stay.
 """
 
 from functools import partial

@@ -50,7 +50,7 @@ class IdFilter:
         return self.of(ids.join(rows.select(self.key).distinct(), self.key, "left_anti"), self.key, self.most_bytes)
 
     def portions(self, log: DataFrame) -> list[DataFrame]:
-        """The rows of ``log`` whose id is in the set, as one or more tables to be computed in turn.
+        """The rows of ``log`` whose id is in the set, as tables to be computed in turn; none if it is empty.
 
         Each is a scan of one range of ids, which skips the files outside that range, with that range's share
         of the set broadcast to it. Only if the log's files are so mixed that the scans would overlap too
@@ -58,7 +58,7 @@ class IdFilter:
         """
         is_wanted = (_block(self.key) == F.col("_block")) & F.array_contains("_offsets", _offset(self.key))
         if not self.count:
-            return [log.limit(0)]
+            return []
         if self.size <= self.most_bytes:
             return [log.join(F.broadcast(self.blocks), is_wanted, "left_semi")]
         if self._scans_of(log) > _MOST_SCANS:
@@ -72,7 +72,7 @@ class IdFilter:
 
     def pick(self, log: DataFrame, read: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """What ``read`` makes of all ``portions``. Several are stored one by one, so broadcasts do not add up."""
-        results = list(map(read, self.portions(log)))
+        results = list(map(read, self.portions(log) or [log.limit(0)]))
         return results[0] if len(results) == 1 else reduce(DataFrame.union, map(materialize, results))
 
     @cached_property

@@ -31,28 +31,33 @@ def repair_master(master: MasterStore, records: DataFrame, log_path: str, site:
     fixes = restored.groupBy("row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "restored_value"))).alias("fixes")
     )
-    values = {name: F.coalesce(F.col("fixes")[name].cast(MASTER[name]), name) for name in REPAIRED_COLUMNS}
+    # A merge that lands in between may have filled a gap already.
+    values = {
+        name: F.coalesce(F.when(F.isnull(_present(name)), F.col("fixes")[name]).cast(MASTER[name]), name)
+        for name in REPAIRED_COLUMNS
+    }
     master.rewrite(lambda rows: rows.join(fixes, "row_no", "left").withColumns(values))
     return restored
 
 
-def _restorable(master: DataFrame, records: DataFrame, initial: DataFrame, site: Site) -> DataFrame:
-    def present(name: str) -> Column:
-        return F.nullif(F.col(name), F.lit(0 if MASTER[name] == "bigint" else "")).cast("string")
+def _present(name: str) -> Column:
+    return F.nullif(F.col(name), F.lit(0 if MASTER[name] == "bigint" else "")).cast("string")
+
 
+def _restorable(master: DataFrame, records: DataFrame, initial: DataFrame, site: Site) -> DataFrame:
     def newest(name: str) -> Column:
-        reading = F.struct(present(name).alias("value"), "record_id")
-        return F.max_by(reading, F.when(F.isnotnull(present(name)), F.struct(*RECORD_ORDER)))
+        reading = F.struct(_present(name).alias("value"), "record_id")
+        return F.max_by(reading, F.when(F.isnotnull(_present(name)), F.struct(*RECORD_ORDER)))
 
     is_post = site.is_post(F.col("url"))
-    gaps = F.array(*(F.when(F.isnull(present(name)), name) for name in REPAIRED_COLUMNS)).alias("gaps")
+    gaps = F.array(*(F.when(F.isnull(_present(name)), name) for name in REPAIRED_COLUMNS)).alias("gaps")
     targets = master.where(is_post).groupBy("url").agg(F.min(F.struct("row_no", gaps)).alias("first"))
     readings = as_master_rows(records.where(is_post), *RECORD_ORDER).groupBy("url")
     reading = F.col("readings")[F.col("place")]
     return (
         targets.select("url", "first.*")
         .join(readings.agg(F.array(*map(newest, REPAIRED_COLUMNS)).alias("readings")), "url", "left")
-        .join(initial.select("row_no", F.array(*map(present, REPAIRED_COLUMNS)).alias("originals")), "row_no", "left")
+        .join(initial.select("row_no", F.array(*map(_present, REPAIRED_COLUMNS)).alias("originals")), "row_no", "left")
         .select("*", F.posexplode("gaps").alias("place", "column_name"))
         .select(
             "url",

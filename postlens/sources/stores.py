@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import non_empty
 from postlens.functions.urls import archive_file, record_key
+from postlens.operators.id_filter import IdFilter
 from postlens.operators.joins import prefilter
 from postlens.operators.latest import RECORD_ORDER, latest
 from postlens.operators.logs import FETCH_ORDER
@@ -50,6 +51,14 @@ class PageArchive(KeyedTable):
         keyed = pages.select(record_key(url).alias("record_key"), "fetched_url", *FETCH_ORDER, "html")
         self.put(latest(keyed, self.keys, FETCH_ORDER).withColumn("source_file", archive_file(url)))
 
+    def add_missing(self, pages: DataFrame, wanted: IdFilter, addresses: DataFrame) -> None:
+        """Archive the ``wanted`` fetches of some addresses ``fetched_url``, but for those that are here already."""
+        if self.versions.current().parts:
+            keys = addresses.select(record_key(F.col("fetched_url")).alias("record_key"))
+            wanted = wanted.without(self.read_for(keys, lambda archived: archived.drop("html")))
+        for portion in wanted.portions(pages):
+            self.add(portion)
+
 
 class RecordStore(KeyedTable):
     """One full JSON record per record key; a record stored later replaces an earlier one whole."""
