@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from postlens.functions.arrays import flat_map
 from postlens.operators.joins import lookup_join, prefilter
 from postlens.scratch import materialize
 
@@ -72,56 +73,51 @@ def candidate_pairs(posts: DataFrame, terms: DataFrame, searches: Sequence[Searc
     found = []
     for needle in dict.fromkeys(search.needle for search in searches):
         own = [search for search in searches if search.needle == needle]
-        size = F.coalesce(*(F.when(F.length(needle) >= size, size) for size in ANCHOR_LENGTHS[::-1]))
-        sizes, longest = terms.agg(F.collect_set(size), F.max(F.length(needle))).first()
-        cutter = _Cutter(sizes or ANCHOR_LENGTHS[-1:], longest or 0)
-        choices = F.coalesce(*(F.when(size == length, _pieces(F.col(needle), length)) for length in cutter.sizes))
-        options = terms.select(F.struct(*terms.columns).alias("term"), F.explode(choices).alias("anchor"))
-        sampled = (cutter.cut(sample.select("url", search.text.alias("text")), "url", search) for search in own)
-        anchors = materialize(_rarest(options, reduce(DataFrame.union, sampled)))
-        found += [_search(posts, anchors, cutter, search) for search in own]
+        texts = sample.select(F.explode(F.array(*(search.text for search in own))).alias("text"))
+        anchors = materialize(_rarest_anchors(terms, needle, texts))
+        # No more offsets are collected than the longest needle has characters.
+        sizes, offsets = anchors.agg(F.collect_set(F.length("anchor")), F.collect_set("offset")).first()
+        found += [_search(posts, anchors, sizes or ANCHOR_LENGTHS[-1:], offsets or [0], search) for search in own]
     return reduce(DataFrame.union, found).distinct()
 
 
-@dataclass(frozen=True)
-class _Cutter:
-    """Cuts texts into all pieces that could be the anchor of a needle, given their ``sizes`` and the ``longest``."""
-
-    sizes: Sequence[int]
-    longest: int
-
-    def cut(self, texts: DataFrame, owner: str, search: Search) -> DataFrame:
-        """One row of ``owner`` and ``anchor`` per distinct piece of each ``text``."""
-        within_reach = F.substring("text", 1, self.longest) if search.at_start else F.col("text")
-        pieces = F.concat(*(_pieces(within_reach, size) for size in self.sizes))
-        return texts.select(owner, F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
-
-
-def _pieces(text: Column, size: int) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."))
-
+def _rarest_anchors(terms: DataFrame, needle: str, texts: DataFrame) -> DataFrame:
+    """Each ``term`` with the ``anchor`` that promises the fewest candidates, and its ``offset`` in the needle.
 
-def _rarest(options: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Of each term's possible anchors, the one that promises the fewest candidates.
-
-    That number is the texts that hold the piece times the terms that might choose it. So names with a long
-    start in common are told apart by the piece in which they differ.
+    That number is the ``texts`` that hold the piece times the terms that might choose it. So names with a
+    long start in common are told apart by a piece in which they differ.
     """
-    sightings = options.select("anchor", F.lit(True).alias("in_term")).union(sampled.select("anchor", F.lit(False)))
+    fitting = (F.when(F.length(needle) >= size, _pieces(needle, size)) for size in ANCHOR_LENGTHS[::-1])
+    term = F.struct(*terms.columns).alias("term")
+    options = materialize(terms.select(term, F.posexplode(F.coalesce(*fitting)).alias("offset", "anchor")))
+    cut = texts.select(F.explode(F.array_distinct(_pieces("text", *ANCHOR_LENGTHS))).alias("anchor"))
+    sightings = options.select("anchor", F.lit(True).alias("in_term")).union(
+        prefilter(cut, options, "anchor").withColumn("in_term", F.lit(False))
+    )
     cost = F.count_if("in_term") * (1 + F.count_if(~F.col("in_term")))
-    costs = sightings.groupBy("anchor").agg(cost.alias("cost")).where(F.col("cost") > 0)
-    cheapest = F.min(F.struct("cost", "anchor"))["anchor"]
-    return lookup_join(options, costs, ["anchor"]).groupBy("term").agg(cheapest.alias("anchor"))
+    priced = lookup_join(options, sightings.groupBy("anchor").agg(cost.alias("cost")), ["anchor"])
+    cheapest = priced.groupBy("term").agg(F.min(F.struct("cost", "offset", "anchor")).alias("choice"))
+    return cheapest.select("term", "choice.anchor", "choice.offset")
 
 
-def _search(posts: DataFrame, anchors: DataFrame, cutter: _Cutter, search: Search) -> DataFrame:
+def _search(
+    posts: DataFrame, anchors: DataFrame, sizes: Sequence[int], offsets: list[int], search: Search
+) -> DataFrame:
     """Pieces of text that are no anchor are dropped in the task that cuts them, ahead of any shuffle."""
 
+    def pieces_at(offset: Column) -> Column:
+        return F.array(*(F.substr("text", offset + 1, F.lit(size)) for size in sizes))
+
     def hits(texts: DataFrame, owner: str) -> DataFrame:
-        likely = prefilter(cutter.cut(texts, owner, search), anchors, "anchor")
-        return likely.join(anchors, "anchor").select(owner, "term")
+        pieces = flat_map(F.lit(offsets), pieces_at) if search.at_start else _pieces("text", *sizes)
+        cut = texts.select(owner, F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
+        return prefilter(cut, anchors, "anchor").join(anchors, "anchor").select(owner, "term")
 
     texts = posts.select("url", search.text.alias("text"))
     if search.common:
         return texts.join(hits(texts.select("text").distinct(), "text"), "text").select("url", "term")
     return hits(texts, "url")
+
+
+def _pieces(column: str, *sizes: int) -> Column:
+    return F.concat(*(F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{{size}}})).")) for size in sizes))
