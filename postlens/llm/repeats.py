@@ -12,22 +12,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.binding import let
 from postlens.llm.buffers import bounds_of, packed, portions, unpacked
-from postlens.llm.documents import keyed_texts
+from postlens.llm.documents import keyed_texts, row_tag
 from postlens.llm.prefix_free import Parse, sort_windows
 from postlens.llm.steps import map_parts, parts_for, stored
-from postlens.llm.stretches import STRETCH_COLUMNS, cut_stretches
-from postlens.operators.joins import lookup_join, prefilter
+from postlens.llm.stretches import STRETCH_COLUMNS, Digest, cut_stretches
+from postlens.operators.joins import lookup_join, prefilter, split_by_requests
 
 _PORTION_BYTES = 8 << 20
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2 << 20, digest: Digest = xxhash.xxh3_64_intdigest
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` bytes that also starts anywhere else.
 
     Every occurrence goes, the first too. Strings may overlap and may repeat within one document, but
@@ -36,36 +39,40 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2 <
     Returns one row per input row: ``doc_id``, ``n_bytes`` of its UTF-8 text, ``removed`` (the maximal
     runs, as start and exclusive end) and ``kept``, the remaining bytes. A cut may fall inside a character.
 
-    Copies of a stretch, known by 128 bits of hashes, are sorted once. A bucket that still exceeds twice
-    ``shard_bytes`` is dealt out again by longer anchors, at last by whole windows, so shards stay small
-    however common a passage is.
+    Hashes only route: no byte goes unless it has been compared, whatever the ``digest`` of a stretch.
+    Stretches that are equal byte for byte are sorted once. A bucket that still exceeds twice ``shard_bytes``
+    is dealt out again by longer anchors, at last by whole windows, so shards stay small however common a
+    passage is. Texts without a shared stretch are not shuffled.
 
-    A null text is empty. Every row is a document, whatever its id, so repeated rows repeat each other.
-    Other columns are ignored, and an empty table gives no rows.
+    A null text is empty, and a very long one is searched whole. Every row is a document, whatever its id,
+    so repeated rows repeat each other. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 2:
         raise ValueError("A repeat has at least two bytes")
     texts = keyed_texts(docs).select("key", F.col("text").cast("binary").alias("content"))
     anchors = sorted({-(-min_bytes // 3), min_bytes * 4 // 5, min_bytes})
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), min_bytes, anchors, shard_bytes)
+    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), min_bytes, anchors, shard_bytes, digest)
     listed = stored(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    marked = texts.join(listed, "key", "left").select("key.doc_id", "content", "spans")
-    return marked.mapInArrow(_cut_out, _RESULT)
+    suspects, untouched = split_by_requests(texts, listed, "key")
+    marked = suspects.join(listed, "key", "left").unionByName(untouched, allowMissingColumns=True)
+    return marked.select("key.doc_id", "content", "spans").mapInArrow(_cut_out, _RESULT)
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int], shard_bytes: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, anchors: Sequence[int], shard_bytes: int, digest: Digest
+) -> DataFrame:
     """``key``, ``start`` and ``end`` of spans that together cover just the repeated windows.
 
     ``texts`` has a ``key``, the bytes as ``content``, and ``copies``, which is 2 for two or more.
     """
     anchor, *longer_anchors = anchors
-    cut = partial(cut_stretches, window=window, anchor=anchor)
+    cut = partial(cut_stretches, window=window, anchor=anchor, digest=digest)
     cuts = stored(texts.mapInArrow(cut, f"{texts.drop('content').schema.toDDL()}, {STRETCH_COLUMNS}"))
     busy = cuts.groupBy("bucket").agg(F.sum(F.col("copies") + F.col("may_echo").cast("int")).alias("count"))
-    shared = lookup_join(cuts, busy.where(F.col("count") > 1), ["bucket"], "left_semi")
-    stretch = F.struct("bucket", "digest").alias("stretch")
-    places = stored(shared.select(stretch, "key", "start", "size", "copies"))
-    stretches = stored(_read_stretches(texts, places))
+    busy = stored(busy.where(F.col("count") > 1).select("bucket"))
+    shared = prefilter(cuts, busy, "bucket").join(busy, "bucket", "left_semi")
+    places = stored(shared.select(F.struct("bucket", "digest").alias("stretch"), "key", "start", "size"))
+    places, stretches = _distinct_stretches(texts, places)
 
     loads = stored(stretches.groupBy("key.bucket").agg(F.sum(F.length("content")).alias("bytes")))
     total, largest = loads.agg(F.sum("bytes"), F.zeroifnull(F.max("bytes"))).first()
@@ -75,32 +82,34 @@ def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int], shard
     else:
         crowded, is_in = loads.where(F.col("bytes") > 2 * shard_bytes), F.col("key.bucket") == F.col("bucket")
         found = _sorted_spans(stretches.join(crowded, is_in, "left_anti"), window, shards).unionByName(
-            _repeated_spans(stretches.join(crowded, is_in, "left_semi"), window, longer_anchors, shard_bytes)
+            _repeated_spans(stretches.join(crowded, is_in, "left_semi"), window, longer_anchors, shard_bytes, digest)
         )
     located = places.join(found.toDF("stretch", "first", "stop"), "stretch")
     start = F.col("start")
     return located.select("key", (start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end"))
 
 
-def _read_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct stretch as a text of its own, read from one of the places where it occurs."""
-    samples = places.groupBy("stretch").agg(
-        F.min(F.struct("key", "start", "size")).alias("at"),
-        F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
-    )
-    orders = F.collect_list(F.struct("stretch", "at.start", "at.size", "copies")).alias("orders")
-    wanted = stored(samples.groupBy("at.key").agg(orders))
+def _distinct_stretches(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places, and as a text of its own each distinct ``stretch`` that they name.
+
+    The bytes at all places are compared. Where different ones share a name, those places get one each.
+    """
+    orders = stored(places.groupBy("key").agg(F.collect_set(F.struct("stretch", "start", "size")).alias("orders")))
 
     def read(content: Column, order: Column) -> Column:
-        return F.struct(
-            order["stretch"].alias("key"),
-            F.substr(content, order["start"] + 1, order["size"]).alias("content"),
-            order["copies"].alias("copies"),
-        )
+        piece = F.substr(content, order["start"] + 1, order["size"])
+        return F.struct(order["stretch"].alias("key"), piece.alias("content"))
 
-    sources = prefilter(texts.drop("copies"), wanted, "key").dropDuplicates(["key"]).join(wanted, "key")
     pieces = let(F.col("content"), lambda content: F.transform("orders", lambda order: read(content, order)))
-    return sources.select(F.inline_outer(pieces))
+    found = prefilter(texts, orders, "key").join(orders, "key").select(F.inline_outer(pieces), "copies")
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    stretches = stored(found.groupBy("key", "content").agg(copies))
+    clashes = stored(stretches.groupBy(F.col("key").alias("stretch")).count().where(F.col("count") > 1))
+    if clashes.isEmpty():
+        return places, stretches
+    apart = F.col("stretch").withField("digest", F.nvl2("count", row_tag(), "stretch.digest"))
+    renamed = lookup_join(places, clashes, ["stretch"]).withColumn("stretch", apart).drop("count")
+    return _distinct_stretches(texts, stored(renamed))
 
 
 def _sorted_spans(stretches: DataFrame, window: int, shards: int) -> DataFrame:

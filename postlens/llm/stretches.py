@@ -5,7 +5,7 @@ the window's bytes alone, and neighbouring windows mostly agree on it. A stretch
 run of neighbouring windows with one bucket, so every window lies in exactly one stretch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ import xxhash
 from postlens.llm.buffers import portions, runs, unpacked
 from postlens.llm.prefix_free import rolling_hashes
 
+Digest = Callable[[memoryview], int]
+
 STRETCH_COLUMNS = "start int, size int, bucket bigint, digest bigint, may_echo boolean"
 _PORTION_BYTES = 8 << 20
 # Blocks of this many windows stay in the processor's cache, and bound the memory for any text.
@@ -21,7 +23,9 @@ _BLOCK_WINDOWS = 1 << 16
 _MOST_WINDOWS = 1024
 
 
-def cut_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def cut_stretches(
+    batches: Iterator[pa.RecordBatch], window: int, anchor: int, digest: Digest = xxhash.xxh3_64_intdigest
+) -> Iterator[pa.RecordBatch]:
     """Replace the binary column ``content`` by the ``STRETCH_COLUMNS``, with one row per stretch.
 
     ``digest`` is a hash of the stretch. ``may_echo`` says that its anchor occurs in it more than once,
@@ -36,7 +40,7 @@ def cut_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
         starts, sizes, buckets, may_echo = map(np.concatenate, zip(*blocks))
         content, rows = data.data, np.searchsorted(bounds, starts, "right") - 1
         spans = zip(starts.tolist(), (starts + sizes).tolist())
-        digests = np.array([xxhash.xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)
+        digests = np.array([digest(content[start:end]) for start, end in spans], np.uint64)
         carried = batch.drop_columns("content").take(rows)
         yield pa.record_batch(
             {

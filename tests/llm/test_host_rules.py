@@ -18,6 +18,8 @@ from postlens.llm.text_counts import TEXT_COUNTS, count_texts
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.tables import documents, frame, in_any_order, prose, tuples
 
+PIECES = ["a ", "b ", "a", "é", "😀", "#", "\n", "\r", "\x0b", "\x1c", "\xa0", "\0"]
+
 
 def plain_counts(text):
     words = re.findall(r"[^ \t-\r]+", text)
@@ -49,7 +51,7 @@ def signs(seed):
     return prose(seed, 60).replace(" ", "# ")
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "a", "é", "😀", "#", "\n", "\r", "\x0b", "\x1c", "\xa0", "\0"]))))
+@given(st.lists(st.lists(st.sampled_from(PIECES))))
 def test_counts_equal_those_of_a_plain_loop(parts):
     texts = list(map("".join, parts))
     counts = count_texts(*unpacked(pa.array(texts, pa.string())))

@@ -100,6 +100,12 @@ def test_a_crowded_bucket_is_split_without_loss(spark):
     assert_removed_like_plain(spark, rows, 90, shard_bytes=2_000)
 
 
+def test_colliding_digests_change_nothing(spark):
+    line = prose(0, 12)
+    rows = [(number, f"{prose(number % 40, 6)} {line} {prose(-number % 50, 6)}") for number in range(120)]
+    assert_removed_like_plain(spark, rows + rows[:2], 120, digest=len)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short")], [(1, prose(1, 200))]])
 def test_tables_without_repeats(spark, rows):
     assert_removed_like_plain(spark, rows, 200)
