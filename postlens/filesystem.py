@@ -67,7 +67,7 @@ class Location:
             if self._storage.getUri().getScheme() == "file":
                 os.link(*(self._storage.makeQualified(file._handle).toUri().getPath() for file in (draft, self)))
             elif self.exists() or not self._storage.rename(draft._handle, self._handle):
-                raise FileExistsError(f"{self.path} was written by someone else")
+                raise (FileExistsError if self.exists() else OSError)(f"Cannot create {self.path}")
         finally:
             draft.remove()
 

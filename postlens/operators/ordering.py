@@ -80,6 +80,8 @@ class OrderedGroups:
 
     def _with_carry(self, summaries: dict[str, Column], combine: Callable, direction: Direction) -> DataFrame:
         """Join to each row the combined summaries of the slices that its group has already passed."""
+        if self.slices == 1:
+            return self.sliced.withColumns(dict.fromkeys(summaries, F.lit(None))).coalesce(1)
         passed = (
             Window.partitionBy(*self.keys)
             .orderBy(direction(_SLICE))

@@ -283,7 +283,7 @@ def run_campaigns(
     )
     if summarise:
         runs, attempts = (rows.withColumnRenamed("campaign_id", "run_id") for rows in (work.forms, records))
-        summaries = summarise_runs("campaign", runs, ["submitted_at", "run_id"], attempts, master.read())
+        summaries = summarise_runs("campaign", runs, ["submitted_at", "run_id"], attempts, master)
         publish_table(summaries, f"{folder}/summaries")
     master.publish(draft)
     return _report(records)

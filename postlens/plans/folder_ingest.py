@@ -47,7 +47,7 @@ def ingest_files(
     if summarise:
         run = files.sparkSession.range(1, numPartitions=1).toDF("run_id")
         attempts = records.withColumns({"run_id": F.lit(0), "outcome": F.lit("kept")})
-        summaries = summarise_runs("folder", run, ["run_id"], attempts, master.read())
+        summaries = summarise_runs("folder", run, ["run_id"], attempts, master)
         publish_table(summaries, f"{outputs.folder}/summaries")
     if records.isEmpty():
         return

@@ -27,7 +27,8 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 JSON_LINES = FileFormat(
-    "json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    "json",
+    {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": str(2**31 - 1)},
 )
 
 SHEET = FileFormat(

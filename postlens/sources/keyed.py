@@ -56,10 +56,13 @@ class KeyedTable:
         self.shard_bytes = shard_bytes
 
     def put(self, rows: DataFrame) -> None:
-        """Add rows, which must not compete for a key among themselves. Other keys stay."""
-        base = self.versions.current()
-        grown = self._publish(rows, base, base.parts)
-        kept, piled_up = self.versions.split_for_folding(grown)
+        """Add rows, which must not compete for a key among themselves. Other keys stay.
+
+        If another writer comes first, they are written again after it.
+        """
+        while not self._publish(rows, base := self.versions.current(), base.parts):
+            continue
+        kept, piled_up = self.versions.split_for_folding(grown := self.versions.current())
         if piled_up:
             self._publish(self._read(piled_up), grown, kept)
 
@@ -86,7 +89,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the rows as the whole table."""
-        self._publish(rows, self.versions.current(), [])
+        while not self._publish(rows, self.versions.current(), []):
+            continue
 
     def is_compact(self) -> bool:
         """Whether the current folders hold no replaced rows."""
@@ -94,8 +98,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one part that holds no replaced rows, unless it is one already."""
-        base = self.versions.current()
-        if len(base.parts) > 1:
+        while len((base := self.versions.current()).parts) > 1:
             self._publish(self._read(base.parts), base, [])
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -137,8 +140,8 @@ class KeyedTable:
             if bisect_left(addresses[used[part]], low) < bisect_right(addresses[used[part]], high)
         ]
 
-    def _publish(self, rows: DataFrame, base: Version, kept: list[str]) -> Version:
-        """Publish the ``kept`` parts followed by a new one of the rows.
+    def _publish(self, rows: DataFrame, base: Version, kept: list[str]) -> bool:
+        """Publish the ``kept`` parts followed by a new one of the rows; False if ``base`` has been overtaken.
 
         At first each task writes one shard, of the neighbouring slots that Spark gathered for it. If those
         come out too large, they are split by hash prefix. They are sorted by it, so that takes no shuffle.
@@ -152,9 +155,7 @@ class KeyedTable:
             draft, layout = self._draft(self.versions.read(coarse), base, finer, finer.of(self.keys))
             self.versions.discard(coarse)
         layouts = {part: base.facts["layouts"][part] for part in kept} | {draft.parts[0]: layout}
-        version = replace(draft, parts=list(layouts), facts={"layouts": layouts})
-        self.versions.publish(version)
-        return version
+        return self.versions.publish_or_discard(replace(draft, parts=list(layouts), facts={"layouts": layouts}))
 
     def _draft(self, rows: DataFrame, base: Version, addressing: Addressing, shard: Column) -> tuple[Version, dict]:
         """Write a part, and describe its layout: the lowest and highest address in each ``shard``."""

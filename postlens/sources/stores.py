@@ -149,6 +149,11 @@ class MasterStore:
         rows = self._stamped(version, self.buckets.holding(version, requests.select(identity())))
         return rows.join(requests.select("url").distinct(), "url", "left_semi").select(*STORED_MASTER)
 
+    def count(self) -> int:
+        """The number of rows. Every merge keeps it up to date, so no bucket is opened."""
+        version = self._current()
+        return version.facts["row_count"] if "row_count" in version.facts else self.read(version).count()
+
     def includes(self, step: Step) -> bool:
         """Whether the step's merge has been published."""
         return self.versions.current().includes(step)
@@ -184,9 +189,10 @@ class MasterStore:
 
         tally = {f"rows_{name}": F.count_if(F.col("effect") == name) for name in ("added", "updated")}
         replaced = [] if as_changes else touched
-        written, counts = self.buckets.draft(patched, base, replaced, as_changes, step, **tally, **_last_row_no())
-        highest_written = counts.pop("last_row_no")
-        facts = {"last_row_no": highest_written if highest is None or counts["rows_added"] else highest}
+        written, counts = self.buckets.draft(patched, base, replaced, as_changes, step, **tally, **_extent())
+        facts = {name: counts.pop(name) for name in _extent()}
+        if replaced != base.parts:
+            facts = {name: base.facts[name] + counts["rows_added"] for name in facts if name in base.facts}
         version = replace(written, notes={**notes, **counts}, facts=written.facts | facts)
         return Draft(base, version, partial(self.draft, patches, step, changes_only, unordered, **notes), step)
 
@@ -229,7 +235,7 @@ class MasterStore:
     def _draft_whole(self, rows_after: Callable[[Version], DataFrame]) -> Draft:
         base = self._current()
         rows = conform(rows_after(base), STAMPED_MASTER)
-        written, facts = self.buckets.draft(rows, base, base.parts, **_last_row_no())
+        written, facts = self.buckets.draft(rows, base, base.parts, **_extent())
         return Draft(base, replace(written, facts=written.facts | facts), partial(self._draft_whole, rows_after))
 
     def _current(self) -> Version:
@@ -245,8 +251,9 @@ class MasterStore:
         return self.buckets.read(version, folders)
 
 
-def _last_row_no() -> dict[str, Column]:
-    return {"last_row_no": F.zeroifnull(F.max("row_no"))}
+def _extent() -> dict[str, Column]:
+    """What a version records of the whole master. An added row raises each by one."""
+    return {"row_count": F.count("*"), "last_row_no": F.zeroifnull(F.max("row_no"))}
 
 
 def _likely_targets(patches: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ a job that stops midway leaves the table as it was. Nothing that was published i
 
 import json
 import re
-import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import suppress
@@ -138,8 +137,9 @@ class VersionedTable:
                 part.remove()
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Publish the rows as the whole table."""
-        self.publish(self.draft(rows, self.current(), step=step))
+        """Publish the rows as the whole table. If another writer comes first, they are written again after it."""
+        while not self.publish_or_discard(self.draft(rows, self.current(), step=step)):
+            continue
 
     def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Publish the rows in addition to the table's own, also if others append meanwhile; read them back."""

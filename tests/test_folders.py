@@ -145,7 +145,8 @@ def test_a_master_is_rebuilt_from_a_real_folder_and_can_be_extended(spark, table
         ("3.json", 0, "file is not one JSON object or array", '{"url": "cut off'),
     ]
 
-    master.merge(fold_patches(table("post_records", [{"record_id": 1, "writer": "folder", "url": "new", "images": []}])))
+    newcomer = {"record_id": 1, "writer": "folder", "url": "new", "images": []}
+    master.merge(fold_patches(table("post_records", [newcomer])))
     assert sorted(master.read().select("row_no", "url", "content", "likes", "images").collect()) == [
         (1, "https://x/p", None, 12, None),
         (2, None, None, None, '["é"]'),

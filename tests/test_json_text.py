@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from postlens.functions.arrays import running_sums
 from postlens.functions.json_text import item_texts, member_text
 from postlens.functions.json_values import Json, nested_values, parse_document
 from postlens.operators.extraction import Extraction, parse_pages
+from postlens.queries.campaigns import campaign_downloads
+from postlens.queries.master import rebuild_master_from_files
 from postlens.queries.pages import extract_jsonld, jsonld_schema_drift
 from tests.compare import column_of
 from tests.odd_tables import write_table
@@ -127,6 +130,21 @@ def test_oversized_values_are_extracted_as_written(spark, tmp_path):
     ]
 
 
+def test_an_oversized_record_comes_through_a_campaign_and_a_rebuild(spark, tmp_path):
+    text = posting("[%(deep arrays)s, %(long integer)s, %(long name)s]" % OVERSIZED)
+    at = datetime(2025, 1, 1)
+    form = {"campaign_id": 1, "submitted_at": at, "search_mode": "urls", "urls_text": "a"}
+    write_table(tmp_path, "campaigns", [form | {"only_company": True, "names_text": "after"}])
+    write_table(tmp_path, "search_responses", [])
+    fetch = {"fetch_id": 1, "fetched_url": "a", "fetched_at": at, "http_status": 200, "html": page(text)}
+    write_table(tmp_path, "page_fetches", [fetch])
+    assert campaign_downloads(spark, str(tmp_path)).select("content", "jsonld_values").collect() == [("after", 1)]
+
+    record = '{"raw_jsonld": [%s], "likes": 3}' % text
+    write_table(tmp_path, "record_files", [{"file_name": "a.json", "modified_at": at, "json_text": f"[{record}]"}])
+    assert rebuild_master_from_files(spark, str(tmp_path)).select("likes", "record_json").collect() == [(3, record)]
+
+
 def test_the_walk_goes_to_any_depth_and_through_long_names(spark, apply, tmp_path):
     (found,) = apply(lambda text: nested_values(Json.root(parse_document(text)), text), [OVERSIZED["long name"]])
     assert found == [{"json_path": "$." + "😀" * 30_000, "kind": "number"}]

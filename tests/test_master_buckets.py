@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from postlens.cli import main
 from postlens.operators.merging import fold_patches
+from postlens.plans.refresh import read_summaries, refresh_master
 from postlens.plans.store_cleanup import clean_store
 from postlens.sources import versions
 from postlens.sources.stores import MasterStore
+from postlens.sources.tables import read_table
 from postlens.sources.versions import Step, VersionedTable
-from tests.brute_force.expected import MASTER, merged, pick
-from tests.compare import rows_of
+from tests.brute_force.expected import MASTER, Expected, merged, pick
+from tests.compare import assert_same_rows, rows_of
 
 BUCKET_BYTES = 60_000
 RECORD_IDS = count()
@@ -69,7 +71,8 @@ def test_ten_records_read_and_write_only_their_buckets(filled, patches, monkeypa
 
     monkeypatch.setattr(VersionedTable, "read", noting)
     for size in (5_000, 40_000):
-        master, records = filled(size), readings(["0", "7", "8", "300", "4999", "new", "newer", "new", None, "9"], likes=1)
+        master, urls = filled(size), ["0", "7", "8", "300", "4999", "new", "newer", "new", None, "9"]
+        records = readings(urls, likes=1)
         before, expected = master.versions.current().parts, after_merging(in_order(master), records)
         opened.clear()
         master.merge(patches(records))
@@ -82,7 +85,7 @@ def test_ten_records_read_and_write_only_their_buckets(filled, patches, monkeypa
     assert shares[1] < shares[0] / 4 and shares[1] < 0.1
 
 
-def test_merges_of_both_kinds_give_the_same_rows_while_the_buckets_split(filled, patches, monkeypatch, tmp_path, capsys):
+def test_merges_of_both_kinds_give_the_same_rows_while_buckets_split(filled, patches, monkeypatch, tmp_path, capsys):
     monkeypatch.setattr(versions, "FOLD_PARTS", 3)
     master, draw = filled(1_500), random.Random(1)
     expected, buckets = in_order(master), len(master.versions.current().parts)
@@ -93,13 +96,22 @@ def test_merges_of_both_kinds_give_the_same_rows_while_the_buckets_split(filled,
         records = [record | {"content": draw.randbytes(64).hex()} for record in records]
         master.merge(patches(records), changes_only=changes_only)
         expected = after_merging(expected, records)
-        assert in_order(master) == expected
+        assert in_order(master) == expected and master.count() == len(expected)
     assert len(master.versions.current().parts) >= 4 * buckets > 4
 
     main(["rows", master.versions.folder.path, "100", "absent"])
     assert [json.loads(line)["row_no"] for line in capsys.readouterr().out.splitlines()] == [100, 101]
 
 
+def test_a_whole_job_gives_the_same_master_and_summaries_in_small_buckets(cluster_like, odd_dir, tmp_path):
+    initial = read_table(cluster_like, odd_dir, "post_master")
+    master = MasterStore(cluster_like, f"{tmp_path}/master", initial, bucket_bytes=12_000)
+    refresh_master(cluster_like, odd_dir, str(tmp_path), master, "monday", summarise=True)
+    assert len(master.versions.current().parts) > 2
+    assert in_order(master) == after_merging(Expected(odd_dir).shared_master_refresh(), [])
+    assert_same_rows(read_summaries(cluster_like, str(tmp_path)), Expected(odd_dir).run_summaries())
+
+
 def test_the_buckets_that_a_merge_replaced_can_go_without_a_rewrite(spark, filled, patches, tmp_path):
     master = filled(3_000)
     master.merge(patches(readings(["7"])))

@@ -86,13 +86,18 @@ def test_of_writers_that_create_one_file_at_once_exactly_one_succeeds(spark, tmp
     assert len(winners) == 20 and winners == sorted(file.read_text() for file in tmp_path.iterdir())
 
 
-def test_appends_at_the_same_time_all_land(spark, tmp_path):
+def test_appends_and_puts_at_the_same_time_all_land(spark, tmp_path):
     def append(number):
-        VersionedTable(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1))
+        VersionedTable(spark, f"{tmp_path}/log").append(spark.range(number, number + 1, numPartitions=1))
 
-    with ThreadPoolExecutor(6) as pool:
+    def put(number):
+        noisy_store(spark, tmp_path / "store").put(noisy_rows(spark, number, number + 1))
+
+    with ThreadPoolExecutor(4) as pool:
         list(pool.map(append, range(12)))
-    assert sorted(column_of(VersionedTable(spark, str(tmp_path)).read(), "id")) == list(range(12))
+        list(pool.map(put, range(4)))
+    assert sorted(column_of(VersionedTable(spark, f"{tmp_path}/log").read(), "id")) == list(range(12))
+    assert sorted(column_of(noisy_store(spark, tmp_path / "store").read(), "id")) == list(range(4))
 
 
 def noisy_rows(spark, first, stop, turn=0):
