@@ -205,7 +205,7 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rows(spark: SparkSession, args: Namespace) -> None:
-    """Print the master's rows with the given addresses as lines of JSON, reading only their buckets."""
+    """Print the master's first row for each address as a line of JSON, reading only those buckets."""
     wanted = spark.range(1, numPartitions=1).select(F.explode(F.lit(args.urls)).alias("url"))
     rows = MasterStore(spark, args.store).read_for(wanted).orderBy("row_no")
     for (line,) in rows.select(F.to_json(F.struct("*"), dict(JSON_LINES.options))).toLocalIterator():

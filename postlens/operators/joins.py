@@ -1,6 +1,6 @@
 """Joins that stay cheap when one side is huge or one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,13 @@ def prefilter(table: DataFrame, requests: DataFrame, key: str, words: int = FILT
     requested row is lost, and about one in 200 of the others passes. The filter has at most so many 64-bit
     ``words``; with more keys than fit, that share grows gradually. For integer ids see ``IdFilter``.
     """
-    return table.join(*_bloom_filter(requests, key, words), "left_semi")
+    return prefiltering(requests, key, words)(table)
+
+
+def prefiltering(requests: DataFrame, key: str, words: int = FILTER_WORDS) -> Callable[[DataFrame], DataFrame]:
+    """``prefilter`` as a function of the table, for use on several."""
+    bloom, is_set = _bloom_filter(requests, key, words)
+    return lambda table: table.join(bloom, is_set, "left_semi")
 
 
 def split_by_requests(

@@ -15,6 +15,7 @@ from postlens.functions.json_values import json_list
 from postlens.operators.latest import RECORD_ORDER
 from postlens.operators.ordering import number_rows
 from postlens.schemas import MASTER, Schema
+from postlens.scratch import materialize
 
 WRITERS = ("keyword", "folder", "campaign")
 
@@ -29,9 +30,11 @@ COLUMN_GROUPS = {
 # The stored master also remembers the id of the record that wrote each row last, if it had one.
 STORED_MASTER: Schema = {"row_no": "bigint", "last_record_id": "bigint", **MASTER}
 # On disk it also has, per column group, the place in the log of the record that wrote it, if it had one.
+# A row may be marked as ``shadowed`` by an earlier one with its address; no merge ever changes it then.
 STAMPED_MASTER: Schema = {
     **STORED_MASTER,
     **{f"{group}_stamp": "struct<parsed_at: timestamp_ntz, record_id: bigint>" for group in COLUMN_GROUPS},
+    "shadowed": "boolean",
 }
 
 
@@ -95,6 +98,14 @@ def first_rows(master: DataFrame, unordered: bool = False) -> DataFrame:
     return master.groupBy(matched_by).agg(F.min("row_no").alias("row_no"))
 
 
+def with_shadowed(master: DataFrame) -> DataFrame:
+    """Set ``shadowed`` anew: true for each row that comes after another of these with the same address."""
+    addresses = master.groupBy("url").agg(F.min("row_no").alias("first"), F.max("row_no").alias("last"))
+    repeated = materialize(addresses.where(F.col("first") < F.col("last")).drop("last"))
+    marked = master.join(repeated, "url", "left").withColumn("shadowed", F.col("row_no") > F.col("first"))
+    return marked.drop("first")
+
+
 def apply_patches(master: DataFrame, patches: DataFrame, last_row_no: Column, unordered: bool = False) -> DataFrame:
     """The stamped master after the patches, with ``effect`` saying which rows were updated or added.
 

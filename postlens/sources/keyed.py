@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join, prefilter
+from postlens.operators.joins import lookup_join, prefilter, prefiltering
 from postlens.operators.latest import latest
 from postlens.schemas import Schema, conform, ddl
 from postlens.scratch import materialize
@@ -114,8 +114,8 @@ class KeyedTable:
         key = self.keys[0]
         wanted = conform(requests, {key: self.schema[key]})
         folders = self._shards_for(wanted) if len(self.keys) == 1 else self.versions.current().parts
-        likely = self._read(folders, lambda part: slim(prefilter(part, wanted, key)))
-        return likely.join(wanted.distinct(), key, "left_semi")
+        likely = prefiltering(wanted, key)
+        return self._read(folders, lambda part: slim(likely(part))).join(wanted.distinct(), key, "left_semi")
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, in ``order``."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from postlens.functions.text import non_empty
 from postlens.functions.urls import archive_file, record_key
 from postlens.operators.id_filter import IdFilter
-from postlens.operators.joins import prefilter
+from postlens.operators.joins import prefiltering
 from postlens.operators.latest import RECORD_ORDER, latest
 from postlens.operators.logs import FETCH_ORDER
-from postlens.operators.merging import STAMPED_MASTER, STORED_MASTER, apply_patches, identity
+from postlens.operators.merging import STAMPED_MASTER, STORED_MASTER, apply_patches, identity, with_shadowed
 from postlens.operators.ordering import number_rows
 from postlens.schemas import LOGGED_POST, Schema, conform
 from postlens.scratch import materialize
@@ -133,8 +133,10 @@ class MasterStore:
     def __init__(
         self, spark: SparkSession, path: str, initial: DataFrame | None = None, bucket_bytes: int = SHARD_BYTES
     ):
-        placed_by = F.coalesce(identity("last_record_id"), F.col("row_no").cast("string"))
-        self.buckets = BucketedTable(spark, path, STAMPED_MASTER, placed_by, "row_no", bucket_bytes)
+        # Rows that no merge can go to are spread evenly, so that a much-repeated address swells no bucket.
+        sought_by = F.when(~F.col("shadowed").eqNullSafe(True), identity("last_record_id"))
+        placed_by = F.coalesce(sought_by, F.col("row_no").cast("string"))
+        self.buckets = BucketedTable(spark, path, STAMPED_MASTER, placed_by, "row_no", bucket_bytes, with_shadowed)
         self.versions = self.buckets.versions
         self.initial = initial
 
@@ -144,10 +146,11 @@ class MasterStore:
         return self._stamped(version, version.parts).select(*STORED_MASTER)
 
     def read_for(self, requests: DataFrame) -> DataFrame:
-        """The rows whose ``url`` occurs in ``requests``, from their buckets alone."""
+        """For each ``url`` in ``requests`` its first row, which merges go to, read from those buckets alone."""
         version = self._current()
         rows = self._stamped(version, self.buckets.holding(version, requests.select(identity())))
-        return rows.join(requests.select("url").distinct(), "url", "left_semi").select(*STORED_MASTER)
+        found = rows.join(requests.select("url").distinct(), "url", "left_semi").groupBy("url")
+        return found.agg(F.min_by(F.struct(*STORED_MASTER), "row_no").alias("first")).select("first.*")
 
     def count(self) -> int:
         """The number of rows. Every merge keeps it up to date, so no bucket is opened."""
@@ -182,7 +185,7 @@ class MasterStore:
         rows, highest = self._stamped(base, touched), base.facts.get("last_row_no")
         last_row_no = rows.select(F.zeroifnull(F.max("row_no"))).scalar() if highest is None else F.lit(highest)
         if as_changes:
-            likely = materialize(self.buckets.read(base, touched, partial(_likely_targets, patches)))
+            likely = materialize(self.buckets.read(base, touched, _likely_targets(patches)))
             patched = apply_patches(likely, patches, last_row_no, unordered).where(F.isnotnull("effect"))
         else:
             patched = apply_patches(rows, patches, last_row_no, unordered)
@@ -234,7 +237,7 @@ class MasterStore:
 
     def _draft_whole(self, rows_after: Callable[[Version], DataFrame]) -> Draft:
         base = self._current()
-        rows = conform(rows_after(base), STAMPED_MASTER)
+        rows = with_shadowed(conform(rows_after(base), STAMPED_MASTER))
         written, facts = self.buckets.draft(rows, base, base.parts, **_extent())
         return Draft(base, replace(written, facts=written.facts | facts), partial(self._draft_whole, rows_after))
 
@@ -256,6 +259,7 @@ def _extent() -> dict[str, Column]:
     return {"row_count": F.count("*"), "last_row_no": F.zeroifnull(F.max("row_no"))}
 
 
-def _likely_targets(patches: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that the patches can go to, and a few others."""
-    return prefilter(rows.withColumn("identity", identity("last_record_id")), patches, "identity").drop("identity")
+def _likely_targets(patches: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows rows to those that the patches can go to, and a few others."""
+    likely = prefiltering(patches, "identity")
+    return lambda rows: likely(rows.withColumn("identity", identity("last_record_id"))).drop("identity")

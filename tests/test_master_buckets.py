@@ -85,6 +85,18 @@ def test_ten_records_read_and_write_only_their_buckets(filled, patches, monkeypa
     assert shares[1] < shares[0] / 4 and shares[1] < 0.1
 
 
+def test_an_address_that_a_third_of_the_rows_repeat_swells_no_bucket(spark, patches, tmp_path):
+    address = F.when(F.col("row_no") % 3 == 1, "wall").otherwise(F.col("url"))
+    master = MasterStore(spark, str(tmp_path), first_rows(spark, 20_000).withColumn("url", address), BUCKET_BYTES)
+    expected = in_order(master)
+    for likes in (1, 2):
+        records, before = readings(["wall"], likes=likes), set(master.versions.current().parts)
+        master.merge(patches(records))
+        expected = after_merging(expected, records)
+    written = versions.Version(parts=list(set(master.versions.current().parts) - before))
+    assert master.versions.read(written).count() < 1_000 and in_order(master) == expected
+
+
 def test_merges_of_both_kinds_give_the_same_rows_while_buckets_split(filled, patches, monkeypatch, tmp_path, capsys):
     monkeypatch.setattr(versions, "FOLD_PARTS", 3)
     master, draw = filled(1_500), random.Random(1)
@@ -100,7 +112,7 @@ def test_merges_of_both_kinds_give_the_same_rows_while_buckets_split(filled, pat
     assert len(master.versions.current().parts) >= 4 * buckets > 4
 
     main(["rows", master.versions.folder.path, "100", "absent"])
-    assert [json.loads(line)["row_no"] for line in capsys.readouterr().out.splitlines()] == [100, 101]
+    assert [json.loads(line)["row_no"] for line in capsys.readouterr().out.splitlines()] == [100]
 
 
 def test_a_whole_job_gives_the_same_master_and_summaries_in_small_buckets(cluster_like, odd_dir, tmp_path):
