@@ -133,9 +133,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_agrees_with_its_sql_and_keeps_good_documents(spark, sample_dir, stated, sample):
-    verdicts, expected = queries.rule_verdicts(spark, sample_dir), stated("text_counts")
-    assert_same_rows(verdicts.select(*expected[0]), expected)
-    assert verdicts.where("base_failed and kept").isEmpty()
+    verdicts = queries.rule_verdicts(spark, sample_dir)
+    assert_same_rows(verdicts, stated("rule_verdicts"))
     kept = dict(tuples(verdicts.where("not base_failed"), "doc_id", "kept"))
     good = [kept[row["doc_id"]] for row in sample("labels") if row["quality"] and row["doc_id"] in kept]
     assert np.mean(good) > 0.97
