@@ -101,9 +101,9 @@ class KeyedTable:
         while len((base := self.versions.current()).parts) > 1:
             self._publish(self._read(base.parts), base, [])
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """All rows that count in a version, by default the current one."""
-        return self._read((version or self.versions.current()).parts)
+    def read(self) -> DataFrame:
+        """All rows that count."""
+        return self._read(self.versions.current().parts)
 
     def read_for(self, requests: DataFrame, slim: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows whose first key column has a value that occurs in ``requests``.
@@ -126,18 +126,16 @@ class KeyedTable:
 
     def _shards_for(self, keys: DataFrame) -> list[str]:
         """The folders that can hold any of the keys. Only their distinct addresses are collected."""
-        version = self.versions.current()
-        layouts = {part: version.facts["layouts"][part] for part in version.parts}
-        used = {part: Addressing(layout["slots"], layout.get("bits", 0)) for part, layout in layouts.items()}
-        if not used:
+        layouts = self.versions.current().facts.get("layouts", {})
+        if not layouts:
             return []
-        kinds = list(set(used.values()))
-        addresses = dict(zip(kinds, map(sorted, keys.agg(*(F.collect_set(k.of(self.keys)) for k in kinds)).first())))
+        schemes = (Addressing(layout["slots"], layout.get("bits", 0)) for layout in layouts.values())
+        sought = keys.agg(*(F.sort_array(F.collect_set(scheme.of(self.keys))) for scheme in schemes)).first()
         return [
             f"{part}/shard={shard}"
-            for part, layout in layouts.items()
+            for (part, layout), addresses in zip(layouts.items(), sought)
             for shard, (low, high) in layout["shards"].items()
-            if bisect_left(addresses[used[part]], low) < bisect_right(addresses[used[part]], high)
+            if bisect_left(addresses, low) < bisect_right(addresses, high)
         ]
 
     def _publish(self, rows: DataFrame, base: Version, kept: list[str]) -> bool:
