@@ -6,7 +6,8 @@ texts, ties, repeated rows and empty tables are handled as the docstring of the
 stage reads a very long text whole, and only the last cuts it, into pieces that all stay.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,23 @@ from postlens.llm.quality import drop_low_quality
 from postlens.llm.queries import place_documents, plan_source_mix, read_input
 from postlens.llm.simhash import drop_near_copies
 from postlens.llm.steps import stored_outcome
+from postlens.session import preferring
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Python workers live on from stage to stage and keep the memory that they once needed, so hand them little."""
+
+    @wraps(stage)
+    def frugal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with preferring(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+            return stage(spark, docs, sf_dir)
+
+    return frugal
+
+
+@in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, co-trained from the table ``labels``, rejects. Texts without words go."""
     return drop_low_quality(docs, read_input(spark, sf_dir, "labels"))
@@ -28,6 +44,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_copies(docs)
 
 
+@in_small_batches
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each component of fingerprints at most 2 bits apart, keep one row with the smallest id."""
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
@@ -38,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_source_mix(docs))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in a sequence of at most 2,048 tokens."""
     return place_documents(docs)
