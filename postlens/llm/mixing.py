@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from postlens.functions.binding import with_computed
 from postlens.llm.documents import BLANKS, document_key, repeat_rows, whole_text
 from postlens.llm.steps import stored
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, split_by_requests
 from postlens.operators.ordering import number_rows
 
 # By default a document of this many words has a preference of one half.
 _MIDDLING_WORDS = 300
 _CLASSES_PER_DOUBLING = 2
+# What a broadcast cut-off takes beside its source's name, which it holds twice.
+_CUTOFF_BYTES = 256
 
 
 def word_count(text: Column) -> Column:
@@ -60,26 +62,14 @@ def plan_mix(
     if its source then misses its target. Rows equal in id, text and source are drawn together, and ties go
     to the smaller id. A null preference is 0. Other columns are ignored, and an empty table gives no rows.
     """
-    given = F.lit(None) if preference is None else preference
-    narrow = docs.select(document_key("source"), _origin(), "text", given.cast("double").alias("preference"))
-    size = F.col("size")
-    liking = size / (size + _MIDDLING_WORDS) if preference is None else F.nanvl("preference", F.lit(0.0))
-    counted = with_computed(narrow, "size", word_count(whole_text())).drop("text")
-    sized = stored(counted.withColumn("preference", F.least(F.greatest(liking, F.lit(0.0)), F.lit(1.0))))
-
-    units = sized.groupBy("key", "origin").agg(F.sum(size).alias("words"), F.max("preference").alias("liked"))
-    sources = _source_targets(units, weights, share, max_copies)
-    planned = stored(_with_chances(lookup_join(units, sources, ["origin"], "inner"), seed))
-    ranked = number_rows(planned, ["origin", "size_class"], ["odds_ratio", "key"], "rank")
-    drawn = lookup_join(ranked, _sample_sizes(planned), ["size_class", "origin"], "inner")
-    copies = (F.col("certain") + (F.col("rank") <= F.col("sample_size")).cast("int")).alias("copies")
-    decided = drawn.select("key", "source_size", "target", copies, "chance")
+    sized = stored(_sized(docs, preference))
+    decided = _draw(sized, weights, share, max_copies, seed).select("key", "source_size", "target", "copies", "chance")
     return sized.join(decided, "key").select(
         "key.doc_id",
         "size",
         "source_size",
         "target",
-        (size * F.col("copies")).alias("taken"),
+        (F.col("size") * F.col("copies")).alias("taken"),
         "copies",
         "origin.source",
         "chance",
@@ -92,6 +82,88 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return repeat_rows(docs, plan, "source")
 
 
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 3,
+    preference: Column | None = None,
+    seed: int = 0,
+    broadcast_bytes: int = 32 << 20,
+) -> DataFrame:
+    """The rows that ``apply_mix`` gives for ``plan_mix`` with these arguments, decided where they are scanned.
+
+    A class's sample is the head of its ranking, so the last entry taken describes all of it. Each document
+    works out its own odds again and compares them with that cut-off, and its text is not shuffled.
+    Texts go through a join only if the cut-offs exceed ``broadcast_bytes``, which takes thousands of
+    sources, or if a Bloom filter suspects the row of being repeated: it cannot tell its group's size by itself.
+
+    Nulls, empty and very long texts, ties, repeated rows and empty tables fare as in ``plan_mix``, and all
+    columns stay, whatever their names. ``docs`` and ``preference`` must give the same values at every reading.
+    """
+    drawn = stored(_draw(stored(_sized(docs, preference)), weights, share, max_copies, seed))
+    cutoffs = _cutoffs(drawn, broadcast_bytes)
+    rows = _described(docs, preference, F.struct("*").alias("row"))
+    repeated = drawn.where(F.col("n_rows") > 1).select("key")
+    if repeated.isEmpty():
+        decided = _by_cutoffs(_with_sizes(rows, preference), cutoffs, seed)
+    else:
+        suspects, single = split_by_requests(rows, repeated, "key")
+        looked_up = suspects.select("key", "row").join(drawn, "key").select("row", "copies")
+        decided = _by_cutoffs(_with_sizes(single, preference), cutoffs, seed).union(looked_up)
+    return decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+
+def _sized(docs: DataFrame, preference: Column | None) -> DataFrame:
+    """``key``, ``origin``, ``size`` and a ``preference`` from 0 to 1 for every row."""
+    return _with_sizes(_described(docs, preference), preference)
+
+
+def _described(docs: DataFrame, preference: Column | None, *carried: Column) -> DataFrame:
+    given = F.lit(None) if preference is None else preference
+    return docs.select(document_key("source"), _origin(), "text", given.cast("double").alias("preference"), *carried)
+
+
+def _with_sizes(described: DataFrame, preference: Column | None) -> DataFrame:
+    size = F.col("size")
+    liking = size / (size + _MIDDLING_WORDS) if preference is None else F.nanvl("preference", F.lit(0.0))
+    counted = with_computed(described, "size", word_count(whole_text())).drop("text")
+    return counted.withColumn("preference", F.least(F.greatest(liking, F.lit(0.0)), F.lit(1.0)))
+
+
+def _draw(sized: DataFrame, weights: DataFrame, share: float, max_copies: int, seed: int) -> DataFrame:
+    """One row per ``key``, with its ``copies`` and all that decided them."""
+    units = sized.groupBy("key", "origin").agg(
+        F.sum("size").alias("words"), F.max("preference").alias("liked"), F.count("*").alias("n_rows")
+    )
+    sources = _source_targets(units, weights, share, max_copies)
+    planned = stored(_with_chances(lookup_join(units, sources, ["origin"], "inner"), seed))
+    ranked = number_rows(planned, ["origin", "size_class"], ["odds_ratio", "key"], "rank")
+    drawn = lookup_join(ranked, _sample_sizes(planned), ["size_class", "origin"], "inner")
+    return drawn.withColumn("copies", F.col("certain") + (F.col("rank") <= F.col("sample_size")).cast("int"))
+
+
+def _cutoffs(drawn: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Per source and size class, the source's figures and the last entry drawn, which is null if none was."""
+    last_drawn = F.max(F.when(F.col("copies") > F.col("certain"), F.struct("odds_ratio", "key")))
+    classes = drawn.groupBy("origin", "size_class", "source_size", "target", "usually_liked")
+    cutoffs = stored(classes.agg(last_drawn.alias("cutoff")))
+    needed = cutoffs.agg(F.sum(_CUTOFF_BYTES + 2 * F.zeroifnull(F.octet_length("origin.source")))).first()[0]
+    return F.broadcast(cutoffs) if (needed or 0) <= broadcast_bytes else cutoffs
+
+
+def _by_cutoffs(sized: DataFrame, cutoffs: DataFrame, seed: int) -> DataFrame:
+    """``row`` and ``copies`` of rows whose key is theirs alone."""
+    units = sized.withColumnsRenamed({"size": "words", "preference": "liked"})
+    placed = _with_chances(units.withColumn("size_class", _size_class()).join(cutoffs, ["size_class", "origin"]), seed)
+    is_drawn = F.struct("odds_ratio", "key") <= F.col("cutoff")
+    return placed.select("row", (F.col("certain") + F.zeroifnull(is_drawn.cast("int"))).alias("copies"))
+
+
+def _size_class() -> Column:
+    return F.ceil(_CLASSES_PER_DOUBLING * F.log2(F.col("words") + 1))
+
+
 def _origin() -> Column:
     """The source in a form that joins when null and sorts null last."""
     source = F.col("source").cast("string")
@@ -130,17 +202,14 @@ def _with_chances(units: DataFrame, seed: int) -> DataFrame:
     rest = rate - F.floor(rate)
     chance = rest + F.least(rest, 1 - rest) * F.zeroifnull(F.col("liked") - F.col("usually_liked"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2**52
-    return units.select(
-        "key",
-        "origin",
-        "words",
-        "source_size",
-        "target",
-        F.floor(rate).cast("int").alias("certain"),
-        chance.alias("chance"),
-        F.ceil(_CLASSES_PER_DOUBLING * F.log2(F.col("words") + 1)).alias("size_class"),
-        F.try_divide(uniform * (1 - chance), (1 - uniform) * chance).alias("odds_ratio"),
-    )
+    return units.withColumns(
+        {
+            "certain": F.floor(rate).cast("int"),
+            "chance": chance,
+            "size_class": _size_class(),
+            "odds_ratio": F.try_divide(uniform * (1 - chance), (1 - uniform) * chance),
+        }
+    ).drop("liked")
 
 
 def _sample_sizes(planned: DataFrame) -> DataFrame:

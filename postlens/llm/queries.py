@@ -152,6 +152,11 @@ def plan_source_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
+def mixed_sources(docs: DataFrame) -> DataFrame:
+    """Each row of the documents as often as ``plan_source_mix`` takes it."""
+    return mixing.mix_documents(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
+
+
 def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents, with a checksum in place of each piece's ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm import queries
-from postlens.llm.mixing import apply_mix, plan_mix, repeating_weights
+from postlens.llm.mixing import apply_mix, mix_documents, plan_mix, repeating_weights
+from postlens.llm.steps import stored
 from tests.compare import rows_of
 from tests.llm.tables import documents, in_any_order, tuples
 
@@ -73,10 +74,36 @@ def test_odd_rows(spark):
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert Counter(doc_id for (doc_id,) in tuples(mixed, "doc_id")) == {1: 3, 2: 3, 3: 6, 4: 1, None: 3}
+    assert tuples(mix_documents(docs, weights), "*") == tuples(mixed, "*")
+
+
+def varied_rows(count):
+    return [(number, "w " * (number * 7 % 90), ["a", "b", "c", None, "a"][number % 5]) for number in range(count)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_cutoffs_take_the_rows_of_the_plan(cluster_like, broadcast_bytes):
+    rows = varied_rows(1500) + varied_rows(60) * 2 + [(7, "much copied", "b")] * 800 + [(None, None, "c")]
+    docs = documents(cluster_like, rows).withColumns(dict.fromkeys(["cutoff", "origin", "n_rows", "words"], F.lit("x")))
+    weights = repeating_weights(docs, (5, 2, 1))
+    settings = {"share": 1.1, "preference": F.col("doc_id") % 10 / 9, "seed": 4}
+    expected = tuples(apply_mix(docs, plan_mix(docs, weights, **settings)), "*")
+    mixed = mix_documents(docs, weights, **settings, broadcast_bytes=broadcast_bytes)
+    assert mixed.dtypes == docs.dtypes and tuples(mixed, "*") == expected
+    assert {1, 2, 3} <= set(Counter(expected).values()) and len(set(expected)) < 1500
+
+
+def test_mixing_shuffles_no_text_and_counts_its_words_once(cluster_like):
+    docs = stored(documents(cluster_like, varied_rows(600)))
+    mixed = queries.mixed_sources(docs)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("regexp_extract_all") == 1
+    assert tuples(mixed, "*") == tuples(apply_mix(docs, queries.plan_source_mix(docs)), "*")
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert queries.plan_source_mix(documents(spark, [])).count() == 0
+    assert queries.mixed_sources(documents(spark, [])).count() == 0
 
 
 def test_the_query_brings_every_source_near_its_target(spark, sample_dir, sample):
