@@ -12,9 +12,8 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm.exact_dedup import drop_copies
-from postlens.llm.mixing import apply_mix
 from postlens.llm.quality import drop_low_quality
-from postlens.llm.queries import place_documents, plan_source_mix, read_input
+from postlens.llm.queries import mixed_sources, place_documents, read_input
 from postlens.llm.simhash import drop_near_copies
 from postlens.llm.steps import stored_outcome
 from postlens.session import preferring
@@ -52,7 +51,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each source has its share of the words. Repeats keep their id."""
-    return apply_mix(docs, plan_source_mix(docs))
+    return mixed_sources(docs)
 
 
 @in_small_batches
