@@ -22,6 +22,9 @@ from postlens.llm.steps import foremost, map_parts, parts_for, stored
 _QUERIES_PER_BLOCK = 256
 # 64 MB of doubles.
 _COMPONENTS_PER_SHARD = 1 << 23
+_SMALL_SHARD, _LARGE_SHARD = 8192, 49_152
+_ENOUGH_SHARDS = 64
+_SMALL_SHARD_BEAM = 160
 _INDEX = pa.schema(
     {
         "shard": pa.int32(),
@@ -36,39 +39,62 @@ _INDEX = pa.schema(
 )
 
 
+def shard_size_for(count: int) -> int:
+    """Rows per shard for a table of ``count`` rows.
+
+    Shards stay small until there are enough to build side by side. Then they grow, since every query visits each.
+    """
+    return min(max(parts_for(count, _ENOUGH_SHARDS), _SMALL_SHARD), _LARGE_SHARD)
+
+
+def beam_for(nodes: int, shards: int, k: int) -> int:
+    """The beam with which to seek the ``k`` nearest of all rows in one of so many graphs of about ``nodes``.
+
+    On vectors with little structure, equal recall takes a beam that grows with the root of the graph's size.
+    Where shards far outnumber ``k``, few hold more than one of the answers, and a narrower beam finds that one.
+    """
+    width = _SMALL_SHARD_BEAM * max(1, nodes / _SMALL_SHARD) ** 0.5
+    return round(width * 0.75 if shards >= 4 * k else width)
+
+
 def build_index(
-    embeddings: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64, seed: int = 0
+    embeddings: DataFrame, shard_size: int | None = None, degree: int = 16, beam: int = 64, seed: int = 0
 ) -> DataFrame:
     """Index every usable row, in shards of about ``shard_size`` rows. The result may be saved as Parquet.
 
     It has one row per shard and vector length, with the flat arrays of a ``SmallWorld``. Equal vectors
     share a node, whose ids are ``ids[id_bounds[node]:id_bounds[node + 1]]``, so that a much-copied
     vector neither fills a shard nor crowds a neighbour list. Long vectors get smaller shards, of about
-    64 MB at most. An empty table gives an empty index.
+    64 MB at most. The size defaults to ``shard_size_for`` the table. An empty table gives an empty index.
     """
     rows = _usable(embeddings)
     count, components = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
-    shards = max(parts_for(count, shard_size), parts_for(components, _COMPONENTS_PER_SHARD))
+    shards = max(parts_for(count, shard_size or shard_size_for(count)), parts_for(components, _COMPONENTS_PER_SHARD))
     shard = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(shards)).cast("int")
     build = partial(_build_shard, degree=degree, beam=beam, seed=seed)
     sharded = rows.distinct().withColumn("shard", shard)
     return stored(map_parts(sharded, "shard", shards, build, from_arrow_schema(_INDEX).toDDL()))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int | None = None) -> DataFrame:
     """The ``k`` nearest rows found for each query, leaving out those with the query's own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance in
     double precision. Ties go to the smaller id. Queries that share an id share one list, and a query
-    with no candidate has no rows. A wider ``beam`` raises recall and cost.
+    with no candidate has no rows. A wider ``beam`` raises recall and cost; it defaults to ``beam_for`` each graph.
 
     The queries stream past each shard in blocks, so a task holds one graph at a time.
     """
-    return _answer(index, stored(_usable(queries).distinct()), k, partial(SmallWorld.search, beam=max(beam, k + 1)))
+    shards = _shard_count(index)
+
+    def find(graph: SmallWorld, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return graph.search(points, max(beam or beam_for(len(graph.vectors), shards, k), k + 1))
+
+    return _answer(index, shards, stored(_usable(queries).distinct()), k, find)
 
 
 def measure_recall(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160, sample_size: int = 256
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int | None = None, sample_size: int = 256
 ) -> float | None:
     """The share of the true ``k`` nearest rows that ``search_index`` finds with this ``beam``.
 
@@ -77,14 +103,17 @@ def measure_recall(
     """
     sample = stored(foremost(_usable(queries).distinct(), sample_size, F.xxhash64("vec_id", "embedding")))
     found = search_index(index, sample, k, beam).select("query_id", "vec_id", F.lit(1).alias("found"))
-    compared = _answer(index, sample, k, SmallWorld.scan).join(found, ["query_id", "vec_id"], "left")
-    return compared.agg(F.avg(F.zeroifnull("found"))).first()[0]
+    nearest = _answer(index, _shard_count(index), sample, k, SmallWorld.scan)
+    return nearest.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("found"))).first()[0]
+
+
+def _shard_count(index: DataFrame) -> int:
+    return (index.agg(F.max("shard")).first()[0] or 0) + 1
 
 
-def _answer(index: DataFrame, asked: DataFrame, k: int, find: Callable) -> DataFrame:
+def _answer(index: DataFrame, shards: int, asked: DataFrame, k: int, find: Callable) -> DataFrame:
     """Put the queries to every shard, where ``find`` picks their nodes, and merge the shards' lists."""
     block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts_for(asked.count(), _QUERIES_PER_BLOCK)))
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = (
         asked.groupBy(F.size("embedding").alias("dimension"), block)
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked"))

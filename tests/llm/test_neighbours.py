@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.neighbours import build_index, measure_recall, search_index
+from postlens.llm.neighbours import beam_for, build_index, measure_recall, search_index, shard_size_for
 from postlens.llm.small_world import SmallWorld
 from tests.llm.tables import frame, tuples
 
@@ -51,6 +51,21 @@ def test_merged_shards_reach_the_recall_despite_copies_and_a_tight_cluster(clust
     assert recall(search_index(index, table.where("vec_id % 100 = 0")), dict(enumerate(points.tolist()))) > 0.97
 
 
+def test_shards_grow_once_there_are_many_and_the_beam_grows_with_them():
+    assert [shard_size_for(count) for count in (0, 500_000, 1_280_000, 10**10)] == [8192, 8192, 20_000, 49_152]
+    assert [beam_for(nodes, shards=3, k=10) for nodes in (1, 8192, 4 * 8192)] == [160, 160, 320]
+    assert beam_for(8192, shards=64, k=10) < beam_for(8192, shards=64, k=100)
+
+
+def test_the_narrower_beam_of_many_shards_keeps_the_recall(spark):
+    points = np.random.default_rng(2).normal(size=(16_000, 32)).astype(np.float32)
+    table = vectors(spark, list(enumerate(points.tolist())))
+    index = build_index(table, shard_size=400)
+    nearest = np.linalg.norm(points[:20, None] - points, axis=2).argsort(axis=1)[:, 1:11]
+    found = tuples(search_index(index, table.where("vec_id < 20")), "query_id", "vec_id")
+    assert index.count() == 40 and sum(vec_id in nearest[query_id] for query_id, vec_id in found) > 0.97 * 200
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1, 0]), (3, [1, 2]), (2, [1, -2]), (2, [1, -2]), (4, [1, 0]), (None, [1, 0]), (5, [1, 0, 0])]
