@@ -83,14 +83,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the strong findings, and all findings as kind:start:end."""
+    """Per document, counts and a digest of the strong findings, and all findings as kind:start:end.
+
+    A strong finding spans its whole match, so an assignment begins at its name.
+    """
     strong = [detector.kind for detector in DETECTORS if not detector.weak]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column, index: Column) -> Column:
+        kind = finding["kind"]
+        start = F.when(kind.isin(*strong), finding["match_start"]).otherwise(finding["start"])
+        rank = F.array_position(F.array_append(F.lit(strong), kind), kind)
+        return F.struct(start.alias("start"), rank, index, kind.alias("kind"), finding["end"].alias("end"))
+
     def spelled(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        in_order = F.sort_array(F.transform(findings, span))
+        spans = F.transform(in_order, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(_documents(spark, data_dir)).select(

@@ -46,9 +46,9 @@ LINKS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, (pattern, group, shortest)) in enumerate(PLAIN.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -114,8 +114,21 @@ def test_the_query_digests_the_strong_spans(spark, sample_dir, sample):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     assert sum(row.n_assign for row in found.values())
     for row in sample("documents"):
-        spans, reported = plain_spans(row["text"]), found[row["doc_id"]]
+        spans, reported = plain_spans(row["text"], whole_matches=True), found[row["doc_id"]]
         spelled = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
         assert list(reported)[1:5] == [*counts, sha256(",".join(spelled).encode()).hexdigest()]
         assert set(spelled) <= set(reported.spans.split(","))
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        "😀 PassWord = 'madeup' token=short": ("assign:2:20", "assign:2:20"),
+        f"token={HEX} {ACCESS}": ("assign:0:38,hex:6:38,access:39:59",) * 2,
+        "user=token=madeup pwd=abc": ("assign:5:17", "assign:5:17,account:5:10,passcode:22:25"),
+        None: ("", ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    digested = [(sha256(base.encode()).hexdigest(), spans) for base, spans in expected.values()]
+    assert [row[1:] for row in sorted(found.collect())] == digested
