@@ -15,6 +15,7 @@ from postlens.schemas import conform
 from postlens.scratch import materialize
 from postlens.session import configure
 from postlens.sources.folders import PAGE_SUFFIX, RECORD_SUFFIX, Folder
+from postlens.sources.formats import DENSE_PARQUET
 from postlens.sources.record_files import record_fields
 from postlens.sources.stores import PageArchive, RecordStore
 
@@ -34,12 +35,12 @@ def import_keyed_files(page_folder: str, record_folder: str, archive: PageArchiv
     page_names, filed = run_together(
         spark,
         lambda: materialize(_by_key(page_files.listing(PAGE_SUFFIX))),
-        lambda: materialize(_read_records(record_files.read(_by_key(record_files.listing(RECORD_SUFFIX))))),
+        lambda: _set_down(_read_records(record_files.read(_by_key(record_files.listing(RECORD_SUFFIX))))),
     )
     is_record = F.isnotnull("record_json")
     # Which pages need parsing is settled on their names, before their bytes are read.
     marked = page_names.join(filed.select("record_key", is_record.alias("has_record")), "record_key", "left")
-    pages = materialize(page_files.read(marked))
+    pages = _set_down(page_files.read(marked))
     parsed = saved_page_records(pages.where(~F.col("has_record").eqNullSafe(True))).select("*", _key_of("source_file"))
     archived = pages.select(
         "record_key",
@@ -50,7 +51,7 @@ def import_keyed_files(page_folder: str, record_folder: str, archive: PageArchiv
     run_together(
         spark,
         lambda: archive.put_changed(archived),
-        lambda: store.put_changed(filed.where(is_record).unionByName(materialize(conform(parsed, store.schema)))),
+        lambda: store.put_changed(filed.where(is_record).unionByName(_set_down(conform(parsed, store.schema)))),
     )
 
     origin = F.when(F.isnull("is_filed"), "page").when(F.isnull("size"), "record").otherwise("both")
@@ -59,6 +60,10 @@ def import_keyed_files(page_folder: str, record_folder: str, archive: PageArchiv
     return described.join(store.read(), "record_key", "left")
 
 
+def _set_down(bulky: DataFrame) -> DataFrame:
+    return materialize(bulky, file_format=DENSE_PARQUET)
+
+
 def _key_of(file_name: str) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("record_key")
 

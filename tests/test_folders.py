@@ -128,6 +128,22 @@ def test_an_imported_record_reads_back_whole_and_a_second_import_writes_nothing(
     assert json.loads(store.json_of("faulty"))["title"] == "ab" and store.json_of("absent") is None
 
 
+def test_imported_files_take_a_fraction_of_their_size_in_the_stores(spark, tmp_path):
+    def size(folder, pattern):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob(pattern))
+
+    saved = tmp_path / "saved"
+    saved.mkdir()
+    comments = [{"@type": "Comment", "text": f"comment {number}"} for number in range(4_000)]
+    text = json.dumps({"raw_jsonld": [{"comment": comments}]}, indent=2)
+    for name in ("a.html", "a.json"):
+        (saved / name).write_text(text)
+    archive, store = PageArchive(spark, f"{tmp_path}/archive"), RecordStore(spark, f"{tmp_path}/records")
+    assert column_of(import_keyed_files(str(saved), str(saved), archive, store), "record_json") == [text]
+    assert column_of(archive.read(), "html") == [text]
+    assert size("records", "part-*") < len(text) / 5 and size("archive", "part-*") < len(text) / 20
+
+
 def test_a_master_is_rebuilt_from_a_real_folder_and_can_be_extended(spark, table, tmp_path):
     saved, output = tmp_path / "saved", f"{tmp_path}/out"
     saved.mkdir()
