@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonld
-from postlens.functions.binding import with_computed
+from postlens.functions.binding import let, with_computed
 from postlens.functions.dates import local_date
 from postlens.functions.json_values import Json, json_list, nested_values, parse_document, was_oversized
 from postlens.operators import extraction
 from postlens.operators.extraction import FALLBACKS, post_fields, with_post_stages
-from postlens.operators.logs import read_each_page
+from postlens.operators.logs import read_each_page, store_each_page
 from postlens.site import DEFAULT_SITE, Site
 
 # The fields in which the standard and the lenient extraction can differ.
@@ -72,20 +72,27 @@ def broken_jsonld(fetches: DataFrame) -> DataFrame:
 
 
 def jsonld_fields(fetches: DataFrame) -> DataFrame:
-    """Per JSON path and kind of value inside the pages' JSON-LD objects: how often and when it was seen."""
+    """Per JSON path and kind of value inside the pages' JSON-LD objects: how often and when it was seen.
+
+    Each page marks its own first value of a path and kind, so a task keeps one tally per path and kind,
+    however many pages it reads.
+    """
+
+    def with_firsts(in_order: Column) -> Column:
+        def marked(value: Column, index: Column) -> Column:
+            return value.withField("is_first", ~value.eqNullSafe(F.get(in_order, index - 1)))
+
+        return F.transform(in_order, marked)
+
     objects = F.filter("jsonld", lambda value: Json.root(value["document"]).is_object())
     found = F.flatten(
         F.transform(objects, lambda value: nested_values(Json.root(value["document"]), value["text"]))
     )
-    pages = read_each_page(fetches, extraction.with_jsonld, "fetched_at", found.alias("found"))
-    per_page = (
-        pages.select("fetch_id", "fetched_at", F.inline("found"))
-        .groupBy("fetch_id", "fetched_at", "json_path", "kind")
-        .count()
-    )
-    return per_page.groupBy("json_path", "kind").agg(
-        F.sum("count").alias("occurrences"),
-        F.count("*").alias("pages"),
+    marked = let(F.sort_array(found), with_firsts).alias("found")
+    pages = store_each_page(fetches, extraction.with_jsonld, "fetched_at", marked)
+    return pages.select("fetched_at", F.inline("found")).groupBy("json_path", "kind").agg(
+        F.count("*").alias("occurrences"),
+        F.count_if("is_first").alias("pages"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )

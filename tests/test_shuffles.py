@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators.merging import fold_patches
+from postlens.operators.page_profiles import jsonld_fields
 from postlens.plans.campaigns import Campaigns
 from postlens.plans.keyed_import import import_keyed_files
 from postlens.plans.keyword_ingest import KeywordOutputs, ingest_keywords
@@ -65,6 +66,23 @@ def test_the_import_shuffles_pages_only_once_for_the_archive(cluster_like, plans
     assert_only_the_archive_shuffles_pages(plans)
 
 
+def test_the_field_profile_holds_no_page_in_a_sort_or_a_tally(cluster_like, plans, tmp_path):
+    def fetch(day, block):
+        html = f'<script type="application/ld+json">{block}</script>'
+        return {"fetch_id": day, "fetched_at": datetime(2025, 1, day), "http_status": 200, "html": html}
+
+    repeated = fetch(1, '{"a": [1, "x", 2]}')
+    write_table(tmp_path, "page_fetches", [repeated, fetch(2, '[{"a": [3]}, {"a": []}]'), repeated, fetch(3, "7")])
+    fields = jsonld_fields(read_table(cluster_like, str(tmp_path), "page_fetches"))
+    plans.append(plan_of(fields))
+    assert sorted((*row[:4], row.first_seen.day, row.last_seen.day) for row in fields.collect()) == [
+        ("$.a", "array", 3, 2, 1, 2),
+        ("$.a[]", "number", 3, 2, 1, 2),
+        ("$.a[]", "string", 1, 1, 1, 1),
+    ]
+    assert carrying(plans, "Generate", "found") and not carrying(plans, "Sort|Exchange", "html|found|fetched_at")
+
+
 def test_merging_one_record_takes_only_its_row_past_the_scan(cluster_like, tmp_path, monkeypatch):
     initial = cluster_like.range(5_000).toDF("row_no").withColumn("url", F.col("row_no").cast("string"))
     master = stores.MasterStore(cluster_like, f"{tmp_path}/master", initial)
