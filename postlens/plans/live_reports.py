@@ -121,15 +121,17 @@ class LiveReports:
     def _keep_answers(self, responses: DataFrame, base: Version) -> list[str]:
         """Of a delivery only each query's last answer can ever count."""
         log = Log.of_answers(responses)
-        last = log.last_of(log.entries)
+        last = log.last_of_all()
         if base.number:
             last = last.without(last.pick(self._stored("answers", base).select("response_id")))
-        return self.tables.write("answers", last.pick(log.entries).withColumn("http_status", F.lit(HTTP_OK)), base)
+        # Every rerun parses the answers in as many tasks as they have files.
+        answers = last.pick(log.entries, last.spread)
+        return self.tables.write("answers", answers.withColumn("http_status", F.lit(HTTP_OK)), base)
 
     def _keep_pages(self, fetches: DataFrame) -> DataFrame:
         """Parse each address's last page now, since a later campaign may want it; returns the addresses."""
         log = Log.of_pages(fetches)
-        return self.parsed.records(log.entries, log.last_of(log.entries), self.extraction).select("fetched_url")
+        return self.parsed.records(log.entries, log.last_of_all(), self.extraction).select("fetched_url")
 
     def _rerun(self, work: Campaigns, delivery: str, base: Version) -> dict[str, list[str]]:
         """Write the tables with the rows of these campaigns worked out anew, and the changes to their reports."""
