@@ -27,7 +27,7 @@ from postlens.sources.stores import CombinedJson, MasterStore, PageArchive, Reco
 from postlens.sources.tables import read_table
 from postlens.sources.versions import FOLD_PARTS, Version, VersionedTable, publish_table
 from tests.brute_force.expected import Expected, grouped
-from tests.compare import assert_same_rows, column_of, rows_of, sql_rows
+from tests.compare import assert_same_rows, column_of, plan_of, rows_of, sql_rows
 
 
 def json_lines(folder):
@@ -182,6 +182,24 @@ def test_a_cleaned_store_reads_the_same_without_the_folders_it_lists(spark, tmp_
     assert clean_store(lean) == Cleanup(on_disk("lean"), on_disk("lean"), 0, [])
 
 
+@pytest.mark.parametrize("order", [(), ("turn",)])
+def test_cleaning_shuffles_a_store_once_and_changes_no_row(cluster_like, tmp_path, monkeypatch, order):
+    store = noisy_store(cluster_like, tmp_path, order=order)
+    for first, turn in enumerate((1, 0, 1)):
+        rows = noisy_rows(cluster_like, first, 10 - first % 2, turn)
+        store.put(rows.withColumns({"id": F.nullif("id", F.lit(5)), "noise": F.lit(first)}))
+    before, plans, draft = rows_of(store.read()), [], store.versions.draft
+
+    def recording(rows, *arguments):
+        plans.append(plan_of(rows))
+        return draft(rows, *arguments)
+
+    monkeypatch.setattr(store.versions, "draft", recording)
+    clean_store(store)
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+    assert_same_rows(store.read(), before)
+
+
 def test_the_archive_is_the_same_in_any_portions(spark, odd_dir, tmp_path):
     pages, archive = (
         read_table(spark, odd_dir, "page_fetches").where(is_page()),
